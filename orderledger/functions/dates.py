@@ -24,6 +24,14 @@ _FROM_PARTS = """
     END"""
 
 
+def _parts(raw: ColumnOrName) -> Column:
+    return F.split(F.regexp_replace(tidy(raw), _ANY_TIME, _PARTS), ",").cast("array<int>")
+
+
+def _time(parts: str) -> Column:
+    return F.expr(_FROM_PARTS.format(p=parts, offset=BUDDHIST_ERA_OFFSET))
+
+
 def with_times(frame: DataFrame, **cells: ColumnOrName) -> DataFrame:
     """Add, under each keyword, the time that a cell starts with, to the minute.
 
@@ -31,12 +39,17 @@ def with_times(frame: DataFrame, **cells: ColumnOrName) -> DataFrame:
     Seconds and offsets are cut off. Junk and impossible dates give null. The parts get a projection of their
     own so that each cell meets the pattern once.
     """
-    parts = {
-        f"_{name}_parts": F.split(F.regexp_replace(tidy(raw), _ANY_TIME, _PARTS), ",").cast("array<int>")
-        for name, raw in cells.items()
-    }
-    times = {name: F.expr(_FROM_PARTS.format(p=f"_{name}_parts", offset=BUDDHIST_ERA_OFFSET)) for name in cells}
-    return frame.withColumns(parts).withColumns(times).drop(*parts)
+    split = frame.withColumns({name: _parts(raw) for name, raw in cells.items()})
+    return split.withColumns({name: _time(name) for name in cells})
+
+
+def with_first_time(frame: DataFrame, name: str, preferred: ColumnOrName, *fallbacks: ColumnOrName) -> DataFrame:
+    """Add the time of the first of these cells that has one. A cell is only parsed if those before it had none."""
+    timed = with_times(frame, **{name: preferred})
+    for raw in fallbacks:
+        split = timed.withColumn("_parts", F.when(F.isnull(name), _parts(raw)))
+        timed = split.withColumn(name, F.ifnull(name, _time("_parts")))
+    return timed.drop("_parts")
 
 
 def business_date(time: ColumnOrName, raw: ColumnOrName, start_hour: int) -> Column:

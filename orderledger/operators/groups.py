@@ -12,6 +12,8 @@ from orderledger import scratch
 from orderledger.functions.text import ColumnOrName
 
 TASK_ROWS_SETTING = "spark.orderledger.taskRows"
+_FEWEST_BYTES_PER_ROW = 16
+_BROADCAST_BYTES = 16 * 2**20
 _SLICE = "_slice"
 
 
@@ -20,10 +22,30 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
 
 
+def _size_in_bytes(frame: DataFrame) -> int:
+    """Spark's estimate, which rests on file sizes for a scan."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Store a join side and have it broadcast if its files turn out to be small; otherwise the join shuffles.
+
+    Spark's own estimates don't see how many rows an ``explode`` makes, so beside one it may pick the wrong side.
+    """
+    stored = scratch.materialize(frame)
+    return F.broadcast(stored) if _size_in_bytes(stored) <= _BROADCAST_BYTES else stored.hint("merge")
+
+
 def has_large_group(frame: DataFrame, *keys: str) -> bool:
-    """Whether some group is too large for one task. Reads only the keys, and counts before it shuffles."""
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return sizes.agg(F.count_if(F.col("_rows") > task_rows(frame.sparkSession))).first()[0] > 0
+    """Whether some group is too large for one task.
+
+    A frame that Spark's statistics show to be a few megabytes has none. Otherwise its keys are counted, which
+    reads only those columns and sums before it shuffles.
+    """
+    limit = task_rows(frame.sparkSession)
+    if _size_in_bytes(frame) <= limit * _FEWEST_BYTES_PER_ROW:
+        return False
+    return not frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

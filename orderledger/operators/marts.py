@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.functions.dates import each_period, month_text
-from orderledger.functions.money import double, money, money_sum, or_zero, quantity
+from orderledger.functions.money import double, money_sum, or_zero, quantity
 from orderledger.functions.text import lower_ascii
 from orderledger.operators.deliveries import complete_events
+from orderledger.operators.revenue import with_undated
 from orderledger.settings import Settings
 
 # Every order column that some mart or audit reads.
@@ -132,9 +133,8 @@ def monthly(revenue: DataFrame, orders: DataFrame) -> DataFrame:
 
     Undated orders belong to no month, but their raw amounts and their customers count in the overall row.
     """
-    columns = ["order_date", "customer_key", "is_cancelled", "cancel_gross"]
-    undated = orders.where("order_date IS NULL").select(*columns, money("amount_inc_vat").alias("reported_inc_vat"))
-    months = revenue.select(undated.columns).union(undated).withColumn("month", month_text("order_date"))
+    everything = with_undated(revenue, orders, "order_date", "customer_key", "is_cancelled", "cancel_gross", "reported_inc_vat")
+    months = everything.withColumn("month", month_text("order_date"))
     # A row of nulls, so that an empty shop still gets its overall row.
     padded = months.unionByName(orders.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
     return (

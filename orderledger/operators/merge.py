@@ -15,7 +15,7 @@ from orderledger.functions.money import money, money_sum
 from orderledger.operators import conform
 from orderledger.operators.groups import join_lookup
 from orderledger.rules import RuleBook
-from orderledger.settings import BUCKETS, DAY_TOTAL
+from orderledger.settings import BUCKETS, DAY_TOTAL, Settings
 from orderledger.sources.feed import FEED_ORDER, accepted
 
 _FROM_ANY_FEED = (
@@ -30,6 +30,7 @@ LINEAGE_COLUMNS = (
     "feed outcome batch_id sheet_no source_row source_key order_id amount_inc_vat raw_field raw_values staff "
     "lead_intro channel"
 ).split()
+_PROVENANCE = ("feed", "file_name", "sheet_no", "source_row", "raw_field", "raw_inc_vat")
 _CANCELLATION_MARKS = ("is_cancelled", "cancel_gross")
 _CHANGE = "CASE WHEN old._present IS NULL THEN 'inserted' WHEN new._present THEN 'updated' ELSE 'kept' END AS change"
 
@@ -65,7 +66,7 @@ def replace_keys(stored: DataFrame, incoming: DataFrame, replaced: DataFrame) ->
     return join_lookup(stored, replaced, replaced.columns, "left_anti").unionByName(incoming.select(stored.columns))
 
 
-def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook) -> DataFrame:
+def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:
     """One row per accepted order id, in its latest version, with contacts and attribution conformed.
 
     Conforming comes last, so that it is done once per order rather than once per copy.
@@ -85,8 +86,8 @@ def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook) ->
         .select("order_id", "latest.*", *_FROM_ONE_FEED)
     )
     named = join_lookup(latest, file_names.withColumnRenamed("file_name", "loaded_from"), ["feed", "batch_id"])
-    conformed = conform.with_resolved_address(conform.with_clean_phone(conform.with_attribution(named, rules)), rules)
-    return conformed.withColumn("data_state", F.lit("raw"))
+    with_phone = conform.with_clean_phone(conform.with_attribution(named, rules), strict=settings.strict_country_code)
+    return conform.with_resolved_address(with_phone, rules).withColumn("data_state", F.lit("raw"))
 
 
 def upsert_orders(stored: DataFrame, latest: DataFrame) -> DataFrame:
@@ -238,6 +239,17 @@ def lineage(entries: DataFrame, file_names: DataFrame, rules: RuleBook) -> DataF
     )
 
 
+def provenance(lineage_rows: DataFrame) -> DataFrame:
+    """Per order: where its latest copy came from, how many files had it, and whether they disagree on the amount."""
+    latest = F.max_by(F.struct(*_PROVENANCE), load_order("sheet_no", "source_row"))
+    orders = lineage_rows.groupBy("order_id").agg(
+        latest.alias("latest"),
+        F.count_distinct("feed", "batch_id").alias("files"),
+        F.expr("min(raw_inc_vat) != max(raw_inc_vat) AS amount_changed"),
+    )
+    return orders.select("order_id", "latest.*", "files", "amount_changed")
+
+
 def upsert_cancellations(register: DataFrame, notices: DataFrame, seen_at: Column) -> DataFrame:
     """Refresh the details of known notices and add new ones as unmatched. Matches and first sightings stay."""
     details = [name for name in notices.columns if name not in ("cancel_key", "batch_id")]

@@ -194,6 +194,15 @@ def reconcile(
     )
 
 
+def with_undated(revenue: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
+    """The named ``columns`` for all orders. Undated ones are never reconciled, so they report their raw amounts."""
+    raw = money("amount_inc_vat")
+    unadjusted = {"raw_inc_vat": raw, "reported_inc_vat": raw, "reported_ex_vat": money("amount_ex_vat"), "total_delta": money(F.lit(0))}
+    undated = orders.where("order_date IS NULL").withColumns(unadjusted)
+    known = [name for name in columns if name in undated.columns]
+    return revenue.select(*columns).unionByName(undated.select(known), allowMissingColumns=True)
+
+
 def ledger(revenue: DataFrame) -> DataFrame:
     """One entry per order and step that changed its amount. An order's deltas lead from raw to reported exactly."""
     cells = ", ".join(cell for step in _STEPS for cell in step)

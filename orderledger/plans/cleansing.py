@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderledger.functions.contacts import customer_key, match_name, match_phone, phone_in_text
 from orderledger.functions.dates import business_date, with_times
 from orderledger.functions.text import cell, is_filled
 from orderledger.operators import allocation, conform
@@ -46,8 +47,29 @@ def business_dates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def clean_phones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find a usable phone number in each chat order's phone field or address, and derive the customer key."""
-    rows = _first_rows(Store(spark, data_dir, out_dir), "address")
-    return conform.with_clean_phone(rows).select(*_ROW, "phone_clean", "found_in", "customer_key")
+    store = Store(spark, data_dir, out_dir)
+    cleaned = conform.with_clean_phone(_first_rows(store, "address"), strict=store.settings.strict_country_code)
+    return cleaned.select(*_ROW, "phone_clean", "found_in", "customer_key")
+
+
+def extract_phones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The phone number in each chat order's contact text under loose and strict reading of the country code.
+
+    Rows that differ show what switching the setting ``strict_country_code`` would gain or lose.
+    """
+    rows = _first_rows(Store(spark, data_dir, out_dir)).withColumn("text", F.concat_ws(", ", cell("phone"), cell("address")))
+    found = rows.select(*_ROW, phone_in_text("text").alias("loose"), phone_in_text("text", strict=True).alias("strict"))
+    return found.withColumn("differs", F.expr("NOT loose <=> strict"))
+
+
+def identity_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The keys by which each stored order is recognised: as a customer's, and by a cancellation's phone or name."""
+    return Store(spark, data_dir, out_dir).table("shop_orders").select(
+        "order_id",
+        customer_key("phone_clean").alias("customer_key"),
+        match_phone("phone_clean").alias("match_phone"),
+        match_name("name_raw").alias("match_name"),
+    )
 
 
 def resolve_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -83,6 +83,12 @@ class WaitingFiles:
         steps = [lambda kind=kind: scratch.materialize(self.feeds[kind].lines()) for kind in self.order_kinds]
         return union_all(scratch.concurrently(self.store.spark, *steps))
 
+    def latest_orders(self, entries: DataFrame) -> DataFrame:
+        return merge.latest_orders(entries, self.file_names, self.store.rules, self.store.settings)
+
+    def lineage(self, entries: DataFrame) -> DataFrame:
+        return merge.lineage(entries, self.file_names, self.store.rules)
+
     def _open(self, kind: str) -> Feed:
         table, reader = _READERS[kind]
         shared = {"headers": self.headers} if kind in self.sheet_kinds and len(self.sheet_kinds) > 1 else {}

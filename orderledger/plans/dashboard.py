@@ -125,6 +125,11 @@ def period_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return marts.period_rollup(reported, store.table("order_lines"), store.settings)
 
 
+def delivery_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parcels per day and delivery status."""
+    return marts.delivery_counts(Store(spark, data_dir, out_dir).table("delivery_events"))
+
+
 def compact_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the price-point mart as compact JSON, and return its rows with the codes that stand for their text."""
     table = json_marts.encode(scratch.checkpoint(price_point_counts(spark, data_dir, out_dir)))

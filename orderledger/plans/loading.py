@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderledger import scratch
+from orderledger.functions.money import money_sum
+from orderledger.functions.text import cell, computed_once, upper_ascii
 from orderledger.operators import conform
-from orderledger.plans.common import open_feed
+from orderledger.plans.common import ORDER_KINDS, WaitingFiles, open_feed
 from orderledger.sources import warehouse
 from orderledger.sources.feed import REJECT_SOURCE_COLUMNS, accepted, rejects, union_all
 from orderledger.store import Store
@@ -116,3 +118,30 @@ def unknown_statuses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """List warehouse statuses that the rules don't know and that therefore count as sales."""
     store = Store(spark, data_dir, out_dir)
     return warehouse.unknown_statuses(open_feed(store, "warehouse").entries(), store.rules)
+
+
+def unmapped_skus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List SKUs of the two live feeds that have no standard name yet, with a name they were sold under."""
+    store = Store(spark, data_dir, out_dir)
+    skus = {"chat": cell("sku"), "warehouse": F.ifnull(cell("shop_sku"), cell("warehouse_sku"))}
+    lines = union_all(
+        store.table(f"{feed}_rows").select(F.lit(feed).alias("feed"), "batch_id", computed_once(upper_ascii(sku)).alias("sku"), "product")
+        for feed, sku in skus.items()
+    )
+    return lines.where(F.isnotnull("sku") & ~store.rules.fits("sku_name", "sku")).groupBy("feed", "sku").agg(
+        F.count("*").alias("row_count"), F.min("batch_id").alias("first_batch_id"), F.min(cell("product")).alias("sold_as")
+    )
+
+
+def load_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per waiting file of any order feed: how many orders it brings and drops, their date span and their money."""
+    waiting = WaitingFiles(Store(spark, data_dir, out_dir), ORDER_KINDS)
+    entries = waiting.entries(["feed", "batch_id", "outcome", "order_date", "amount_inc_vat"])
+    batches = entries.groupBy("feed", "batch_id").agg(
+        F.expr("count_if(outcome = 'accepted') AS orders"),
+        F.expr("count_if(outcome NOT IN ('accepted', 'patch')) AS dropped"),
+        F.expr("min(order_date) FILTER (WHERE outcome = 'accepted') AS date_from"),
+        F.expr("max(order_date) FILTER (WHERE outcome = 'accepted') AS date_to"),
+        money_sum(F.expr("IF(outcome = 'accepted', amount_inc_vat, NULL)")).alias("amount_inc_vat"),
+    )
+    return waiting.file_names.join(batches, ["feed", "batch_id"])

@@ -36,8 +36,7 @@ class DayReload(NamedTuple):
         return cls(scope, displaced, merge.surviving_day_entries(entries, scope))
 
     def orders(self, waiting: WaitingFiles, orders: DataFrame) -> DataFrame:
-        latest = merge.latest_orders(self.survivors, waiting.file_names, waiting.store.rules)
-        return merge.replace_day_orders(orders, latest, self.displaced)
+        return merge.replace_day_orders(orders, waiting.latest_orders(self.survivors), self.displaced)
 
     def lines(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return merge.replace_lines(self.without_displaced(stored), self.without_replaced(incoming))
@@ -60,8 +59,7 @@ def merge_links(store: Store, orders: DataFrame, entries: DataFrame) -> DataFram
 
 
 def merge_lineage(waiting: WaitingFiles, entries: DataFrame) -> DataFrame:
-    lineage = merge.lineage(entries, waiting.file_names, waiting.store.rules)
-    return replace_rows(waiting.store, "source_lineage", lineage, ["order_id", "feed", "batch_id"])
+    return replace_rows(waiting.store, "source_lineage", waiting.lineage(entries), ["order_id", "feed", "batch_id"])
 
 
 def merge_cancellations(waiting: WaitingFiles, warehouse_entries: DataFrame | None) -> DataFrame:
@@ -110,7 +108,7 @@ def upsert_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge loaded orders into the store: the latest file wins for what its feed supplies, and the rest survives."""
     with Store(spark, data_dir, out_dir) as store:
         waiting = WaitingFiles(store, ["chat", "warehouse", "legacy", "leads"])
-        latest = merge.latest_orders(waiting.entries(merge.ENTRY_COLUMNS), waiting.file_names, store.rules)
+        latest = waiting.latest_orders(waiting.entries(merge.ENTRY_COLUMNS))
         merged = store.write("shop_orders", merge.upsert_orders(store.table("shop_orders"), latest))
     return merged.select("order_id source order_date amount_inc_vat source_channel tracking_no is_cancelled loaded_from change".split())
 
@@ -161,6 +159,12 @@ def source_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return merge_lineage(waiting, waiting.entries(merge.LINEAGE_COLUMNS))
 
 
+def order_provenance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every order in the waiting files: its latest source row, and whether earlier files told another amount."""
+    waiting = WaitingFiles(Store(spark, data_dir, out_dir), ORDER_KINDS)
+    return merge.provenance(waiting.lineage(waiting.entries(merge.LINEAGE_COLUMNS)))
+
+
 def upsert_cancellations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new cancellation notices into the register, refreshing details but keeping matches.
 

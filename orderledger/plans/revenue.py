@@ -43,6 +43,20 @@ def reconcile_revenue(spark: SparkSession, data_dir: str, out_dir: str | None =
         return rebuild_revenue(store).select(revenue.REVENUE_COLUMNS)
 
 
+def reported_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every order as reports see it: its attribution, its reported amounts, and the ratio that scales its lines."""
+    store = Store(spark, data_dir, out_dir)
+    carried = ("source", "channel", "team", "owner", "payment_method", "is_cancelled")
+    amounts = ("raw_inc_vat", "reported_inc_vat", "reported_ex_vat", "total_delta", "total_ratio", "bucket_used")
+    orders = revenue.with_undated(reported_revenue(store, *carried), current_orders(store), "order_id", "order_date", *carried, *amounts)
+    return orders.fillna(1.0, ["total_ratio"])
+
+
+def figures_in_force(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The targets, settlements, factors and overrides that count, after all reissues and corrections."""
+    return current_figures(Store(spark, data_dir, out_dir))
+
+
 def settle_marketplace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace marketplace orders' amounts by what the platform paid, falling back on a monthly factor."""
     store = Store(spark, data_dir, out_dir)

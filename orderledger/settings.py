@@ -18,6 +18,7 @@ class Settings:
 
     vat_rate: float = 0.07
     business_day_start_hour: int = 1
+    strict_country_code: bool = False
 
     # Revenue reconciliation: each layer, and the last order date it covers.
     use_settlements: bool = True

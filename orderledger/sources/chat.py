@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.dates import with_times
+from orderledger.functions.dates import with_first_time
 from orderledger.functions.money import cents, exact_number, money, number, or_zero, whole, with_vat, without_vat
 from orderledger.functions.text import cell, is_filled, or_else, prefixed
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
@@ -106,14 +106,13 @@ class ChatFeed(Feed):
     @cached_property
     def _keyed_rows(self) -> DataFrame:
         """Parsed rows, each with the nearest order number at or above it."""
-        timed = with_times(self.rows, confirmed=date_with_time("confirmed"), created=date_with_time("created"))
+        timed = with_first_time(self.rows, "order_ts", date_with_time("confirmed"), date_with_time("created"))
         parsed = timed.withColumns(
             {
                 **{name: cell(name) for name in ("order_no", "sku", "product")},
                 **{f"{name}_n": or_zero(exact_number(name)) for name in (*_AMOUNT_CELLS, "price")},
                 **{f"{name}_n": or_zero(number(name)) for name in ("discount", "qty", "unit_price")},
                 "has_net": or_else(is_filled("net"), False),
-                "order_ts": F.ifnull("confirmed", "created"),
                 "cancelled": self.rules.fits("chat_cancel", "status"),
             }
         )

@@ -13,6 +13,7 @@ from orderledger.functions.money import number, or_zero, with_vat, without_vat
 from orderledger.functions.text import WHITE_SPACE, computed_once, first_match, matches, or_else, tidy
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
 from orderledger.operators.groups import OrderedGroups, join_lookup
+from orderledger.settings import Settings
 from orderledger.sources.feed import accepted
 from orderledger.sources.sheets import SheetFeed
 
@@ -32,11 +33,11 @@ def _pieces(raw: str) -> Column:
     return F.array_remove(F.transform(F.split(or_else(raw, ""), r"[,\n]"), lambda piece: tidy(piece)), "")
 
 
-def _recipient() -> list[Column]:
+def _recipient(settings: Settings) -> list[Column]:
     """The recipient's name, phone and address, from the delivery block and the social name."""
     return [
         unless_deleted(F.ifnull(name_in_delivery_text("delivery_text"), tidy("social_name"))).alias("name_raw"),
-        phone_in_text(tidy("delivery_text")).alias("phone"),
+        phone_in_text(tidy("delivery_text"), strict=settings.strict_country_code).alias("phone"),
         tidy("delivery_text").alias("address"),
     ]
 
@@ -62,7 +63,7 @@ class DaySheetFeed(SheetFeed):
             F.expr("order_ex_vat = 0 AS is_free"),
             tidy("staff").alias("staff"),
             tidy(F.expr("nullif(concat_ws(', ', channel, payment), '')")).alias("lead_intro"),
-            *_recipient(),
+            *_recipient(self.settings),
             F.lit("sale").alias("raw_field"),
             F.expr("map('sale', sale, 'promo', promo) AS raw_values"),
         )
@@ -96,7 +97,7 @@ class DaySheetFeed(SheetFeed):
         """Name, phone and address of every record that has a delivery block or a social name."""
         records = self.records(["day"], ["delivery_text", "social_name"])
         named = records.where("delivery_text IS NOT NULL OR social_name IS NOT NULL")
-        return named.select("batch_id", "sheet_no", "row_no", *_recipient())
+        return named.select("batch_id", "sheet_no", "row_no", *_recipient(self.settings))
 
     def _file_months(self) -> DataFrame:
         """The month and year that each file's name gives."""

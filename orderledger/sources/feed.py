@@ -66,9 +66,9 @@ class Feed:
         return self.rules.with_labels(lines, product=("product", "product_raw")).fillna({"product": "unknown"})
 
 
-def firsts(names: Iterable[str], position: ColumnOrName) -> dict[str, Column]:
+def firsts(names: Iterable[str], position: str) -> dict[str, Column]:
     """Aggregates that take each column from the group's first row, even if it is null there."""
-    return {name: F.min_by(name, position) for name in names}
+    return {name: F.expr(f"min_by({name}, {position})") for name in names}
 
 
 def named(columns: dict[str, Column]) -> list[Column]:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.dates import with_times
+from orderledger.functions.dates import with_first_time
 from orderledger.functions.money import cents, number, with_vat
 from orderledger.functions.text import computed_once, prefixed, tidy
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
@@ -93,11 +93,10 @@ class LegacyFeed(SheetFeed):
 
     def _judged(self, orders: DataFrame) -> DataFrame:
         """Add the order's time, its unrounded amount before VAT (``base``) and its outcome."""
-        timed = with_times(orders, ordered_ts="order_date", paid_ts="paid_date")
+        timed = with_first_time(orders, "order_ts", "order_date", "paid_date")
         priced = self.rules.with_labels(timed, state=("legacy_status", "status")).withColumns(
             {
                 "order_id": prefixed("GS-", "order_no"),
-                "order_ts": F.ifnull("ordered_ts", "paid_ts"),
                 "base": F.ifnull("pre_tax", F.expr("coalesce(grand_total, order_total, 0)") / self.settings.vat_factor),
             }
         )

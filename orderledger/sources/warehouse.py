@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.functions.contacts import match_name, match_phone
-from orderledger.functions.dates import with_times
+from orderledger.functions.dates import with_first_time, with_times
 from orderledger.functions.money import cents, number, or_zero, whole, with_vat, without_vat
-from orderledger.functions.text import cell, or_else, upper_ascii
+from orderledger.functions.text import cell, computed_once, or_else, upper_ascii
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
 from orderledger.rules import RuleBook
+from orderledger.schemas import WAREHOUSE_CELLS
 from orderledger.sources.feed import Feed, external_ids, firsts, named
 
 STATUS_CELLS = ("order_status", "mkp_status", "shipment_status")
 ORDER_TIME_CELLS = ("created_at", "paid_at", "instructed_at")
 _EVENT_TIME_CELLS = ("updated_at", "delivered_at", "shipped_at", "created_at")
 _SHIPPING_CELLS = {"name_raw": "ship_name", "phone": "ship_phone", "address": "ship_address", "postcode": "ship_postcode"}
+# The first of these that is filled names the group.
+_NUMBER_CELLS = ("chan_no", "shop_no", "order_no")
+_ROUTING_CELLS = (*_NUMBER_CELLS, *STATUS_CELLS, *ORDER_TIME_CELLS, "channel_name", "total_price")
+_LINE_CELLS = ("shop_sku", "warehouse_sku", "product", "qty", "unit_price")
 _ENDING_STATUSES = ("cancelled", "returned", "refused", "lost")
 
 _ROUTE = """
@@ -41,12 +46,8 @@ class WarehouseFeed(Feed):
 
     def entries(self) -> DataFrame:
         """One row per group of rows that share a number, with its ``route``, and one per row without a number."""
-        from_first = [
-            *"route order_id cancelled order_ts marketplace amount_inc_vat order_no shop_no chan_no".split(),
-            *("channel_name", "total_price", "tracking_no", *STATUS_CELLS, *_EVENT_TIME_CELLS),
-            *_SHIPPING_CELLS.values(),
-        ]
-        groups = self._routed_rows.groupBy("batch_id", "group_key", F.expr("IF(group_key IS NULL, row_no, NULL)")).agg(
+        from_first = [name for name in WAREHOUSE_CELLS.split() if name not in _LINE_CELLS]
+        groups = self._keyed_rows.groupBy("batch_id", "group_key", F.expr("IF(group_key IS NULL, row_no, NULL)")).agg(
             *named(firsts(from_first, "row_no")),
             F.min("row_no").alias("source_row"),
             F.count("*").alias("row_count"),
@@ -57,7 +58,7 @@ class WarehouseFeed(Feed):
             (F.lit("shop_order_no"), F.expr(f"IF({_IS_ORDER} AND NOT shop_no <=> order_no, shop_no, NULL)")),
             (or_else("marketplace", "other"), F.expr(f"IF({_IS_ORDER}, chan_no, NULL)")),
         )
-        return self.rules.with_labels(groups, channel=("warehouse_channel", "channel_name")).select(
+        return self.rules.with_labels(self._routed(groups), channel=("warehouse_channel", "channel_name")).select(
             F.lit("warehouse").alias("feed"),
             "batch_id",
             F.lit(1).alias("sheet_no"),
@@ -83,9 +84,9 @@ class WarehouseFeed(Feed):
 
     def lines(self) -> DataFrame:
         """The SKUs of each order, sharing what the buyer paid. List prices serve only as weights."""
-        rows = self._routed_rows.where("group_key IS NOT NULL")
+        rows = self._keyed_rows.where("group_key IS NOT NULL")
         orders = self.groups_in_file(rows, ["group_key"], ["row_no"])
-        headed = orders.with_totals(rows, **firsts(["route", "order_id", "amount_inc_vat"], "row_no"))
+        headed = self._routed(orders.with_totals(rows, **firsts(_ROUTING_CELLS, "row_no")))
         lines = headed.where(f"{_IS_ORDER} AND sku IS NOT NULL").withColumns(
             {"order_ex_vat": without_vat("amount_inc_vat", self.settings.vat_factor), "qty": whole(or_zero(number("qty")))}
         )
@@ -107,27 +108,35 @@ class WarehouseFeed(Feed):
         )
 
     @cached_property
-    def _routed_rows(self) -> DataFrame:
-        """Every row, routed as if it were the first of its group."""
-        timed = with_times(self.rows, **{f"{name}_ts": name for name in ORDER_TIME_CELLS})
-        first, second, third = (self.rules.fits("warehouse_cancel", name) for name in STATUS_CELLS)
-        parsed = self.rules.with_labels(timed, marketplace=("marketplace", "channel_name")).withColumns(
+    def _keyed_rows(self) -> DataFrame:
+        return self.rows.withColumns(
             {
-                **{name: cell(name) for name in ("order_no", "shop_no", "chan_no")},
-                "order_ts": F.coalesce(*[f"{name}_ts" for name in ORDER_TIME_CELLS]),
-                "cancelled": first | second | third,
-                "amount_inc_vat": cents(or_zero(number("total_price"))),
+                "group_key": computed_once(F.coalesce(*map(cell, _NUMBER_CELLS))),
                 "sku": upper_ascii(F.ifnull(cell("shop_sku"), cell("warehouse_sku"))),
             }
         )
-        return parsed.withColumn("upper_shop_no", upper_ascii("shop_no")).selectExpr(
-            "*", "coalesce(chan_no, shop_no, order_no) AS group_key", f"{_ROUTE} AS route", f"{_ORDER_ID} AS order_id"
+
+    def _routed(self, groups: DataFrame) -> DataFrame:
+        """Read the cells of each group's first row, and add the group's ``route`` and ``order_id``."""
+        labelled = self.rules.with_labels(
+            with_first_time(groups, "order_ts", *ORDER_TIME_CELLS),
+            marketplace=("marketplace", "channel_name"),
+            **{f"{name}_ends": ("warehouse_cancel", name) for name in STATUS_CELLS},
         )
+        parsed = labelled.withColumns(
+            {
+                **{name: cell(name) for name in _NUMBER_CELLS},
+                "cancelled": F.isnotnull(F.coalesce(*[f"{name}_ends" for name in STATUS_CELLS])),
+                "amount_inc_vat": cents(or_zero(number("total_price"))),
+            }
+        )
+        routed = parsed.withColumns({"route": computed_once(F.expr(_ROUTE)), "upper_shop_no": upper_ascii("shop_no")})
+        return routed.withColumn("order_id", F.expr(_ORDER_ID))
 
 
 def cancellation_notices(entries: DataFrame) -> DataFrame:
     """Groups with a cancelled status, parcels of chat orders included, in the shape of the register."""
-    return entries.where("cancelled AND group_key IS NOT NULL").select(
+    return entries.where("route = 'cancelled' OR route = 'patch' AND cancelled").select(
         F.lit("warehouse").alias("source"),
         "batch_id",
         F.expr("group_key AS cancel_key"),
@@ -144,9 +153,16 @@ def cancellation_notices(entries: DataFrame) -> DataFrame:
 
 def parcel_events(entries: DataFrame, rules: RuleBook) -> DataFrame:
     """Up to three events per group that names an order: shipped, delivered, and how it ended if it failed."""
-    timed = with_times(entries.where("order_id IS NOT NULL"), **{name: name for name in _EVENT_TIME_CELLS})
-    labelled = rules.with_labels(timed, ending=("delivery", F.concat_ws(" ", *STATUS_CELLS)))
-    events = labelled.selectExpr(
+    labelled = rules.with_labels(entries.where("order_id IS NOT NULL"), ending=("delivery", F.concat_ws(" ", *STATUS_CELLS)))
+    has_ended = F.col("ending").isin(*_ENDING_STATUSES)
+    timed = with_times(
+        labelled,
+        delivered_at="delivered_at",
+        shipped_at="shipped_at",
+        updated_at=F.when(has_ended, F.col("updated_at")),
+        created_at=F.when(has_ended, F.col("created_at")),
+    )
+    events = timed.selectExpr(
         "order_id",
         "batch_id",
         f"""stack(3, 'delivered', delivered_at, 'in_transit', shipped_at,

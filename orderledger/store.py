@@ -91,7 +91,7 @@ class Store:
         return name in self._tables
 
     def table(self, name: str) -> DataFrame:
-        """The newest version of a table. Input tables always come with their declared columns."""
+        """The newest version of a table. Input tables have their declared columns, and are empty if absent."""
         if name not in schemas.TABLES and name not in self._tables:
             raise KeyError(f"no job has written the table {name!r} yet")
         schema = schemas.TABLES.get(name) or StructType.fromJson(self._tables[name]["schema"])
@@ -99,7 +99,7 @@ class Store:
         for part in self._parts(name):
             frame = self.spark.read.schema(schema).parquet(part["path"])
             frames.append(frame.where(~on_days(part["without_days"])) if part["without_days"] else frame)
-        return reduce(DataFrame.unionByName, frames)
+        return reduce(DataFrame.unionByName, frames) if frames else self.spark.read.schema(schema).parquet()
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table, and return the rows as written."""
@@ -143,7 +143,13 @@ class Store:
     def _parts(self, name: str) -> list[dict]:
         if name in self._tables:
             return self._tables[name]["parts"]
-        return [{"path": self.input_path(name), "without_days": []}] if name in schemas.TABLES else []
+        if name not in schemas.TABLES or self._is_yet_to_come(name):
+            return []
+        return [{"path": self.input_path(name), "without_days": []}]
+
+    def _is_yet_to_come(self, name: str) -> bool:
+        """A new shop starts with only its rules. Where even those are missing, the folder is a mistake."""
+        return not Location(self.spark, self.input_path(name)).exists() and Location(self.spark, self.input_path("shop_rules")).exists()
 
     def _compacted_parts(self, name: str) -> list[dict]:
         if len(self._parts(name)) >= MAX_PARTS:

@@ -28,7 +28,8 @@ def _merge_batch(store: Store, batch: DataFrame) -> None:
     rows = scratch.materialize(batch, store.spark)
     names = union_all(rows.selectExpr(f"'{feed}' AS feed", f"{feed}.batch_id", f"{feed}.file_name") for feed in _FEEDS)
     file_names = names.groupBy("feed", "batch_id").agg(F.min("file_name").alias("file_name"))
-    latest = merge.latest_orders(union_all(_entries(store, rows, feed) for feed in _FEEDS), file_names, store.rules)
+    entries = union_all(_entries(store, rows, feed) for feed in _FEEDS)
+    latest = merge.latest_orders(entries, file_names, store.rules, store.settings)
 
     orders = store.table("shop_orders")
     stored = orders.selectExpr("order_id", "batch_id AS stored_batch", "order_date AS stored_date", "true AS is_stored")

@@ -7,6 +7,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 
+class Collected:
+    """A DataFrame's rows and final plan, computed once."""
+
+    def __init__(self, frame: DataFrame):
+        self.columns, self.dtypes, self._rows = frame.columns, frame.dtypes, frame.collect()
+        self.plan = frame._jdf.queryExecution().executedPlan().toString()
+
+    def collect(self):
+        return self._rows
+
+
 def _plain(value, is_double):
     if value is None or isinstance(value, bool):
         return value
@@ -29,15 +40,16 @@ def _same(left, right):
     return left == right and isinstance(left, bool) == isinstance(right, bool)
 
 
-def assert_rows(frame: DataFrame, expected) -> None:
+def assert_rows(frame: DataFrame | Collected, expected, ignoring=()) -> None:
     """``expected`` holds tuples in column order, or dicts in which an absent column means null."""
-    columns, doubles = frame.columns, [kind == "double" for _, kind in frame.dtypes]
+    kinds = {name: kind for name, kind in frame.dtypes if name not in ignoring}
+    columns, doubles = list(kinds), [kind == "double" for kind in kinds.values()]
 
     def normalised(rows):
         values = ([row.get(name) for name in columns] if isinstance(row, dict) else row for row in rows)
         return sorted((tuple(_plain(*pair) for pair in zip(row, doubles, strict=True)) for row in values), key=_sort_key)
 
-    got, wanted = normalised(frame.collect()), normalised(expected)
+    got, wanted = normalised(row.asDict() for row in frame.collect()), normalised(expected)
     if len(got) != len(wanted) or not all(all(map(_same, *pair)) for pair in zip(got, wanted)):
         extra, missing = (sorted(set(one) - set(other), key=_sort_key) for one, other in ((got, wanted), (wanted, got)))
         shown = [[tuple(map(str, row)) for row in rows[:3]] for rows in (extra, missing)]

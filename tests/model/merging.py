@@ -56,6 +56,11 @@ class Merging(Loading):
         for o in [*self.incoming_orders(), *self.load_day_sheet_orders()]:
             yield o.feed, o.batch_id, o.at.get("sheet_no", 1), o.at.row_no, o.order_id, self.name_of(o), o.amount_inc_vat, o.raw_field
 
+    def order_provenance(self):
+        for order_id, rows in grouped(self.source_lineage(), lambda row: row[4]).items():
+            feed, _, sheet_no, row_no, _, name, amount, field = max(rows, key=lambda row: (row[1], FEEDS.index(row[0]), row[2:4]))
+            yield order_id, feed, name, sheet_no, row_no, field, amount, len({row[:2] for row in rows}), len({row[6] for row in rows}) > 1
+
     def patch_tracking(self):
         known, patched = set(self.orders_by_id()), {}
         for row in in_load_order([*self.load_chat_orders(), *(g for g in self.load_warehouse_orders() if g.route == "patch")]):

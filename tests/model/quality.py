@@ -137,16 +137,19 @@ class Quality(Loading, Matching, Revenue):
             resolved = issue.status in ("NEW", "REVIEWED") and (issue.rule in ANY_DATE or issue.rule in RECENT_ONLY and in_window)
             yield Row(issue, status="RESOLVED", change="resolved") if resolved else Row(issue, change="kept")
 
-    def triage_issues(self):
+    def triage_issues(self, rule="missing_customer"):
         sorted_issues = []
         for issue in self.table("issue_register"):
-            changed = issue.rule == "missing_customer" and issue.scope in (None, "current") and issue.status == "NEW"
+            changed = issue.rule == rule and issue.scope in (None, "current") and issue.status == "NEW"
             status = "REVIEWED" if changed else issue.status
             category = f"current_{status.lower()}" if status in ("NEW", "REVIEWED", "IGNORED") else "other"
             category = "resolved" if status == "RESOLVED" else "historical" if issue.scope == "historical" else category
             sorted_issues += [(issue.rule, category, changed), (None, category, changed)]
         return [(*key, len(same), sum(item[2] for item in same)) for key, same in grouped(sorted_issues, lambda item: item[:2]).items()]
 
+    def issue_summary(self):
+        return [row[:3] for row in self.triage_issues(rule=None)]
+
     def issue_worklist(self):
         issues = [issue for issue in self.table("issue_register") if issue.status == "NEW" and issue.scope in (None, "current")]
         issues.sort(key=lambda issue: issue.entity_id)
@@ -154,5 +157,7 @@ class Quality(Loading, Matching, Revenue):
         for same in grouped(issues, lambda issue: issue.rule).values():
             yield from (Row(issue, position=position, is_sample=position <= 5) for position, issue in enumerate(same, start=1))
 
-    def stream_delivery_counts(self):
+    def delivery_counts(self):
         return [(*key, count) for key, count in Counter(event[1:] for event in self.events()).items()]
+
+    stream_delivery_counts = delivery_counts

@@ -127,6 +127,15 @@ class Revenue(Tables):
         amounts = ((o, o.amount_inc_vat or 0) for o in self.orders if not o.order_date)
         return [Row(o, raw_inc_vat=amount, reported_inc_vat=amount, entries=[]) for o, amount in amounts]
 
+    def reported_orders(self):
+        undated = [Row(o, reported_ex_vat=o.amount_ex_vat or 0, total_delta=0) for o in self.undated_orders()]
+        return [Row(o, total_ratio=first([o.total_ratio], 1)) for o in [*self.reconcile_revenue(), *undated]]
+
+    def figures_in_force(self):
+        usable = [r for r in self.table("revenue_inputs") if r.amount is not None and (r.report_date or r.kind != "target")]
+        rows = [r if r.kind == "target" else Row(r, report_date=None) for r in sorted(usable, key=lambda r: r.input_id)]
+        return {(row.kind, row.ref, row.report_date): row for row in rows}.values()
+
     def order_trace(self):
         def text(amount):
             return Decimal(int(amount * 100)).scaleb(-2)
