@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,9 +58,19 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target.path)
 
-    def new_temporary_folder(self, prefix: str) -> Location:
+    def subfolder_until_exit(self, prefix: str) -> Location:
         """Make a uniquely named subfolder that is removed when this application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[Location]:
+        """Make a uniquely named subfolder for the length of a block."""
+        folder = self / uuid.uuid4().hex
+        self._fs.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)

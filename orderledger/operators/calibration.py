@@ -71,13 +71,13 @@ def with_raw_buckets(orders: DataFrame, figures: DataFrame, rules: RuleBook, set
 
 
 class Calibration:
-    """The calibration of orders that have been through ``with_raw_buckets``, starting from the column ``amount``."""
+    """The calibration of orders that have been through ``with_raw_buckets``, from their ``settled`` amounts."""
 
-    def __init__(self, orders: DataFrame, amount: str, settings: Settings):
-        self._orders, self._amount, self._settings = orders, amount, settings
+    def __init__(self, orders: DataFrame, settings: Settings):
+        self._orders, self._settings = orders, settings
         counts = (
             orders.where("pooled IS NOT NULL")
-            .withColumn("_cents", to_cents(amount))
+            .withColumn("_cents", to_cents("settled"))
             .groupBy(
                 F.expr("unix_date(order_date) AS day"),
                 F.expr("IF(pooled, NULL, bucket_no) AS bucket_no"),
@@ -115,7 +115,7 @@ class Calibration:
             "date_from_unix_date(day) AS order_date", "amount AS _cents", "first_rank", "end_rank", "cycle"
         )
         has_long_run = not runs.where(F.col("end_rank") > task_rows(runs.sparkSession)).isEmpty()
-        pooled = self._orders.where("pooled").withColumn("_cents", to_cents(self._amount))
+        pooled = self._orders.where("pooled").withColumn("_cents", to_cents("settled"))
         ranked = OrderedGroups(["order_date", "_cents"], ["order_id"], has_long_run).number(pooled, "_rank")
         dealt = (
             ranked.join(runs, ["order_date", "_cents"])
@@ -135,8 +135,8 @@ class Calibration:
         # At most nine rows per calendar day.
         ratios = F.broadcast(self.buckets().select("order_date", "bucket_no", "ratio", "capped"))
         judged = self.placed_orders().join(ratios, ["order_date", "bucket_no"], "left").selectExpr("*", outcome)
-        scaled = cents(F.expr(f"{self._amount} * ratio"))
-        return judged.withColumn("calibrated", F.when(F.expr("outcome = 'scaled'"), scaled).otherwise(F.col(self._amount)))
+        scaled = cents(F.expr("settled * ratio"))
+        return judged.withColumn("calibrated", F.when(F.expr("outcome = 'scaled'"), scaled).otherwise(F.col("settled")))
 
     def summary(self, scaled: DataFrame) -> DataFrame:
         """``buckets`` by name, each with the total of its ``scaled_orders``."""

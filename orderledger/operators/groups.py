@@ -13,7 +13,7 @@ from orderledger.functions.text import ColumnOrName
 
 TASK_ROWS_SETTING = "spark.orderledger.taskRows"
 _FEWEST_BYTES_PER_ROW = 16
-_BROADCAST_BYTES = 16 * 2**20
+_BROADCAST_BYTES_PER_ROW = 64
 _SLICE = "_slice"
 
 
@@ -22,30 +22,29 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
-    """Spark's estimate, which rests on file sizes for a scan."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def fits_broadcast(stored: DataFrame) -> bool:
+    return scratch.size_in_bytes(stored) <= _BROADCAST_BYTES_PER_ROW * task_rows(stored.sparkSession)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Store a join side and have it broadcast if its files turn out to be small; otherwise the join shuffles.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Have a stored join side broadcast if its files are small (16 MB by default), and else have both shuffled.
 
-    Spark's own estimates don't see how many rows an ``explode`` makes, so beside one it may pick the wrong side.
+    Spark's estimates don't see how many rows an ``explode`` makes, so beside one it may broadcast the wrong side.
     """
-    stored = scratch.materialize(frame)
-    return F.broadcast(stored) if _size_in_bytes(stored) <= _BROADCAST_BYTES else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
-def has_large_group(frame: DataFrame, *keys: str) -> bool:
-    """Whether some group is too large for one task.
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether Spark's statistics show the whole frame to be a few megabytes, so that no group in it can be large."""
+    return scratch.size_in_bytes(frame) <= _FEWEST_BYTES_PER_ROW * task_rows(frame.sparkSession)
 
-    A frame that Spark's statistics show to be a few megabytes has none. Otherwise its keys are counted, which
-    reads only those columns and sums before it shuffles.
-    """
-    limit = task_rows(frame.sparkSession)
-    if _size_in_bytes(frame) <= limit * _FEWEST_BYTES_PER_ROW:
+
+def has_large_group(frame: DataFrame, *keys: str) -> bool:
+    """Whether some group is too large for one task. Reads only the keys, and counts before it shuffles."""
+    if fits_one_task(frame):
         return False
-    return not frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty()
+    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return not sizes.where(F.col("_rows") > task_rows(frame.sparkSession)).isEmpty()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -269,7 +269,8 @@ def upsert_cancellations(register: DataFrame, notices: DataFrame, seen_at: Colum
 def unseen_events(log: DataFrame, offered: DataFrame) -> DataFrame:
     """The offered parcel events that the log lacks, each with the earliest file that offers it."""
     keys = ["order_id", "event_date", "status"]
-    return offered.groupBy(*keys).agg(F.min("batch_id").alias("batch_id")).join(log, keys, "left_anti")
+    earliest = offered.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
+    return earliest.join(log.select(keys).distinct(), keys, "left_anti")
 
 
 def as_log_rows(events: DataFrame, added_at: Column) -> DataFrame:

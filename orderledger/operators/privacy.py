@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderledger import scratch
 from orderledger.functions.text import trim_white_space
-from orderledger.operators.groups import join_lookup, task_rows
+from orderledger.operators.groups import broadcast_if_small, fits_broadcast
 from orderledger.sources.inbox import file_text
 from orderledger.tasks import map_rows, ship_by_value, spread_files
 
@@ -101,19 +101,20 @@ def scan_values(files: DataFrame, orders: DataFrame) -> DataFrame:
         .selectExpr(f"xxhash64(substring(bytes, 1, CASE {width} END)) AS anchor", "length(bytes) AS length")
         .distinct()
     )
-    anchor_count, longest = anchors.agg(F.count("*"), F.zeroifnull(F.max("length"))).first()
+    longest = anchors.agg(F.max("length")).first()[0] or 0
 
     chunks = _overlapping_chunks(files, max(_CHUNK_BYTES, longest), overlap=longest)
     hashes = ", ".join(f"xxhash64(substring(chunk, at, {width}))" for width in _ANCHOR_WIDTHS)
     positions = chunks.selectExpr("*", "explode(sequence(1, least(length(chunk), step))) AS at").selectExpr(
         "file_id", "start", "at", f"explode(array({hashes})) AS anchor"
     )
-    if anchor_count > 4 * task_rows(files.sparkSession):
-        # Too many to broadcast. Marts repeat themselves, so their distinct hashes are far fewer than their
-        # positions, and they leave few anchors standing.
-        anchors = scratch.materialize(anchors.join(positions.select("anchor").distinct(), "anchor", "left_semi"))
+    if not fits_broadcast(anchors):
+        # Marts repeat themselves, so they have far fewer distinct hashes than positions, and few anchors among them.
+        occurring = positions.select("anchor").distinct().hint("merge")
+        anchors = scratch.materialize(anchors.join(occurring, "anchor", "left_semi"))
 
-    cuts = positions.join(anchors, "anchor").groupBy("file_id", "start", "length").agg(F.collect_list("at").alias("places"))
+    hits = positions.join(broadcast_if_small(anchors), "anchor")
+    cuts = hits.groupBy("file_id", "start", "length").agg(F.collect_list("at").alias("places"))
     candidates = chunks.join(cuts, ["file_id", "start"]).selectExpr("file_id", "chunk", "length", "explode(places) AS at")
     texts = candidates.selectExpr("file_id", "CAST(substring(chunk, at, length) AS STRING) AS value").distinct()
     return texts.join(values, "value").selectExpr("file_id", "explode(split(kinds, ',')) AS kind", "value")

@@ -11,6 +11,7 @@ Raw amounts are never overwritten; everything here is derived and can be rebuilt
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,36 +28,57 @@ REVENUE_COLUMNS = (
     "order_id order_date raw_inc_vat reported_inc_vat reported_ex_vat total_delta total_ratio rules_applied "
     "n_adjustments is_locked bucket_used"
 ).split()
+_ORDER_COLUMNS = "order_id order_date amount_inc_vat data_state source_channel lead_intro channel external_ids".split()
+
+
+class _Step(NamedTuple):
+    """A step's ledger entry, as SQL over the columns of ``reconcile``."""
+
+    applies: str
+    rule: str
+    layer: str
+    amount_before: str
+    amount_after: str
+    source_kind: str
+    source_ref: str
+
 
-# The steps in turn: (when it leaves an entry, rule, layer, amount before, amount after, kind of evidence, evidence).
 _STEPS = (
-    (
-        "settled != raw_inc_vat",
-        "settle_rule",
-        "IF(settle_rule = 'mkp_settled', 1, 2)",
-        "raw_inc_vat",
-        "settled",
-        "'platform_report'",
-        "settle_ref",
+    _Step(
+        applies="settled != raw_inc_vat",
+        rule="settle_rule",
+        layer="IF(settle_rule = 'mkp_settled', 1, 2)",
+        amount_before="raw_inc_vat",
+        amount_after="settled",
+        source_kind="'platform_report'",
+        source_ref="settle_ref",
+    ),
+    _Step(
+        applies="calibrated != settled",
+        rule="'daily_calibration'",
+        layer="3",
+        amount_before="settled",
+        amount_after="calibrated",
+        source_kind="'sales_report'",
+        source_ref="concat(order_date, '|', bucket_used)",
     ),
-    (
-        "calibrated != settled",
-        "'daily_calibration'",
-        "3",
-        "settled",
-        "calibrated",
-        "'sales_report'",
-        "concat(order_date, '|', bucket_used)",
+    _Step(
+        applies="listed != calibrated",
+        rule="'manual_cancel_amount'",
+        layer="4",
+        amount_before="calibrated",
+        amount_after="listed",
+        source_kind="'cancel_file'",
+        source_ref="cancel_file",
     ),
-    ("listed != calibrated", "'manual_cancel_amount'", "4", "calibrated", "listed", "'cancel_file'", "cancel_file"),
-    (
-        "override IS NOT NULL",
-        "'manual_override'",
-        "4",
-        "coalesce(listed, calibrated)",
-        "override",
-        "'operator'",
-        "CAST(NULL AS STRING)",
+    _Step(
+        applies="override IS NOT NULL",
+        rule="'manual_override'",
+        layer="4",
+        amount_before="coalesce(listed, calibrated)",
+        amount_after="override",
+        source_kind="'operator'",
+        source_ref="CAST(NULL AS STRING)",
     ),
 )
 
@@ -150,7 +172,7 @@ def calibrate(
     All joins by order id happen here, behind one shuffle of the orders; the result is kept for the two passes
     that calibration makes.
     """
-    dated = orders.where("order_date IS NOT NULL")
+    dated = orders.select(*dict.fromkeys([*_ORDER_COLUMNS, *carry])).where("order_date IS NOT NULL")
     settled = settle(dated, figures, settings).selectExpr(
         "order_id", "amount_after", "rule AS settle_rule", "ref AS settle_ref"
     )
@@ -165,7 +187,7 @@ def calibrate(
         prepared = prepared.where(F.isnotnull("pooled") & (F.col("order_date") <= date_literal(settings.calibrate_until)))
     if register is not None:
         prepared = _manual_amounts(prepared, figures, register, settings)
-    return Calibration(scratch.checkpoint(prepared), "settled", settings)
+    return Calibration(scratch.checkpoint(prepared), settings)
 
 
 def reconcile(
@@ -179,12 +201,14 @@ def reconcile(
 ) -> DataFrame:
     """One row per dated order: ``REVENUE_COLUMNS``, the amount after each layer, and the ``carry`` columns."""
     scaled = calibrate(orders, figures, rules, settings, register=register, carry=carry).scaled_orders()
+    applied = ", ".join(f"IF({step.applies}, {step.rule}, NULL)" for step in _STEPS)
+    count = " + ".join(f"IF({step.applies}, 1, 0)" for step in _STEPS)
     reported = scaled.selectExpr(
         "*",
         "coalesce(override, listed, calibrated) AS reported_inc_vat",
         "CAST(reported_inc_vat - raw_inc_vat AS DECIMAL(18,2)) AS total_delta",
-        "concat_ws('>', {}) AS rules_applied".format(", ".join(f"IF({when}, {rule}, NULL)" for when, rule, *_ in _STEPS)),
-        "{} AS n_adjustments".format(" + ".join(f"IF({when}, 1, 0)" for when, *_ in _STEPS)),
+        f"concat_ws('>', {applied}) AS rules_applied",
+        f"{count} AS n_adjustments",
     )
     return reported.withColumns(
         {
@@ -206,7 +230,7 @@ def with_undated(revenue: DataFrame, orders: DataFrame, *columns: str) -> DataFr
 def ledger(revenue: DataFrame) -> DataFrame:
     """One entry per order and step that changed its amount. An order's deltas lead from raw to reported exactly."""
     cells = ", ".join(cell for step in _STEPS for cell in step)
-    names = "applies, rule, layer, amount_before, amount_after, source_kind, source_ref"
+    names = ", ".join(_Step._fields)
     entries = revenue.selectExpr("order_id", "order_date", f"stack({len(_STEPS)}, {cells}) AS ({names})")
     return entries.where("applies").selectExpr(
         *"order_id rule layer amount_before amount_after".split(),
@@ -218,7 +242,10 @@ def ledger(revenue: DataFrame) -> DataFrame:
 
 def with_trail(revenue: DataFrame) -> DataFrame:
     """Add ``trail``: the order's ledger entries as one line of text, such as ``daily_calibration 300.00>408.16``."""
-    entries = (f"IF({when}, concat({rule}, ' ', {old}, '>', {new}), NULL)" for when, rule, _, old, new, *_ in _STEPS)
+    entries = (
+        f"IF({step.applies}, concat({step.rule}, ' ', {step.amount_before}, '>', {step.amount_after}), NULL)"
+        for step in _STEPS
+    )
     return revenue.withColumn("trail", F.expr(f"concat_ws('; ', {', '.join(entries)})"))
 
 

@@ -33,7 +33,7 @@ def business_dates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     store = Store(spark, data_dir, out_dir)
     chat_rows = store.table("chat_rows").where(is_filled("confirmed_date"))
     warehouse_rows = store.table("warehouse_rows").where(is_filled("created_at"))
-    listed = open_feed(store, "cancel").records(["cancel"], ["order_date"]).where("order_date IS NOT NULL")
+    listed = open_feed(store, "cancel").records(["order_date"]).where("order_date IS NOT NULL")
     cells = union_all(
         [
             chat_rows.withColumn("raw", chat.date_with_time("confirmed")).selectExpr("'chat' AS feed", "1 AS sheet_no", *_ROW, "raw"),

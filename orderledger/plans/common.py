@@ -18,7 +18,7 @@ from orderledger.sources.feed import Feed, union_all
 from orderledger.sources.finance import FinanceFeed
 from orderledger.sources.leads import LeadsFeed
 from orderledger.sources.legacy import LegacyFeed
-from orderledger.sources.sheets import find_headers
+from orderledger.sources.sheets import find_headers, read_records
 from orderledger.sources.traffic import TrafficFeed
 from orderledger.sources.warehouse import WarehouseFeed
 from orderledger.store import Store
@@ -89,10 +89,19 @@ class WaitingFiles:
     def lineage(self, entries: DataFrame) -> DataFrame:
         return merge.lineage(entries, self.file_names, self.store.rules)
 
+    @cached_property
+    def _shared_records(self) -> DataFrame:
+        """The grids joined to their headers once, and stored by layout, so that each feed scans only its own."""
+        layouts = [layout for kind in self.sheet_kinds for layout in _READERS[kind][1].layouts]
+        records = read_records(self.store.table("sheet_rows"), self.headers.where(F.col("layout").isin(layouts)))
+        return scratch.materialize(records, partition_by="layout")
+
     def _open(self, kind: str) -> Feed:
         table, reader = _READERS[kind]
-        shared = {"headers": self.headers} if kind in self.sheet_kinds and len(self.sheet_kinds) > 1 else {}
-        return reader(self.store.table(table), self.store.rules, self.store.settings, **shared)
+        feed = reader(self.store.table(table), self.store.rules, self.store.settings)
+        if kind in self.sheet_kinds and len(self.sheet_kinds) > 1:
+            feed.shared_records = self._shared_records
+        return feed
 
 
 def open_feed(store: Store, kind: str) -> Feed:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.text import ColumnOrName, lower_ascii, matches, or_else, tidy
+from orderledger.functions.text import WHITE_SPACE, ColumnOrName, lower_ascii, matches, or_else, tidy
 
 # Rules become part of the query plan, so the table must stay configuration-sized.
 MAX_RULES = 50_000
@@ -67,6 +67,12 @@ class RuleBook:
         ]
         return or_else(matches(tidy(text), "(?i)" + "|".join(options)), False) if options else F.lit(False)
 
+    def mentions(self, rule_set: str, labels: Collection[str], text: ColumnOrName) -> Column:
+        """Whether the token of a rule with one of these labels stands anywhere in the untidied text."""
+        tokens = [rule.token.split(" ") for rule in self._sets[rule_set] if rule.label in labels]
+        options = [f"{WHITE_SPACE}+".join(map(_regex_text, words)) for words in tokens]
+        return matches(text, "(?i)" + "|".join(options)) if options else F.lit(False)
+
     def with_labels(self, frame: DataFrame, **lookups: tuple[str, ColumnOrName]) -> DataFrame:
         """Add a label column for each keyword, given as ``name=(rule_set, text)``; null where no rule fits.
 

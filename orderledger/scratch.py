@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from orderledger.files import Location
 
 _lock = threading.RLock()
 _own_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def _own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -23,7 +26,7 @@ def _own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     key = (spark.sparkContext.applicationId, parent)
     with _lock:
         if key not in _own_folders:
-            _own_folders[key] = Location(spark, parent).new_temporary_folder(prefix).path
+            _own_folders[key] = Location(spark, parent).subfolder_until_exit(prefix).path
         return _own_folders[key]
 
 
@@ -54,17 +57,33 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, *, partition_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, which another session may be named to read.
 
-    Readers can then prune columns, and Spark sees the true size: it broadcasts the result in a join only
-    while that is under its threshold, and shuffles it beyond.
+    Later steps can then prune columns and partitions, and Spark sees the true size: it broadcasts the result in
+    a join only while that is under its threshold, and shuffles it beyond.
     """
-    path = f"{scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    path = f"{_block_folder.get() or scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    frame.write.parquet(path, partitionBy=partition_by)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes inside the block when it ends, so a long-running job doesn't pile it up."""
+    with Location(spark, scratch_folder(spark)).temporary_subfolder() as folder:
+        outer = _block_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
+def size_in_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a frame's size. For stored data it rests on the sizes of the files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that the tail of one doesn't leave the cluster idle."""
     inherit = inheritable_thread_target(spark)

@@ -11,6 +11,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column makes building the loaders' plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run compiles far more than the 100 classes that Spark keeps by default.

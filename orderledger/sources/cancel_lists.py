@@ -17,9 +17,11 @@ _DETAILS = ("order_date", "name", "amount", "phone")
 class CancelListFeed(SheetFeed):
     """Reads sheets of the ``cancel`` layout."""
 
+    layouts = ("cancel",)
+
     def notices(self) -> DataFrame:
         """One notice per file and order id, in the shape of the register. Its date is that of the order."""
-        records = self.records(["cancel"], ["order_id", *_DETAILS]).where("order_id IS NOT NULL")
+        records = self.records(["order_id", *_DETAILS]).where("order_id IS NOT NULL")
         position = sheet_position()
         last = records.groupBy("batch_id", tidy("order_id").alias("shop_no")).agg(
             *[F.max_by(name, position).alias(name) for name in _DETAILS]

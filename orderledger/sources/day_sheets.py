@@ -45,6 +45,8 @@ def _recipient(settings: Settings) -> list[Column]:
 class DaySheetFeed(SheetFeed):
     """Reads sheets of the ``day`` layout."""
 
+    layouts = ("day",)
+
     def entries(self) -> DataFrame:
         """One row per record. Accepted ones get an id and a time from their position."""
         orders = self._numbered
@@ -95,7 +97,7 @@ class DaySheetFeed(SheetFeed):
 
     def recipients(self) -> DataFrame:
         """Name, phone and address of every record that has a delivery block or a social name."""
-        records = self.records(["day"], ["delivery_text", "social_name"])
+        records = self.records(["delivery_text", "social_name"])
         named = records.where("delivery_text IS NOT NULL OR social_name IS NOT NULL")
         return named.select("batch_id", "sheet_no", "row_no", *_recipient(self.settings))
 
@@ -112,7 +114,7 @@ class DaySheetFeed(SheetFeed):
     @cached_property
     def _numbered(self) -> DataFrame:
         """Records with their outcome. Counting within each outcome numbers the accepted ones without gaps."""
-        records = join_lookup(self.records(["day"], _FIELDS).drop("cells"), self._file_months(), ["batch_id"])
+        records = join_lookup(self.records(_FIELDS), self._file_months(), ["batch_id"])
         day = first_match(tidy("sheet_name"), r"^\d{1,2}").cast("int")
         midnight = [F.lit(0)] * 3
         judged = records.withColumns(

@@ -18,13 +18,15 @@ FIRST_BUCKET_COLUMN = 12
 class FinanceFeed(SheetFeed):
     """Reads sheets of the ``report`` layout."""
 
+    layouts = ("report",)
+
     def targets(self) -> DataFrame:
         """The latest reported target per ``report_date`` and ``channel``.
 
         The day's total is read, never recomputed. It includes upsells and returns that belong to no bucket,
         so the buckets are scaled to add up to it. ``formula_mismatch`` marks rows whose own sum is off.
         """
-        records = with_times(self.records(["report"], ["report_date", "total", "upsell", "returns"]), day="report_date")
+        records = with_times(self.records(["report_date", "total", "upsell", "returns"]), day="report_date")
         buckets = F.slice("cells", FIRST_BUCKET_COLUMN, len(BUCKETS))
         days = records.select(
             "batch_id",

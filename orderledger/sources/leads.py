@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.dates import with_times
+from orderledger.functions.dates import with_first_time
 from orderledger.functions.money import cents, exact_number, money, number, with_vat
 from orderledger.functions.text import computed_once, or_else, tidy, unmasked
 from orderledger.operators.groups import join_lookup
@@ -20,6 +20,8 @@ _LEAD_CELLS = ("lead_value", "orig_value", "source", "intro", "staff", "name", "
 class LeadsFeed(SheetFeed):
     """Reads sheets of the ``leads`` and ``lead_lines`` layouts. Their amounts are without VAT."""
 
+    layouts = ("leads", "lead_lines")
+
     def entries(self) -> DataFrame:
         """One row per lead of each file at its amount before adjustment, and one per dropped record."""
         totals = self._line_records.groupBy("batch_id", "order_id").agg(
@@ -66,9 +68,9 @@ class LeadsFeed(SheetFeed):
     @cached_property
     def _leads(self) -> DataFrame:
         """Of a file's usable records with one id, the last; unusable records stay apart."""
-        records = self.records(["leads"], ["lead_id", "purchase_date", "created_at", *_LEAD_CELLS])
-        timed = with_times(records, purchased="purchase_date", created="created_at").withColumns(
-            {"order_id": tidy("lead_id"), "order_ts": F.ifnull("purchased", "created"), "position": sheet_position()}
+        records = self.records(["lead_id", "purchase_date", "created_at", *_LEAD_CELLS], "leads")
+        timed = with_first_time(records, "order_ts", "purchase_date", "created_at").withColumns(
+            {"order_id": tidy("lead_id"), "position": sheet_position()}
         )
         outcome = "CASE WHEN order_id IS NULL THEN 'no_key' WHEN order_ts IS NULL THEN 'no_date' ELSE 'accepted' END"
         judged = timed.withColumn("outcome", computed_once(F.expr(outcome)))
@@ -78,7 +80,7 @@ class LeadsFeed(SheetFeed):
 
     @cached_property
     def _line_records(self) -> DataFrame:
-        records = self.records(["lead_lines"], ["lead_id", "line_value", "orig_value", "sku", "product", "qty"])
+        records = self.records(["lead_id", "line_value", "orig_value", "sku", "product", "qty"], "lead_lines")
         valued = records.where("lead_id IS NOT NULL").withColumn(
             "base", F.coalesce(number("orig_value"), number("line_value"), F.lit(0.0))
         )

@@ -30,6 +30,8 @@ def _first_values() -> dict[str, Column]:
 class LegacyFeed(SheetFeed):
     """Reads sheets of the ``legacy`` layout."""
 
+    layouts = ("legacy",)
+
     def entries(self) -> DataFrame:
         """One row per order of each file, and one per record without a number. Returned orders stay sales."""
         orders = self._records.groupBy("batch_id", "order_no", F.expr("IF(order_no IS NULL, position, NULL)")).agg(
@@ -81,7 +83,7 @@ class LegacyFeed(SheetFeed):
     @cached_property
     def _records(self) -> DataFrame:
         texts, numbers = ("order_no", *_ORDER_TEXTS, *_LINE_TEXTS), (*_ORDER_AMOUNTS, *_LINE_NUMBERS)
-        parsed = self.records(["legacy"], [*texts, *numbers]).select(
+        parsed = self.records([*texts, *numbers]).select(
             "batch_id",
             "sheet_no",
             "row_no",

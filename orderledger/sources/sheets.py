@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.text import BLANK, tidy
+from orderledger.functions.text import BLANK, computed_once, tidy
 from orderledger.rules import RuleBook
 from orderledger.sources.feed import Feed
 
@@ -46,7 +47,9 @@ def with_layouts(rows: DataFrame, rules: RuleBook, layouts: Sequence[str] = tupl
 
 def find_headers(rows: DataFrame, rules: RuleBook, layouts: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
     """One row per sheet and layout it has: ``header_row``, and the ``fields`` that row names by column."""
-    candidates = with_layouts(rows.where(F.col("row_no") <= LAST_HEADER_ROW), rules, layouts)
+    # Most leading rows are data. One search of the whole row spares them a lookup for every cell.
+    may_be_header = rules.mentions("header", [LAYOUTS[layout][0] for layout in layouts], F.array_join("cells", " "))
+    candidates = with_layouts(rows.where(F.col("row_no") <= LAST_HEADER_ROW).where(may_be_header), rules, layouts)
     headers = candidates.selectExpr("batch_id", "sheet_no", "row_no", "fields", "explode_outer(layouts) AS layout")
     return (
         headers.where("layout IS NOT NULL")
@@ -55,55 +58,49 @@ def find_headers(rows: DataFrame, rules: RuleBook, layouts: Sequence[str] = tupl
     )
 
 
-def _columns_naming(field_sql: str) -> str:
-    return f"array_compact(transform(fields, (named, at) -> IF(named = {field_sql}, at, NULL)))"
+def read_records(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The non-blank rows below each header, once per layout, with a ``record`` that maps fields to cells.
 
-
-def _first_filled(columns_sql: str) -> str:
-    return f"get(filter(transform({columns_sql}, at -> get(cells, at)), text -> text NOT RLIKE r'{BLANK}'), 0)"
-
-
-def _below_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Non-blank rows below a header. As one condition, the test for blanks waits until after the join."""
-    is_record = f"exists(cells, text -> row_no > header_row AND text NOT RLIKE r'{BLANK}')"
-    return rows.join(headers, ["batch_id", "sheet_no"]).where(is_record)
+    A field holds the first filled cell among the columns that name it, untidied, else null. Only reports keep
+    their ``cells``, because some of their columns have no name.
+    """
+    columns = headers.selectExpr(
+        *"batch_id sheet_no layout header_row".split(),
+        "array_distinct(array_compact(fields)) AS names",
+        "transform(names, name -> array_compact(transform(fields, (field, at) -> IF(field = name, at, NULL)))) AS places",
+    )
+    is_filled = f"text NOT RLIKE r'{BLANK}'"
+    first_filled = f"get(filter(transform(columns, at -> get(cells, at)), text -> {is_filled}), 0)"
+    # Written as one condition, the test for blank rows waits until the join has left out other sheets.
+    body = rows.join(columns, ["batch_id", "sheet_no"]).where(f"exists(cells, text -> row_no > header_row AND {is_filled})")
+    return body.select(
+        *"batch_id sheet_no sheet_name row_no header_row".split(),
+        F.expr("IF(layout = 'report', cells, NULL) AS cells"),
+        computed_once(F.expr(f"map_from_arrays(names, transform(places, columns -> {first_filled}))")).alias("record"),
+        "layout",
+    )
 
 
 def named_cells(rows: DataFrame, rules: RuleBook) -> DataFrame:
     """Every filled field below every header, one per row, whatever the spelling or order of the columns."""
-    columns = f"""transform(array_distinct(array_compact(fields)),
-                            field -> named_struct('field', field, 'columns', {_columns_naming("field")})) AS named"""
-    headers = find_headers(rows, rules).selectExpr("batch_id", "sheet_no", "layout", "header_row", columns)
-    values = f"""inline(filter(
-        transform(named, it -> named_struct('field', it.field, 'value', {_first_filled("it.columns")})),
-        it -> it.value IS NOT NULL))"""
-    cells = _below_headers(rows, headers).selectExpr("batch_id", "sheet_no", "row_no", "layout", "header_row", values)
-    return cells.select("batch_id", "sheet_no", "row_no", "layout", "field", "header_row", tidy("value").alias("value"))
+    cells = read_records(rows, find_headers(rows, rules)).selectExpr("*", "explode(record) AS (field, value)")
+    return cells.where("value IS NOT NULL").select(
+        "batch_id", "sheet_no", "row_no", "layout", "field", "header_row", tidy("value").alias("value")
+    )
 
 
 @dataclass
 class SheetFeed(Feed):
-    """A feed read from ``sheet_rows``. Feeds that run together can share ``headers`` found once for all layouts."""
-
-    headers: DataFrame | None = None
+    """A feed read from ``sheet_rows``. Feeds that run together share one stored result of ``read_records``."""
 
-    def records(self, layouts: Sequence[str], fields: Sequence[str]) -> DataFrame:
-        """The non-blank rows below the layouts' headers, with a column per field beside those of the grid.
+    layouts: ClassVar[tuple[str, ...]] = ()
+    shared_records: DataFrame | None = None
 
-        A field holds the first filled cell among the columns that name it, untidied, else null.
-        """
-        if self.headers is None:
-            headers = find_headers(self.rows, self.rules, layouts)
+    def records(self, fields: Sequence[str], *layouts: str) -> DataFrame:
+        """The records of some layouts, by default all of this feed's, with a column for each of ``fields``."""
+        layouts = layouts or self.layouts
+        if self.shared_records is None:
+            found = read_records(self.rows, find_headers(self.rows, self.rules, layouts))
         else:
-            headers = self.headers.where(F.col("layout").isin(*layouts))
-        columns = [f"{_columns_naming(repr(field))} AS _at_{field}" for field in fields]
-        body = _below_headers(self.rows, headers.selectExpr("batch_id", "sheet_no", "layout", "header_row", *columns))
-        return body.selectExpr(
-            "batch_id",
-            "sheet_no",
-            "sheet_name",
-            "row_no",
-            "layout",
-            "cells",
-            *[f"{_first_filled(f'_at_{field}')} AS `{field}`" for field in fields],
-        )
+            found = self.shared_records.where(F.col("layout").isin(*layouts))
+        return found.selectExpr("* EXCEPT (record)", *[f"record['{field}'] AS `{field}`" for field in fields])

@@ -38,6 +38,8 @@ class Traffic(NamedTuple):
 class TrafficFeed(SheetFeed):
     """Reads sheets of the ``traffic_day`` and ``traffic_page`` layouts."""
 
+    layouts = ("traffic_day", "traffic_page")
+
     def load(self) -> Traffic:
         counters = scratch.checkpoint(self._counters())
         spans = counters.groupBy("batch_id").agg(
@@ -58,7 +60,7 @@ class TrafficFeed(SheetFeed):
 
     def _counters(self) -> DataFrame:
         """Counters summed per file and day, and per file and page, in one pass over both layouts."""
-        records = with_times(self.records(["traffic_day", "traffic_page"], ["day", "page", *COUNTERS]), moment="day")
+        records = with_times(self.records(["day", "page", *COUNTERS]), moment="day")
         keyed = self.rules.with_labels(records, page_key=("page", "page")).withColumns(
             {
                 "stat_date": computed_once(F.expr("IF(layout = 'traffic_day', to_date(moment), NULL)")),

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from orderledger import schemas
+from orderledger import schemas, scratch
 from orderledger.files import Location
 from orderledger.store import Store
 
@@ -37,7 +37,8 @@ def process(
             # Stateful operators upstream must still run to rebuild their state for this batch.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch)
+        with scratch.short_lived(store.spark):
+            apply(batch)
         store.notes[note] = batch_no
         store.commit()
 

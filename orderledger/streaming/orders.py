@@ -25,7 +25,7 @@ def _entries(store: Store, rows: DataFrame, feed: str) -> DataFrame:
 
 def _merge_batch(store: Store, batch: DataFrame) -> None:
     """Apply the orders that are newer than the stored copy, rewriting only the days they leave or join."""
-    rows = scratch.materialize(batch, store.spark)
+    rows = scratch.materialize(batch, reader=store.spark)
     names = union_all(rows.selectExpr(f"'{feed}' AS feed", f"{feed}.batch_id", f"{feed}.file_name") for feed in _FEEDS)
     file_names = names.groupBy("feed", "batch_id").agg(F.min("file_name").alias("file_name"))
     entries = union_all(_entries(store, rows, feed) for feed in _FEEDS)

@@ -41,7 +41,7 @@ def _restate(store: Store, batch: DataFrame) -> None:
     if not store.has_written(_FIGURES):
         store.write(_REVENUE, _reconciled(store, orders, store.write(_FIGURES, revenue.current_figures(batch))))
         return
-    before, arrived = store.table(_FIGURES), scratch.materialize(revenue.current_figures(batch), store.spark)
+    before, arrived = store.table(_FIGURES), scratch.materialize(revenue.current_figures(batch), reader=store.spark)
     figures = store.write(_FIGURES, revenue.current_figures(before.union(arrived)))
     if days := days_of(touched_dates(orders, figures.join(before, "input_id", "left_anti"), store.settings)):
         store.replace_days(_REVENUE, _reconciled(store, orders.where(on_days(days)), figures), days)

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from orderledger import scratch
+
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_CORE = 128 * 2**20
 
 
 def ship_by_value(module_name: str) -> None:
@@ -23,7 +26,7 @@ def ship_by_value(module_name: str) -> None:
 def spread_files(files: DataFrame) -> DataFrame:
     """Give every core some files. Decoding costs far more per byte than the scan's split size assumes."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if len(files.inputFiles()) >= cores else files.repartition(cores, "file_id")
+    return files if scratch.size_in_bytes(files) >= cores * _BYTES_PER_CORE else files.repartition(cores, "file_id")
 
 
 def map_rows(frame: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

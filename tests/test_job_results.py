@@ -1,23 +1,23 @@
-"""Every job with an exact result against the brute-force model, on the messy shop."""
+"""Every job with an exact result against the brute-force model and its SQL statement, on the messy shop."""
 
 import pytest
 
 from orderledger.catalog import jobs
-from tests.compare import assert_rows
+from tests.compare import Collected, assert_rows
 from tests.model import Model
+from tests.statements import STATEMENTS, stated_rows
 
-MODELLED = [job for name, job in jobs().items() if hasattr(Model, name)]
-# Estimates, rankings and file decoding have no single right answer here; other modules test them.
+MODELLED = [job for name, job in jobs().items() if hasattr(Model, name) and name != "daily_run"]
+# Estimates, rankings, file decoding and the daily run have modules of their own.
 TESTED_ELSEWHERE = {
-    *("workbook_scan", "source_classify", "stage_inbox", "load_batches", "revenue_report", "call_queue"),
+    *("daily_run", "workbook_scan", "source_classify", "stage_inbox", "load_batches", "revenue_report", "call_queue"),
     *("approx_period_customers", "customers_in_range", "customer_rfm_scores", "repurchase_propensity", "score_customers"),
 }
-OPEN_COLUMNS = {"daily_run": ("cancelled_orders", "net"), "source_lineage": ("mapping",)}
 
 
 @pytest.fixture(scope="module")
-def results(run_selected_jobs, messy_dir):
-    return run_selected_jobs(messy_dir)
+def results(for_selected_jobs, spark, messy_dir):
+    return for_selected_jobs(lambda job: Collected(job(spark, messy_dir)))
 
 
 def test_every_job_is_accounted_for():
@@ -28,10 +28,17 @@ def test_every_job_is_accounted_for():
 def test_job_returns_what_the_model_gives(job, results, model):
     expected = list(getattr(model, job.__name__)())
     assert expected, "the messy shop should reach every job"
-    assert_rows(results[job].result(), expected, ignoring=OPEN_COLUMNS.get(job.__name__, ()))
+    assert_rows(results[job].result(), expected, ignoring=["mapping"])
 
 
 @pytest.mark.parametrize("job", MODELLED, ids=lambda job: job.__name__)
 def test_plan_has_no_cross_join_and_no_row_at_a_time_python(job, results):
     plan = results[job].result().plan
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+
+
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_returns_what_its_sql_states(job, results, messy_dir):
+    columns, rows = stated_rows(job, messy_dir)
+    assert results[job].result().columns == columns
+    assert_rows(results[job].result(), rows)
