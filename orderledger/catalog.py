@@ -35,5 +35,6 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: member
         for area in _AREAS
         for name, member in vars(import_module(f"orderledger.{area}")).items()
-        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:3] == ["spark", "data_dir", "out_dir"]
+        if inspect.isfunction(member)
+        and list(inspect.signature(member).parameters)[:3] == ["spark", "data_dir", "out_dir"]
     }

@@ -43,7 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option in parameters.values():
             if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_TYPES:
                 flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **_OPTION_TYPES[option.annotation])
+                command.add_argument(
+                    flag, default=option.default, help="default: %(default)s", **_OPTION_TYPES[option.annotation]
+                )
     return parser
 
 

@@ -98,5 +98,7 @@ def period_start(day: ColumnOrName, grain: str) -> Column:
 
 def each_period(day: ColumnOrName, *grains: str) -> Column:
     """Generator: one ``(grain, period_start)`` row for each period that contains ``day``."""
-    periods = [F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start")) for grain in grains]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start")) for grain in grains
+    ]
     return F.inline(F.array(*periods))

@@ -59,7 +59,11 @@ def with_raw_buckets(orders: DataFrame, figures: DataFrame, rules: RuleBook, set
     labelled = orders.join(days, "order_date", "left").selectExpr(
         "*", f"targets IS NOT NULL AND {IS_RAW} AS _covered", "CAST(NULL AS STRING) AS bucket_raw"
     )
-    for rule_set, text in (("source_bucket", "source_channel"), ("intro_bucket", "lead_intro"), ("channel_bucket", "channel")):
+    for rule_set, text in (
+        ("source_bucket", "source_channel"),
+        ("intro_bucket", "lead_intro"),
+        ("channel_bucket", "channel"),
+    ):
         still_open = F.expr(f"IF(_covered AND bucket_raw IS NULL, {text}, NULL)")
         labelled = rules.with_labels(labelled, _label=(rule_set, still_open))
         labelled = labelled.withColumn("bucket_raw", F.ifnull("bucket_raw", "_label"))
@@ -102,7 +106,7 @@ class Calibration:
         )
         cap = self._settings.ratio_cap
         return amounts.selectExpr(
-            *"order_date bucket_no orders sales target".split(),
+            "order_date", "bucket_no", "orders", "sales", "target",
             "target != 0 AND sales <= 0 AS orphan",
             "IF(placeable > 0, double(all_targets) / double(placeable), 1D) AS spread",
             "IF(sales > 0, double(target) * spread / double(sales), NULL) AS ratio",
@@ -147,7 +151,7 @@ class Calibration:
             .select(
                 "order_date",
                 bucket_name("bucket_no").alias("bucket"),
-                *"orders sales target orphan spread ratio".split(),
+                "orders", "sales", "target", "orphan", "spread", "ratio",
                 F.expr("coalesce(calibrated, 0) AS calibrated"),
             )
         )

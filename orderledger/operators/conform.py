@@ -32,7 +32,9 @@ def with_attribution(orders: DataFrame, rules: RuleBook) -> DataFrame:
         _payment=("payment", "lead_intro"),
     )
     channel = F.expr("IF(_own_team = 'telesales', 'Telesales', coalesce(_channel, 'unknown'))")
-    channelled = labelled.withColumn("channel", F.ifnull("channel", channel) if "channel" in orders.columns else channel)
+    channelled = labelled.withColumn(
+        "channel", F.ifnull("channel", channel) if "channel" in orders.columns else channel
+    )
     attributed = rules.with_labels(channelled, _team=("channel_team", "channel")).withColumns(
         {
             "page_key": or_else("_page", "none"),

@@ -41,7 +41,9 @@ _CHANNEL = "coalesce(bucket_used, channel) AS channel"
 def folded_team(settings: Settings) -> Column:
     """The stored team in its one reporting spelling; anything else is ``other``."""
     known = F.lit(list(settings.teams))
-    return F.ifnull(F.try_element_at(F.map_from_arrays(known, known), lower_ascii("team")), F.lit("other")).alias("team")
+    return (
+        F.ifnull(F.try_element_at(F.map_from_arrays(known, known), lower_ascii("team")), F.lit("other")).alias("team")
+    )
 
 
 def _order_measures() -> list[Column]:
@@ -74,14 +76,18 @@ def daily_breakdowns(revenue: DataFrame, settings: Settings) -> DataFrame:
     """Daily sales by team, by payment method and by owner, told apart by ``dimension``, from one pass."""
     finest = revenue.groupBy("order_date", folded_team(settings), "payment_method", "owner").agg(*_order_measures())
     cuts = finest.selectExpr(
-        *"order_date orders cancelled_orders net".split(),
+        "order_date", "orders", "cancelled_orders", "net",
         """stack(3, 'team', CAST(NULL AS STRING), team, 'payment', payment_method, NULL, 'owner', owner, team)
            AS (dimension, member, team)""",
     )
     return (
         cuts.where("dimension != 'owner' OR member != ''")
         .groupBy("dimension", "order_date", "member", "team")
-        .agg(F.sum("orders").alias("orders"), F.sum("cancelled_orders").alias("cancelled_orders"), money_sum("net").alias("net"))
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("cancelled_orders").alias("cancelled_orders"),
+            money_sum("net").alias("net"),
+        )
     )
 
 
@@ -133,7 +139,9 @@ def monthly(revenue: DataFrame, orders: DataFrame) -> DataFrame:
 
     Undated orders belong to no month, but their raw amounts and their customers count in the overall row.
     """
-    everything = with_undated(revenue, orders, "order_date", "customer_key", "is_cancelled", "cancel_gross", "reported_inc_vat")
+    everything = with_undated(
+        revenue, orders, "order_date", "customer_key", "is_cancelled", "cancel_gross", "reported_inc_vat"
+    )
     months = everything.withColumn("month", month_text("order_date"))
     # A row of nulls, so that an empty shop still gets its overall row.
     padded = months.unionByName(orders.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
@@ -165,7 +173,11 @@ def period_rollup(revenue: DataFrame, lines: DataFrame, settings: Settings) -> D
     return (
         cuts.where("level != 'owner' OR member != ''")
         .groupBy("grain", "period_start", "level", "member")
-        .agg(F.sum("orders").alias("orders"), money_sum("net").alias("net"), double(or_zero(F.sum("units"))).alias("units"))
+        .agg(
+            F.sum("orders").alias("orders"),
+            money_sum("net").alias("net"),
+            double(or_zero(F.sum("units"))).alias("units"),
+        )
     )
 
 

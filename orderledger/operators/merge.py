@@ -19,17 +19,17 @@ from orderledger.settings import BUCKETS, DAY_TOTAL, Settings
 from orderledger.sources.feed import FEED_ORDER, accepted
 
 _FROM_ANY_FEED = (
-    "batch_id source order_date order_ts amount_ex_vat amount_inc_vat is_free staff lead_intro channel name_raw phone "
-    "address province postcode external_ids"
-).split()
+    "batch_id", "source", "order_date", "order_ts", "amount_ex_vat", "amount_inc_vat", "is_free", "staff", "lead_intro",
+    "channel", "name_raw", "phone", "address", "province", "postcode", "external_ids",
+)
 # Columns that only one feed knows. Files of other feeds leave them as they are.
 _FROM_ONE_FEED = {"mc_order_no": "warehouse", "tracking_no": "warehouse", "source_channel": "legacy"}
 # What ``latest_orders`` and ``lineage`` read from entries.
 ENTRY_COLUMNS = ("feed", "outcome", "source_key", "order_id", *_FROM_ANY_FEED, *_FROM_ONE_FEED)
 LINEAGE_COLUMNS = (
-    "feed outcome batch_id sheet_no source_row source_key order_id amount_inc_vat raw_field raw_values staff "
-    "lead_intro channel"
-).split()
+    "feed", "outcome", "batch_id", "sheet_no", "source_row", "source_key", "order_id", "amount_inc_vat", "raw_field",
+    "raw_values", "staff", "lead_intro", "channel",
+)
 _PROVENANCE = ("feed", "file_name", "sheet_no", "source_row", "raw_field", "raw_inc_vat")
 _CANCELLATION_MARKS = ("is_cancelled", "cancel_gross")
 _CHANGE = "CASE WHEN old._present IS NULL THEN 'inserted' WHEN new._present THEN 'updated' ELSE 'kept' END AS change"
@@ -215,7 +215,9 @@ def link_ids(known: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``known`` holds the links from before. ``first_batch_id`` is null for those that no file introduced.
     """
-    loaded = entries.where("outcome IN ('accepted', 'patch')").selectExpr("inline(external_ids)", "order_id", "batch_id")
+    loaded = entries.where("outcome IN ('accepted', 'patch')").selectExpr(
+        "inline(external_ids)", "order_id", "batch_id"
+    )
     if "first_batch_id" not in known.columns:
         known = known.withColumn("first_batch_id", F.lit(None).cast("bigint"))
     return (
@@ -232,7 +234,7 @@ def lineage(entries: DataFrame, file_names: DataFrame, rules: RuleBook) -> DataF
     """Per accepted order and file: the cell its amount came from, and a JSON record of how it was read."""
     orders = conform.with_attribution(join_lookup(accepted(entries), file_names, ["feed", "batch_id"]), rules)
     return orders.selectExpr(
-        *"feed batch_id sheet_no source_row order_id file_name".split(),
+        "feed", "batch_id", "sheet_no", "source_row", "order_id", "file_name",
         "amount_inc_vat AS raw_inc_vat",
         "raw_field",
         "to_json(struct(source_key, raw_values, staff, owner, lead_intro, channel, team, payment_method)) AS mapping",

@@ -115,7 +115,9 @@ def scan_values(files: DataFrame, orders: DataFrame) -> DataFrame:
 
     hits = positions.join(broadcast_if_small(anchors), "anchor")
     cuts = hits.groupBy("file_id", "start", "length").agg(F.collect_list("at").alias("places"))
-    candidates = chunks.join(cuts, ["file_id", "start"]).selectExpr("file_id", "chunk", "length", "explode(places) AS at")
+    candidates = chunks.join(cuts, ["file_id", "start"]).selectExpr(
+        "file_id", "chunk", "length", "explode(places) AS at"
+    )
     texts = candidates.selectExpr("file_id", "CAST(substring(chunk, at, length) AS STRING) AS value").distinct()
     return texts.join(values, "value").selectExpr("file_id", "explode(split(kinds, ',')) AS kind", "value")
 
@@ -124,6 +126,8 @@ def _overlapping_chunks(files: DataFrame, step: int, overlap: int) -> DataFrame:
     """Each text's UTF-8 bytes in pieces, so that one huge file is spread over tasks like many small ones."""
     texts = files.where("length(content) > 0").select("file_id", file_text().cast("binary").alias("bytes"))
     starts = texts.selectExpr("*", f"explode(sequence(1, length(bytes), {step})) AS start")
-    chunks = starts.selectExpr("file_id", "start", f"substring(bytes, start, {step + overlap}) AS chunk", f"{step} AS step")
+    chunks = starts.selectExpr(
+        "file_id", "start", f"substring(bytes, start, {step + overlap}) AS chunk", f"{step} AS step"
+    )
     partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return chunks.repartition(partitions, "file_id", "start")

@@ -40,7 +40,9 @@ class Model:
 
     def score(self) -> Column:
         """The chance of another purchase, from the columns of ``histories``."""
-        terms = (f"{weight!r}D * least({_FEATURES[name][0]}, {_FEATURES[name][2]})" for name, weight in self.weights.items())
+        terms = (
+            f"{weight!r}D * least({_FEATURES[name][0]}, {_FEATURES[name][2]})" for name, weight in self.weights.items()
+        )
         return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(terms)})))")
 
     def to_json(self) -> str:
@@ -58,7 +60,11 @@ PRIOR = Model(-1.0, {"root_recency": -0.1, "log_orders": 0.5, "root_span": 0.0,
 def histories(orders: DataFrame, cutoff: date, periods_back: range = range(1)) -> DataFrame:
     """Each customer as known at ``cutoff``, or whole horizons before it, and whether they then ``bought_again``."""
     cutoffs = F.array(*[F.date_sub(date_literal(cutoff), HORIZON_DAYS * back) for back in periods_back])
-    seen = purchases(orders).withColumn("cutoff", F.explode(cutoffs)).withColumn("age", F.datediff("cutoff", "order_date"))
+    seen = (
+        purchases(orders)
+        .withColumn("cutoff", F.explode(cutoffs))
+        .withColumn("age", F.datediff("cutoff", "order_date"))
+    )
     return (
         seen.where(f"age >= -{HORIZON_DAYS}")
         .groupBy("customer_key", "cutoff")
@@ -75,10 +81,15 @@ def histories(orders: DataFrame, cutoff: date, periods_back: range = range(1)) -
 
 def fit(orders: DataFrame, cutoff: date) -> Model:
     """Learn from the periods that end on or before ``cutoff``; later orders have no influence."""
-    grid = [F.expr(f"rint(least({value}, {top}) / {step}) * {step} AS {name}") for name, (value, step, top) in _FEATURES.items()]
+    grid = [
+        F.expr(f"rint(least({value}, {top}) / {step}) * {step} AS {name}")
+        for name, (value, step, top) in _FEATURES.items()
+    ]
     training = histories(orders, cutoff, range(1, TRAINING_PERIODS + 1))
     cells = training.groupBy(*grid).agg(F.count("*"), F.count_if("bought_again")).toArrow()
-    counts = np.column_stack([column.to_numpy() for column in cells.sort_by([(name, "ascending") for name in _FEATURES])])
+    counts = np.column_stack(
+        [column.to_numpy() for column in cells.sort_by([(name, "ascending") for name in _FEATURES])]
+    )
     design = np.column_stack([np.ones(len(counts)), counts[:, :-2]])
     trials, successes = counts[:, -2], counts[:, -1]
 

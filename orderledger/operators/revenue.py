@@ -25,10 +25,12 @@ from orderledger.rules import RuleBook
 from orderledger.settings import DAY_TOTAL, Settings
 
 REVENUE_COLUMNS = (
-    "order_id order_date raw_inc_vat reported_inc_vat reported_ex_vat total_delta total_ratio rules_applied "
-    "n_adjustments is_locked bucket_used"
-).split()
-_ORDER_COLUMNS = "order_id order_date amount_inc_vat data_state source_channel lead_intro channel external_ids".split()
+    "order_id", "order_date", "raw_inc_vat", "reported_inc_vat", "reported_ex_vat", "total_delta", "total_ratio",
+    "rules_applied", "n_adjustments", "is_locked", "bucket_used",
+)
+_ORDER_COLUMNS = (
+    "order_id", "order_date", "amount_inc_vat", "data_state", "source_channel", "lead_intro", "channel", "external_ids"
+)
 
 
 class _Step(NamedTuple):
@@ -149,9 +151,14 @@ def settle(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFra
 def _manual_amounts(orders: DataFrame, figures: DataFrame, register: DataFrame, settings: Settings) -> DataFrame:
     """Add the evidence for layer 4: the amount ``listed`` in a ``cancel_file``, and the ``override``."""
     listed = (
-        register.where(f"source = 'manual' AND cancel_gross > 0 AND order_id IS NOT NULL AND {settings.use_cancel_amounts}")
+        register.where(
+            f"source = 'manual' AND cancel_gross > 0 AND order_id IS NOT NULL AND {settings.use_cancel_amounts}"
+        )
         .groupBy("order_id")
-        .agg(F.max_by("cancel_gross", "cancel_key").alias("listed"), F.max_by("file_name", "cancel_key").alias("cancel_file"))
+        .agg(
+            F.max_by("cancel_gross", "cancel_key").alias("listed"),
+            F.max_by("file_name", "cancel_key").alias("cancel_file"),
+        )
     )
     overrides = figures.where("kind = 'override'").selectExpr("ref AS order_id", "amount AS override")
     return orders.join(listed, "order_id", "left").join(overrides, "order_id", "left")
@@ -181,10 +188,14 @@ def calibrate(
         money("amount_inc_vat").alias("raw_inc_vat"),
     )
     prepared = bucketed.join(settled, "order_id", "left").selectExpr(
-        "* EXCEPT (amount_after)", "coalesce(amount_after, raw_inc_vat) AS settled", "settle_rule IS NOT NULL AS is_locked"
+        "* EXCEPT (amount_after)",
+        "coalesce(amount_after, raw_inc_vat) AS settled",
+        "settle_rule IS NOT NULL AS is_locked",
     )
     if covered_only:
-        prepared = prepared.where(F.isnotnull("pooled") & (F.col("order_date") <= date_literal(settings.calibrate_until)))
+        prepared = prepared.where(
+            F.isnotnull("pooled") & (F.col("order_date") <= date_literal(settings.calibrate_until))
+        )
     if register is not None:
         prepared = _manual_amounts(prepared, figures, register, settings)
     return Calibration(scratch.checkpoint(prepared), settings)
@@ -221,7 +232,12 @@ def reconcile(
 def with_undated(revenue: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
     """The named ``columns`` for all orders. Undated ones are never reconciled, so they report their raw amounts."""
     raw = money("amount_inc_vat")
-    unadjusted = {"raw_inc_vat": raw, "reported_inc_vat": raw, "reported_ex_vat": money("amount_ex_vat"), "total_delta": money(F.lit(0))}
+    unadjusted = {
+        "raw_inc_vat": raw,
+        "reported_inc_vat": raw,
+        "reported_ex_vat": money("amount_ex_vat"),
+        "total_delta": money(F.lit(0)),
+    }
     undated = orders.where("order_date IS NULL").withColumns(unadjusted)
     known = [name for name in columns if name in undated.columns]
     return revenue.select(*columns).unionByName(undated.select(known), allowMissingColumns=True)
@@ -233,10 +249,10 @@ def ledger(revenue: DataFrame) -> DataFrame:
     names = ", ".join(_Step._fields)
     entries = revenue.selectExpr("order_id", "order_date", f"stack({len(_STEPS)}, {cells}) AS ({names})")
     return entries.where("applies").selectExpr(
-        *"order_id rule layer amount_before amount_after".split(),
+        "order_id", "rule", "layer", "amount_before", "amount_after",
         "CAST(amount_after - amount_before AS DECIMAL(18,2)) AS delta",
         "try_divide(double(amount_after), double(amount_before)) AS ratio",
-        *"source_kind source_ref order_date".split(),
+        "source_kind", "source_ref", "order_date",
     )
 
 
@@ -260,5 +276,11 @@ def by_rule(entries: DataFrame) -> DataFrame:
     # There are five rules, so they are ranked inside one array.
     ranked = totals.agg(F.expr("sort_array(collect_list(struct(-abs(total_delta) AS size, *))) AS rules"))
     return ranked.selectExpr("posexplode(rules) AS (place, it)").selectExpr(
-        "it.rule", "place + 1 AS position", "it.source_kind", "it.orders", "it.total_delta", "it.date_from", "it.date_to"
+        "it.rule",
+        "place + 1 AS position",
+        "it.source_kind",
+        "it.orders",
+        "it.total_delta",
+        "it.date_from",
+        "it.date_to",
     )

@@ -27,7 +27,9 @@ _HALF_LIFE_DAYS = 30
 
 def rfm_measures(orders: DataFrame) -> DataFrame:
     totals = customers.purchases(orders).groupBy("customer_key").agg(
-        F.max("order_date").alias("last_order"), F.count("*").alias("frequency"), money_sum("amount_inc_vat").alias("monetary")
+        F.max("order_date").alias("last_order"),
+        F.count("*").alias("frequency"),
+        money_sum("amount_inc_vat").alias("monetary"),
     )
     recency = F.datediff(last_order_date(orders), "last_order").alias("recency_days")
     return totals.select("customer_key", recency, "frequency", "monetary")
@@ -57,7 +59,9 @@ def _due_products(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     bought = scratch.checkpoint(customers.product_purchases(orders, lines))
     habits = bought.groupBy("customer_key", "product").agg(
-        F.max("order_date").alias("last_bought"), F.zeroifnull(F.sum("gap")).alias("gap_days"), F.count("gap").alias("gaps")
+        F.max("order_date").alias("last_bought"),
+        F.zeroifnull(F.sum("gap")).alias("gap_days"),
+        F.count("gap").alias("gaps"),
     )
     usual = customers.repurchase_cycles(bought).select("product", "median_gap_days")
     expected_gap = f"CAST(round((gap_days + coalesce(median_gap_days, {DEFAULT_CYCLE_DAYS})) / (gaps + 1)) AS INT)"
@@ -84,9 +88,10 @@ def call_queue(orders: DataFrame, lines: DataFrame, events: DataFrame, as_of: da
         .agg(F.expr("min(struct(abs(days_overdue), product, last_bought, due_date, days_overdue)) AS offer"))
     )
     measures = scratch.checkpoint(rfm_measures(orders))
+    has_name = "name_raw != '' AND name_raw NOT RLIKE '(?i)deleted|[*]'"
     contacts = customers.purchases(orders).groupBy("customer_key").agg(
         F.max("order_date").alias("last_order"),
-        F.expr("max(IF(name_raw != '' AND name_raw NOT RLIKE '(?i)deleted|[*]', struct(order_date, name_raw), NULL)) AS named"),
+        F.expr(f"max(struct(order_date, name_raw)) FILTER (WHERE {has_name}) AS named"),
     )
     candidates = (
         offers.join(rfm_scores(measures, cut_points(measures)), "customer_key")
@@ -105,7 +110,7 @@ def call_queue(orders: DataFrame, lines: DataFrame, events: DataFrame, as_of: da
             f"CASE WHEN {failed} THEN 'failed_delivery' WHEN offer.days_overdue <= {CALL_DAYS_AHEAD} THEN 'running_out'"
             " ELSE 'win_back' END AS reason",
             *[f"offer.{name}" for name in ("product", "last_bought", "due_date", "days_overdue")],
-            *"r_score f_score m_score last_delivery_status".split(),
+            "r_score", "f_score", "m_score", "last_delivery_status",
             f"""round((r_score + f_score + m_score) / 15 * pow(0.5, abs(offer.days_overdue) / {_HALF_LIFE_DAYS})
                       * IF({failed}, 0.5, 1), 6) AS priority""",
         )

@@ -6,7 +6,8 @@ _SIDES = f"""
 WITH notices AS (
     SELECT *, {whole("coalesce(cancel_gross, 0)")} AS baht FROM cancellations WHERE order_id IS NULL),
 free AS (
-    SELECT *, {whole("coalesce(amount_inc_vat, 0)")} AS baht FROM shop_orders ANTI JOIN cancellations USING (order_id))"""
+    SELECT *, {whole("coalesce(amount_inc_vat, 0)")} AS baht
+    FROM shop_orders ANTI JOIN cancellations USING (order_id))"""
 
 MATCHES_BY_NUMBER = f"""{_SIDES},
 numbers AS (
@@ -56,7 +57,8 @@ FROM notices n LEFT JOIN pools p ON p.cancel_key = n.cancel_key AND p.kind = 'ph
 LEFT JOIN pools m ON m.cancel_key = n.cancel_key AND m.kind = 'name'"""
 
 MATCHES_BY_DATE_AND_AMOUNT = f"""{_SIDES}
-SELECT cancel_key, CASE count(o.order_id) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS match_status,
+SELECT cancel_key,
+       CASE count(o.order_id) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS match_status,
        CASE WHEN count(o.order_id) = 1 THEN min(o.order_id) END AS order_id, count(o.order_id) AS candidates
 FROM (SELECT *, {rule("platform", "channel")} AS platform FROM notices) n
 LEFT JOIN (SELECT *, {rule("platform", "concat_ws(' ', lead_intro, source, channel, owner)")} AS platform FROM free) o

@@ -25,7 +25,9 @@ def _first_rows(store: Store, *cells: str) -> DataFrame:
 def clean_amounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read money typed as text, keep missing apart from zero and junk, and take VAT off and put it back."""
     store = Store(spark, data_dir, out_dir)
-    return conform.read_amounts(store.table("chat_rows"), _ROW, ("total", "net", "cod", "price"), store.settings.vat_factor)
+    return conform.read_amounts(
+        store.table("chat_rows"), _ROW, ("total", "net", "cod", "price"), store.settings.vat_factor
+    )
 
 
 def business_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,13 +38,17 @@ def business_dates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     listed = open_feed(store, "cancel").records(["order_date"]).where("order_date IS NOT NULL")
     cells = union_all(
         [
-            chat_rows.withColumn("raw", chat.date_with_time("confirmed")).selectExpr("'chat' AS feed", "1 AS sheet_no", *_ROW, "raw"),
+            chat_rows.withColumn("raw", chat.date_with_time("confirmed")).selectExpr(
+                "'chat' AS feed", "1 AS sheet_no", *_ROW, "raw"
+            ),
             warehouse_rows.selectExpr("'warehouse' AS feed", "1 AS sheet_no", *_ROW, "created_at AS raw"),
             listed.selectExpr("'cancel' AS feed", "sheet_no", *_ROW, "order_date AS raw"),
         ]
     )
     day = business_date("local_ts", "raw", store.settings.business_day_start_hour)
-    return with_times(cells, local_ts="raw").select("feed", "batch_id", "sheet_no", "row_no", "local_ts", day.alias("business_date"))
+    return with_times(cells, local_ts="raw").select(
+        "feed", "batch_id", "sheet_no", "row_no", "local_ts", day.alias("business_date")
+    )
 
 
 def clean_phones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +63,9 @@ def extract_phones(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Rows that differ show what switching the setting ``strict_country_code`` would gain or lose.
     """
-    rows = _first_rows(Store(spark, data_dir, out_dir)).withColumn("text", F.concat_ws(", ", cell("phone"), cell("address")))
+    rows = _first_rows(Store(spark, data_dir, out_dir)).withColumn(
+        "text", F.concat_ws(", ", cell("phone"), cell("address"))
+    )
     found = rows.select(*_ROW, phone_in_text("text").alias("loose"), phone_in_text("text", strict=True).alias("strict"))
     return found.withColumn("differs", F.expr("NOT loose <=> strict"))
 
@@ -87,7 +95,9 @@ def split_delivery_text(spark: SparkSession, data_dir: str, out_dir: str | None
 def attribute_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attribute chat orders to an owner, channel, page, team and payment method by the shop's rules."""
     store = Store(spark, data_dir, out_dir)
-    attributed = conform.with_attribution(_first_rows(store, "staff").withColumn("lead_intro", chat.lead_intro()), store.rules)
+    attributed = conform.with_attribution(
+        _first_rows(store, "staff").withColumn("lead_intro", chat.lead_intro()), store.rules
+    )
     return attributed.select(*_ROW, "owner", "lead_intro", "channel", "page_key", "team", "payment_method")
 
 
@@ -96,7 +106,7 @@ def classify_lines(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     store = Store(spark, data_dir, out_dir)
     lines = store.table("chat_rows").where(is_filled("sku") | is_filled("product"))
     return conform.with_line_classes(lines, store.rules).select(
-        *_ROW, *"sku sku_guessed product_raw product line_kind approved preorder fixed_price".split()
+        *_ROW, "sku", "sku_guessed", "product_raw", "product", "line_kind", "approved", "preorder", "fixed_price"
     )
 
 

@@ -15,10 +15,12 @@ WITH cells AS (
     SELECT batch_id, row_no, {cell("address")} AS address, {cell("province")} AS stated, {cell("postcode")} AS code
     FROM chat_rows WHERE {cell("order_no")} IS NOT NULL),
 resolved AS (
-    SELECT *, coalesce(stated, {rule("province", "address")}) AS province, coalesce(code, {POSTCODE_IN_ADDRESS}) AS postcode
+    SELECT *, coalesce(stated, {rule("province", "address")}) AS province,
+           coalesce(code, {POSTCODE_IN_ADDRESS}) AS postcode
     FROM cells)
 SELECT batch_id, row_no, province,
-       CASE WHEN stated IS NOT NULL THEN 'field' WHEN province IS NOT NULL THEN 'parsed' ELSE 'unknown' END AS province_source,
+       CASE WHEN stated IS NOT NULL THEN 'field' WHEN province IS NOT NULL THEN 'parsed'
+            ELSE 'unknown' END AS province_source,
        postcode,
        nullif(concat_ws(' ', address, CASE WHEN NOT contains(coalesce(address, ''), province) THEN 'จ.' || province END,
                         CASE WHEN NOT contains(coalesce(address, ''), postcode) THEN postcode END), '') AS full_address
@@ -43,7 +45,8 @@ FROM channelled"""
 CLASSIFIED_LINES = rf"""
 WITH named AS (
     SELECT batch_id, row_no, given, coalesce(given, {rule("sku_guess", "title")}) AS sku,
-           coalesce({rule("sku_name", "given")}, nullif(regexp_replace(title, '^\([^)]*\) ?', ''), ''), given) AS product_raw
+           coalesce({rule("sku_name", "given")},
+                    nullif(regexp_replace(title, '^\([^)]*\) ?', ''), ''), given) AS product_raw
     FROM (SELECT batch_id, row_no, {raised(cell("sku"))} AS given, {cell("product")} AS title FROM chat_rows)
     WHERE given IS NOT NULL OR title IS NOT NULL)
 SELECT batch_id, row_no, sku, given IS NULL AND sku IS NOT NULL AS sku_guessed, product_raw,

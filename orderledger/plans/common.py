@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from functools import cached_property, partial
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from orderledger.sinks.csv_files import write_csv
 from orderledger.sources.cancel_lists import CancelListFeed
 from orderledger.sources.chat import ChatFeed
 from orderledger.sources.day_sheets import DaySheetFeed
-from orderledger.sources.feed import Feed, union_all
+from orderledger.sources.feed import Feed, file_names, union_all
 from orderledger.sources.finance import FinanceFeed
 from orderledger.sources.leads import LeadsFeed
 from orderledger.sources.legacy import LegacyFeed
@@ -23,16 +24,15 @@ from orderledger.sources.traffic import TrafficFeed
 from orderledger.sources.warehouse import WarehouseFeed
 from orderledger.store import Store
 
-# Each kind of file, with the table it waits in and its reader.
 _READERS = {
-    "chat": ("chat_rows", ChatFeed),
-    "warehouse": ("warehouse_rows", WarehouseFeed),
-    "legacy": ("sheet_rows", LegacyFeed),
-    "leads": ("sheet_rows", LeadsFeed),
-    "day": ("sheet_rows", DaySheetFeed),
-    "cancel": ("sheet_rows", CancelListFeed),
-    "report": ("sheet_rows", FinanceFeed),
-    "traffic": ("sheet_rows", TrafficFeed),
+    "chat": ChatFeed,
+    "warehouse": WarehouseFeed,
+    "legacy": LegacyFeed,
+    "leads": LeadsFeed,
+    "day": DaySheetFeed,
+    "cancel": CancelListFeed,
+    "report": FinanceFeed,
+    "traffic": TrafficFeed,
 }
 FILE_KINDS = tuple(_READERS)
 # The kinds that bring orders, with the name of their feed.
@@ -48,7 +48,7 @@ class WaitingFiles:
         self.store = store
         self.kinds = [kind for kind in FILE_KINDS if kind in kinds]
         self.order_kinds = [kind for kind in self.kinds if kind in ORDER_KINDS]
-        self.sheet_kinds = [kind for kind in self.kinds if _READERS[kind][0] == "sheet_rows"]
+        self.sheet_kinds = [kind for kind in self.kinds if _READERS[kind].table == "sheet_rows"]
         self.feeds = {kind: self._open(kind) for kind in self.kinds}
 
     @cached_property
@@ -59,13 +59,12 @@ class WaitingFiles:
     @cached_property
     def file_names(self) -> DataFrame:
         """``feed, batch_id, file_name`` for the files that orders may come from."""
-        tables = {_READERS[kind][0] for kind in self.order_kinds}
+        feeds_of_table = defaultdict(list)
+        for kind in self.order_kinds:
+            feeds_of_table[_READERS[kind].table].append(ORDER_KINDS[kind])
         return union_all(
-            self.store.table(table)
-            .groupBy("batch_id")
-            .agg(F.min("file_name").alias("file_name"))
-            .withColumn("feed", F.explode(F.lit([ORDER_KINDS[kind] for kind in self.order_kinds if _READERS[kind][0] == table])))
-            for table in sorted(tables)
+            file_names(self.store.table(table)).withColumn("feed", F.explode(F.lit(feeds)))
+            for table, feeds in feeds_of_table.items()
         )
 
     def entries(self, columns: Collection[str] | None = None) -> DataFrame:
@@ -73,15 +72,13 @@ class WaitingFiles:
 
         def read(feed: Feed) -> DataFrame:
             entries = feed.entries()
-            return scratch.materialize(entries.select([name for name in entries.columns if not columns or name in columns]))
+            return entries.select([name for name in entries.columns if name in columns]) if columns else entries
 
-        steps = [partial(read, self.feeds[kind]) for kind in self.order_kinds]
-        return union_all(scratch.concurrently(self.store.spark, *steps))
+        return self._from_each_order_feed(read)
 
     def lines(self) -> DataFrame:
         """The lines of all order feeds, each read once."""
-        steps = [lambda kind=kind: scratch.materialize(self.feeds[kind].lines()) for kind in self.order_kinds]
-        return union_all(scratch.concurrently(self.store.spark, *steps))
+        return self._from_each_order_feed(lambda feed: feed.lines())
 
     def latest_orders(self, entries: DataFrame) -> DataFrame:
         return merge.latest_orders(entries, self.file_names, self.store.rules, self.store.settings)
@@ -89,16 +86,20 @@ class WaitingFiles:
     def lineage(self, entries: DataFrame) -> DataFrame:
         return merge.lineage(entries, self.file_names, self.store.rules)
 
+    def _from_each_order_feed(self, read: Callable[[Feed], DataFrame]) -> DataFrame:
+        steps = [lambda kind=kind: scratch.materialize(read(self.feeds[kind])) for kind in self.order_kinds]
+        return union_all(scratch.concurrently(self.store.spark, *steps))
+
     @cached_property
     def _shared_records(self) -> DataFrame:
         """The grids joined to their headers once, and stored by layout, so that each feed scans only its own."""
-        layouts = [layout for kind in self.sheet_kinds for layout in _READERS[kind][1].layouts]
+        layouts = [layout for kind in self.sheet_kinds for layout in _READERS[kind].layouts]
         records = read_records(self.store.table("sheet_rows"), self.headers.where(F.col("layout").isin(layouts)))
         return scratch.materialize(records, partition_by="layout")
 
     def _open(self, kind: str) -> Feed:
-        table, reader = _READERS[kind]
-        feed = reader(self.store.table(table), self.store.rules, self.store.settings)
+        reader = _READERS[kind]
+        feed = reader(self.store.table(reader.table), self.store.rules, self.store.settings)
         if kind in self.sheet_kinds and len(self.sheet_kinds) > 1:
             feed.shared_records = self._shared_records
         return feed
@@ -112,7 +113,9 @@ def open_feed(store: Store, kind: str) -> Feed:
 def current_orders(store: Store) -> DataFrame:
     """The stored orders as reports should see them: under people's decisions, once those have been applied."""
     orders = store.table("shop_orders")
-    return decisions.with_decisions(orders, store.table("order_decisions")) if store.has_written("order_decisions") else orders
+    if not store.has_written("order_decisions"):
+        return orders
+    return decisions.with_decisions(orders, store.table("order_decisions"))
 
 
 def current_figures(store: Store) -> DataFrame:
@@ -122,7 +125,12 @@ def current_figures(store: Store) -> DataFrame:
 def reported_revenue(store: Store, *carry: str) -> DataFrame:
     """Every dated order's reconciled revenue, with the named order columns alongside."""
     return revenue.reconcile(
-        current_orders(store), current_figures(store), store.table("cancellations"), store.rules, store.settings, carry=carry
+        current_orders(store),
+        current_figures(store),
+        store.table("cancellations"),
+        store.rules,
+        store.settings,
+        carry=carry,
     )
 
 
@@ -134,6 +142,8 @@ def replace_rows(store: Store, name: str, rows: DataFrame, keys: Sequence[str])
     return store.write(name, rows)
 
 
-def export_csv(store: Store, rows: DataFrame, name: str, order: Sequence[str], columns: Sequence[str] | None = None) -> None:
+def export_csv(
+    store: Store, rows: DataFrame, name: str, order: Sequence[str], columns: Sequence[str] | None = None
+) -> None:
     """Write a CSV, dated with the day of the run, among the exports that must never be published."""
     write_csv(rows, f"{store.export_dir}/private", name, store.started_at.date(), order, columns)

@@ -18,7 +18,8 @@ parcels AS (
 SELECT customer_key, max(name_raw) AS name, max(phone_clean) AS phone, min(order_date) AS first_order,
        max(order_date) AS last_order, ({LAST_DAY} - max(order_date))::INTEGER AS days_since_last, count(*) AS n_orders,
        {money_sum("amount_inc_vat")} AS total_spend,
-       (sign(total_spend) * ((abs(total_spend * 200)::BIGINT + n_orders) // (2 * n_orders)) * 0.01)::DECIMAL(18,2) AS aov,
+       (sign(total_spend) * ((abs(total_spend * 200)::BIGINT + n_orders) // (2 * n_orders))
+        * 0.01)::DECIMAL(18,2) AS aov,
        max(coalesce(amount_inc_vat, 0)) FILTER (WHERE on_last_day) AS last_order_amount,
        coalesce(any_value(basket), '') AS last_products, max(channel) AS last_channel, max(team) AS last_team,
        max(province) AS province, coalesce(any_value(status), 'unknown') AS last_delivery_status

@@ -34,7 +34,10 @@ def export_marts(store: Store, reported: DataFrame) -> None:
     def write_breakdowns() -> None:
         cuts = scratch.checkpoint(marts.daily_breakdowns(reported, settings))
         write("daily_team", cuts.where("dimension = 'team'").drop("dimension", "member"))
-        write("payments", cuts.where("dimension = 'payment'").drop("dimension", "team").withColumnRenamed("member", "payment_method"))
+        write(
+            "payments",
+            cuts.where("dimension = 'payment'").drop("dimension", "team").withColumnRenamed("member", "payment_method"),
+        )
         write("owners", cuts.where("dimension = 'owner'").drop("dimension").withColumnRenamed("member", "owner"))
 
     def write_months() -> None:
@@ -83,7 +86,9 @@ def daily_channel_sales(spark: SparkSession, data_dir: str, out_dir: str | None
 def daily_breakdown_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Net reported sales per day by team, by payment method and by member of staff."""
     store = Store(spark, data_dir, out_dir)
-    return marts.daily_breakdowns(reported_revenue(store, "is_cancelled", "team", "owner", "payment_method"), store.settings)
+    return marts.daily_breakdowns(
+        reported_revenue(store, "is_cancelled", "team", "owner", "payment_method"), store.settings
+    )
 
 
 def daily_product_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

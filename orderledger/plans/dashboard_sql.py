@@ -36,7 +36,8 @@ ITEM_FACTS = f"""{_SALES}
 SELECT order_date, channel, payment_method, owner, team, product, {_LINE_MEASURES} FROM sold_lines GROUP BY ALL"""
 
 PROMOTION_SALES = f"""{_SALES}
-SELECT order_date, owner, team, product || ' x' || round(quantity)::BIGINT || ' (' || tag || ')' AS label, {_LINE_MEASURES}
+SELECT order_date, owner, team, product || ' x' || round(quantity)::BIGINT || ' (' || tag || ')' AS label,
+       {_LINE_MEASURES}
 FROM sold_lines GROUP BY ALL"""
 
 PRICE_POINT_COUNTS = f"{_SALES} SELECT * FROM price_points"
@@ -57,13 +58,15 @@ SELECT month, min(order_date) AS date_from, max(order_date) AS date_to, count(or
        count(DISTINCT customer_key) AS customers, {_MONEY}
 FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), 'all']) AS month FROM sales
       UNION ALL BY NAME
-      SELECT *, coalesce(amount_inc_vat, 0) AS reported_inc_vat, 'all' AS month FROM shop_orders WHERE order_date IS NULL
+      SELECT *, coalesce(amount_inc_vat, 0) AS reported_inc_vat, 'all' AS month
+      FROM shop_orders WHERE order_date IS NULL
       UNION ALL BY NAME SELECT 'all' AS month)
 GROUP BY 1"""
 
 PERIOD_ROLLUP = f"""{_SALES},
 periods AS (
-    SELECT team, owner, reported_inc_vat, (SELECT sum(quantity) FROM sold_lines l WHERE l.order_id = o.order_id) AS units,
+    SELECT team, owner, reported_inc_vat,
+           (SELECT sum(quantity) FROM sold_lines l WHERE l.order_id = o.order_id) AS units,
            unnest(['day', 'week', 'month']) AS grain,
            unnest([order_date, order_date - dayofweek(order_date)::INTEGER, date_trunc('month', order_date)::DATE])
                AS period_start
@@ -74,4 +77,5 @@ FROM (SELECT *, unnest(['all', 'team', 'owner']) AS level, unnest([NULL, team, o
 WHERE level <> 'owner' OR member <> '' GROUP BY 1, 2, 3, 4"""
 
 DELIVERY_COUNTS = f"""
-SELECT event_date, status, count(DISTINCT order_id) AS orders FROM delivery_events WHERE {IS_COMPLETE_EVENT} GROUP BY 1, 2"""
+SELECT event_date, status, count(DISTINCT order_id) AS orders
+FROM delivery_events WHERE {IS_COMPLETE_EVENT} GROUP BY 1, 2"""

@@ -24,7 +24,9 @@ def _listing_rejects(store: Store, entries: DataFrame, columns: list[str]) -> Da
 
 def load_chat_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn chat exports into orders with the amount really collected."""
-    columns = "batch_id order_id order_ts shipping amount_inc_vat amount_ex_vat is_free item_count".split()
+    columns = [
+        "batch_id", "order_id", "order_ts", "shipping", "amount_inc_vat", "amount_ex_vat", "is_free", "item_count"
+    ]
     with Store(spark, data_dir, out_dir) as store:
         return accepted(_listing_rejects(store, open_feed(store, "chat").entries(), columns)).select(columns)
 
@@ -32,12 +34,15 @@ def load_chat_orders(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def load_chat_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Spread each chat order's amount and discount over its lines, under standard product names."""
     lines = open_feed(Store(spark, data_dir, out_dir), "chat").lines()
-    return lines.select("batch_id order_id line_seq sku product qty amount_ex_vat discount".split())
+    return lines.select("batch_id", "order_id", "line_seq", "sku", "product", "qty", "amount_ex_vat", "discount")
 
 
 def load_warehouse_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group warehouse rows and route each group: tracking patch, marketplace order, own order, or skipped."""
-    columns = "batch_id group_key route order_id cancelled order_ts amount_inc_vat amount_ex_vat mc_order_no tracking_no".split()
+    columns = [
+        "batch_id", "group_key", "route", "order_id", "cancelled", "order_ts", "amount_inc_vat", "amount_ex_vat",
+        "mc_order_no", "tracking_no",
+    ]
     with Store(spark, data_dir, out_dir) as store:
         groups = _listing_rejects(store, open_feed(store, "warehouse").entries(), columns)
     return groups.where("group_key IS NOT NULL").select(columns)
@@ -46,12 +51,17 @@ def load_warehouse_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
 def load_warehouse_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Spread what the buyer paid over the SKUs of each warehouse order."""
     lines = open_feed(Store(spark, data_dir, out_dir), "warehouse").lines()
-    return lines.select("batch_id group_key line_seq order_id sku product qty amount_ex_vat amount_inc_vat".split())
+    return lines.select(
+        "batch_id", "group_key", "line_seq", "order_id", "sku", "product", "qty", "amount_ex_vat", "amount_inc_vat"
+    )
 
 
 def load_legacy_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the retired shop system's exports as orders."""
-    columns = "batch_id order_id order_date source_channel staff amount_ex_vat amount_inc_vat is_free returned item_count".split()
+    columns = [
+        "batch_id", "order_id", "order_date", "source_channel", "staff", "amount_ex_vat", "amount_inc_vat", "is_free",
+        "returned", "item_count",
+    ]
     with Store(spark, data_dir, out_dir) as store:
         orders = accepted(_listing_rejects(store, open_feed(store, "legacy").entries(), columns))
     return orders.select(columns).withColumnRenamed("staff", "owner")
@@ -60,12 +70,15 @@ def load_legacy_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_legacy_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build product lines for legacy orders, without shipping, guessing missing SKUs from names."""
     lines = open_feed(Store(spark, data_dir, out_dir), "legacy").lines()
-    return lines.select("batch_id order_id line_seq sku sku_guessed product qty amount_ex_vat".split())
+    return lines.select("batch_id", "order_id", "line_seq", "sku", "sku_guessed", "product", "qty", "amount_ex_vat")
 
 
 def load_day_sheet_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load hand-keyed monthly workbooks as orders. Files whose name has no month or year go to ``skipped_files``."""
-    columns = "batch_id sheet_no source_row order_id order_ts amount_ex_vat amount_inc_vat is_free owner".split()
+    columns = [
+        "batch_id", "sheet_no", "source_row", "order_id", "order_ts", "amount_ex_vat", "amount_inc_vat", "is_free",
+        "owner",
+    ]
     with Store(spark, data_dir, out_dir) as store:
         feed = open_feed(store, "day")
         entries = _listing_rejects(store, conform.with_owner(feed.entries(), store.rules), columns)
@@ -82,13 +95,16 @@ def load_day_sheet_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def load_leads_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover raw amounts from leads re-exports. Their product lines go to ``lead_lines``."""
-    columns = (
-        "batch_id order_id source order_date amount_ex_vat amount_inc_vat was_adjusted name_raw address item_count lines_ex_vat"
-    ).split()
+    columns = [
+        "batch_id", "order_id", "source", "order_date", "amount_ex_vat", "amount_inc_vat", "was_adjusted", "name_raw",
+        "address", "item_count", "lines_ex_vat",
+    ]
     with Store(spark, data_dir, out_dir) as store:
         feed = open_feed(store, "leads")
         entries, _ = scratch.concurrently(
-            spark, lambda: _listing_rejects(store, feed.entries(), columns), lambda: store.write("lead_lines", feed.lines())
+            spark,
+            lambda: _listing_rejects(store, feed.entries(), columns),
+            lambda: store.write("lead_lines", feed.lines()),
         )
     return accepted(entries).select(columns).withColumnRenamed("name_raw", "name")
 
@@ -125,11 +141,15 @@ def unmapped_skus(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store = Store(spark, data_dir, out_dir)
     skus = {"chat": cell("sku"), "warehouse": F.ifnull(cell("shop_sku"), cell("warehouse_sku"))}
     lines = union_all(
-        store.table(f"{feed}_rows").select(F.lit(feed).alias("feed"), "batch_id", computed_once(upper_ascii(sku)).alias("sku"), "product")
+        store.table(f"{feed}_rows").select(
+            F.lit(feed).alias("feed"), "batch_id", computed_once(upper_ascii(sku)).alias("sku"), "product"
+        )
         for feed, sku in skus.items()
     )
     return lines.where(F.isnotnull("sku") & ~store.rules.fits("sku_name", "sku")).groupBy("feed", "sku").agg(
-        F.count("*").alias("row_count"), F.min("batch_id").alias("first_batch_id"), F.min(cell("product")).alias("sold_as")
+        F.count("*").alias("row_count"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.min(cell("product")).alias("sold_as"),
     )
 
 

@@ -50,7 +50,9 @@ class DayReload(NamedTuple):
         return self.without_displaced(incoming).unionByName(incoming.join(self.survivors, key, "left_semi"))
 
     def drop_attached_rows(self, store: Store) -> None:
-        store.write_all(**{name: self.without_displaced(store.table(name)) for name in _ATTACHED_TABLES if store.has_written(name)})
+        store.write_all(
+            **{name: self.without_displaced(store.table(name)) for name in _ATTACHED_TABLES if store.has_written(name)}
+        )
 
 
 def merge_links(store: Store, orders: DataFrame, entries: DataFrame) -> DataFrame:
@@ -83,7 +85,9 @@ def merge_events(store: Store, feed: Feed, warehouse_entries: DataFrame) -> Data
 def merge_targets(store: Store, feed: FinanceFeed) -> DataFrame:
     """Write the targets in force. Those that changed also join ``revenue_inputs``, where reconciliation reads them."""
     targets = store.write("finance_targets", merge.merge_targets(current_figures(store), feed.targets()))
-    store.append("revenue_inputs", merge.as_revenue_inputs(feed.with_file_names(targets), store.table("revenue_inputs")))
+    store.append(
+        "revenue_inputs", merge.as_revenue_inputs(feed.with_file_names(targets), store.table("revenue_inputs"))
+    )
     return targets.drop("changed")
 
 
@@ -110,7 +114,10 @@ def upsert_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
         waiting = WaitingFiles(store, ["chat", "warehouse", "legacy", "leads"])
         latest = waiting.latest_orders(waiting.entries(merge.ENTRY_COLUMNS))
         merged = store.write("shop_orders", merge.upsert_orders(store.table("shop_orders"), latest))
-    return merged.select("order_id source order_date amount_inc_vat source_channel tracking_no is_cancelled loaded_from change".split())
+    return merged.select(
+        "order_id", "source", "order_date", "amount_inc_vat", "source_channel", "tracking_no", "is_cancelled",
+        "loaded_from", "change",
+    )
 
 
 def patch_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,7 +136,7 @@ def replace_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     with Store(spark, data_dir, out_dir) as store:
         incoming = WaitingFiles(store, ["chat", "warehouse", "legacy"]).lines()
         merged = store.write("order_lines", merge.replace_lines(store.table("order_lines"), incoming))
-    return merged.select("order_id line_seq sku product qty amount_ex_vat batch_id".split())
+    return merged.select("order_id", "line_seq", "sku", "product", "qty", "amount_ex_vat", "batch_id")
 
 
 def replace_day_sheet_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -148,7 +155,9 @@ def replace_day_sheet_scope(spark: SparkSession, data_dir: str, out_dir: str | N
 def link_external_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the crosswalk from every system's order numbers to the shop's order id."""
     with Store(spark, data_dir, out_dir) as store:
-        entries = WaitingFiles(store, ["chat", "warehouse", "legacy"]).entries(["outcome", "order_id", "batch_id", "external_ids"])
+        entries = WaitingFiles(store, ["chat", "warehouse", "legacy"]).entries(
+            ["outcome", "order_id", "batch_id", "external_ids"]
+        )
         return merge_links(store, store.table("shop_orders"), entries)
 
 
@@ -174,8 +183,12 @@ def upsert_cancellations(spark: SparkSession, data_dir: str, out_dir: str | None
     with Store(spark, data_dir, out_dir) as store:
         waiting = WaitingFiles(store, ["cancel", "warehouse"])
         merged = merge_cancellations(waiting, waiting.feeds["warehouse"].entries())
-    return merged.withColumn("first_seen_at", F.expr("IF(change = 'inserted', NULL, first_seen_at)")).select(
-        "cancel_key source cancel_date cancel_gross phone name shop_no file_name order_id match_status first_seen_at change".split()
+    return (
+        merged.withColumn("first_seen_at", F.expr("IF(change = 'inserted', NULL, first_seen_at)"))
+        .select(
+            "cancel_key", "source", "cancel_date", "cancel_gross", "phone", "name", "shop_no", "file_name", "order_id",
+            "match_status", "first_seen_at", "change",
+        )
     )
 
 

@@ -21,7 +21,9 @@ def pii_value_scan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return privacy.scan_values(publish.build_files(store.table("shop_files")), store.table("shop_orders"))
 
 
-def gated_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, public_dir: str | None = None) -> DataFrame:
+def gated_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, public_dir: str | None = None
+) -> DataFrame:
     """Release each dashboard build whose marts are all present, well formed and free of customer data.
 
     All verdicts are written before anything is copied, so a scan that fails stops the job and releases nothing.

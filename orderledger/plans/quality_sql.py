@@ -7,9 +7,11 @@ _RECENT = f"recent AS (SELECT * FROM shop_orders WHERE order_date >= {LAST_DAY}
 
 ORDER_FINDINGS = f"""
 WITH {_RECENT}
-SELECT 'missing_order_date' AS rule, order_id AS entity_id, 'error' AS severity FROM shop_orders WHERE order_date IS NULL
+SELECT 'missing_order_date' AS rule, order_id AS entity_id, 'error' AS severity
+FROM shop_orders WHERE order_date IS NULL
 UNION ALL SELECT 'negative_amount', order_id, 'error' FROM recent WHERE amount_inc_vat < 0
-UNION ALL SELECT 'zero_amount_not_free', order_id, 'warning' FROM recent WHERE amount_inc_vat = 0 AND is_free IS NOT true
+UNION ALL SELECT 'zero_amount_not_free', order_id, 'warning' FROM recent
+          WHERE amount_inc_vat = 0 AND is_free IS NOT true
 UNION ALL SELECT 'missing_customer', order_id, 'warning' FROM recent
           WHERE coalesce(customer_key, '') = '' AND source NOT ILIKE 'marketplace%'
 UNION ALL SELECT 'unknown_channel', order_id, 'warning' FROM recent WHERE channel = 'unknown'"""
@@ -43,12 +45,14 @@ GROUP BY 1 HAVING max(order_date) >= {LAST_DAY} - 21"""
 
 TRIAGED_ISSUES = """
 WITH triaged AS (
-    SELECT rule, scope, rule = 'missing_customer' AND coalesce(scope, 'current') = 'current' AND status = 'NEW' AS touched,
+    SELECT rule, scope,
+           rule = 'missing_customer' AND coalesce(scope, 'current') = 'current' AND status = 'NEW' AS touched,
            CASE WHEN touched THEN 'REVIEWED' ELSE status END AS state
     FROM issue_register),
 sorted AS (
     SELECT *, CASE WHEN state = 'RESOLVED' THEN 'resolved' WHEN scope = 'historical' THEN 'historical'
-                   WHEN state IN ('NEW', 'REVIEWED', 'IGNORED') THEN 'current_' || lower(state) ELSE 'other' END AS category
+                   WHEN state IN ('NEW', 'REVIEWED', 'IGNORED') THEN 'current_' || lower(state)
+                   ELSE 'other' END AS category
     FROM triaged)
 SELECT rule, category, count(*) AS issues, count(*) FILTER (WHERE touched) AS changed
 FROM sorted GROUP BY GROUPING SETS ((rule, category), (category))"""

@@ -29,10 +29,14 @@ def rebuild_revenue(store: Store, *carry: str) -> DataFrame:
 
 def _calibration(store: Store) -> Calibration:
     """The calibration of just the orders it covers."""
-    return revenue.calibrate(current_orders(store), current_figures(store), store.rules, store.settings, covered_only=True)
+    return revenue.calibrate(
+        current_orders(store), current_figures(store), store.rules, store.settings, covered_only=True
+    )
 
 
-def reconcile_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, reconcile: bool = True) -> DataFrame:
+def reconcile_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, reconcile: bool = True
+) -> DataFrame:
     """Rebuild each order's reported revenue from its raw amount, with the ledger that explains it.
 
     ``reconcile=False`` switches all automatic layers off; the settings can switch them one by one.
@@ -48,7 +52,9 @@ def reported_orders(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = Store(spark, data_dir, out_dir)
     carried = ("source", "channel", "team", "owner", "payment_method", "is_cancelled")
     amounts = ("raw_inc_vat", "reported_inc_vat", "reported_ex_vat", "total_delta", "total_ratio", "bucket_used")
-    orders = revenue.with_undated(reported_revenue(store, *carried), current_orders(store), "order_id", "order_date", *carried, *amounts)
+    orders = revenue.with_undated(
+        reported_revenue(store, *carried), current_orders(store), "order_id", "order_date", *carried, *amounts
+    )
     return orders.fillna(1.0, ["total_ratio"])
 
 
@@ -78,18 +84,25 @@ def calibrate_daily(spark: SparkSession, data_dir: str, out_dir: str | None = No
         summary, *_ = store.write_all(
             daily_calibration=calibration.summary(scaled),
             orphan_targets=orphans.select("order_date", bucket_name("bucket_no").alias("bucket"), "target"),
-            large_moves=scaled.where(LARGE_MOVE).select("order_id", "order_date", "bucket_used", "settled", "calibrated"),
+            large_moves=scaled.where(LARGE_MOVE).select(
+                "order_id", "order_date", "bucket_used", "settled", "calibrated"
+            ),
         )
     return summary
 
 
-def calibrate_guarded(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, ratio_cap: float = 5.0) -> DataFrame:
+def calibrate_guarded(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, ratio_cap: float = 5.0
+) -> DataFrame:
     """Calibrate half-loaded history cautiously: settled amounts stay, and wild ratios go to ``capped_buckets``."""
     with Store(spark, data_dir, out_dir) as store:
         store.settings = replace(store.settings, ratio_cap=ratio_cap, keep_settled_amounts=True)
         calibration = _calibration(store)
         capped = calibration.buckets().where("capped")
-        store.write("capped_buckets", capped.select("order_date", bucket_name("bucket_no").alias("bucket"), "sales", "target", "ratio"))
+        store.write(
+            "capped_buckets",
+            capped.select("order_date", bucket_name("bucket_no").alias("bucket"), "sales", "target", "ratio"),
+        )
     return calibration.scaled_orders().selectExpr(
         "order_id", "bucket_used", "settled AS amount_before", "ratio", "outcome", "calibrated AS amount_after"
     )
@@ -131,7 +144,12 @@ def order_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def revenue_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, subject: str | None = None, by_channel: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    subject: str | None = None,
+    by_channel: bool = False,
 ) -> DataFrame:
     """Drill into revenue without changing anything: all months, one month (``yyyy-MM``) by day, or one order id."""
     if subject is None:

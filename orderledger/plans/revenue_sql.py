@@ -40,7 +40,8 @@ covered AS (
           WHERE order_date <= DATE '2026-06-30' AND {IS_RAW}) o
     LEFT JOIN targets t ON t.order_date = o.order_date AND bucket = bucket_raw),
 pool AS (
-    SELECT order_id, order_date, amount, row_number() OVER (PARTITION BY order_date ORDER BY amount DESC, order_id) AS turn
+    SELECT order_id, order_date, amount,
+           row_number() OVER (PARTITION BY order_date ORDER BY amount DESC, order_id) AS turn
     FROM covered WHERE pooled),
 turns AS (
     SELECT t.order_date, 0::BIGINT AS turn, NULL::VARCHAR AS order_id, NULL::INTEGER AS chosen,
@@ -103,13 +104,16 @@ audit AS (
                  {money_sum("reported_inc_vat")} AS reported, {money_sum("total_delta")} AS delta,
                  count(*) FILTER (WHERE n_adjustments > 0) AS adjusted_orders,
                  count(*) FILTER (WHERE data_state = 'pre_reconciled') AS pre_reconciled FROM revenue GROUP BY 1)
-    LEFT JOIN (SELECT strftime(order_date, '%Y-%m') AS month, {money_sum("target")} AS target FROM day_totals GROUP BY 1)
+    LEFT JOIN (SELECT strftime(order_date, '%Y-%m') AS month, {money_sum("target")} AS target
+               FROM day_totals GROUP BY 1)
     USING (month))
 """
 
 SETTLE_MARKETPLACE = f"{REPORTED_REVENUE} SELECT * FROM settled"
 
-ASSIGN_REPORT_BUCKETS = f"{REPORTED_REVENUE} SELECT order_id, order_date, amount, bucket_raw, bucket_used, pooled FROM placed"
+ASSIGN_REPORT_BUCKETS = (
+    f"{REPORTED_REVENUE} SELECT order_id, order_date, amount, bucket_raw, bucket_used, pooled FROM placed"
+)
 
 CALIBRATE_DAILY = f"""{REPORTED_REVENUE}
 SELECT order_date, bucket, orders, sales, target, target <> 0 AND sales <= 0 AS orphan, spread, ratio,
@@ -125,7 +129,8 @@ SELECT order_id, bucket_used, amount AS amount_before, ratio,
 FROM scaled"""
 
 RECONCILE_REVENUE = f"""{REPORTED_REVENUE}
-SELECT order_id, order_date, raw_inc_vat, reported_inc_vat, {cents("reported_inc_vat::DOUBLE / 1.07")} AS reported_ex_vat,
+SELECT order_id, order_date, raw_inc_vat, reported_inc_vat,
+       {cents("reported_inc_vat::DOUBLE / 1.07")} AS reported_ex_vat,
        total_delta, total_ratio, rules_applied, n_adjustments, is_locked, bucket_used
 FROM revenue"""
 
@@ -141,7 +146,8 @@ MONTHLY_REVENUE_AUDIT = f"{REPORTED_REVENUE} SELECT * FROM audit"
 
 DAILY_TARGET_VARIANCE = f"""{REPORTED_REVENUE}
 SELECT *, (reported - target)::DECIMAL(18,2) AS difference
-FROM (SELECT order_date, count(*) AS orders, {money_sum("raw_inc_vat")} AS raw, {money_sum("reported_inc_vat")} AS reported
+FROM (SELECT order_date, count(*) AS orders, {money_sum("raw_inc_vat")} AS raw,
+             {money_sum("reported_inc_vat")} AS reported
       FROM revenue GROUP BY 1)
 LEFT JOIN day_totals USING (order_date)"""
 

@@ -6,7 +6,8 @@ _SHIPMENTS = f"""
 WITH goods AS (SELECT * FROM order_lines WHERE sku <> ''),
 contents AS (
     SELECT order_id, CASE WHEN bool_and(approved) THEN 'fulfil' ELSE 'hold' END AS status, bool_or(awaited) AS preorder
-    FROM (SELECT order_id, {rule("approved", "sku")} IS NOT NULL AS approved, {rule("preorder", "sku")} IS NOT NULL AS awaited
+    FROM (SELECT order_id, {rule("approved", "sku")} IS NOT NULL AS approved,
+                 {rule("preorder", "sku")} IS NOT NULL AS awaited
           FROM goods) GROUP BY 1),
 shippable AS (
     SELECT order_id, owner, address, phone_clean AS phone,
@@ -18,11 +19,13 @@ shippable AS (
            coalesce({rule("sales_code", "lead_intro")},
                     CASE WHEN {rule("staff_team", "owner")} = 'telesales' THEN 'S18' END) AS sales_code
     FROM shop_orders
-    WHERE order_date IS NOT NULL AND is_cancelled IS NOT true AND coalesce(source, '') NOT IN ('warehouse', 'marketplace')),
+    WHERE order_date IS NOT NULL AND is_cancelled IS NOT true
+      AND coalesce(source, '') NOT IN ('warehouse', 'marketplace')),
 routes AS (
     SELECT *, CASE WHEN payment = 'cod' THEN 'cod' ELSE 'prepaid' END
               || CASE WHEN {rule("metro", "province")} IS NULL THEN '_upcountry' ELSE '_metro' END AS delivery_mode,
-           CASE WHEN sales_code = 'S18' THEN 'telesales desk' ELSE coalesce({rule("staff", "owner")}, owner) END AS seller
+           CASE WHEN sales_code = 'S18' THEN 'telesales desk'
+                ELSE coalesce({rule("staff", "owner")}, owner) END AS seller
     FROM shippable JOIN contents USING (order_id) WHERE payment IS NOT NULL)"""
 
 SHIPMENT_ROUTES = f"""{_SHIPMENTS}
@@ -33,7 +36,8 @@ SELECT order_id, 'skipped' AS outcome, CASE WHEN payment IS NULL THEN 'unknown_p
 FROM shippable ANTI JOIN routes USING (order_id)
 UNION ALL
 SELECT order_id, 'flagged',
-       concat_ws(',', CASE WHEN coalesce({tidy("name")}, '') = '' THEN 'no_name' WHEN contains(name, '*') THEN 'masked_name' END,
+       concat_ws(',', CASE WHEN coalesce({tidy("name")}, '') = '' THEN 'no_name'
+                           WHEN contains(name, '*') THEN 'masked_name' END,
                  CASE WHEN coalesce(phone, '') = '' THEN 'no_phone' END,
                  CASE WHEN coalesce(address, '') = '' THEN 'no_address' END,
                  CASE WHEN postcode IS NULL THEN 'no_postcode' END, CASE WHEN province IS NULL THEN 'no_province' END,

@@ -1,18 +1,19 @@
 """Declared schemas of the input tables. A column that older files lack reads as null."""
 
 
-def _text(names: str) -> str:
-    return ", ".join(f"{name} STRING" for name in names.split())
+def _text(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} STRING" for name in names)
 
 
 CHAT_CELLS = (
-    "order_no status total list_value net cod discount confirmed_date confirmed_time created_date created_time "
-    "staff source recipient phone address province postcode sku product qty price unit_price"
+    "order_no", "status", "total", "list_value", "net", "cod", "discount", "confirmed_date", "confirmed_time",
+    "created_date", "created_time", "staff", "source", "recipient", "phone", "address", "province", "postcode", "sku",
+    "product", "qty", "price", "unit_price",
 )
 WAREHOUSE_CELLS = (
-    "order_no shop_no chan_no channel_name total_price order_status mkp_status shipment_status created_at paid_at "
-    "instructed_at shipped_at delivered_at updated_at ship_name ship_phone ship_address ship_postcode tracking_no "
-    "shop_sku warehouse_sku product qty unit_price"
+    "order_no", "shop_no", "chan_no", "channel_name", "total_price", "order_status", "mkp_status", "shipment_status",
+    "created_at", "paid_at", "instructed_at", "shipped_at", "delivered_at", "updated_at", "ship_name", "ship_phone",
+    "ship_address", "ship_postcode", "tracking_no", "shop_sku", "warehouse_sku", "product", "qty", "unit_price",
 )
 EXTERNAL_IDS = "ARRAY<STRUCT<system: STRING, external_id: STRING>>"
 

@@ -84,7 +84,9 @@ def judge_builds(files: DataFrame, orders: DataFrame) -> DataFrame:
         [
             malformed.selectExpr("file_id", "'malformed' AS flaw"),
             privacy.scan_patterns(marts).selectExpr("file_id", "'pattern_files' AS flaw"),
-            privacy.scan_values(marts, orders).where("kind != 'staff_name'").selectExpr("file_id", "'value_files' AS flaw"),
+            privacy.scan_values(marts, orders)
+            .where("kind != 'staff_name'")
+            .selectExpr("file_id", "'value_files' AS flaw"),
             marts.selectExpr("file_id", "'present' AS flaw"),
         ]
     )
@@ -94,7 +96,10 @@ def judge_builds(files: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("folder")
         .agg(
             F.expr(f"CAST({len(MARTS)} - count_if(flaw = 'present') AS INT) AS missing"),
-            *[F.expr(f"CAST(count_if(flaw = '{flaw}') AS INT) AS {flaw}") for flaw in ("malformed", "pattern_files", "value_files")],
+            *[
+                F.expr(f"CAST(count_if(flaw = '{flaw}') AS INT) AS {flaw}")
+                for flaw in ("malformed", "pattern_files", "value_files")
+            ],
         )
     )
     verdict = """CASE WHEN missing > 0 THEN 'missing' WHEN malformed > 0 THEN 'malformed'

@@ -15,8 +15,6 @@ _DETAILS = ("order_date", "name", "amount", "phone")
 
 
 class CancelListFeed(SheetFeed):
-    """Reads sheets of the ``cancel`` layout."""
-
     layouts = ("cancel",)
 
     def notices(self) -> DataFrame:

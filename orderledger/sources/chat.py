@@ -40,12 +40,12 @@ def lead_intro() -> Column:
 
 
 class ChatFeed(Feed):
-    """Reads ``chat_rows``."""
+    table = "chat_rows"
 
     def entries(self) -> DataFrame:
         """One row per order of each file, with the amount really collected, and one per dropped row."""
         dropped_row = F.expr("IF(is_line AND order_no IS NOT NULL, NULL, row_no)")
-        from_first = "is_line order_ts cancelled shipping raw_field stated is_free".split()
+        from_first = ["is_line", "order_ts", "cancelled", "shipping", "raw_field", "stated", "is_free"]
         orders = self._keyed_rows.groupBy("batch_id", "order_no", dropped_row).agg(
             *named(firsts([*from_first, *_AMOUNT_CELLS, *_CONTACT_CELLS], "row_no")),
             F.min("row_no").alias("source_row"),
@@ -64,7 +64,7 @@ class ChatFeed(Feed):
             F.lit("chat").alias("source"),
             "order_ts",
             F.to_date("order_ts").alias("order_date"),
-            *"shipping amount_inc_vat amount_ex_vat is_free row_count rows_without_sku raw_field".split(),
+            "shipping", "amount_inc_vat", "amount_ex_vat", "is_free", "row_count", "rows_without_sku", "raw_field",
             F.expr("CAST(row_count AS INT) AS item_count"),
             F.expr("map('total', total, 'list_value', list_value, 'net', net, 'cod', cod) AS raw_values"),
             lead_intro().alias("lead_intro"),
@@ -96,7 +96,7 @@ class ChatFeed(Feed):
         goods = self.with_products(settled).where(~self.rules.fits("shipping", "product_raw"))
         return goods.select(
             F.lit("chat").alias("feed"),
-            *"batch_id order_id line_seq sku product product_raw".split(),
+            "batch_id", "order_id", "line_seq", "sku", "product", "product_raw",
             or_else(F.nullifzero(whole("qty_n")), 1).alias("qty"),
             F.expr("greatest(discount, 0) AS discount"),
             "amount_ex_vat",
@@ -116,7 +116,9 @@ class ChatFeed(Feed):
                 "cancelled": self.rules.fits("chat_cancel", "status"),
             }
         )
-        shipping = F.when(F.expr("list_value_n > 0 AND total_n > list_value_n"), cents(F.expr("total_n - list_value_n")))
+        shipping = F.when(
+            F.expr("list_value_n > 0 AND total_n > list_value_n"), cents(F.expr("total_n - list_value_n"))
+        )
         judged = parsed.withColumn("shipping", money(shipping)).selectExpr(
             "*",
             f"{_DECIDING_CELL} AS raw_field",

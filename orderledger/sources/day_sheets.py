@@ -43,8 +43,6 @@ def _recipient(settings: Settings) -> list[Column]:
 
 
 class DaySheetFeed(SheetFeed):
-    """Reads sheets of the ``day`` layout."""
-
     layouts = ("day",)
 
     def entries(self) -> DataFrame:
@@ -55,7 +53,7 @@ class DaySheetFeed(SheetFeed):
                                      CAST(in_sheet % 60 AS INT))"""
         return sheets.number(orders, "in_sheet").select(
             F.lit("day_sheet").alias("feed"),
-            *"batch_id sheet_no outcome order_id order_date".split(),
+            "batch_id", "sheet_no", "outcome", "order_id", "order_date",
             F.expr("row_no AS source_row"),
             F.expr("sheet_name AS source_key"),
             F.lit("day_sheet").alias("source"),
@@ -77,7 +75,7 @@ class DaySheetFeed(SheetFeed):
             "pieces", F.when(F.col("from_promo"), F.col("promo_pieces")).otherwise(_pieces("product"))
         )
         pieces = chosen.select(
-            *"batch_id outcome order_id order_ex_vat from_promo".split(),
+            "batch_id", "outcome", "order_id", "order_ex_vat", "from_promo",
             F.when(F.size("pieces") == 1, F.floor(number("qty"))).alias("row_qty"),
             F.posexplode_outer("pieces").alias("piece_no", "product_raw"),
         )
@@ -90,7 +88,7 @@ class DaySheetFeed(SheetFeed):
         settled = give_remainder_to_last(shared, orders, amount_ex_vat="order_ex_vat")
         return self.with_families(self.rules.with_labels(settled, sku=("sku_guess", "product_raw"))).select(
             F.lit("day_sheet").alias("feed"),
-            *"batch_id order_id line_seq sku product product_raw qty amount_ex_vat".split(),
+            "batch_id", "order_id", "line_seq", "sku", "product", "product_raw", "qty", "amount_ex_vat",
             F.expr("CAST(0 AS DECIMAL(18,2)) AS discount"),
             with_vat("amount_ex_vat", self.settings.vat_factor).alias("amount_inc_vat"),
         )

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ REJECT_SOURCE_COLUMNS = ("feed", "batch_id", "sheet_no", "source_row", "source_k
 class Feed:
     """The waiting rows of one table, with the configuration needed to read them."""
 
+    table: ClassVar[str]
     rows: DataFrame
     rules: RuleBook
     settings: Settings = Settings()
@@ -52,9 +54,7 @@ class Feed:
         return OrderedGroups(keys, order, split)
 
     def with_file_names(self, frame: DataFrame) -> DataFrame:
-        """Add ``file_name``: the smallest name that the file's rows carry."""
-        names = self.rows.groupBy("batch_id").agg(F.min("file_name").alias("file_name"))
-        return join_lookup(frame, names, ["batch_id"])
+        return join_lookup(frame, file_names(self.rows), ["batch_id"], "left")
 
     def with_products(self, lines: DataFrame) -> DataFrame:
         """Name lines by their SKU, else by their ``product`` cell, and reduce the name to its family."""
@@ -66,6 +66,11 @@ class Feed:
         return self.rules.with_labels(lines, product=("product", "product_raw")).fillna({"product": "unknown"})
 
 
+def file_names(rows: DataFrame) -> DataFrame:
+    """Each file's ``batch_id`` and ``file_name``, the smallest name that its rows carry."""
+    return rows.groupBy("batch_id").agg(F.min("file_name").alias("file_name"))
+
+
 def firsts(names: Iterable[str], position: str) -> dict[str, Column]:
     """Aggregates that take each column from the group's first row, even if it is null there."""
     return {name: F.expr(f"min_by({name}, {position})") for name in names}

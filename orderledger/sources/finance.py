@@ -16,8 +16,6 @@ FIRST_BUCKET_COLUMN = 12
 
 
 class FinanceFeed(SheetFeed):
-    """Reads sheets of the ``report`` layout."""
-
     layouts = ("report",)
 
     def targets(self) -> DataFrame:

@@ -18,7 +18,7 @@ _LEAD_CELLS = ("lead_value", "orig_value", "source", "intro", "staff", "name", "
 
 
 class LeadsFeed(SheetFeed):
-    """Reads sheets of the ``leads`` and ``lead_lines`` layouts. Their amounts are without VAT."""
+    """Unlike the other feeds', these amounts are without VAT."""
 
     layouts = ("leads", "lead_lines")
 
@@ -33,7 +33,7 @@ class LeadsFeed(SheetFeed):
         base = F.ifnull("original", "shown")
         return leads.select(
             F.lit("leads").alias("feed"),
-            *"batch_id sheet_no outcome order_id order_ts".split(),
+            "batch_id", "sheet_no", "outcome", "order_id", "order_ts",
             F.expr("row_no AS source_row"),
             F.expr("order_id AS source_key"),
             or_else(tidy("source"), "legacy").alias("source"),
@@ -60,7 +60,7 @@ class LeadsFeed(SheetFeed):
         numbered = self.groups_in_file(lines, ["order_id"], ["position"]).number(lines, "line_seq")
         return self.with_products(numbered).select(
             F.lit("leads").alias("feed"),
-            *"batch_id order_id sku product product_raw qty amount_ex_vat amount_inc_vat".split(),
+            "batch_id", "order_id", "sku", "product", "product_raw", "qty", "amount_ex_vat", "amount_inc_vat",
             F.expr("CAST(line_seq AS INT) AS line_seq"),
             F.expr("CAST(0 AS DECIMAL(18,2)) AS discount"),
         )
@@ -74,7 +74,9 @@ class LeadsFeed(SheetFeed):
         )
         outcome = "CASE WHEN order_id IS NULL THEN 'no_key' WHEN order_ts IS NULL THEN 'no_date' ELSE 'accepted' END"
         judged = timed.withColumn("outcome", computed_once(F.expr(outcome)))
-        return judged.groupBy("batch_id", "order_id", "outcome", F.expr("IF(outcome = 'accepted', NULL, position)")).agg(
+        return judged.groupBy(
+            "batch_id", "order_id", "outcome", F.expr("IF(outcome = 'accepted', NULL, position)")
+        ).agg(
             *[F.max_by(name, "position").alias(name) for name in ("sheet_no", "row_no", "order_ts", *_LEAD_CELLS)]
         )
 

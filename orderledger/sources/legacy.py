@@ -28,8 +28,6 @@ def _first_values() -> dict[str, Column]:
 
 
 class LegacyFeed(SheetFeed):
-    """Reads sheets of the ``legacy`` layout."""
-
     layouts = ("legacy",)
 
     def entries(self) -> DataFrame:
@@ -42,7 +40,8 @@ class LegacyFeed(SheetFeed):
         )
         return self._judged(orders).select(
             F.lit("legacy").alias("feed"),
-            *"batch_id sheet_no source_row outcome order_id order_ts item_count staff phone address".split(),
+            "batch_id", "sheet_no", "source_row", "outcome", "order_id", "order_ts", "item_count", "staff", "phone",
+            "address",
             F.expr("order_no AS source_key"),
             F.lit("legacy").alias("source"),
             F.to_date("order_ts").alias("order_date"),
@@ -67,13 +66,17 @@ class LegacyFeed(SheetFeed):
         orders = self.groups_in_file(records, ["order_no"], ["position"])
         headed = accepted(self._judged(orders.with_totals(records, **_first_values())))
         goods = headed.where(F.expr("product IS NOT NULL AND qty > 0") & ~self.rules.fits("shipping", "product"))
-        weight = F.expr("CASE WHEN line_total >= 0 THEN line_total WHEN unit_price >= 0 THEN unit_price * qty ELSE 0 END")
+        weight = F.expr(
+            "CASE WHEN line_total >= 0 THEN line_total WHEN unit_price >= 0 THEN unit_price * qty ELSE 0 END"
+        )
         weighed = weigh_lines(goods.withColumnRenamed("product", "product_raw"), orders, weight=weight)
         share = F.ifnull(share_of("base", "weight"), cents(F.expr("base / line_count")))
-        settled = give_remainder_to_last(weighed.withColumn("amount_ex_vat", share), orders, amount_ex_vat="order_ex_vat")
+        settled = give_remainder_to_last(
+            weighed.withColumn("amount_ex_vat", share), orders, amount_ex_vat="order_ex_vat"
+        )
         return self.with_families(self.rules.with_labels(settled, guess=("sku_guess", "product_raw"))).select(
             F.lit("legacy").alias("feed"),
-            *"batch_id order_id line_seq product product_raw qty amount_ex_vat".split(),
+            "batch_id", "order_id", "line_seq", "product", "product_raw", "qty", "amount_ex_vat",
             F.expr("coalesce(sku, guess) AS sku"),
             F.expr("sku IS NULL AND guess IS NOT NULL AS sku_guessed"),
             F.expr("CAST(0 AS DECIMAL(18,2)) AS discount"),

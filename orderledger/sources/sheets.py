@@ -64,17 +64,20 @@ def read_records(rows: DataFrame, headers: DataFrame) -> DataFrame:
     A field holds the first filled cell among the columns that name it, untidied, else null. Only reports keep
     their ``cells``, because some of their columns have no name.
     """
+    places_of_name = "array_compact(transform(fields, (field, at) -> IF(field = name, at, NULL)))"
     columns = headers.selectExpr(
-        *"batch_id sheet_no layout header_row".split(),
+        "batch_id", "sheet_no", "layout", "header_row",
         "array_distinct(array_compact(fields)) AS names",
-        "transform(names, name -> array_compact(transform(fields, (field, at) -> IF(field = name, at, NULL)))) AS places",
+        f"transform(names, name -> {places_of_name}) AS places",
     )
     is_filled = f"text NOT RLIKE r'{BLANK}'"
     first_filled = f"get(filter(transform(columns, at -> get(cells, at)), text -> {is_filled}), 0)"
     # Written as one condition, the test for blank rows waits until the join has left out other sheets.
-    body = rows.join(columns, ["batch_id", "sheet_no"]).where(f"exists(cells, text -> row_no > header_row AND {is_filled})")
+    body = rows.join(columns, ["batch_id", "sheet_no"]).where(
+        f"exists(cells, text -> row_no > header_row AND {is_filled})"
+    )
     return body.select(
-        *"batch_id sheet_no sheet_name row_no header_row".split(),
+        "batch_id", "sheet_no", "sheet_name", "row_no", "header_row",
         F.expr("IF(layout = 'report', cells, NULL) AS cells"),
         computed_once(F.expr(f"map_from_arrays(names, transform(places, columns -> {first_filled}))")).alias("record"),
         "layout",
@@ -91,8 +94,9 @@ def named_cells(rows: DataFrame, rules: RuleBook) -> DataFrame:
 
 @dataclass
 class SheetFeed(Feed):
-    """A feed read from ``sheet_rows``. Feeds that run together share one stored result of ``read_records``."""
+    """A feed read from cell grids. Feeds that run together share one stored result of ``read_records``."""
 
+    table = "sheet_rows"
     layouts: ClassVar[tuple[str, ...]] = ()
     shared_records: DataFrame | None = None
 

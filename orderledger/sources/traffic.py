@@ -36,8 +36,6 @@ class Traffic(NamedTuple):
 
 
 class TrafficFeed(SheetFeed):
-    """Reads sheets of the ``traffic_day`` and ``traffic_page`` layouts."""
-
     layouts = ("traffic_day", "traffic_page")
 
     def load(self) -> Traffic:
@@ -52,7 +50,10 @@ class TrafficFeed(SheetFeed):
         pages = F.coalesce(F.when(has_page_rows, F.col("listed")), "announced", F.lit([self.settings.main_page]))
         return Traffic(
             files=described.select(
-                "batch_id", "file_name", pages.alias("pages"), has_page_rows.alias("has_page_rows"), "date_from", "date_to"
+                "batch_id", "file_name",
+                pages.alias("pages"),
+                has_page_rows.alias("has_page_rows"),
+                "date_from", "date_to",
             ),
             days=counters.where("stat_date IS NOT NULL").drop("page_key"),
             pages=counters.where("page_key IS NOT NULL").drop("stat_date"),

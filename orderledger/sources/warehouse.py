@@ -23,7 +23,12 @@ from orderledger.sources.feed import Feed, external_ids, firsts, named
 STATUS_CELLS = ("order_status", "mkp_status", "shipment_status")
 ORDER_TIME_CELLS = ("created_at", "paid_at", "instructed_at")
 _EVENT_TIME_CELLS = ("updated_at", "delivered_at", "shipped_at", "created_at")
-_SHIPPING_CELLS = {"name_raw": "ship_name", "phone": "ship_phone", "address": "ship_address", "postcode": "ship_postcode"}
+_SHIPPING_CELLS = {
+    "name_raw": "ship_name",
+    "phone": "ship_phone",
+    "address": "ship_address",
+    "postcode": "ship_postcode",
+}
 # The first of these that is filled names the group.
 _NUMBER_CELLS = ("chan_no", "shop_no", "order_no")
 _ROUTING_CELLS = (*_NUMBER_CELLS, *STATUS_CELLS, *ORDER_TIME_CELLS, "channel_name", "total_price")
@@ -42,11 +47,11 @@ _IS_ORDER = "route IN ('marketplace', 'warehouse')"
 
 
 class WarehouseFeed(Feed):
-    """Reads ``warehouse_rows``."""
+    table = "warehouse_rows"
 
     def entries(self) -> DataFrame:
         """One row per group of rows that share a number, with its ``route``, and one per row without a number."""
-        from_first = [name for name in WAREHOUSE_CELLS.split() if name not in _LINE_CELLS]
+        from_first = [name for name in WAREHOUSE_CELLS if name not in _LINE_CELLS]
         groups = self._keyed_rows.groupBy("batch_id", "group_key", F.expr("IF(group_key IS NULL, row_no, NULL)")).agg(
             *named(firsts(from_first, "row_no")),
             F.min("row_no").alias("source_row"),
@@ -65,7 +70,7 @@ class WarehouseFeed(Feed):
             "source_row",
             F.expr("group_key AS source_key"),
             F.expr(f"IF({_IS_ORDER}, 'accepted', route) AS outcome"),
-            *"group_key route order_id cancelled order_ts amount_inc_vat shop_no chan_no".split(),
+            "group_key", "route", "order_id", "cancelled", "order_ts", "amount_inc_vat", "shop_no", "chan_no",
             *("row_count", "rows_without_sku", *_EVENT_TIME_CELLS),
             F.expr("route AS source"),
             F.to_date("order_ts").alias("order_date"),
@@ -88,7 +93,10 @@ class WarehouseFeed(Feed):
         orders = self.groups_in_file(rows, ["group_key"], ["row_no"])
         headed = self._routed(orders.with_totals(rows, **firsts(_ROUTING_CELLS, "row_no")))
         lines = headed.where(f"{_IS_ORDER} AND sku IS NOT NULL").withColumns(
-            {"order_ex_vat": without_vat("amount_inc_vat", self.settings.vat_factor), "qty": whole(or_zero(number("qty")))}
+            {
+                "order_ex_vat": without_vat("amount_inc_vat", self.settings.vat_factor),
+                "qty": whole(or_zero(number("qty"))),
+            }
         )
         weighed = weigh_lines(
             lines, orders, listed=F.col("qty") * or_zero(number("unit_price")), units=F.col("qty"), equal=F.lit(1)
@@ -98,10 +106,12 @@ class WarehouseFeed(Feed):
             .when(F.col("units_sum") > 0, share_of("order_ex_vat", "units"))
             .otherwise(share_of("order_ex_vat", "equal"))
         )
-        settled = give_remainder_to_last(weighed.withColumn("amount_ex_vat", share), orders, amount_ex_vat="order_ex_vat")
+        settled = give_remainder_to_last(
+            weighed.withColumn("amount_ex_vat", share), orders, amount_ex_vat="order_ex_vat"
+        )
         return self.with_products(settled).select(
             F.lit("warehouse").alias("feed"),
-            *"batch_id group_key order_id line_seq sku product product_raw qty".split(),
+            "batch_id", "group_key", "order_id", "line_seq", "sku", "product", "product_raw", "qty",
             F.expr("CAST(0 AS DECIMAL(18,2)) AS discount"),
             "amount_ex_vat",
             with_vat("amount_ex_vat", self.settings.vat_factor).alias("amount_inc_vat"),
@@ -153,7 +163,9 @@ def cancellation_notices(entries: DataFrame) -> DataFrame:
 
 def parcel_events(entries: DataFrame, rules: RuleBook) -> DataFrame:
     """Up to three events per group that names an order: shipped, delivered, and how it ended if it failed."""
-    labelled = rules.with_labels(entries.where("order_id IS NOT NULL"), ending=("delivery", F.concat_ws(" ", *STATUS_CELLS)))
+    labelled = rules.with_labels(
+        entries.where("order_id IS NOT NULL"), ending=("delivery", F.concat_ws(" ", *STATUS_CELLS))
+    )
     has_ended = F.col("ending").isin(*_ENDING_STATUSES)
     timed = with_times(
         labelled,

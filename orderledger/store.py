@@ -115,7 +115,9 @@ class Store:
 
     def replace_days(self, name: str, frame: DataFrame, days: Collection[str]) -> DataFrame:
         """Replace the rows whose ``order_date`` is in ``days``; the files of other days are not rewritten."""
-        kept = [{**part, "without_days": sorted({*days, *part["without_days"]})} for part in self._compacted_parts(name)]
+        kept = [
+            {**part, "without_days": sorted({*days, *part["without_days"]})} for part in self._compacted_parts(name)
+        ]
         return self._add_part(name, frame, kept)
 
     def commit(self) -> None:
@@ -149,7 +151,10 @@ class Store:
 
     def _is_yet_to_come(self, name: str) -> bool:
         """A new shop starts with only its rules. Where even those are missing, the folder is a mistake."""
-        return not Location(self.spark, self.input_path(name)).exists() and Location(self.spark, self.input_path("shop_rules")).exists()
+        return (
+            not Location(self.spark, self.input_path(name)).exists()
+            and Location(self.spark, self.input_path("shop_rules")).exists()
+        )
 
     def _compacted_parts(self, name: str) -> list[dict]:
         if len(self._parts(name)) >= MAX_PARTS:

@@ -42,6 +42,8 @@ def process(
         store.notes[note] = batch_no
         store.commit()
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.out_dir}/_streams/{name}")
+    writer = stream.writeStream.foreachBatch(apply_once).option(
+        "checkpointLocation", f"{store.out_dir}/_streams/{name}"
+    )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()

@@ -21,7 +21,12 @@ def _log_and_count(store: Store, first_sightings: DataFrame) -> None:
 
 
 def stream_delivery_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Log each order, date and status once, and keep the count of parcels per day and status.
 

@@ -33,14 +33,21 @@ def _merge_batch(store: Store, batch: DataFrame) -> None:
 
     orders = store.table("shop_orders")
     stored = orders.selectExpr("order_id", "batch_id AS stored_batch", "order_date AS stored_date", "true AS is_stored")
-    newer = scratch.materialize(latest.join(stored, "order_id", "left").where("coalesce(batch_id >= stored_batch, true)"))
+    newer = scratch.materialize(
+        latest.join(stored, "order_id", "left").where("coalesce(batch_id >= stored_batch, true)")
+    )
     left_days = newer.where("is_stored").selectExpr("stored_date AS order_date")
     if days := days_of(newer.select("order_date").union(left_days)):
         store.replace_days("shop_orders", merge.upsert_orders(orders.where(on_days(days)), newer), days)
 
 
 def stream_order_upserts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the order table current from arriving chat and warehouse files, however late or often they come.
 
@@ -52,5 +59,7 @@ def stream_order_upserts(
     )
     process(store, "orders", arriving, partial(_merge_batch, store), every)
     return store.table("shop_orders").selectExpr(
-        "order_id", "source", "order_date", "amount_inc_vat", "coalesce(is_cancelled, false) AS is_cancelled", "batch_id"
+        "order_id", "source", "order_date", "amount_inc_vat",
+        "coalesce(is_cancelled, false) AS is_cancelled",
+        "batch_id",
     )

@@ -48,7 +48,12 @@ def _restate(store: Store, batch: DataFrame) -> None:
 
 
 def stream_revenue_restatement(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep ``restated_revenue`` current, recomputing just the days that new figures touch. Returns it per day.
 

@@ -31,7 +31,11 @@ def _plain(value, is_double):
 def _sort_key(row):
     """Doubles go last, so that a difference in their final digits can't change the order of rows."""
     exact = [(value is not None, 0 if value is None else value) for value in row if not isinstance(value, float)]
-    return [tuple(isinstance(value, float) for value in row), exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]]
+    return [
+        tuple(isinstance(value, float) for value in row),
+        exact,
+        [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)],
+    ]
 
 
 def _same(left, right):
@@ -47,7 +51,9 @@ def assert_rows(frame: DataFrame | Collected, expected, ignoring=()) -> None:
 
     def normalised(rows):
         values = ([row.get(name) for name in columns] if isinstance(row, dict) else row for row in rows)
-        return sorted((tuple(_plain(*pair) for pair in zip(row, doubles, strict=True)) for row in values), key=_sort_key)
+        return sorted(
+            (tuple(_plain(*pair) for pair in zip(row, doubles, strict=True)) for row in values), key=_sort_key
+        )
 
     got, wanted = normalised(row.asDict() for row in frame.collect()), normalised(expected)
     if len(got) != len(wanted) or not all(all(map(_same, *pair)) for pair in zip(got, wanted)):

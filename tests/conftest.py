@@ -7,7 +7,6 @@ import pytest
 
 from orderledger.operators.groups import TASK_ROWS_SETTING
 from orderledger.rules import Rule, RuleBook
-from tests.compare import Collected
 from tests.messy_shop import write_messy_shop
 from tests.model import Model
 from tests.sessions import changed_settings, local_session

@@ -45,4 +45,6 @@ def read_mart(folder, name: str) -> list[dict]:
     def decoded(column, value):
         return document["dict"][column][value] if column in document["dict"] and value is not None else value
 
-    return [{column: decoded(column, value) for column, value in zip(document["cols"], row)} for row in document["rows"]]
+    return [
+        {column: decoded(column, value) for column, value in zip(document["cols"], row)} for row in document["rows"]
+    ]

@@ -12,30 +12,128 @@ from tests.shop import export, grid, stored_files, workbook, write_shop
 
 NBSP, ZWSP = "\N{NO-BREAK SPACE}", "\N{ZERO WIDTH SPACE}"
 BLANKS = [None, None, "", " ", "-", " N/A ", "na", "NONE", f"{NBSP}\t"]
-NUMBERS = ["100", "100", "250.50", "1,345", "฿ 99.99", "$0.125", "1.015", "0", "-40", "33.33", "+7", "1 000", "2.", "x", "1e3", "๑๒"]
+NUMBERS = [
+    "100", "100",
+    "250.50",
+    "1,345",
+    "฿ 99.99",
+    "$0.125",
+    "1.015",
+    "0",
+    "-40",
+    "33.33",
+    "+7",
+    "1 000",
+    "2.",
+    "x", "1e3", "๑๒",
+]
 COUNTS = ["1", "1", "2", "3", "0", "-1", "0.5", "1.5", "2.5", "two"]
 TIMES = [
-    *("2026-05-30", "2026-05-31 00:30:59", "2026-6-1T23:05+07:00", "01/06/2569 0:59", "2/6/2026", " 46173 ", "2026-09-18 09:00"),
+    *(
+        "2026-05-30",
+        "2026-05-31 00:30:59",
+        "2026-6-1T23:05+07:00",
+        "01/06/2569 0:59",
+        "2/6/2026",
+        " 46173 ",
+        "2026-09-18 09:00",
+    ),
     *("29/02/2567", "29/02/2568", "31/04/2026", "2026-06-01 24:00", "2026-06-01 9:7", "20000", "0000-01-01", "soon"),
 ]
 PHONES = [
     *("0812345678", "081-234-5678", "+66 81 234 5678", "0066899999999", "812345678", "021234567", "66212345678"),
     *("081***5678", "tel 9 0899999999 1", "123", "0816681234"),
 ]
-NAMES = ["Ada Quill", f"ADA {ZWSP}quill", "Éva Noor", "éva noor", "Bo", "A***l", "Deleted User", "Kite Vale", " Ada Quill ", "สมใจ ใจดี"]
+NAMES = [
+    "Ada Quill",
+    f"ADA {ZWSP}quill",
+    "Éva Noor",
+    "éva noor",
+    "Bo",
+    "A***l",
+    "Deleted User",
+    "Kite Vale",
+    " Ada Quill ",
+    "สมใจ ใจดี",
+]
 ADDRESSES = [
-    *("1/2 ซ.ริน อ.ลา จ.รินนาบุรีใหม่ 15110", "9/9 มวง. 10100 โทร +66 89\N{EN DASH}999\N{EN DASH}9999", "รินนาบุรี15110 02.123.4567"),
-    *("no 123456 _10100 \N{MATHEMATICAL BOLD CAPITAL A}10200 \N{GRINNING FACE}10300", "1******0", "101000812345678 Long Lane, Old Town"),
+    *(
+        "1/2 ซ.ริน อ.ลา จ.รินนาบุรีใหม่ 15110",
+        "9/9 มวง. 10100 โทร +66 89\N{EN DASH}999\N{EN DASH}9999",
+        "รินนาบุรี15110 02.123.4567",
+    ),
+    *(
+        "no 123456 _10100 \N{MATHEMATICAL BOLD CAPITAL A}10200 \N{GRINNING FACE}10300",
+        "1******0",
+        "101000812345678 Long Lane, Old Town",
+    ),
+]
+STAFF = [
+    "mémo", "MÉMO", "KITE",
+    f"Kite{NBSP}Vale",
+    "Kite Vale",
+    "o'neil",
+    "Marketplace", "Stranger",
+    "\N{KELVIN SIGN}ite",
+]
+INTROS = [
+    "Facebook : Garden, COD",
+    "facebook : Shop, transfer",
+    "LINE",
+    "line : shop, ปลายทาง",
+    "Call, COD",
+    "Shopee", "Lazada", "Fair",
 ]
-STAFF = ["mémo", "MÉMO", "KITE", f"Kite{NBSP}Vale", "Kite Vale", "o'neil", "Marketplace", "Stranger", "\N{KELVIN SIGN}ite"]
-INTROS = ["Facebook : Garden, COD", "facebook : Shop, transfer", "LINE", "line : shop, ปลายทาง", "Call, COD", "Shopee", "Lazada", "Fair"]
 SKUS = ["TEA-1", "tea-1", "BALM-1", "BALM-1", "SOAP-1", "SHIP", "ß-9"]
-PRODUCTS = ["Green TEA", "(promo) Lip Balm", "(only)", "duo set tea", "ค่าส่ง", "Bill Discount", "ชาเขียว", "x (A+B)", "Mystery"]
-STATUSES = ["new", "New", "Delivered", "delivered", "shipped", "On hold", "on  hold", "Cancelled", "Returned", "lost", "not lost", "refused"]
-DAYS = ["2026-05-30", "2026-05-31", "2026-06-01", "2026-06-02", "2026-06-21", "2026-06-22", "2026-07-01", "2026-09-18", "2026-09-20"]
+PRODUCTS = [
+    "Green TEA",
+    "(promo) Lip Balm",
+    "(only)",
+    "duo set tea",
+    "ค่าส่ง",
+    "Bill Discount",
+    "ชาเขียว",
+    "x (A+B)",
+    "Mystery",
+]
+STATUSES = [
+    "new", "New", "Delivered", "delivered", "shipped",
+    "On hold",
+    "on  hold",
+    "Cancelled", "Returned", "lost",
+    "not lost",
+    "refused",
+]
+DAYS = [
+    "2026-05-30",
+    "2026-05-31",
+    "2026-06-01",
+    "2026-06-02",
+    "2026-06-21",
+    "2026-06-22",
+    "2026-07-01",
+    "2026-09-18",
+    "2026-09-20",
+]
 AMOUNTS = [100, 100, 100, 100.5, 101.5, 102, 250, 250, 33.33, 0, 0, -40, 1345.01]
-PROMOS = ["Tea 2 PCS, Balm", "ชา3กล่อง\n2 x balm 0", " , \n", "tea 30 g 4", "5", "tea 1234567890", "tea,-,na", "balm 007"]
-DELIVERIES = ["\n Ada Quill Tel. 081 234 5678\r\n1/2 Lane", "สมใจ โทร 089***9999", "12/3 Lane 10100", "tel 021234567", "DELETED 5", "Hotel"]
+PROMOS = [
+    "Tea 2 PCS, Balm",
+    "ชา3กล่อง\n2 x balm 0",
+    " , \n",
+    "tea 30 g 4",
+    "5",
+    "tea 1234567890",
+    "tea,-,na",
+    "balm 007",
+]
+DELIVERIES = [
+    "\n Ada Quill Tel. 081 234 5678\r\n1/2 Lane",
+    "สมใจ โทร 089***9999",
+    "12/3 Lane 10100",
+    "tel 021234567",
+    "DELETED 5",
+    "Hotel",
+]
 
 
 class MessyShop:
@@ -62,25 +160,59 @@ class MessyShop:
 
     def chat_row(self):
         row = self.cells(status=STATUSES, staff=STAFF, recipient=NAMES, phone=PHONES, address=ADDRESSES, qty=COUNTS)
-        row |= self.cells(sku=SKUS, product=PRODUCTS, source=["Facebook / Garden", "facebook/a / b", "Shopee", " LINE ", "/"])
-        row |= {name: self.cell(NUMBERS, 0.45) for name in ("total", "list_value", "net", "cod", "discount", "price", "unit_price")}
-        row |= self.cells(confirmed_date=TIMES, created_date=TIMES, confirmed_time=["0:15", "23:08", "x"], created_time=["9:00"])
-        return row | {"order_no": self.cell(self.numbers, 0.5), "province": self.cell(["วีเคนคร"], 0.6), "postcode": self.cell(["10100"], 0.6)}
+        row |= self.cells(
+            sku=SKUS, product=PRODUCTS, source=["Facebook / Garden", "facebook/a / b", "Shopee", " LINE ", "/"]
+        )
+        row |= {
+            name: self.cell(NUMBERS, 0.45)
+            for name in ("total", "list_value", "net", "cod", "discount", "price", "unit_price")
+        }
+        row |= self.cells(
+            confirmed_date=TIMES, created_date=TIMES, confirmed_time=["0:15", "23:08", "x"], created_time=["9:00"]
+        )
+        return (
+            row
+            | {
+                "order_no": self.cell(self.numbers, 0.5),
+                "province": self.cell(["วีเคนคร"], 0.6),
+                "postcode": self.cell(["10100"], 0.6),
+            }
+        )
 
     def warehouse_rows(self):
-        head = {name: self.cell(TIMES) for name in "created_at paid_at instructed_at shipped_at delivered_at updated_at".split()}
+        head = {
+            name: self.cell(TIMES)
+            for name in "created_at paid_at instructed_at shipped_at delivered_at updated_at".split()
+        }
         head |= {name: self.cell(STATUSES, 0.5) for name in ("order_status", "mkp_status", "shipment_status")}
-        head |= self.cells(total_price=NUMBERS, ship_name=NAMES, ship_phone=PHONES, ship_address=ADDRESSES, tracking_no=["T1", "T2", "T3"])
-        head |= self.cells(order_no=self.numbers, channel_name=["Shop - Shopee", f"Tik{NBSP}Tok", "Shop - Facebook", "Shop - Fair"])
-        head |= {"shop_no": self.cell([*self.numbers[:9], "PK-1", "pk-2", "PK-3", "PK-44", "PK-99"], 0.4), "chan_no": self.cell(self.numbers, 0.5)}
-        lines = [self.cells(shop_sku=SKUS, warehouse_sku=SKUS, product=PRODUCTS, qty=COUNTS, unit_price=NUMBERS) for _ in range(3)]
+        head |= self.cells(
+            total_price=NUMBERS,
+            ship_name=NAMES,
+            ship_phone=PHONES,
+            ship_address=ADDRESSES,
+            tracking_no=["T1", "T2", "T3"],
+        )
+        head |= self.cells(
+            order_no=self.numbers, channel_name=["Shop - Shopee", f"Tik{NBSP}Tok", "Shop - Facebook", "Shop - Fair"]
+        )
+        head |= {
+            "shop_no": self.cell([*self.numbers[:9], "PK-1", "pk-2", "PK-3", "PK-44", "PK-99"], 0.4),
+            "chan_no": self.cell(self.numbers, 0.5),
+        }
+        lines = [
+            self.cells(shop_sku=SKUS, warehouse_sku=SKUS, product=PRODUCTS, qty=COUNTS, unit_price=NUMBERS)
+            for _ in range(3)
+        ]
         return [head | line for line in lines[: self.random.randint(1, 3)]]
 
     def sheet(self, most_rows, preamble=(), **pools):
         """A sheet with title rows, a shuffled header that names one field twice, ragged rows, and the header again."""
         fields = self.random.sample([*pools, self.random.choice(list(pools)), None], len(pools) + 2)
         header = [field and self.random.choice([str.upper, str.title])(field.replace("_", "  ")) for field in fields]
-        rows = self.some(lambda: [self.cell(pools.get(field, ["note"]), 0.15) for field in fields][: self.pick([None], 0.1, [0, 3])], most_rows)
+        rows = self.some(
+            lambda: [self.cell(pools.get(field, ["note"]), 0.15) for field in fields][: self.pick([None], 0.1, [0, 3])],
+            most_rows,
+        )
         return [["Title"], *preamble, *self.some(list, self.pick([2], 0.1, [20])), header, *rows, header]
 
     def report(self):
@@ -90,29 +222,67 @@ class MessyShop:
         return [["Report Date", "Total", "Upsell", "Returns"], *self.some(day, 10)]
 
     def traffic(self):
-        days = self.random.sample(["2026-05-30", "31/5/2569", "2026-06-01", "2026-06-02", "2026-06-21", "2026-06-22", "total"], 3)
+        days = self.random.sample(
+            ["2026-05-30", "31/5/2569", "2026-06-01", "2026-06-02", "2026-06-21", "2026-06-22", "total"], 3
+        )
         pages = ["Shop", "Garden", "Instagram", "LINE shop"]
         listed = self.some(lambda: [" pages: " + ", ".join(self.random.sample(pages, self.random.randint(1, 2)))], 2)
         sheets = {"days": self.sheet(5, listed, day=days, new_cust=NUMBERS, orders=COUNTS, chat_new=COUNTS)}
-        return sheets | self.pick([{}], 0.3, [{"pages": self.sheet(3, page=pages, new_cust=NUMBERS, orders=COUNTS, phone_new=COUNTS)}])
+        return (
+            sheets
+            | self.pick(
+                [{}], 0.3, [{"pages": self.sheet(3, page=pages, new_cust=NUMBERS, orders=COUNTS, phone_new=COUNTS)}]
+            )
+        )
 
     def workbooks(self):
         people = {"staff": STAFF, "name": NAMES, "address": ADDRESSES, "phone": PHONES}
         goods = {"sku": SKUS, "product": PRODUCTS, "qty": COUNTS}
         for _ in range(4):
-            amounts = dict.fromkeys(["pre_tax", "grand_total", "order_total", "unit_price", "line_total"], [*NUMBERS, *BLANKS])
-            orders = {"order_no": self.numbers[:16], "customer_no": ["C1"], "status": STATUSES, "order_date": TIMES, "paid_date": TIMES}
-            yield "legacy.xlsx", {name: self.sheet(25, **orders, channel=INTROS, **amounts, **people, **goods) for name in "ab"}
+            amounts = dict.fromkeys(
+                ["pre_tax", "grand_total", "order_total", "unit_price", "line_total"], [*NUMBERS, *BLANKS]
+            )
+            orders = {
+                "order_no": self.numbers[:16],
+                "customer_no": ["C1"],
+                "status": STATUSES,
+                "order_date": TIMES,
+                "paid_date": TIMES,
+            }
+            yield (
+                "legacy.xlsx",
+                {name: self.sheet(25, **orders, channel=INTROS, **amounts, **people, **goods) for name in "ab"},
+            )
             ids = self.random.sample(self.ids, 8)
             leads = {"purchase_date": TIMES, "created_at": TIMES, "source": ["crm", "day_sheet"], "intro": INTROS}
             yield "leads.xlsx", {
                 "leads": self.sheet(14, lead_id=ids, lead_value=NUMBERS, orig_value=NUMBERS, **leads, **people),
                 "lines": self.sheet(20, lead_id=ids, line_value=NUMBERS, orig_value=NUMBERS, **goods),
             }
-            yield "cancel.xlsx", {"list": self.sheet(12, order_id=self.ids[:12], order_date=TIMES, amount=NUMBERS, name=NAMES, phone=PHONES)}
+            yield (
+                "cancel.xlsx",
+                {
+                    "list": self.sheet(
+                        12, order_id=self.ids[:12], order_date=TIMES, amount=NUMBERS, name=NAMES, phone=PHONES
+                    )
+                },
+            )
             yield "report.xlsx", {"one": self.report(), "two": self.report()}
-        for name in ("มิถุนายน 2569.xlsx", "2026 JUNE.xlsx", "june 2020 2569.xlsx", "may 2026.xlsx", "june.xlsx", "2026.xlsx"):
-            keyed = {"promo": [*PROMOS, *BLANKS[:3]], "product": PROMOS, "sale": NUMBERS, "delivery_text": DELIVERIES, "social_name": NAMES}
+        for name in (
+            "มิถุนายน 2569.xlsx",
+            "2026 JUNE.xlsx",
+            "june 2020 2569.xlsx",
+            "may 2026.xlsx",
+            "june.xlsx",
+            "2026.xlsx",
+        ):
+            keyed = {
+                "promo": [*PROMOS, *BLANKS[:3]],
+                "product": PROMOS,
+                "sale": NUMBERS,
+                "delivery_text": DELIVERIES,
+                "social_name": NAMES,
+            }
             tabs = self.random.sample(["1", " 01 (fair)", "2", "31", "Template"], 3)
             yield name, {tab: self.sheet(12, qty=COUNTS, staff=STAFF, channel=INTROS, **keyed) for tab in tabs}
         for _ in range(24):
@@ -121,10 +291,20 @@ class MessyShop:
 
     def order(self, order_id):
         def link():
-            return self.value([{"system": self.pick(["shopee", "lazada", "warehouse", "shop_order_no", "chat"]), "external_id": self.pick(self.numbers)}], 0.05)
+            return self.value(
+                [
+                    {
+                        "system": self.pick(["shopee", "lazada", "warehouse", "shop_order_no", "chat"]),
+                        "external_id": self.pick(self.numbers),
+                    }
+                ],
+                0.05,
+            )
 
         texts = {
-            "source": ["day_sheet"] if order_id.startswith("OLD") else ["chat", "chat", "legacy", "warehouse", "marketplace", "Marketplace B"],
+            "source": ["day_sheet"]
+            if order_id.startswith("OLD")
+            else ["chat", "chat", "legacy", "warehouse", "marketplace", "Marketplace B"],
             "channel": ["Shopee", " Lazada ", "Facebook Main", "LINE", "unknown", "unknown", "CRM"],
             "source_channel": ["", " ", "", "Facebook", "Shopee", "Tiktok  Shop", "Call", "Fair"],
             "lead_intro": [*INTROS, " ", " "],
@@ -144,22 +324,63 @@ class MessyShop:
             "loaded_from": ["earlier.xlsx"],
         }
         values = {"order_date": DAYS, "amount_inc_vat": AMOUNTS, "amount_ex_vat": AMOUNTS, "cancel_gross": [None, 90]}
-        values |= {"is_free": [False, False, True], "is_cancelled": [*[False] * 5, True], "external_ids": [self.some(link, 2)]}
-        return {"order_id": order_id} | {name: self.pick(pool) for name, pool in texts.items()} | {n: self.value(p) for n, p in values.items()}
+        values |= {
+            "is_free": [False, False, True],
+            "is_cancelled": [*[False] * 5, True],
+            "external_ids": [self.some(link, 2)],
+        }
+        return (
+            {"order_id": order_id}
+            | {name: self.pick(pool) for name, pool in texts.items()}
+            | {n: self.value(p) for n, p in values.items()}
+        )
 
     def line(self, item_id):
-        values = {"order_id": self.ids, "line_seq": [0, 1, 2], "qty": [1, 1, 1, 2, 0, -1, 0.1, 0.5, 2.5, -0.4, float("nan"), float("inf")]}
+        values = {
+            "order_id": self.ids,
+            "line_seq": [0, 1, 2],
+            "qty": [1, 1, 1, 2, 0, -1, 0.1, 0.5, 2.5, -0.4, float("nan"), float("inf")],
+        }
         values |= {"discount": [0, 0, 5], "amount_ex_vat": [*AMOUNTS, 50, 150], "amount_inc_vat": AMOUNTS}
         texts = {"sku": SKUS, "product": ["Tea", "Tea Plus", "Balm", "bill discount"], "product_raw": PRODUCTS}
-        return {"item_id": item_id} | {name: self.value(pool) for name, pool in values.items()} | {n: self.pick(p) for n, p in texts.items()}
+        return (
+            {"item_id": item_id}
+            | {name: self.value(pool) for name, pool in values.items()}
+            | {n: self.pick(p) for n, p in texts.items()}
+        )
 
     def notice(self, cancel_key):
-        row = {"cancel_key": cancel_key, "cancel_date": self.value(DAYS), "cancel_gross": self.value(AMOUNTS), "file_name": self.value(["list.xlsx"])}
-        row |= {"source": self.value(["manual", "manual", "manual", "warehouse"]), "channel": self.pick(["Shopee", "LINE", "Fair"], 0.5)}
-        row |= {"phone": self.pick(["812345678", *(f"8000000{n:02d}" for n in range(12))], 0.4), "name": self.pick(["adaquill", "évanoor", "bo"], 0.6)}
-        row |= {"shop_no": self.pick([*self.ids[:9], "pk-1", "gs-2", "3"], 0.7), "chan_no": self.pick(self.numbers, 0.85), "mc_no": self.pick(self.numbers, 0.8)}
-        row |= {"order_id": self.value(self.ids[::4], 0.7), "confirmed_by": self.pick(["auto", "auto", "Kite Vale"], 0.3)}
-        return row | {"match_status": self.value(["matched", "unmatched"]), "match_method": self.pick(["phone"], 0.5), "first_seen_at": "2026-09-01"}
+        row = {
+            "cancel_key": cancel_key,
+            "cancel_date": self.value(DAYS),
+            "cancel_gross": self.value(AMOUNTS),
+            "file_name": self.value(["list.xlsx"]),
+        }
+        row |= {
+            "source": self.value(["manual", "manual", "manual", "warehouse"]),
+            "channel": self.pick(["Shopee", "LINE", "Fair"], 0.5),
+        }
+        row |= {
+            "phone": self.pick(["812345678", *(f"8000000{n:02d}" for n in range(12))], 0.4),
+            "name": self.pick(["adaquill", "évanoor", "bo"], 0.6),
+        }
+        row |= {
+            "shop_no": self.pick([*self.ids[:9], "pk-1", "gs-2", "3"], 0.7),
+            "chan_no": self.pick(self.numbers, 0.85),
+            "mc_no": self.pick(self.numbers, 0.8),
+        }
+        row |= {
+            "order_id": self.value(self.ids[::4], 0.7),
+            "confirmed_by": self.pick(["auto", "auto", "Kite Vale"], 0.3),
+        }
+        return (
+            row
+            | {
+                "match_status": self.value(["matched", "unmatched"]),
+                "match_method": self.pick(["phone"], 0.5),
+                "first_seen_at": "2026-09-01",
+            }
+        )
 
     def figure(self):
         kind = self.random.choice([*["target"] * 6, "settlement", "settlement", "factor", "override"])
@@ -170,26 +391,67 @@ class MessyShop:
             "override": self.ids,
         }
         amounts = [0.9, 1, 0] if kind == "factor" else [*AMOUNTS, 600, 600, 900]
-        return {"kind": kind, "ref": self.random.choice(refs[kind]), "report_date": self.value(DAYS[:-1]), "amount": self.value(amounts)}
+        return {
+            "kind": kind,
+            "ref": self.random.choice(refs[kind]),
+            "report_date": self.value(DAYS[:-1]),
+            "amount": self.value(amounts),
+        }
 
     def issues(self):
-        rules = ["missing_customer", "unknown_channel", "missing_sku", "missing_order_date", "sales_report_gap", "retired_rule"]
+        rules = [
+            "missing_customer", "unknown_channel", "missing_sku", "missing_order_date", "sales_report_gap",
+            "retired_rule",
+        ]
         keys = self.random.sample([(rule, entity) for rule in rules for entity in [*self.ids, *DAYS]], 400)
         return [
-            {"rule": rule, "entity_id": entity, "entity_date": self.pick([*DAYS, "2026-06"]), "seen_count": 3, "last_run_id": self.value([5, 7])}
-            | {"scope": self.pick(["current", "current", "historical"]), "status_note": self.pick(['said "no",\nthen left', " padded "])}
+            {
+                "rule": rule,
+                "entity_id": entity,
+                "entity_date": self.pick([*DAYS, "2026-06"]),
+                "seen_count": 3,
+                "last_run_id": self.value([5, 7]),
+            }
+            | {
+                "scope": self.pick(["current", "current", "historical"]),
+                "status_note": self.pick(['said "no",\nthen left', " padded "]),
+            }
             | {"status": self.random.choice(["NEW", "NEW", "REVIEWED", "IGNORED", "RESOLVED", "new"])}
             for rule, entity in keys
         ]
 
     def files(self):
         leaks = [
-            *("0812345678 66812345678 081-234-5678 1234567890123", "a@b.co.x@y.org", "EXAMPLE.COM " + "." * 33 + "0899999999 0899999999"),
-            *("\N{GRINNING FACE} Line  ID：@ada_q", "ส***จ", "éZX123456789TH _ZX123456789TH", "Ada Quill", "Kite Vale", *ADDRESSES),
+            *(
+                "0812345678 66812345678 081-234-5678 1234567890123",
+                "a@b.co.x@y.org",
+                "EXAMPLE.COM " + "." * 33 + "0899999999 0899999999",
+            ),
+            *(
+                "\N{GRINNING FACE} Line  ID：@ada_q",
+                "ส***จ",
+                "éZX123456789TH _ZX123456789TH",
+                "Ada Quill",
+                "Kite Vale",
+                *ADDRESSES,
+            ),
+        ]
+        flaws = [
+            b"",
+            b"[NaN]",
+            b"[1] 2",
+            b'["\xff 0812345678"]',
+            b"\xef\xbb\xbf[]",
+            b'{"format":"table","cols":["a"],"rows":[[1,2]]}',
         ]
-        flaws = [b"", b"[NaN]", b"[1] 2", b'["\xff 0812345678"]', b"\xef\xbb\xbf[]", b'{"format":"table","cols":["a"],"rows":[[1,2]]}']
         sound = ["[]", '{"a":1,"a":2}', '{"format":"table","cols":["owner"],"rows":[["Kite Vale"]]}']
-        yield "lists", "a.txt", "\N{ZERO WIDTH NO-BREAK SPACE}# 021234567\r +66812345678;x\n  # 0800000001\n800000002,0800000003" + NBSP + "08000"
+        yield (
+            "lists",
+            "a.txt",
+            "\N{ZERO WIDTH NO-BREAK SPACE}# 021234567\r +66812345678;x\n  # 0800000001\n800000002,0800000003"
+            + NBSP
+            + "08000",
+        )
         yield "publish/extra", "notes.txt", " | ".join(leaks)
         for name in ("a.xlsx", "copy.XLSM", "~$a.xlsx", "notes.txt"):
             yield "inbox", name, workbook({"rota": [["Staff"]]})
@@ -197,26 +459,42 @@ class MessyShop:
         for build in range(12):
             for mart in [*MARTS[build == 0 :], "daily"]:
                 leak = json.dumps([self.random.choice(leaks)], ensure_ascii=False)
-                yield f"publish/{build}", f"{mart}.json", self.pick(sound, 0.07, [leak, leak, self.random.choice(flaws)])
+                yield (
+                    f"publish/{build}", f"{mart}.json", self.pick(sound, 0.07, [leak, leak, self.random.choice(flaws)])
+                )
 
     def tables(self):
         events = [
-            {"event_id": n, "order_id": self.pick(self.ids), "event_date": self.value(DAYS[:3]), "added_at": "2026-09-01"}
+            {
+                "event_id": n,
+                "order_id": self.pick(self.ids),
+                "event_date": self.value(DAYS[:3]),
+                "added_at": "2026-09-01",
+            }
             | {"status": self.pick(["delivered", "in_transit", "returned", "lost", "held", "Delivered"])}
             for n in range(300)
         ]
         figures = [self.figure() for _ in range(130)]
         tables = {
             "chat_rows": [row for batch in (2, 4, 6, 8) for row in export(batch, [self.chat_row() for _ in range(70)])],
-            "warehouse_rows": [row for batch in (1, 4, 5, 9) for row in export(batch, sum((self.warehouse_rows() for _ in range(40)), []))],
+            "warehouse_rows": [
+                row
+                for batch in (1, 4, 5, 9)
+                for row in export(batch, sum((self.warehouse_rows() for _ in range(40)), []))
+            ],
             "sheet_rows": [row for batch, book in enumerate(self.workbooks(), start=1) for row in grid(batch, *book)],
             "shop_files": stored_files(list(self.files())),
             "shop_orders": [self.order(order_id) for order_id in self.random.sample(self.ids, 180)],
             "order_lines": [self.line(item_id) for item_id in range(450)],
             "delivery_events": events + events[:20],
-            "cancellations": [self.notice(key) for key in [*self.numbers[:15], *(f"MANUAL-CANCEL-{key}" for key in self.ids[:110])]],
+            "cancellations": [
+                self.notice(key) for key in [*self.numbers[:15], *(f"MANUAL-CANCEL-{key}" for key in self.ids[:110])]
+            ],
             "revenue_inputs": [{"input_id": n, **figure} for n, figure in enumerate(figures)],
-            "order_flags": [{"order_id": key, "flag": self.pick(["is_free"], 0.2, ["vip"]), "value": self.pick("01")} for key in self.ids[::3]],
+            "order_flags": [
+                {"order_id": key, "flag": self.pick(["is_free"], 0.2, ["vip"]), "value": self.pick("01")}
+                for key in self.ids[::3]
+            ],
             "issue_register": self.issues(),
         }
         return {name: self.random.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -22,9 +22,16 @@ class Funnel(Loading):
         records += [(r.at.batch_id, "page", page_key(r.page), r) for r in self.records("traffic_page") if r.page]
         found = []
         for batch_id, file in grouped(records, lambda record: record[0]).items():
-            leading = [cell(row.cells[0]) or "" for row in self.files("sheet_rows")[batch_id] if 2 <= row.row_no <= 6 and row.cells]
+            leading = [
+                cell(row.cells[0]) or ""
+                for row in self.files("sheet_rows")[batch_id]
+                if 2 <= row.row_no <= 6 and row.cells
+            ]
             announced = [text.removeprefix("pages:") for text in leading if text.startswith("pages:")] or [""]
-            pages = {label for _, grain, label, _ in file if grain == "page"} or set(map(page_key, announced[-1].split(",")))
+            pages = (
+                {label for _, grain, label, _ in file if grain == "page"}
+                or set(map(page_key, announced[-1].split(",")))
+            )
             for (grain, label), same in grouped(file, lambda record: record[1:3]).items():
                 sums = {name: float(sum(number0(record[3].get(name)) for record in same)) for name in COUNTERS}
                 found.append(Row(sums, batch_id=batch_id, grain=grain, label=label, pages="+".join(sorted(pages))))
@@ -36,44 +43,77 @@ class Funnel(Loading):
         for batch_id, rows in grouped(self.load_page_stats(), lambda row: row.batch_id).items():
             months = grouped([row for row in rows if row.grain == "day"], lambda row: row.label[:7])
             for month, days in months.items():
-                offer = Row(month=month, batch_id=batch_id, pages=rows[0].pages, days=len(days), contained=len(months) == 1)
+                offer = Row(
+                    month=month, batch_id=batch_id, pages=rows[0].pages, days=len(days), contained=len(months) == 1
+                )
                 offers.append(Row(offer, day_rows=days, page_rows=[row for row in rows if row.grain == "page"]))
-        offers.sort(key=lambda o: (o.pages.count("+"), not o.contained, -o.days, self.file_name("sheet_rows", o.batch_id), o.batch_id))
+        offers.sort(
+            key=lambda o: (
+                o.pages.count("+"),
+                not o.contained,
+                -o.days,
+                self.file_name("sheet_rows", o.batch_id),
+                o.batch_id,
+            )
+        )
         for offer in offers:
             cells = {(row.label, page) for row in offer.day_rows for page in offer.pages.split("+")}
             turns[offer.month] += 1
             offer.update(turn=turns[offer.month], usage="skipped")
             if not cells & held:
                 held |= cells
-                offer["usage"] = "by_page" if offer.contained and offer.page_rows else "remainder" if "+" in offer.pages else "by_day"
+                offer["usage"] = (
+                    "by_page"
+                    if offer.contained and offer.page_rows
+                    else "remainder"
+                    if "+" in offer.pages
+                    else "by_day"
+                )
         return offers
 
     @cache
     def page_closes(self):
         live = [order for order in self.orders if order.order_date and not order.is_cancelled]
         groups = grouped(live, lambda o: (o.order_date, o.page_key or self.rule("channel_page", o.channel)))
-        return [(*key, len(orders), sum(not o.page_key for o in orders)) for key, orders in groups.items() if key[1] in PAGES]
+        return [
+            (*key, len(orders), sum(not o.page_key for o in orders))
+            for key, orders in groups.items()
+            if key[1] in PAGES
+        ]
 
     def accepted_files(self):
-        return grouped([file for file in self.select_stat_files() if file.usage != "skipped"], lambda file: file.month).items()
+        return (
+            grouped([file for file in self.select_stat_files() if file.usage != "skipped"], lambda file: file.month)
+            .items()
+        )
 
     def conversion_export(self):
         for month, files in self.accepted_files():
             covered = {row.label for file in files for row in file.day_rows}
-            rows = [row for file in files for row in {"by_page": file.page_rows, "by_day": file.day_rows}.get(file.usage, [])]
+            rows = [
+                row
+                for file in files
+                for row in {"by_page": file.page_rows, "by_day": file.day_rows}.get(file.usage, [])
+            ]
             for page, same in grouped(rows, lambda row: row.label if row.grain == "page" else row.pages).items():
-                closes = sum(count for day, key, count, _ in self.page_closes() if key == page and day.isoformat() in covered)
+                closes = sum(
+                    count for day, key, count, _ in self.page_closes() if key == page and day.isoformat() in covered
+                )
                 sums = [total(same, name) for name in ("new_cust", "chat_new", "phone_new", "orders")]
                 yield month, page, *sums, closes, quotient(closes, sums[0])
 
     def conversion_totals(self):
         for month, files in self.accepted_files():
             rows = [row for file in files for row in file.day_rows]
-            levels = {("day", date.fromisoformat(label)): same for label, same in grouped(rows, lambda row: row.label).items()}
+            levels = {
+                ("day", date.fromisoformat(label)): same for label, same in grouped(rows, lambda row: row.label).items()
+            }
             levels["remainder", None] = [row for file in files if file.usage == "remainder" for row in file.day_rows]
             for (level, day), same in {**levels, ("total", None): rows}.items():
                 visitors, orders = total(same, "new_cust"), total(same, "orders")
-                row = Row(month=month, level=level, stat_date=day, days=len({row.label for row in same}), new_cust=visitors)
+                row = Row(
+                    month=month, level=level, stat_date=day, days=len({row.label for row in same}), new_cust=visitors
+                )
                 if level == "total":
                     row["closes"] = sum(page[-2] for page in self.conversion_export() if page[0] == month)
                     row["conv_closes"] = quotient(row.closes, visitors)

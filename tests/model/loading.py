@@ -6,7 +6,22 @@ from datetime import datetime
 from fractions import Fraction
 from functools import cache
 
-from tests.model.base import Row, Tables, cell, cents, day, first, grouped, last_nine, number, number0, squeezed_name, tidy, time, upper
+from tests.model.base import (
+    Row,
+    Tables,
+    cell,
+    cents,
+    day,
+    first,
+    grouped,
+    last_nine,
+    number,
+    number0,
+    squeezed_name,
+    tidy,
+    time,
+    upper,
+)
 
 LAYOUTS = {
     "report": "report_date upsell total",
@@ -63,7 +78,11 @@ class Loading(Tables):
                 header_row, fields = self.header_of(rows, layout) or (None, None)
                 for row in rows if fields else []:
                     if row.row_no > header_row and any(map(cell, row.cells)):
-                        raw = {field: text for field, text in reversed(list(zip(fields, row.cells))) if field and cell(text)}
+                        raw = {
+                            field: text
+                            for field, text in reversed(list(zip(fields, row.cells)))
+                            if field and cell(text)
+                        }
                         tidied = {field: tidy(text) for field, text in raw.items()}
                         found.append(Row(tidied, at=row, raw=Row(raw), header_row=header_row))
         return found
@@ -92,7 +111,13 @@ class Loading(Tables):
                     orders.setdefault(order_no, []).append(row)
             for order_no, lines in orders.items():
                 dated = time(chat_moment(lines[0], "confirmed"), chat_moment(lines[0], "created"))
-                outcome = "cancelled" if self.rule("chat_cancel", cell(lines[0].status)) else "accepted" if dated else "no_date"
+                outcome = (
+                    "cancelled"
+                    if self.rule("chat_cancel", cell(lines[0].status))
+                    else "accepted"
+                    if dated
+                    else "no_date"
+                )
                 found.append((batch_id, order_no, outcome, lines))
         return found
 
@@ -115,8 +140,12 @@ class Loading(Tables):
                 field, amount = "price", sum(number0(line.price) for line in lines)
             moment = time(chat_moment(head, "confirmed"), chat_moment(head, "created"))
             order = Row(feed="chat", source="chat", batch_id=batch_id, order_id=f"PK-{order_no}", order_no=order_no)
-            order.update(order_ts=moment, order_date=moment.date(), shipping=shipping, item_count=len(lines), lines=lines)
-            order.update(amount_inc_vat=cents(amount), amount_ex_vat=cents(cents(amount) / 1.07), raw_field=field, at=head)
+            order.update(
+                order_ts=moment, order_date=moment.date(), shipping=shipping, item_count=len(lines), lines=lines
+            )
+            order.update(
+                amount_inc_vat=cents(amount), amount_ex_vat=cents(cents(amount) / 1.07), raw_field=field, at=head
+            )
             orders.append(Row(order, is_free=bool(cell(head.net)) and net <= 0 and cod <= 0))
         return orders
 
@@ -127,11 +156,15 @@ class Loading(Tables):
         found = []
         for order in self.load_chat_orders():
             weights = [
-                number0(line.price) if number0(line.price) > 0 else float(number0(line.unit_price)) * float(number0(line.qty) or 1)
+                number0(line.price)
+                if number0(line.price) > 0
+                else float(number0(line.unit_price)) * float(number0(line.qty) or 1)
                 for line in order.lines
             ]
             discounts = spread(cents(number0(order.at.discount) / 1.07), weights)
-            for seq, (line, share, discount) in enumerate(zip(order.lines, spread(order.amount_ex_vat, weights), discounts)):
+            for seq, (line, share, discount) in enumerate(
+                zip(order.lines, spread(order.amount_ex_vat, weights), discounts)
+            ):
                 name = self.rule("sku_name", cell(line.sku)) or cell(line.product)
                 if not self.rule("shipping", name):
                     row = Row(order, line_seq=seq, sku=cell(line.sku), product=self.family(name), amount_ex_vat=share)
@@ -159,9 +192,15 @@ class Loading(Tables):
                 else:
                     route, order_id = "no_number", None
                 gross = cents(number0(head.total_price))
-                group = Row(feed="warehouse", batch_id=batch_id, group_key=key, route=route, source=route, order_id=order_id)
-                group.update(cancelled=cancelled, order_ts=moment, order_date=moment and moment.date(), raw_field="total_price")
-                group.update(amount_inc_vat=gross, amount_ex_vat=cents(gross / 1.07), head=head, lines=lines, at=lines[0])
+                group = Row(
+                    feed="warehouse", batch_id=batch_id, group_key=key, route=route, source=route, order_id=order_id
+                )
+                group.update(
+                    cancelled=cancelled, order_ts=moment, order_date=moment and moment.date(), raw_field="total_price"
+                )
+                group.update(
+                    amount_inc_vat=gross, amount_ex_vat=cents(gross / 1.07), head=head, lines=lines, at=lines[0]
+                )
                 found.append(Row(group, mc_order_no=head.order_no, tracking_no=head.tracking_no))
         return sorted(found, key=lambda group: (group.batch_id, group.group_key))
 
@@ -177,15 +216,24 @@ class Loading(Tables):
             weights = listed if exact_sum(listed) > 0 else units if sum(units) > 0 else [1] * len(lines)
             for seq, (line, qty, share) in enumerate(zip(lines, units, spread(order.amount_ex_vat, weights))):
                 sku = upper(cell(line.shop_sku) or cell(line.warehouse_sku))
-                row = Row(order, line_seq=seq, sku=sku, qty=qty, amount_ex_vat=share, amount_inc_vat=cents(share * 1.07))
+                row = Row(
+                    order, line_seq=seq, sku=sku, qty=qty, amount_ex_vat=share, amount_inc_vat=cents(share * 1.07)
+                )
                 found.append(Row(row, product=self.family(self.rule("sku_name", sku) or cell(line.product))))
         return found
 
     @cache
     def load_legacy_orders(self):
         found = []
-        for (batch_id, order_no), records in grouped(self.records("legacy"), lambda r: (r.at.batch_id, r.order_no)).items():
-            head = Row({name: first(r.get(name) for r in records) for name in "status order_date paid_date channel staff".split()})
+        for (batch_id, order_no), records in grouped(
+            self.records("legacy"), lambda r: (r.at.batch_id, r.order_no)
+        ).items():
+            head = Row(
+                {
+                    name: first(r.get(name) for r in records)
+                    for name in "status order_date paid_date channel staff".split()
+                }
+            )
             state, ordered = self.rule("legacy_status", head.status), day(head.order_date, head.paid_date)
             if order_no is None or not ordered or state == "cancelled":
                 continue
@@ -196,7 +244,9 @@ class Loading(Tables):
             order.update(order_date=ordered, source_channel=head.channel, owner=head.staff, base=base, lines=records)
             order.update(amount_ex_vat=cents(base), amount_inc_vat=cents(base * 1.07), is_free=cents(base) == 0)
             order.update(returned=state == "returned", item_count=len(records), at=records[0].at)
-            found.append(Row(order, raw_field="pre_tax" if pre_tax else "order_total" if grand is None else "grand_total"))
+            found.append(
+                Row(order, raw_field="pre_tax" if pre_tax else "order_total" if grand is None else "grand_total")
+            )
         return found
 
     def load_legacy_lines(self):
@@ -207,7 +257,9 @@ class Loading(Tables):
 
         found = []
         for order in self.load_legacy_orders():
-            lines = [r for r in order.lines if r.product and number0(r.qty) > 0 and not self.rule("shipping", r.product)]
+            lines = [
+                r for r in order.lines if r.product and number0(r.qty) > 0 and not self.rule("shipping", r.product)
+            ]
             shares = spread(order.base, list(map(weight, lines)))
             if lines and not any(map(weight, lines)):
                 shares = [cents(order.base / len(lines))] * (len(lines) - 1)
@@ -226,7 +278,9 @@ class Loading(Tables):
             try:
                 buddhist, common = re.search("25[0-9]{2}", name), re.search("20[0-9]{2}", name)
                 year = int(buddhist.group()) - 543 if buddhist else int(common.group())
-                date = datetime(year, int(self.rule("month", name)), int(re.match("[0-9]{1,2}", tidy(at.sheet_name)).group()))
+                date = datetime(
+                    year, int(self.rule("month", name)), int(re.match("[0-9]{1,2}", tidy(at.sheet_name)).group())
+                )
             except (AttributeError, TypeError, ValueError):
                 continue
             if number0(record.sale) < 0 or not f"{record.promo or ''}{record.product or ''}".strip(", "):
@@ -234,10 +288,14 @@ class Loading(Tables):
             in_sheet = counts[at.batch_id, at.sheet_no]
             counts.update([at.batch_id, (at.batch_id, at.sheet_no)])
             net = cents(number0(record.sale) / 1.07)
-            order = Row(at, feed="day_sheet", source="day_sheet", at=at, record=record, raw_field="sale", order_date=date.date())
+            order = Row(
+                at, feed="day_sheet", source="day_sheet", at=at, record=record, raw_field="sale", order_date=date.date()
+            )
             order.update(order_id=f"OLD-{date:%Y%m%d}-{counts[at.batch_id]:02d}", amount_ex_vat=net, is_free=net == 0)
             order.update(order_ts=date.replace(hour=min(23, 8 + in_sheet // 60), minute=in_sheet % 60))
-            found.append(Row(order, amount_inc_vat=cents(net * 1.07), owner=self.rule("staff", record.staff) or record.staff))
+            found.append(
+                Row(order, amount_inc_vat=cents(net * 1.07), owner=self.rule("staff", record.staff) or record.staff)
+            )
         return found
 
     def load_day_sheet_lines(self):
@@ -245,7 +303,9 @@ class Loading(Tables):
             return [tidy(piece) for piece in re.split("[,\n]", text or "") if tidy(piece)]
 
         def count(piece):
-            run = re.search(r"\D(\d+) ?(pcs?|ชิ้น|กล่อง|ขวด|กระปุก|กป)?$", piece, re.A | re.I) or re.search("([0-9]+)", piece)
+            run = (
+                re.search(r"\D(\d+) ?(pcs?|ชิ้น|กล่อง|ขวด|กระปุก|กป)?$", piece, re.A | re.I) or re.search("([0-9]+)", piece)
+            )
             return run and len(run[1]) <= 9 and int(run[1]) or 1
 
         found = []
@@ -256,13 +316,26 @@ class Loading(Tables):
                 names = pieces(order.record.raw.product)
                 units = [max(int(number0(order.record.qty)), 1)] if len(names) == 1 else [1] * len(names)
             for seq, (piece, qty, share) in enumerate(zip(names, units, spread(order.amount_ex_vat, units))):
-                found.append(Row(order, line_seq=seq, piece=piece, sku=self.rule("sku_guess", piece), qty=qty, amount_ex_vat=share))
+                found.append(
+                    Row(
+                        order,
+                        line_seq=seq,
+                        piece=piece,
+                        sku=self.rule("sku_guess", piece),
+                        qty=qty,
+                        amount_ex_vat=share,
+                    )
+                )
         return found
 
     @cache
     def load_leads_orders(self):
         lines = grouped(self.records("lead_lines"), lambda r: (r.at.batch_id, r.lead_id))
-        leads = {(r.at.batch_id, r.lead_id): r for r in self.records("leads") if r.lead_id and day(r.purchase_date, r.created_at)}
+        leads = {
+            (r.at.batch_id, r.lead_id): r
+            for r in self.records("leads")
+            if r.lead_id and day(r.purchase_date, r.created_at)
+        }
         found = []
         for key, lead in leads.items():
             original = number(lead.orig_value)
@@ -271,8 +344,12 @@ class Loading(Tables):
             order.update(order_date=day(lead.purchase_date, lead.created_at), item_count=len(lines[key]))
             order.update(amount_ex_vat=cents(base), amount_inc_vat=cents(base * 1.07))
             order.update({name: None if "*" in lead.get(name, "") else lead.get(name) for name in ("name", "address")})
-            order.update(was_adjusted=original is not None and abs(original - number0(lead.lead_value)) > Fraction("0.005"))
-            order.update(lines_ex_vat=sum(cents(first([number(r.orig_value), number(r.line_value)], 0)) for r in lines[key]))
+            order.update(
+                was_adjusted=original is not None and abs(original - number0(lead.lead_value)) > Fraction("0.005")
+            )
+            order.update(
+                lines_ex_vat=sum(cents(first([number(r.orig_value), number(r.line_value)], 0)) for r in lines[key])
+            )
             found.append(Row(order, raw_field="lead_value" if original is None else "orig_value"))
         return found
 
@@ -281,12 +358,21 @@ class Loading(Tables):
         for group in self.load_warehouse_orders():
             head = group.head
             if group.cancelled:
-                notice = Row(source="warehouse", batch_id=group.batch_id, cancel_key=group.group_key, cancel_date=group.order_date)
-                notice.update(cancel_gross=group.amount_inc_vat, mc_no=head.order_no, shop_no=head.shop_no, chan_no=head.chan_no)
+                notice = Row(
+                    source="warehouse",
+                    batch_id=group.batch_id,
+                    cancel_key=group.group_key,
+                    cancel_date=group.order_date,
+                )
+                notice.update(
+                    cancel_gross=group.amount_inc_vat, mc_no=head.order_no, shop_no=head.shop_no, chan_no=head.chan_no
+                )
                 notice.update(phone=last_nine(head.ship_phone), name=squeezed_name(head.ship_name))
                 notices.append(Row(notice, channel=self.rule("warehouse_channel", head.channel_name) or "unknown"))
         for r in {(r.at.batch_id, r.order_id): r for r in self.records("cancel") if r.order_id}.values():
-            notice = Row(source="manual", batch_id=r.at.batch_id, cancel_key=f"MANUAL-CANCEL-{r.order_id}", shop_no=r.order_id)
+            notice = Row(
+                source="manual", batch_id=r.at.batch_id, cancel_key=f"MANUAL-CANCEL-{r.order_id}", shop_no=r.order_id
+            )
             notice.update(cancel_date=day(r.order_date), cancel_gross=cents(number0(r.amount)))
             notices.append(Row(notice, phone=last_nine(r.phone), name=squeezed_name(r.name)))
         return notices
@@ -295,7 +381,10 @@ class Loading(Tables):
         def without_sku(rows, *names):
             return sum(not any(cell(row[name]) for name in names) for row in rows)
 
-        tallies = [("chat", b, outcome, len(rows), key is not None, without_sku(rows, "sku")) for b, key, outcome, rows in self.chat_groups()]
+        tallies = [
+            ("chat", b, outcome, len(rows), key is not None, without_sku(rows, "sku"))
+            for b, key, outcome, rows in self.chat_groups()
+        ]
         groups = [(group.batch_id, group.route, group.lines) for group in self.load_warehouse_orders()]
         groups += [
             (row.batch_id, "no_key", [row])
@@ -303,8 +392,19 @@ class Loading(Tables):
             if not (cell(row.chan_no) or cell(row.shop_no) or cell(row.order_no))
         ]
         for batch_id, route, rows in groups:
-            tallies.append(("warehouse", batch_id, route, len(rows), route != "no_key", without_sku(rows, "shop_sku", "warehouse_sku")))
-        return [(*key, *map(sum, zip(*(t[3:] for t in same)))) for key, same in grouped(tallies, lambda t: t[:3]).items()]
+            tallies.append(
+                (
+                    "warehouse",
+                    batch_id,
+                    route,
+                    len(rows),
+                    route != "no_key",
+                    without_sku(rows, "shop_sku", "warehouse_sku"),
+                )
+            )
+        return [
+            (*key, *map(sum, zip(*(t[3:] for t in same)))) for key, same in grouped(tallies, lambda t: t[:3]).items()
+        ]
 
     def unknown_statuses(self):
         counts = Counter(

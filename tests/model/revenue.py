@@ -29,13 +29,17 @@ class Revenue(Tables):
                 continue
             if platform not in ("Shopee", "Lazada", "Tiktok", "Tiktok Shop"):
                 continue
-            row = Row(order_id=o.order_id, platform=platform, amount_before=o.amount_inc_vat, amount_after=o.amount_inc_vat)
+            row = Row(
+                order_id=o.order_id, platform=platform, amount_before=o.amount_inc_vat, amount_after=o.amount_inc_vat
+            )
             refs = [*(link["external_id"] for link in o.external_ids or [] if link), o.order_id.removeprefix("MKP-")]
             ref, factor_ref = first(ref for ref in refs if ref in paid), f"{platform}|{month(o.order_date)}"
             if paid.get(ref, 0) > 0:
                 row.update(amount_after=paid[ref], rule="mkp_settled", ref=ref)
             elif factor_ref in factors:
-                row.update(amount_after=cents(o.amount_inc_vat * float(factors[factor_ref])), rule="mkp_factor", ref=factor_ref)
+                row.update(
+                    amount_after=cents(o.amount_inc_vat * float(factors[factor_ref])), rule="mkp_factor", ref=factor_ref
+                )
             found.append(row)
         return found
 
@@ -46,7 +50,10 @@ class Revenue(Tables):
     def assign_report_buckets(self):
         settled, rows = {row.order_id: row for row in self.settle_marketplace()}, []
         for o in self.orders:
-            if is_raw(o) and (o.order_date, "__TOTAL__") in self.figures("target") and o.order_date <= date(2026, 6, 30):
+            if is_raw(o) and (
+                o.order_date,
+                "__TOTAL__",
+            ) in self.figures("target") and o.order_date <= date(2026, 6, 30):
                 texts = {"source_bucket": o.source_channel, "intro_bucket": o.lead_intro, "channel_bucket": o.channel}
                 layer = settled.get(o.order_id, Row(amount_after=o.amount_inc_vat or 0))
                 bucket = first(self.rule(*pair) for pair in texts.items())
@@ -70,18 +77,44 @@ class Revenue(Tables):
             for bucket, target in targets.items():
                 sales = total(held[bucket], "amount")
                 ratio = float(target) * spread / float(sales) if sales > 0 else None
-                after = {o.order_id: o.amount if ratio is None or ratio < 0 else cents(o.amount * ratio) for o in held[bucket]}
+                after = {
+                    o.order_id: o.amount if ratio is None or ratio < 0 else cents(o.amount * ratio)
+                    for o in held[bucket]
+                }
                 if after or target:
                     row = Row(order_date=day, bucket=bucket, orders=len(after), sales=sales, target=target, after=after)
-                    found.append(Row(row, orphan=target != 0 and sales <= 0, spread=spread, ratio=ratio, calibrated=sum(after.values())))
+                    found.append(
+                        Row(
+                            row,
+                            orphan=target != 0 and sales <= 0,
+                            spread=spread,
+                            ratio=ratio,
+                            calibrated=sum(after.values()),
+                        )
+                    )
         return found
 
     def calibrate_guarded(self):
         ratios = {(row.order_date, row.bucket): row.ratio for row in self.calibrate_daily()}
         for o in self.assign_report_buckets():
             ratio = ratios[o.order_date, o.bucket_used]
-            outcome = "no_ratio" if ratio is None or ratio < 0 else "capped" if not 0.2 <= ratio <= 5 else "locked" if o.locked else "scaled"
-            yield o.order_id, o.bucket_used, o.amount, ratio, outcome, cents(o.amount * ratio) if outcome == "scaled" else o.amount
+            outcome = (
+                "no_ratio"
+                if ratio is None or ratio < 0
+                else "capped"
+                if not 0.2 <= ratio <= 5
+                else "locked"
+                if o.locked
+                else "scaled"
+            )
+            yield (
+                o.order_id,
+                o.bucket_used,
+                o.amount,
+                ratio,
+                outcome,
+                cents(o.amount * ratio) if outcome == "scaled" else o.amount,
+            )
 
     @cache
     def reconcile_revenue(self):
@@ -96,21 +129,56 @@ class Revenue(Tables):
             key, raw, steps, entries = order.order_id, order.amount_inc_vat or 0, [], []
             buckets = {name: placed.get(key, {}).get(name) for name in ("bucket_raw", "bucket_used")}
             if layer := settled.get(key):
-                steps.append((layer.rule, 1 if layer.rule == "mkp_settled" else 2, layer.amount_after, "platform_report", layer.ref))
+                steps.append(
+                    (
+                        layer.rule,
+                        1 if layer.rule == "mkp_settled" else 2,
+                        layer.amount_after,
+                        "platform_report",
+                        layer.ref,
+                    )
+                )
             if key in calibrated:
-                steps.append(("daily_calibration", 3, calibrated[key], "sales_report", f"{order.order_date}|{buckets['bucket_used']}"))
+                steps.append(
+                    (
+                        "daily_calibration",
+                        3,
+                        calibrated[key],
+                        "sales_report",
+                        f"{order.order_date}|{buckets['bucket_used']}",
+                    )
+                )
             if key in listed:
-                steps.append(("manual_cancel_amount", 4, listed[key].cancel_gross, "cancel_file", listed[key].file_name))
+                steps.append(
+                    ("manual_cancel_amount", 4, listed[key].cancel_gross, "cancel_file", listed[key].file_name)
+                )
             if key in self.figures("override"):
                 steps.append(("manual_override", 4, self.figures("override")[key], "operator", None))
             amount = raw
             for rule, layer, after, kind, ref in steps:
                 if after != amount or rule == "manual_override":
-                    entry = Row(order_id=key, order_date=order.order_date, rule=rule, layer=layer, source_kind=kind, source_ref=ref)
-                    entries.append(Row(entry, amount_before=amount, amount_after=after, delta=after - amount, ratio=quotient(after, amount)))
+                    entry = Row(
+                        order_id=key,
+                        order_date=order.order_date,
+                        rule=rule,
+                        layer=layer,
+                        source_kind=kind,
+                        source_ref=ref,
+                    )
+                    entries.append(
+                        Row(
+                            entry,
+                            amount_before=amount,
+                            amount_after=after,
+                            delta=after - amount,
+                            ratio=quotient(after, amount),
+                        )
+                    )
                 amount = after
             row = Row(order, **buckets, raw_inc_vat=raw, reported_inc_vat=amount, reported_ex_vat=cents(amount / 1.07))
-            row.update(total_delta=amount - raw, total_ratio=quotient(amount, raw), n_adjustments=len(entries), entries=entries)
+            row.update(
+                total_delta=amount - raw, total_ratio=quotient(amount, raw), n_adjustments=len(entries), entries=entries
+            )
             found.append(Row(row, rules_applied=">".join(entry.rule for entry in entries), is_locked=key in settled))
         return found
 
@@ -119,9 +187,13 @@ class Revenue(Tables):
 
     def adjustments_by_rule(self):
         rules = grouped(self.adjustment_ledger(), lambda entry: entry.rule)
-        for position, rule in enumerate(sorted(rules, key=lambda rule: (-abs(total(rules[rule], "delta")), rule)), start=1):
+        for position, rule in enumerate(
+            sorted(rules, key=lambda rule: (-abs(total(rules[rule], "delta")), rule)), start=1
+        ):
             days = [entry.order_date for entry in rules[rule]]
-            yield rule, position, rules[rule][0].source_kind, len(days), total(rules[rule], "delta"), min(days), max(days)
+            yield (
+                rule, position, rules[rule][0].source_kind, len(days), total(rules[rule], "delta"), min(days), max(days)
+            )
 
     def undated_orders(self):
         amounts = ((o, o.amount_inc_vat or 0) for o in self.orders if not o.order_date)
@@ -132,7 +204,9 @@ class Revenue(Tables):
         return [Row(o, total_ratio=first([o.total_ratio], 1)) for o in [*self.reconcile_revenue(), *undated]]
 
     def figures_in_force(self):
-        usable = [r for r in self.table("revenue_inputs") if r.amount is not None and (r.report_date or r.kind != "target")]
+        usable = [
+            r for r in self.table("revenue_inputs") if r.amount is not None and (r.report_date or r.kind != "target")
+        ]
         rows = [r if r.kind == "target" else Row(r, report_date=None) for r in sorted(usable, key=lambda r: r.input_id)]
         return {(row.kind, row.ref, row.report_date): row for row in rows}.values()
 
@@ -141,7 +215,10 @@ class Revenue(Tables):
             return Decimal(int(amount * 100)).scaleb(-2)
 
         for order in [*self.reconcile_revenue(), *self.undated_orders()]:
-            yield Row(order, trail="; ".join(f"{e.rule} {text(e.amount_before)}>{text(e.amount_after)}" for e in order.entries))
+            yield Row(
+                order,
+                trail="; ".join(f"{e.rule} {text(e.amount_before)}>{text(e.amount_after)}" for e in order.entries),
+            )
 
     def totals_by(self, key):
         for value, orders in grouped(self.reconcile_revenue(), key).items():

@@ -30,10 +30,18 @@ class Sales(Revenue):
         pairs = [(order, line) for order in self.live_orders() for line in self.lines_of(order)]
         for values, same in grouped(pairs, lambda pair: key(*pair)).items():
             revenue = sum(float(line.amount_inc_vat or 0) * first([order.total_ratio], 1) for order, line in same)
-            yield *values, half_away(sum(quantity(line.qty) for _, line in same)), revenue, len({o.order_id for o, _ in same})
+            yield (
+                *values,
+                half_away(sum(quantity(line.qty) for _, line in same)),
+                revenue,
+                len({o.order_id for o, _ in same}),
+            )
 
     def dashboard_export(self):
-        return [Row(measures(orders), order_date=day) for day, orders in grouped(self.reconcile_revenue(), lambda o: o.order_date).items()]
+        return [
+            Row(measures(orders), order_date=day)
+            for day, orders in grouped(self.reconcile_revenue(), lambda o: o.order_date).items()
+        ]
 
     def daily_channel_sales(self):
         return self.order_sales(lambda o: (o.order_date, o.bucket_used or o.channel))
@@ -47,7 +55,16 @@ class Sales(Revenue):
         return self.line_sales(lambda o, line: (o.order_date, line.product))
 
     def item_facts(self):
-        return self.line_sales(lambda o, line: (o.order_date, o.bucket_used or o.channel, o.payment_method, o.owner, team_of(o), line.product))
+        return self.line_sales(
+            lambda o, line: (
+                o.order_date,
+                o.bucket_used or o.channel,
+                o.payment_method,
+                o.owner,
+                team_of(o),
+                line.product,
+            )
+        )
 
     def promotion_sales(self):
         def label(line):
@@ -72,7 +89,9 @@ class Sales(Revenue):
         months = grouped(self.reconcile_revenue(), lambda o: month(o.order_date))
         for name, orders in {**months, "all": [*self.reconcile_revenue(), *self.undated_orders()]}.items():
             days = [o.order_date for o in orders if o.order_date]
-            row = Row(measures(orders), month=name, orders=len(days), customers=len({o.customer_key for o in orders} - {None}))
+            row = Row(
+                measures(orders), month=name, orders=len(days), customers=len({o.customer_key for o in orders} - {None})
+            )
             yield Row(row, date_from=min(days, default=None), date_to=max(days, default=None))
 
     def period_rollup(self):

@@ -21,10 +21,12 @@ RULES = {
     "warehouse_cancel": "cancel~cancelled | return~cancelled | lost=cancelled",
     "legacy_status": "cancel~cancelled | return~returned",
     "known_status": "new=known | delivered=known | shipped=known",
-    "delivery": "cancel~cancelled | return~returned | refused~refused | lost~lost | delivered~delivered | shipped~in_transit",
+    "delivery": "cancel~cancelled | return~returned | refused~refused | lost~lost"
+    " | delivered~delivered | shipped~in_transit",
     "marketplace": "shopee~shopee | lazada~lazada | tik tok~tiktok",
     "platform": "shopee~shopee | lazada~lazada | line~line",
-    "channel": "line=LINE Direct | garden~Facebook Garden | facebook :~Facebook Main | cod=Walk-in | shopee~Shopee | line~LINE",
+    "channel": "line=LINE Direct | garden~Facebook Garden | facebook :~Facebook Main | cod=Walk-in"
+    " | shopee~Shopee | line~LINE",
     "warehouse_channel": "shopee~Shopee | lazada~Lazada | facebook~Facebook Main",
     "page": "instagram~ig | garden~fb_garden | facebook :~fb_main | line~line_main",
     "channel_page": "Facebook Main=fb_main | LINE=line_main | Shopee=elsewhere",
@@ -48,17 +50,22 @@ RULES = {
     "metro": "วีเคนคร=metro",
     "sales_code": "facebook :~S11 | call,~S18 | line~S16",
 }
-SHEET_FIELDS = """report_date upsell returns lead_id lead_value purchase_date orig_value intro name line_value promo sale
-    delivery_text payment channel social_name order_id order_date amount day page new_cust orders phone_new chat_new
-    customer_no paid_date pre_tax grand_total order_total line_total""".split()
+SHEET_FIELDS = """report_date upsell returns lead_id lead_value purchase_date orig_value intro name line_value promo
+    sale delivery_text payment channel social_name order_id order_date amount day page new_cust orders phone_new
+    chat_new customer_no paid_date pre_tax grand_total order_total line_total""".split()
 
 
 def rule_rows() -> list[dict]:
-    fields = dict.fromkeys([*SHEET_FIELDS, *schemas.CHAT_CELLS.split(), *schemas.WAREHOUSE_CELLS.split()])
+    fields = dict.fromkeys([*SHEET_FIELDS, *schemas.CHAT_CELLS, *schemas.WAREHOUSE_CELLS])
     headers = " | ".join([*(f"{field.replace('_', ' ')}={field}" for field in fields), "มือถือ=phone"])
     rules = [(name, rule) for name, listed in {**RULES, "header": headers}.items() for rule in listed.split(" | ")]
     return [
-        dict(zip(("token", "label"), rule.replace("~", "=").split("=")), rule_no=number, rule_set=name, whole_text="=" in rule)
+        dict(
+            zip(("token", "label"), rule.replace("~", "=").split("=")),
+            rule_no=number,
+            rule_set=name,
+            whole_text="=" in rule,
+        )
         for number, (name, rule) in enumerate(rules)
     ]
 
@@ -93,13 +100,22 @@ def write_shop(folder, **tables: list[dict] | None) -> str:
 def export(batch_id: int, rows: list[dict], file_name: str | None = None) -> list[dict]:
     """The rows of one chat or warehouse file, numbered from 2."""
     name = file_name or f"export {batch_id}.xlsx"
-    return [{"batch_id": batch_id, "row_no": number, "file_name": name, **row} for number, row in enumerate(rows, start=2)]
+    return [
+        {"batch_id": batch_id, "row_no": number, "file_name": name, **row} for number, row in enumerate(rows, start=2)
+    ]
 
 
 def grid(batch_id: int, file_name: str, sheets: dict[str, list[list]]) -> list[dict]:
     """The ``sheet_rows`` of one workbook."""
     return [
-        {"batch_id": batch_id, "file_name": file_name, "sheet_no": sheet_no, "sheet_name": name, "row_no": row_no, "cells": cells}
+        {
+            "batch_id": batch_id,
+            "file_name": file_name,
+            "sheet_no": sheet_no,
+            "sheet_name": name,
+            "row_no": row_no,
+            "cells": cells,
+        }
         for sheet_no, (name, rows) in enumerate(sheets.items(), start=1)
         for row_no, cells in enumerate(rows, start=1)
     ]
@@ -123,9 +139,12 @@ def workbook(sheets: dict[str, list[list] | str], shared: str = "") -> bytes:
     """An ``.xlsx`` file. A sheet is rows of text, or the XML of its rows; styles 1 and 2 are dates."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    styles = '<xf/><xf numFmtId="14"/><xf numFmtId="22"/>'
 
     def as_xml(rows):
-        cells = ([f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' if text else "<c/>" for text in row] for row in rows)
+        cells = (
+            [f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' if text else "<c/>" for text in row] for row in rows
+        )
         return "".join(f"<row>{''.join(row)}</row>" for row in cells)
 
     # The parts are numbered backwards, so that only the workbook's own list gives the tab order.
@@ -134,8 +153,10 @@ def workbook(sheets: dict[str, list[list] | str], shared: str = "") -> bytes:
         "xl/workbook.xml": f"<workbook {main} {links}><sheets>%s</sheets></workbook>"
         % "".join(f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, (name, _) in numbered),
         "xl/_rels/workbook.xml.rels": "<Relationships>%s</Relationships>"
-        % "".join(f'<Relationship Id="rId{n}" Target="{"/xl/" * (n % 2)}worksheets/sheet{n}.xml"/>' for n, _ in numbered),
-        "xl/styles.xml": f'<styleSheet {main}><cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="22"/></cellXfs></styleSheet>',
+        % "".join(
+            f'<Relationship Id="rId{n}" Target="{"/xl/" * (n % 2)}worksheets/sheet{n}.xml"/>' for n, _ in numbered
+        ),
+        "xl/styles.xml": f'<styleSheet {main}><cellXfs>{styles}</cellXfs></styleSheet>',
         **({"xl/sharedStrings.xml": f"<sst {main}>{shared}</sst>"} if shared else {}),
     }
     for n, (_, rows) in numbered:

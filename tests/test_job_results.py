@@ -11,7 +11,10 @@ MODELLED = [job for name, job in jobs().items() if hasattr(Model, name) and name
 # Estimates, rankings, file decoding and the daily run have modules of their own.
 TESTED_ELSEWHERE = {
     *("daily_run", "workbook_scan", "source_classify", "stage_inbox", "load_batches", "revenue_report", "call_queue"),
-    *("approx_period_customers", "customers_in_range", "customer_rfm_scores", "repurchase_propensity", "score_customers"),
+    *(
+        "approx_period_customers", "customers_in_range", "customer_rfm_scores", "repurchase_propensity",
+        "score_customers",
+    ),
 }
 
 

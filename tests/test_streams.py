@@ -55,7 +55,10 @@ def test_a_stop_counts_no_event_twice(spark, shop, tables, model, out, monkeypat
 def test_figures_in_any_order_restate_to_the_batch_result(spark, shop, tables, model, out):
     data_dir = shop(shop_orders=tables["shop_orders"], cancellations=tables["cancellations"], revenue_inputs=None)
     late = tables["revenue_inputs"][60:]
-    for part in (tables["revenue_inputs"][:60], *([row for row in late if row["kind"] == kind] for kind in ("target", "override", "factor", "settlement"))):
+    for part in (
+        tables["revenue_inputs"][:60],
+        *([row for row in late if row["kind"] == kind] for kind in ("target", "override", "factor", "settlement")),
+    ):
         arrive(data_dir, "revenue_inputs", part)
         result = stream_revenue_restatement(spark, data_dir, out)
     assert_rows(result, model.stream_revenue_restatement())
@@ -63,10 +66,17 @@ def test_figures_in_any_order_restate_to_the_batch_result(spark, shop, tables, m
 
 
 def test_only_touched_days_are_rewritten(spark, shop, out):
-    orders = [{"order_id": key, "order_date": f"2026-06-0{day}", "amount_inc_vat": 10} for day, key in enumerate("abc", start=1)]
+    orders = [
+        {"order_id": key, "order_date": f"2026-06-0{day}", "amount_inc_vat": 10}
+        for day, key in enumerate("abc", start=1)
+    ]
     data_dir = shop(shop_orders=orders, revenue_inputs=None)
     for figures in ([(5, "a")], [(6, "b"), (4, "a")]):
-        arrive(data_dir, "revenue_inputs", [{"input_id": number, "kind": "override", "ref": key, "amount": number} for number, key in figures])
+        arrive(
+            data_dir,
+            "revenue_inputs",
+            [{"input_id": number, "kind": "override", "ref": key, "amount": number} for number, key in figures],
+        )
         result = stream_revenue_restatement(spark, data_dir, out)
     assert [row.reported for row in result.orderBy("order_date").collect()] == [5, 6, 10]
     assert sorted(spark.read.parquet(str(part)).count() for part in Path(out, "restated_revenue").iterdir()) == [1, 3]
