@@ -44,7 +44,7 @@ def reconcile_revenue(
     with Store(spark, data_dir, out_dir) as store:
         if not reconcile:
             store.settings = store.settings.without_reconciliation()
-        return rebuild_revenue(store).select(revenue.REVENUE_COLUMNS)
+        return rebuild_revenue(store).select(*revenue.REVENUE_COLUMNS)
 
 
 def reported_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def touched_dates(orders: DataFrame, figures: DataFrame, settings: Settings) ->
 
 def _reconciled(store: Store, orders: DataFrame, figures: DataFrame) -> DataFrame:
     reported = revenue.reconcile(orders, figures, store.table("cancellations"), store.rules, store.settings)
-    return reported.select(revenue.REVENUE_COLUMNS)
+    return reported.select(*revenue.REVENUE_COLUMNS)
 
 
 def _restate(store: Store, batch: DataFrame) -> None:
