@@ -54,8 +54,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     was just aggregated by the same keys doesn't. Comparing the keys as one struct gives it a shuffle of its
     own. A lookup that is small enough is broadcast as usual.
     """
-    packed = lookup.select(F.struct(*keys).alias("_key"), *[name for name in lookup.columns if name not in keys])
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    key = f"struct({', '.join(keys)})"
+    packed = lookup.withColumn("_key", F.expr(key)).drop(*keys)
+    return rows.join(packed, F.expr(f"{key} = _key"), how).drop("_key")
 
 
 @dataclass(frozen=True)

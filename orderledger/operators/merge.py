@@ -85,7 +85,7 @@ def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook, se
         )
         .select("order_id", "latest.*", *_FROM_ONE_FEED)
     )
-    named = join_lookup(latest, file_names.withColumnRenamed("file_name", "loaded_from"), ["feed", "batch_id"])
+    named = join_lookup(latest, file_names.withColumnRenamed("file_name", "loaded_from"), ["feed", "batch_id"], "left")
     with_phone = conform.with_clean_phone(conform.with_attribution(named, rules), strict=settings.strict_country_code)
     return conform.with_resolved_address(with_phone, rules).withColumn("data_state", F.lit("raw"))
 
@@ -196,12 +196,8 @@ def replace_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     lines = _with_text_columns(incoming, ["group_key", "note"]).withColumn("_turn", load_order())
     latest = lines.groupBy("order_id").agg(F.max("_turn").alias("_turn"))
-    winning = join_lookup(lines, latest, ["order_id", "_turn"], "left_semi").withColumns(
-        {
-            "item_id": F.expr("~shiftrightunsigned(xxhash64(batch_id, group_key, order_id, line_seq), 1)"),
-            "qty": F.col("qty").cast("double"),
-        }
-    )
+    item_id = F.expr("~shiftrightunsigned(xxhash64(batch_id, group_key, order_id, line_seq), 1)")
+    winning = join_lookup(lines, latest, ["order_id", "_turn"], "left_semi").withColumn("item_id", item_id)
     return replace_keys(stored, winning, latest.select("order_id"))
 
 
@@ -232,7 +228,7 @@ def link_ids(known: DataFrame, entries: DataFrame) -> DataFrame:
 
 def lineage(entries: DataFrame, file_names: DataFrame, rules: RuleBook) -> DataFrame:
     """Per accepted order and file: the cell its amount came from, and a JSON record of how it was read."""
-    orders = conform.with_attribution(join_lookup(accepted(entries), file_names, ["feed", "batch_id"]), rules)
+    orders = conform.with_attribution(join_lookup(accepted(entries), file_names, ["feed", "batch_id"], "left"), rules)
     return orders.selectExpr(
         "feed", "batch_id", "sheet_no", "source_row", "order_id", "file_name",
         "amount_inc_vat AS raw_inc_vat",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +62,11 @@ class WaitingFiles:
         feeds_of_table = defaultdict(list)
         for kind in self.order_kinds:
             feeds_of_table[_READERS[kind].table].append(ORDER_KINDS[kind])
-        return union_all(
-            file_names(self.store.table(table)).withColumn("feed", F.explode(F.lit(feeds)))
+        names = union_all(
+            self.store.table(table).select("batch_id", "file_name", F.lit(",".join(feeds)).alias("feeds"))
             for table, feeds in feeds_of_table.items()
         )
+        return file_names(names, "feeds").selectExpr("explode(split(feeds, ',')) AS feed", "batch_id", "file_name")
 
     def entries(self, columns: Collection[str] | None = None) -> DataFrame:
         """The entries of all order feeds, each read once. Naming the ``columns`` needed skips parsing the rest."""
@@ -78,7 +79,7 @@ class WaitingFiles:
 
     def lines(self) -> DataFrame:
         """The lines of all order feeds, each read once."""
-        return self._from_each_order_feed(lambda feed: feed.lines())
+        return self._from_each_order_feed(lambda feed: feed.lines().withColumn("qty", F.col("qty").cast("double")))
 
     def latest_orders(self, entries: DataFrame) -> DataFrame:
         return merge.latest_orders(entries, self.file_names, self.store.rules, self.store.settings)
@@ -87,8 +88,8 @@ class WaitingFiles:
         return merge.lineage(entries, self.file_names, self.store.rules)
 
     def _from_each_order_feed(self, read: Callable[[Feed], DataFrame]) -> DataFrame:
-        steps = [lambda kind=kind: scratch.materialize(read(self.feeds[kind])) for kind in self.order_kinds]
-        return union_all(scratch.concurrently(self.store.spark, *steps))
+        builders = [partial(read, self.feeds[kind]) for kind in self.order_kinds]
+        return scratch.materialize_together(self.store.spark, *builders)
 
     @cached_property
     def _shared_records(self) -> DataFrame:

@@ -9,9 +9,11 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from orderledger.files import Location
@@ -48,6 +50,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return _own_folder(spark, shared_folder(spark), "scratch")
 
 
+def _new_path(spark: SparkSession) -> str:
+    return f"{_block_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage, for rows that several later steps read in full."""
     context = frame.sparkSession.sparkContext
@@ -63,11 +69,29 @@ def materialize(frame: DataFrame, *, partition_by: str | None = None, reader: Sp
     Later steps can then prune columns and partitions, and Spark sees the true size: it broadcasts the result in
     a join only while that is under its threshold, and shuffles it beyond.
     """
-    path = f"{_block_folder.get() or scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    path = _new_path(frame.sparkSession)
     frame.write.parquet(path, partitionBy=partition_by)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+def materialize_together(spark: SparkSession, *builders: Callable[[], DataFrame]) -> DataFrame:
+    """Build and store several frames side by side, and read them back as one table.
+
+    A column that a frame lacks is null in its rows. Unlike a union, the result is a single scan, so that later
+    joins and filters aren't planned once per frame.
+    """
+    paths = [_new_path(spark) for _ in builders]
+
+    def store(build: Callable[[], DataFrame], path: str) -> StructType:
+        frame = build()
+        frame.write.parquet(path)
+        return frame.schema
+
+    schemas = concurrently(spark, *(partial(store, build, path) for build, path in zip(builders, paths)))
+    fields = {field.name: field for schema in schemas for field in schema}
+    return spark.read.schema(StructType(list(fields.values()))).parquet(*paths)
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes inside the block when it ends, so a long-running job doesn't pile it up."""

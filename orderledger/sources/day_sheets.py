@@ -14,7 +14,7 @@ from orderledger.functions.text import WHITE_SPACE, computed_once, first_match,
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
 from orderledger.operators.groups import OrderedGroups, join_lookup
 from orderledger.settings import Settings
-from orderledger.sources.feed import accepted
+from orderledger.sources.feed import accepted, file_names
 from orderledger.sources.sheets import SheetFeed
 
 _FIELDS = ("promo", "product", "qty", "sale", "payment", "channel", "delivery_text", "social_name", "staff")
@@ -101,9 +101,8 @@ class DaySheetFeed(SheetFeed):
 
     def _file_months(self) -> DataFrame:
         """The month and year that each file's name gives."""
-        names = self.rows.groupBy("batch_id").agg(F.min("file_name").alias("name"))
-        buddhist, common = (first_match("name", century + r"\d\d").cast("int") for century in ("25", "20"))
-        return self.rules.with_labels(names, month=("month", "name")).select(
+        buddhist, common = (first_match("file_name", century + r"\d\d").cast("int") for century in ("25", "20"))
+        return self.rules.with_labels(file_names(self.rows), month=("month", "file_name")).select(
             "batch_id",
             F.expr("try_cast(month AS INT) AS month"),
             F.ifnull(buddhist - BUDDHIST_ERA_OFFSET, common).alias("year"),
@@ -112,7 +111,7 @@ class DaySheetFeed(SheetFeed):
     @cached_property
     def _numbered(self) -> DataFrame:
         """Records with their outcome. Counting within each outcome numbers the accepted ones without gaps."""
-        records = join_lookup(self.records(_FIELDS), self._file_months(), ["batch_id"])
+        records = join_lookup(self.records(_FIELDS), self._file_months(), ["batch_id"], "left")
         day = first_match(tidy("sheet_name"), r"^\d{1,2}").cast("int")
         midnight = [F.lit(0)] * 3
         judged = records.withColumns(

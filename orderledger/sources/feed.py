@@ -66,9 +66,9 @@ class Feed:
         return self.rules.with_labels(lines, product=("product", "product_raw")).fillna({"product": "unknown"})
 
 
-def file_names(rows: DataFrame) -> DataFrame:
+def file_names(rows: DataFrame, *more_keys: str) -> DataFrame:
     """Each file's ``batch_id`` and ``file_name``, the smallest name that its rows carry."""
-    return rows.groupBy("batch_id").agg(F.min("file_name").alias("file_name"))
+    return rows.groupBy("batch_id", *more_keys).agg(F.min("file_name").alias("file_name"))
 
 
 def firsts(names: Iterable[str], position: str) -> dict[str, Column]:

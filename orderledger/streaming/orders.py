@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderledger import scratch
 from orderledger.operators import merge
 from orderledger.sources.chat import ChatFeed
-from orderledger.sources.feed import union_all
+from orderledger.sources.feed import file_names, union_all
 from orderledger.sources.warehouse import WarehouseFeed
 from orderledger.store import Store, days_of, on_days
 from orderledger.streaming.arrivals import process, read_arrivals
@@ -27,9 +27,8 @@ def _merge_batch(store: Store, batch: DataFrame) -> None:
     """Apply the orders that are newer than the stored copy, rewriting only the days they leave or join."""
     rows = scratch.materialize(batch, reader=store.spark)
     names = union_all(rows.selectExpr(f"'{feed}' AS feed", f"{feed}.batch_id", f"{feed}.file_name") for feed in _FEEDS)
-    file_names = names.groupBy("feed", "batch_id").agg(F.min("file_name").alias("file_name"))
     entries = union_all(_entries(store, rows, feed) for feed in _FEEDS)
-    latest = merge.latest_orders(entries, file_names, store.rules, store.settings)
+    latest = merge.latest_orders(entries, file_names(names, "feed"), store.rules, store.settings)
 
     orders = store.table("shop_orders")
     stored = orders.selectExpr("order_id", "batch_id AS stored_batch", "order_date AS stored_date", "true AS is_stored")
