@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
+# Any run of white space but a single plain space, which is already right.
+_UNTIDY_SPACE = rf"(?! \P{{IsWhite_Space}}){WHITE_SPACE}+"
 # What the exports write for a missing value: nothing, "-", "N/A", "NA" or "none".
 BLANK = rf"^{WHITE_SPACE}*+(?i:-|n/?a|none)?{WHITE_SPACE}*+\z"
 
@@ -18,6 +21,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_list(words: Iterable[str]) -> str:
+    """Constants of this package as a SQL list in parentheses, for ``IN`` and ``array``. Not for text from data."""
+    return "(" + ", ".join(f"'{word}'" for word in words) + ")"
+
+
 def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(pattern))
 
@@ -29,7 +37,7 @@ def first_match(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
 
 def tidy(text: ColumnOrName) -> Column:
     """Turn each run of Unicode white space into one space and trim the ends."""
-    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
 def trim_white_space(text: ColumnOrName) -> Column:

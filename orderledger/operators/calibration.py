@@ -9,6 +9,7 @@ finds its bucket from its rank among equal amounts. No task ever sees a day's or
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import date
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger import scratch
-from orderledger.functions.dates import date_literal
+from orderledger.functions.dates import between_dates
 from orderledger.functions.money import cents, from_cents, money_sum, to_cents
+from orderledger.functions.text import sql_list
 from orderledger.operators.groups import OrderedGroups, task_rows
 from orderledger.rules import RuleBook
 from orderledger.settings import BUCKETS, DAY_TOTAL, Settings
@@ -27,13 +29,29 @@ ship_by_value(__name__)
 
 IS_RAW = "coalesce(data_state, 'raw') = 'raw'"
 _OTHER = BUCKETS.index("Other")
+# The rule sets that can name an order's bucket, best first, with the column each reads.
+_BUCKET_EVIDENCE = {"source_bucket": "source_channel", "intro_bucket": "lead_intro", "channel_bucket": "channel"}
 # Rows with a cycle say where a run of pooled orders goes; rows with a bucket_no are the day's result.
 _PLAN = """day INT, amount BIGINT, first_rank BIGINT, end_rank BIGINT, cycle ARRAY<INT>,
            bucket_no INT, orders BIGINT, sales BIGINT, target BIGINT, all_targets BIGINT, placeable BIGINT"""
 
 
 def bucket_name(number: str) -> Column:
-    return F.expr(f"get(array{BUCKETS}, {number})")
+    return F.expr(f"get(array{sql_list(BUCKETS)}, {number})")
+
+
+def _day_targets(figures: DataFrame, settings: Settings) -> DataFrame:
+    """Per day to calibrate, its nine ``targets`` in cents. The calendar bounds the number of rows."""
+    in_period = F.lit(settings.use_calibration) & between_dates("report_date", date.min, settings.calibrate_until)
+    targets = ", ".join(f"sum(IF(ref = '{bucket}', CAST(amount * 100 AS BIGINT), 0))" for bucket in BUCKETS)
+    return (
+        figures.where("kind = 'target'")
+        .where(in_period)
+        .groupBy(F.col("report_date").alias("order_date"))
+        .agg(F.expr(f"array({targets}) AS targets"), F.expr(f"bool_or(ref = '{DAY_TOTAL}') AS has_total"))
+        .where("has_total")
+        .drop("has_total")
+    )
 
 
 def with_raw_buckets(orders: DataFrame, figures: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:
@@ -41,35 +59,16 @@ def with_raw_buckets(orders: DataFrame, figures: DataFrame, rules: RuleBook, set
 
     Calibration covers raw orders up to the cut-off, on days for which finance gave a total.
     """
-    targets = (
-        figures.where(F.expr(f"kind = 'target' AND {settings.use_calibration}"))
-        .where(F.col("report_date").between(F.expr("DATE'0001-01-01'"), date_literal(settings.calibrate_until)))
-        .groupBy(F.col("report_date").alias("order_date"))
-        .agg(
-            F.expr(f"bool_or(ref = '{DAY_TOTAL}') AS has_total"),
-            F.expr(
-                "array({}) AS targets".format(
-                    ", ".join(f"sum(IF(ref = '{bucket}', CAST(amount * 100 AS BIGINT), 0))" for bucket in BUCKETS)
-                )
-            ),
-        )
-    )
-    # One row per calendar day, however large the tables grow.
-    days = F.broadcast(targets.where("has_total").drop("has_total"))
-    labelled = orders.join(days, "order_date", "left").selectExpr(
+    labelled = orders.join(F.broadcast(_day_targets(figures, settings)), "order_date", "left").selectExpr(
         "*", f"targets IS NOT NULL AND {IS_RAW} AS _covered", "CAST(NULL AS STRING) AS bucket_raw"
     )
-    for rule_set, text in (
-        ("source_bucket", "source_channel"),
-        ("intro_bucket", "lead_intro"),
-        ("channel_bucket", "channel"),
-    ):
+    for rule_set, text in _BUCKET_EVIDENCE.items():
         still_open = F.expr(f"IF(_covered AND bucket_raw IS NULL, {text}, NULL)")
         labelled = rules.with_labels(labelled, _label=(rule_set, still_open))
         labelled = labelled.withColumn("bucket_raw", F.ifnull("bucket_raw", "_label"))
     return labelled.selectExpr(
         "*",
-        f"CAST(array_position(array{BUCKETS}, bucket_raw) AS INT) - 1 AS bucket_no",
+        f"CAST(array_position(array{sql_list(BUCKETS)}, bucket_raw) AS INT) - 1 AS bucket_no",
         "IF(_covered, coalesce(get(targets, bucket_no) <= 0, true), NULL) AS pooled",
     ).drop("_covered", "_label")
 

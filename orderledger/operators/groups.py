@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderledger import scratch
@@ -59,6 +59,30 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(packed, F.expr(f"{key} = _key"), how).drop("_key")
 
 
+def fill_down(frame: DataFrame, name: str, key: str, position: str, *, split: bool) -> DataFrame:
+    """Replace nulls in column ``name`` by the nearest value at a lower integer ``position`` with the same ``key``.
+
+    With ``split``, each block of positions is filled by its own task, starting from the last value of the blocks
+    before it. Neither key nor position may be null.
+    """
+
+    def last_value(*keys: str) -> Column:
+        above = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(name, ignorenulls=True).over(above)
+
+    if not split:
+        return frame.withColumn(name, last_value(key))
+    sliced = frame.withColumn(_SLICE, F.expr(f"{position} DIV {task_rows(frame.sparkSession)}"))
+    ends = sliced.groupBy(key, _SLICE).agg(F.expr(f"max_by({name}, nvl2({name}, {position}, NULL)) AS _carried"))
+    carried = ends.withColumn("_carried", F.last("_carried", ignorenulls=True).over(_earlier_slices([key])))
+    filled = sliced.join(carried, [key, _SLICE], "left").withColumn(name, F.ifnull(last_value(key, _SLICE), "_carried"))
+    return filled.drop(_SLICE, "_carried")
+
+
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, which must leave no ties within a group.
@@ -86,26 +110,10 @@ class OrderedGroups:
             return frame.withColumn(name, F.row_number().over(self._window()).cast("bigint") + (start - 1))
         sliced = self._sliced(frame)
         sizes = sliced.groupBy(*self.keys, _SLICE).agg(F.count("*").alias("_before"))
-        offsets = sizes.withColumn("_before", F.zeroifnull(F.sum("_before").over(self._earlier_slices())))
+        offsets = sizes.withColumn("_before", F.zeroifnull(F.sum("_before").over(_earlier_slices(self.keys))))
         position = F.row_number().over(self._window(_SLICE)) + F.col("_before") + (start - 1)
         return self._per_slice(sliced, offsets).withColumn(name, position).drop(_SLICE, "_before")
 
-    def fill_down(self, frame: DataFrame, name: str) -> DataFrame:
-        """Replace nulls in a column by the nearest value above them in the group."""
-        if not self.split:
-            return frame.withColumn(name, F.last(name, ignorenulls=True).over(self._window()))
-        sliced = self._sliced(frame)
-        filled = sliced.withColumns(
-            {
-                name: F.last(name, ignorenulls=True).over(self._window(_SLICE)),
-                "_row": F.row_number().over(self._window(_SLICE)),
-            }
-        )
-        ends = filled.groupBy(*self.keys, _SLICE).agg(F.max_by(name, "_row").alias("_carried"))
-        carried = ends.withColumn("_carried", F.last("_carried", ignorenulls=True).over(self._earlier_slices()))
-        joined = self._per_slice(filled, carried)
-        return joined.withColumn(name, F.coalesce(name, "_carried")).drop(_SLICE, "_row", "_carried")
-
     def with_totals(self, frame: DataFrame, **aggregates: Column) -> DataFrame:
         """Put aggregates of the whole group on each of its rows, replacing columns of the same name."""
         if not self.split:
@@ -117,13 +125,10 @@ class OrderedGroups:
         )
         return self._per_slice(sliced.drop(*aggregates), totals.withColumn(_SLICE, F.explode(_SLICE))).drop(_SLICE)
 
-    def _window(self, *more_keys: str):
+    def _window(self, *more_keys: str) -> WindowSpec:
         ordered = Window.partitionBy(*self.keys, *more_keys).orderBy(*self.order)
         return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def _earlier_slices(self):
-        return Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
     def _sliced(self, frame: DataFrame) -> DataFrame:
         """Range bounds are sampled, so the slices are written out: every reader must see the same ones."""
         ranged = frame.repartitionByRange(*self.keys, *self.order)

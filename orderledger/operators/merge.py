@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.functions.money import money, money_sum
+from orderledger.functions.text import sql_list
 from orderledger.operators import conform
 from orderledger.operators.groups import join_lookup
 from orderledger.rules import RuleBook
+from orderledger.schemas import EXTERNAL_IDS
 from orderledger.settings import BUCKETS, DAY_TOTAL, Settings
 from orderledger.sources.feed import FEED_ORDER, accepted
 
@@ -37,12 +39,16 @@ _CHANGE = "CASE WHEN old._present IS NULL THEN 'inserted' WHEN new._present THEN
 
 def load_order(*tie_breakers: str) -> Column:
     """Sorts incoming rows from the earliest to the latest."""
-    return F.struct("batch_id", F.expr(f"array_position(array{FEED_ORDER}, feed) AS feed_rank"), *tie_breakers)
+    return F.struct(
+        "batch_id", F.expr(f"array_position(array{sql_list(FEED_ORDER)}, feed) AS feed_rank"), *tie_breakers
+    )
 
 
-def _with_text_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+def _with_optional_columns(frame: DataFrame, **types: str) -> DataFrame:
+    """Add, as nulls, those of the named columns that none of the loaded feeds has."""
     present = frame.columns
-    return frame.selectExpr("*", *[f"CAST(NULL AS STRING) AS {name}" for name in names if name not in present])
+    absent = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items() if name not in present]
+    return frame.selectExpr("*", *absent)
 
 
 def _side_by_side(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,13 +57,14 @@ def _side_by_side(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
     return old.alias("old").join(new.alias("new"), list(keys), "full")
 
 
+def _new_or_old(name: str) -> str:
+    return f"IF(new._present, new.{name}, old.{name})"
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite the columns that ``incoming`` has, even with null, and keep the rest. Adds ``change``."""
-    supplied = set(incoming.columns)
-    columns = [
-        name if name in keys else f"IF(new._present, new.{name}, old.{name}) AS {name}" if name in supplied else name
-        for name in stored.columns
-    ]
+    supplied = set(incoming.columns) - set(keys)
+    columns = [f"{_new_or_old(name)} AS {name}" if name in supplied else name for name in stored.columns]
     return _side_by_side(stored, incoming, keys).selectExpr(*columns, _CHANGE)
 
 
@@ -71,13 +78,13 @@ def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook, se
 
     Conforming comes last, so that it is done once per order rather than once per copy.
     """
-    orders = _with_text_columns(accepted(entries), [*_FROM_ANY_FEED[:-1], *_FROM_ONE_FEED])
-    carried = ["feed", *(name for name in _FROM_ANY_FEED if name in orders.columns)]
+    texts = dict.fromkeys(["channel", "province", "postcode", *_FROM_ONE_FEED], "STRING")
+    orders = _with_optional_columns(accepted(entries), external_ids=EXTERNAL_IDS, **texts)
     latest = (
         orders.withColumn("_turn", load_order("source_key"))
         .groupBy("order_id")
         .agg(
-            F.max_by(F.struct(*carried), "_turn").alias("latest"),
+            F.max_by(F.struct("feed", *_FROM_ANY_FEED), "_turn").alias("latest"),
             *[
                 F.expr(f"max_by(struct({name} AS value), IF(feed = '{feed}', _turn, NULL)) AS {name}")
                 for name, feed in _FROM_ONE_FEED.items()
@@ -99,9 +106,7 @@ def upsert_orders(stored: DataFrame, latest: DataFrame) -> DataFrame:
         "external_ids": "coalesce(array_union(old.external_ids, new.external_ids), old.external_ids, new.external_ids)",
         **{name: f"IF(new.{name} IS NULL, old.{name}, new.{name}.value)" for name in _FROM_ONE_FEED},
     }
-    if "external_ids" not in latest.columns:
-        special["external_ids"] = "old.external_ids"
-    columns = [f"{special.get(name, f'IF(new._present, new.{name}, old.{name})')} AS {name}" for name in stored.columns]
+    columns = [f"{special.get(name, _new_or_old(name))} AS {name}" for name in stored.columns]
     return _side_by_side(stored, latest, ["order_id"]).selectExpr(*columns, _CHANGE)
 
 
@@ -194,7 +199,7 @@ def replace_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     A loaded line's ``item_id`` is a negative hash of where it came from, so replays give it the same id.
     """
-    lines = _with_text_columns(incoming, ["group_key", "note"]).withColumn("_turn", load_order())
+    lines = _with_optional_columns(incoming, group_key="STRING", note="STRING").withColumn("_turn", load_order())
     latest = lines.groupBy("order_id").agg(F.max("_turn").alias("_turn"))
     item_id = F.expr("~shiftrightunsigned(xxhash64(batch_id, group_key, order_id, line_seq), 1)")
     winning = join_lookup(lines, latest, ["order_id", "_turn"], "left_semi").withColumn("item_id", item_id)
@@ -298,7 +303,9 @@ def as_revenue_inputs(targets: DataFrame, inputs: DataFrame) -> DataFrame:
     Each day and channel has a slot of its own above the highest stored id, so no global numbering is needed.
     """
     channels = (DAY_TOTAL, *BUCKETS)
-    slot = f"datediff(report_date, DATE'0001-01-01') * {len(channels)}L + array_position(array{channels}, channel)"
+    day_no = "datediff(report_date, DATE'0001-01-01')"
+    channel_no = f"array_position(array{sql_list(channels)}, channel)"
+    slot = f"{day_no} * {len(channels)}L + {channel_no}"
     highest = inputs.agg(F.zeroifnull(F.max("input_id"))).scalar()
     return targets.where("changed").select(
         (highest + F.expr(slot)).alias("input_id"),

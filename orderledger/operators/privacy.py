@@ -29,6 +29,8 @@ PATTERNS = {
 }
 # Starting only at the beginning of a word keeps the e-mail search linear on long words.
 _SEARCHES = {**PATTERNS, "email": r"(?<![A-Za-z0-9._%+-])" + PATTERNS["email"]}
+# Text that every match of a pattern has. Looking for it first is far cheaper than the pattern.
+_CLUES = {"email": "@", "masked_name": "***", "parcel_no": "TH", "address": "/"}
 # A match near one of these is documentation, not a customer.
 HARMLESS = ("noreply@", "example.com", "example.org")
 CONTEXT_CHARACTERS = 45
@@ -51,7 +53,10 @@ def scan_patterns(files: DataFrame) -> DataFrame:
     The JVM tests each text for each pattern. Only the few that match go to Python, which can report positions.
     """
     texts = spread_files(files.select("file_id", "content")).select("file_id", file_text().alias("text"))
-    tests = ", ".join(f"IF(text RLIKE r'{pattern}', '{name}', NULL)" for name, pattern in _SEARCHES.items())
+    tests = ", ".join(
+        f"IF(contains(text, '{_CLUES.get(name, '')}') AND text RLIKE r'{pattern}', '{name}', NULL)"
+        for name, pattern in _SEARCHES.items()
+    )
     suspects = texts.selectExpr("file_id", "text", f"explode(array({tests})) AS pattern").where("pattern IS NOT NULL")
     return map_rows(suspects, _locate, "file_id BIGINT, pattern STRING, position INT, hit STRING")
 
@@ -119,7 +124,8 @@ def scan_values(files: DataFrame, orders: DataFrame) -> DataFrame:
         "file_id", "chunk", "length", "explode(places) AS at"
     )
     texts = candidates.selectExpr("file_id", "CAST(substring(chunk, at, length) AS STRING) AS value").distinct()
-    return texts.join(values, "value").selectExpr("file_id", "explode(split(kinds, ',')) AS kind", "value")
+    found = values.join(broadcast_if_small(scratch.materialize(texts)), "value")
+    return found.selectExpr("file_id", "explode(split(kinds, ',')) AS kind", "value")
 
 
 def _overlapping_chunks(files: DataFrame, step: int, overlap: int) -> DataFrame:

@@ -101,9 +101,8 @@ def day_totals(figures: DataFrame) -> DataFrame:
 
 def settlement_candidates(orders: DataFrame, settings: Settings) -> DataFrame:
     """Orders that a marketplace may have settled, with the ``refs`` and the ``factor_ref`` to look them up by."""
-    eligible = orders.where(F.col("order_date") <= date_literal(settings.settle_until)).where(
-        f"{IS_RAW} AND amount_inc_vat > 0 AND {settings.use_settlements}"
-    )
+    in_period = F.lit(settings.use_settlements) & (F.col("order_date") <= date_literal(settings.settle_until))
+    eligible = orders.where(in_period).where(f"{IS_RAW} AND amount_inc_vat > 0")
     platform = computed_once(F.ifnull(non_empty(tidy("source_channel")), tidy("channel")))
     on_platform = eligible.withColumn("platform", platform).where(F.col("platform").isin(*settings.settled_platforms))
     return on_platform.select(
@@ -151,9 +150,8 @@ def settle(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFra
 def _manual_amounts(orders: DataFrame, figures: DataFrame, register: DataFrame, settings: Settings) -> DataFrame:
     """Add the evidence for layer 4: the amount ``listed`` in a ``cancel_file``, and the ``override``."""
     listed = (
-        register.where(
-            f"source = 'manual' AND cancel_gross > 0 AND order_id IS NOT NULL AND {settings.use_cancel_amounts}"
-        )
+        register.where("source = 'manual' AND cancel_gross > 0 AND order_id IS NOT NULL")
+        .where(F.lit(settings.use_cancel_amounts))
         .groupBy("order_id")
         .agg(
             F.max_by("cancel_gross", "cancel_key").alias("listed"),
@@ -176,8 +174,8 @@ def calibrate(
 ) -> Calibration:
     """Settle the dated orders and plan their calibration. ``carry`` names order columns to keep alongside.
 
-    All joins by order id happen here, behind one shuffle of the orders; the result is kept for the two passes
-    that calibration makes.
+    Given a ``register``, the manual amounts are looked up too, so that all joins by order id share one shuffle of
+    the orders. The result is kept for the two passes that calibration makes.
     """
     dated = orders.select(*dict.fromkeys([*_ORDER_COLUMNS, *carry])).where("order_date IS NOT NULL")
     settled = settle(dated, figures, settings).selectExpr(
@@ -193,9 +191,7 @@ def calibrate(
         "settle_rule IS NOT NULL AS is_locked",
     )
     if covered_only:
-        prepared = prepared.where(
-            F.isnotnull("pooled") & (F.col("order_date") <= date_literal(settings.calibrate_until))
-        )
+        prepared = prepared.where("pooled IS NOT NULL")
     if register is not None:
         prepared = _manual_amounts(prepared, figures, register, settings)
     return Calibration(scratch.checkpoint(prepared), settings)

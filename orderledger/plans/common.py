@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
@@ -49,6 +50,7 @@ class WaitingFiles:
         self.kinds = [kind for kind in FILE_KINDS if kind in kinds]
         self.order_kinds = [kind for kind in self.kinds if kind in ORDER_KINDS]
         self.sheet_kinds = [kind for kind in self.kinds if _READERS[kind].table == "sheet_rows"]
+        self._lock, self._records = threading.Lock(), None
         self.feeds = {kind: self._open(kind) for kind in self.kinds}
 
     @cached_property
@@ -91,12 +93,15 @@ class WaitingFiles:
         builders = [partial(read, self.feeds[kind]) for kind in self.order_kinds]
         return scratch.materialize_together(self.store.spark, *builders)
 
-    @cached_property
     def _shared_records(self) -> DataFrame:
         """The grids joined to their headers once, and stored by layout, so that each feed scans only its own."""
-        layouts = [layout for kind in self.sheet_kinds for layout in _READERS[kind].layouts]
-        records = read_records(self.store.table("sheet_rows"), self.headers.where(F.col("layout").isin(layouts)))
-        return scratch.materialize(records, partition_by="layout")
+        with self._lock:
+            if self._records is None:
+                layouts = [layout for kind in self.sheet_kinds for layout in _READERS[kind].layouts]
+                headers = self.headers.where(F.col("layout").isin(layouts))
+                records = read_records(self.store.table("sheet_rows"), headers)
+                self._records = scratch.materialize(records, partition_by="layout")
+            return self._records
 
     def _open(self, kind: str) -> Feed:
         reader = _READERS[kind]

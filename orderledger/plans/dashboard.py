@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderledger import scratch
 from orderledger.files import Location
@@ -45,12 +44,14 @@ def export_marts(store: Store, reported: DataFrame) -> None:
         write("monthly", months.where("month != 'all'"))
         write("summary", months.where("month = 'all'").drop("month").withColumn("generated_at", store.run_time))
 
-    audit = {
-        "monthly": audits.monthly_audit(reported, current_figures(store)),
-        "by_rule": revenue.by_rule(revenue.ledger(reported)),
-        "settled_until": settings.settle_until.isoformat(),
-        "calibrated_until": settings.calibrate_until.isoformat(),
-    }
+    def write_audit() -> None:
+        sections = {
+            "monthly": audits.monthly_audit(reported, current_figures(store)),
+            "by_rule": revenue.by_rule(revenue.ledger(reported)),
+        }
+        cut_offs = {"settled_until": settings.settle_until, "calibrated_until": settings.calibrate_until}
+        json_marts.write_report(sections, folder, "revenue_audit", **cut_offs)
+
     single = {
         "items": marts.item_facts(reported, lines, settings),
         "promotions": marts.promotions(reported, lines, settings),
@@ -61,13 +62,8 @@ def export_marts(store: Store, reported: DataFrame) -> None:
         "daily": marts.daily(reported),
         "reconciliation": marts.match_summary(store.table("cancellations")),
     }
-    scratch.concurrently(
-        store.spark,
-        write_breakdowns,
-        *(partial(write, name, mart) for name, mart in single.items()),
-        write_months,
-        partial(json_marts.write_report, audit, folder, "revenue_audit"),
-    )
+    writes = (partial(write, name, mart) for name, mart in single.items())
+    scratch.concurrently(store.spark, write_breakdowns, *writes, write_months, write_audit)
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,6 +133,7 @@ def delivery_counts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def compact_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the price-point mart as compact JSON, and return its rows with the codes that stand for their text."""
-    table = json_marts.encode(scratch.checkpoint(price_point_counts(spark, data_dir, out_dir)))
-    json_marts.write_coded(table, dashboard_folder(Store(spark, data_dir, out_dir)), "sets")
-    return table.rows.select(*table.columns, F.col("order_date_code").alias("date_code"), "owner_code", "team_code")
+    mart = scratch.checkpoint(price_point_counts(spark, data_dir, out_dir))
+    write = partial(json_marts.write_mart, mart, dashboard_folder(Store(spark, data_dir, out_dir)), "sets")
+    table, _ = scratch.concurrently(spark, partial(json_marts.encode, mart), write)
+    return table.rows.withColumnRenamed("order_date_code", "date_code")

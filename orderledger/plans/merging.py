@@ -169,8 +169,14 @@ def source_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def order_provenance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For every order in the waiting files: its latest source row, and whether earlier files told another amount."""
-    waiting = WaitingFiles(Store(spark, data_dir, out_dir), ORDER_KINDS)
+    """For every loaded order: its latest source row, and whether other files told another amount.
+
+    Reads the store's lineage or, before anything has been loaded, that of the waiting files.
+    """
+    store = Store(spark, data_dir, out_dir)
+    if store.has_written("source_lineage"):
+        return merge.provenance(store.table("source_lineage"))
+    waiting = WaitingFiles(store, ORDER_KINDS)
     return merge.provenance(waiting.lineage(waiting.entries(merge.LINEAGE_COLUMNS)))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderledger.files import Location
 from orderledger.operators import privacy
 from orderledger.sinks import publish
+from orderledger.sources.inbox import read_folder
 from orderledger.store import Store
 
 
@@ -22,15 +23,24 @@ def pii_value_scan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def gated_publish(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, public_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    build_dir: str | None = None,
+    public_dir: str | None = None,
 ) -> DataFrame:
     """Release each dashboard build whose marts are all present, well formed and free of customer data.
 
-    All verdicts are written before anything is copied, so a scan that fails stops the job and releases nothing.
-    ``public_dir`` defaults to ``public`` under ``out_dir``.
+    The builds are those in ``shop_files``, or else the one exported to ``build_dir``. ``public_dir`` defaults to
+    ``public`` under ``out_dir``. All verdicts are written before anything is copied, so a scan that fails stops
+    the job and releases nothing.
     """
     with Store(spark, data_dir, out_dir) as store:
-        files = store.table("shop_files")
+        if build_dir:
+            files = read_folder(spark, build_dir, f"{publish.BUILD_PREFIX}dashboard")
+        else:
+            files = store.table("shop_files")
         verdicts = store.write("publish_verdicts", publish.judge_builds(files, store.table("shop_orders")))
         publish.release(files, verdicts, Location(spark, public_dir or f"{store.out_dir}/public"))
     return verdicts

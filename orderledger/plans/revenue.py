@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderledger.functions.dates import month_text
+from orderledger.functions.dates import between_dates, month_text
 from orderledger.operators import audits, revenue
 from orderledger.operators.calibration import Calibration, bucket_name
 from orderledger.operators.checks import LARGE_MOVE
@@ -29,9 +29,8 @@ def rebuild_revenue(store: Store, *carry: str) -> DataFrame:
 
 def _calibration(store: Store) -> Calibration:
     """The calibration of just the orders it covers."""
-    return revenue.calibrate(
-        current_orders(store), current_figures(store), store.rules, store.settings, covered_only=True
-    )
+    orders = current_orders(store).where(between_dates("order_date", None, store.settings.calibrate_until))
+    return revenue.calibrate(orders, current_figures(store), store.rules, store.settings, covered_only=True)
 
 
 def reconcile_revenue(

@@ -115,7 +115,7 @@ def _build_name(folder: str) -> str:
 
 def _copy_files(staging_uri: str, files: Iterator[tuple]) -> Iterator[tuple]:
     """Write files under the staging folder. A retried task writes the same bytes to the same paths."""
-    system, root = fs.FileSystem.from_uri(staging_uri)
+    system, root = fs.FileSystem.from_uri(staging_uri.replace("s3a://", "s3://", 1))
     for folder, file_name, content in files:
         system.create_dir(f"{root}/{_build_name(folder)}")
         with system.open_output_stream(f"{root}/{_build_name(folder)}/{file_name}") as target:

@@ -11,6 +11,7 @@ from orderledger.functions.dates import with_first_time
 from orderledger.functions.money import cents, exact_number, money, number, or_zero, whole, with_vat, without_vat
 from orderledger.functions.text import cell, is_filled, or_else, prefixed
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
+from orderledger.operators.groups import fill_down
 from orderledger.sources.feed import Feed, external_ids, firsts, named
 
 _AMOUNT_CELLS = ("total", "list_value", "net", "cod")
@@ -79,10 +80,12 @@ class ChatFeed(Feed):
         Shipping lines take their share and are then left out, so ``line_seq`` may have gaps.
         """
         vat = self.settings.vat_factor
-        rows = self._keyed_rows.where("is_line AND order_no IS NOT NULL")
+        from_first = ["order_ts", "cancelled", "stated", "discount_n"]
+        rows = self._keyed_rows.where("is_line AND order_no IS NOT NULL").select(
+            "batch_id", "order_no", "row_no", "sku", "product", "price_n", "qty_n", "unit_price_n", *from_first
+        )
         orders = self.groups_in_file(rows, ["order_no"], ["row_no"])
-        header = firsts(["order_ts", "cancelled", "stated", "discount_n"], "row_no")
-        lines = orders.with_totals(rows, lines_price=F.sum("price_n"), **header)
+        lines = orders.with_totals(rows, lines_price=F.sum("price_n"), **firsts(from_first, "row_no"))
         weight = F.expr("IF(price_n > 0, CAST(price_n AS DOUBLE), unit_price_n * IF(qty_n = 0, 1, qty_n))")
         weighed = weigh_lines(lines.where("NOT cancelled AND order_ts IS NOT NULL"), orders, weight=weight)
         priced = self._priced(weighed).withColumn("order_discount", without_vat("discount_n", vat))
@@ -126,7 +129,7 @@ class ChatFeed(Feed):
             "has_net AND net_n <= 0 AND cod_n <= 0 AS is_free",
             "sku IS NOT NULL OR product IS NOT NULL AS is_line",
         )
-        return self.groups_in_file(judged, [], ["row_no"]).fill_down(judged, "order_no")
+        return fill_down(judged, "order_no", "batch_id", "row_no", split=self.has_large_file)
 
     def _priced(self, orders: DataFrame) -> DataFrame:
         gross = orders.withColumns(

@@ -50,8 +50,7 @@ class Feed:
     def groups_in_file(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Groups inside a file. They are only measured if some file is too large for one task."""
         keys = ["batch_id", *keys]
-        split = self.has_large_file and (len(keys) == 1 or has_large_group(frame, *keys))
-        return OrderedGroups(keys, order, split)
+        return OrderedGroups(keys, order, split=self.has_large_file and has_large_group(frame, *keys))
 
     def with_file_names(self, frame: DataFrame) -> DataFrame:
         return join_lookup(frame, file_names(self.rows), ["batch_id"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -98,7 +98,7 @@ class SheetFeed(Feed):
 
     table = "sheet_rows"
     layouts: ClassVar[tuple[str, ...]] = ()
-    shared_records: DataFrame | None = None
+    shared_records: Callable[[], DataFrame] | None = None
 
     def records(self, fields: Sequence[str], *layouts: str) -> DataFrame:
         """The records of some layouts, by default all of this feed's, with a column for each of ``fields``."""
@@ -106,5 +106,5 @@ class SheetFeed(Feed):
         if self.shared_records is None:
             found = read_records(self.rows, find_headers(self.rows, self.rules, layouts))
         else:
-            found = self.shared_records.where(F.col("layout").isin(*layouts))
+            found = self.shared_records().where(F.col("layout").isin(*layouts))
         return found.selectExpr("* EXCEPT (record)", *[f"record['{field}'] AS `{field}`" for field in fields])

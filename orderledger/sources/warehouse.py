@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderledger.functions.contacts import match_name, match_phone
 from orderledger.functions.dates import with_first_time, with_times
 from orderledger.functions.money import cents, number, or_zero, whole, with_vat, without_vat
-from orderledger.functions.text import cell, computed_once, or_else, upper_ascii
+from orderledger.functions.text import cell, computed_once, or_else, sql_list, upper_ascii
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
 from orderledger.rules import RuleBook
 from orderledger.schemas import WAREHOUSE_CELLS
@@ -89,7 +89,9 @@ class WarehouseFeed(Feed):
 
     def lines(self) -> DataFrame:
         """The SKUs of each order, sharing what the buyer paid. List prices serve only as weights."""
-        rows = self._keyed_rows.where("group_key IS NOT NULL")
+        rows = self._keyed_rows.where("group_key IS NOT NULL").select(
+            "batch_id", "group_key", "row_no", "sku", "product", "qty", "unit_price", *_ROUTING_CELLS
+        )
         orders = self.groups_in_file(rows, ["group_key"], ["row_no"])
         headed = self._routed(orders.with_totals(rows, **firsts(_ROUTING_CELLS, "row_no")))
         lines = headed.where(f"{_IS_ORDER} AND sku IS NOT NULL").withColumns(
@@ -178,7 +180,7 @@ def parcel_events(entries: DataFrame, rules: RuleBook) -> DataFrame:
         "order_id",
         "batch_id",
         f"""stack(3, 'delivered', delivered_at, 'in_transit', shipped_at,
-                  IF(ending IN {_ENDING_STATUSES}, ending, NULL), coalesce({", ".join(_EVENT_TIME_CELLS)})
+                  IF(ending IN {sql_list(_ENDING_STATUSES)}, ending, NULL), coalesce({", ".join(_EVENT_TIME_CELLS)})
             ) AS (status, happened_at)""",
     )
     dated = events.where("status IS NOT NULL AND happened_at IS NOT NULL")

@@ -22,17 +22,17 @@ MAX_PARTS = 32
 _UNDATED = "undated"
 
 
-def days_of(rows: DataFrame) -> list[str]:
-    """The distinct ``order_date`` values, as text. The calendar bounds their number."""
-    days = rows.selectExpr(f"coalesce(CAST(order_date AS STRING), '{_UNDATED}')").distinct()
+def days_of(rows: DataFrame, column: str = "order_date") -> list[str]:
+    """The distinct values of a date column, as text. The calendar bounds their number."""
+    days = rows.select(column).distinct().selectExpr(f"coalesce(CAST({column} AS STRING), '{_UNDATED}')")
     return [day for (day,) in days.collect()]
 
 
-def on_days(days: Collection[str]) -> Column:
-    """Whether ``order_date`` is among the result of ``days_of``; never null."""
+def on_days(days: Collection[str], column: str = "order_date") -> Column:
+    """Whether a date column is among the result of ``days_of``; never null."""
     dates = ", ".join(f"DATE'{day}'" for day in days if day != _UNDATED)
-    dated = f"order_date IS NOT NULL AND order_date IN ({dates})" if dates else "false"
-    return F.expr(f"order_date IS NULL OR {dated}" if _UNDATED in days else dated)
+    dated = f"{column} IS NOT NULL AND {column} IN ({dates})" if dates else "false"
+    return F.expr(f"{column} IS NULL OR {dated}" if _UNDATED in days else dated)
 
 
 class Store:

@@ -34,8 +34,6 @@ def process(
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.notes.get(note, -1):
-            # Stateful operators upstream must still run to rebuild their state for this batch.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch.short_lived(store.spark):
             apply(batch)

@@ -7,17 +7,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderledger import scratch
 from orderledger.operators import marts
 from orderledger.operators.deliveries import EVENT_KEY, complete_events
-from orderledger.store import Store
+from orderledger.store import Store, days_of, on_days
 from orderledger.streaming.arrivals import process, read_arrivals
 
+_LOG = "delivery_log"
+_COUNTS = "delivery_counts"
 
-def _log_and_count(store: Store, first_sightings: DataFrame) -> None:
-    counts = store.append("delivery_log", first_sightings).selectExpr("event_date", "status", "1L AS orders")
-    if store.has_written("delivery_counts"):
-        counts = counts.union(store.table("delivery_counts"))
-    store.write("delivery_counts", counts.groupBy("event_date", "status").agg(F.sum("orders").alias("orders")))
+
+def _first_sightings(store: Store, batch: DataFrame) -> DataFrame:
+    events = batch.distinct()
+    if not store.has_written(_LOG):
+        return events
+    events = scratch.materialize(events, reader=store.spark)
+    logged = store.table(_LOG).where(on_days(days_of(events, "event_date"), "event_date"))
+    return events.join(logged, list(EVENT_KEY), "left_anti")
+
+
+def _log_and_count(store: Store, batch: DataFrame) -> None:
+    added = store.append(_LOG, _first_sightings(store, batch).sortWithinPartitions("event_date"))
+    counts = added.selectExpr("event_date", "status", "1L AS orders")
+    if store.has_written(_COUNTS):
+        counts = counts.union(store.table(_COUNTS))
+    store.write(_COUNTS, counts.groupBy("event_date", "status").agg(F.sum("orders").alias("orders")))
 
 
 def stream_delivery_counts(
@@ -30,12 +44,12 @@ def stream_delivery_counts(
 ) -> DataFrame:
     """Log each order, date and status once, and keep the count of parcels per day and status.
 
-    Events come weeks late and none may be dropped, so there is no watermark and the state grows with the log.
-    On a cluster, use Spark's RocksDB state store.
+    Events come weeks late and none may be dropped, so a state store without a watermark would grow forever.
+    The log itself serves as the state: it is sorted by date, and a batch reads only the dates it mentions.
     """
     store = Store(spark, data_dir, out_dir)
-    events = complete_events(read_arrivals(store, "delivery_events", files_per_batch))
-    process(store, "deliveries", events.select(*EVENT_KEY).dropDuplicates(), partial(_log_and_count, store), every)
-    if not store.has_written("delivery_counts"):
+    events = complete_events(read_arrivals(store, "delivery_events", files_per_batch)).select(*EVENT_KEY)
+    process(store, "deliveries", events, partial(_log_and_count, store), every)
+    if not store.has_written(_COUNTS):
         return marts.delivery_counts(store.table("delivery_events").limit(0))
-    return store.table("delivery_counts")
+    return store.table(_COUNTS)

@@ -54,11 +54,8 @@ def test_a_stop_counts_no_event_twice(spark, shop, tables, model, out, monkeypat
 
 def test_figures_in_any_order_restate_to_the_batch_result(spark, shop, tables, model, out):
     data_dir = shop(shop_orders=tables["shop_orders"], cancellations=tables["cancellations"], revenue_inputs=None)
-    late = tables["revenue_inputs"][60:]
-    for part in (
-        tables["revenue_inputs"][:60],
-        *([row for row in late if row["kind"] == kind] for kind in ("target", "override", "factor", "settlement")),
-    ):
+    early, late = tables["revenue_inputs"][:60], tables["revenue_inputs"][60:]
+    for part in (early, [row for row in late if row["kind"] == "target"], late):
         arrive(data_dir, "revenue_inputs", part)
         result = stream_revenue_restatement(spark, data_dir, out)
     assert_rows(result, model.stream_revenue_restatement())
