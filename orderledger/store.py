@@ -19,6 +19,8 @@ from orderledger.settings import Settings
 
 # A table that has grown to this many folders is rewritten as one.
 MAX_PARTS = 32
+# Tables whose files are sorted by a date, so that Parquet's statistics let readers of a few days skip the rest.
+_SORTED_BY = {"shop_orders": "order_date", "restated_revenue": "order_date", "delivery_log": "event_date"}
 _UNDATED = "undated"
 
 
@@ -163,6 +165,6 @@ class Store:
 
     def _add_part(self, name: str, frame: DataFrame, kept: list[dict]) -> DataFrame:
         path = f"{self._write_dir}/{name}/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
+        (frame.sortWithinPartitions(_SORTED_BY[name]) if name in _SORTED_BY else frame).write.parquet(path)
         self._tables[name] = {"schema": frame.schema.jsonValue(), "parts": [*kept, {"path": path, "without_days": []}]}
         return self.spark.read.schema(frame.schema).parquet(path)

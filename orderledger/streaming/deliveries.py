@@ -27,7 +27,7 @@ def _first_sightings(store: Store, batch: DataFrame) -> DataFrame:
 
 
 def _log_and_count(store: Store, batch: DataFrame) -> None:
-    added = store.append(_LOG, _first_sightings(store, batch).sortWithinPartitions("event_date"))
+    added = store.append(_LOG, _first_sightings(store, batch))
     counts = added.selectExpr("event_date", "status", "1L AS orders")
     if store.has_written(_COUNTS):
         counts = counts.union(store.table(_COUNTS))
