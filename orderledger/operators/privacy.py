@@ -120,7 +120,7 @@ def scan_values(files: DataFrame, orders: DataFrame) -> DataFrame:
 
     hits = positions.join(broadcast_if_small(anchors), "anchor")
     cuts = hits.groupBy("file_id", "start", "length").agg(F.collect_list("at").alias("places"))
-    candidates = chunks.join(cuts, ["file_id", "start"]).selectExpr(
+    candidates = chunks.join(cuts.hint("merge"), ["file_id", "start"]).selectExpr(
         "file_id", "chunk", "length", "explode(places) AS at"
     )
     texts = candidates.selectExpr("file_id", "CAST(substring(chunk, at, length) AS STRING) AS value").distinct()

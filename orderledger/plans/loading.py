@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,11 +103,8 @@ def load_leads_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     ]
     with Store(spark, data_dir, out_dir) as store:
         feed = open_feed(store, "leads")
-        entries, _ = scratch.concurrently(
-            spark,
-            lambda: _listing_rejects(store, feed.entries(), columns),
-            lambda: store.write("lead_lines", feed.lines()),
-        )
+        read_leads = partial(_listing_rejects, store, feed.entries(), columns)
+        entries, _ = scratch.concurrently(spark, read_leads, lambda: store.write("lead_lines", feed.lines()))
     return accepted(entries).select(columns).withColumnRenamed("name_raw", "name")
 
 

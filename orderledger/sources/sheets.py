@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderledger import scratch
 from orderledger.functions.text import BLANK, computed_once, tidy
+from orderledger.operators.groups import broadcast_if_small
 from orderledger.rules import RuleBook
 from orderledger.sources.feed import Feed
 
@@ -46,12 +49,12 @@ def with_layouts(rows: DataFrame, rules: RuleBook, layouts: Sequence[str] = tupl
 
 
 def find_headers(rows: DataFrame, rules: RuleBook, layouts: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
-    """One row per sheet and layout it has: ``header_row``, and the ``fields`` that row names by column."""
+    """A stored row per sheet and layout it has: ``header_row``, and the ``fields`` that row names by column."""
     # Most leading rows are data. One search of the whole row spares them a lookup for every cell.
     may_be_header = rules.mentions("header", [LAYOUTS[layout][0] for layout in layouts], F.array_join("cells", " "))
     candidates = with_layouts(rows.where(F.col("row_no") <= LAST_HEADER_ROW).where(may_be_header), rules, layouts)
     headers = candidates.selectExpr("batch_id", "sheet_no", "row_no", "fields", "explode_outer(layouts) AS layout")
-    return (
+    return scratch.materialize(
         headers.where("layout IS NOT NULL")
         .groupBy("batch_id", "sheet_no", "layout")
         .agg(F.min("row_no").alias("header_row"), F.min_by("fields", "row_no").alias("fields"))
@@ -73,7 +76,7 @@ def read_records(rows: DataFrame, headers: DataFrame) -> DataFrame:
     is_filled = f"text NOT RLIKE r'{BLANK}'"
     first_filled = f"get(filter(transform(columns, at -> get(cells, at)), text -> {is_filled}), 0)"
     # Written as one condition, the test for blank rows waits until the join has left out other sheets.
-    body = rows.join(columns, ["batch_id", "sheet_no"]).where(
+    body = rows.join(broadcast_if_small(columns), ["batch_id", "sheet_no"]).where(
         f"exists(cells, text -> row_no > header_row AND {is_filled})"
     )
     return body.select(
@@ -84,6 +87,11 @@ def read_records(rows: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The result of ``read_records`` with a column for each of ``fields`` in place of the map."""
+    return records.selectExpr("* EXCEPT (record)", *[f"record['{field}'] AS `{field}`" for field in fields])
+
+
 def named_cells(rows: DataFrame, rules: RuleBook) -> DataFrame:
     """Every filled field below every header, one per row, whatever the spelling or order of the columns."""
     cells = read_records(rows, find_headers(rows, rules)).selectExpr("*", "explode(record) AS (field, value)")
@@ -100,11 +108,15 @@ class SheetFeed(Feed):
     layouts: ClassVar[tuple[str, ...]] = ()
     shared_records: Callable[[], DataFrame] | None = None
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        return find_headers(self.rows, self.rules, self.layouts)
+
     def records(self, fields: Sequence[str], *layouts: str) -> DataFrame:
-        """The records of some layouts, by default all of this feed's, with a column for each of ``fields``."""
-        layouts = layouts or self.layouts
+        """The records of this feed's layouts, or of some of them, with a column for each of ``fields``."""
+        wanted = F.col("layout").isin(*(layouts or self.layouts))
         if self.shared_records is None:
-            found = read_records(self.rows, find_headers(self.rows, self.rules, layouts))
+            found = read_records(self.rows, self.headers.where(wanted))
         else:
-            found = self.shared_records().where(F.col("layout").isin(*layouts))
-        return found.selectExpr("* EXCEPT (record)", *[f"record['{field}'] AS `{field}`" for field in fields])
+            found = self.shared_records().where(wanted)
+        return with_fields(found, fields)
