@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def absolute(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toUri().toASCIIString()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderledger.functions.dates import each_period, month_text
 from orderledger.functions.money import double, money_sum, or_zero, quantity
-from orderledger.functions.text import lower_ascii
+from orderledger.functions.text import lower_ascii, or_else
 from orderledger.operators.deliveries import complete_events
 from orderledger.operators.revenue import with_undated
 from orderledger.settings import Settings
@@ -41,9 +41,7 @@ _CHANNEL = "coalesce(bucket_used, channel) AS channel"
 def folded_team(settings: Settings) -> Column:
     """The stored team in its one reporting spelling; anything else is ``other``."""
     known = F.lit(list(settings.teams))
-    return (
-        F.ifnull(F.try_element_at(F.map_from_arrays(known, known), lower_ascii("team")), F.lit("other")).alias("team")
-    )
+    return or_else(F.try_element_at(F.map_from_arrays(known, known), lower_ascii("team")), "other").alias("team")
 
 
 def _order_measures() -> list[Column]:

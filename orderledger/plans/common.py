@@ -50,13 +50,15 @@ class WaitingFiles:
         self.kinds = [kind for kind in FILE_KINDS if kind in kinds]
         self.order_kinds = [kind for kind in self.kinds if kind in ORDER_KINDS]
         self.sheet_kinds = [kind for kind in self.kinds if _READERS[kind].table == "sheet_rows"]
-        self._lock, self._records = threading.Lock(), None
+        self._lock, self._headers, self._records = threading.RLock(), None, None
         self.feeds = {kind: self._open(kind) for kind in self.kinds}
 
-    @cached_property
     def headers(self) -> DataFrame:
         """The headers of all layouts, found once."""
-        return scratch.materialize(find_headers(self.store.table("sheet_rows"), self.store.rules))
+        with self._lock:
+            if self._headers is None:
+                self._headers = find_headers(self.store.table("sheet_rows"), self.store.rules)
+            return self._headers
 
     @cached_property
     def file_names(self) -> DataFrame:
@@ -98,7 +100,7 @@ class WaitingFiles:
         with self._lock:
             if self._records is None:
                 layouts = [layout for kind in self.sheet_kinds for layout in _READERS[kind].layouts]
-                headers = self.headers.where(F.col("layout").isin(layouts))
+                headers = self.headers().where(F.col("layout").isin(layouts))
                 records = read_records(self.store.table("sheet_rows"), headers)
                 self._records = scratch.materialize(records, partition_by="layout")
             return self._records

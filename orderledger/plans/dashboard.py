@@ -32,12 +32,12 @@ def export_marts(store: Store, reported: DataFrame) -> None:
 
     def write_breakdowns() -> None:
         cuts = scratch.checkpoint(marts.daily_breakdowns(reported, settings))
-        write("daily_team", cuts.where("dimension = 'team'").drop("dimension", "member"))
-        write(
-            "payments",
-            cuts.where("dimension = 'payment'").drop("dimension", "team").withColumnRenamed("member", "payment_method"),
+        team, payment, owner = (
+            cuts.where(cuts.dimension == cut).drop("dimension") for cut in ("team", "payment", "owner")
         )
-        write("owners", cuts.where("dimension = 'owner'").drop("dimension").withColumnRenamed("member", "owner"))
+        write("daily_team", team.drop("member"))
+        write("payments", payment.drop("team").withColumnRenamed("member", "payment_method"))
+        write("owners", owner.withColumnRenamed("member", "owner"))
 
     def write_months() -> None:
         months = scratch.checkpoint(marts.monthly(reported, current_orders(store)))

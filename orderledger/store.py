@@ -86,8 +86,8 @@ class Store:
         """The wall-clock time at which this run started."""
         return F.lit(self.started_at.isoformat(timespec="seconds")).cast("timestamp_ntz")
 
-    def input_path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+    def input_table(self, name: str) -> Location:
+        return Location(self.spark, f"{self.data_dir}/{name}.parquet")
 
     def has_written(self, name: str) -> bool:
         return name in self._tables
@@ -147,16 +147,13 @@ class Store:
     def _parts(self, name: str) -> list[dict]:
         if name in self._tables:
             return self._tables[name]["parts"]
-        if name not in schemas.TABLES or self._is_yet_to_come(name):
+        if name not in schemas.TABLES:
             return []
-        return [{"path": self.input_path(name), "without_days": []}]
-
-    def _is_yet_to_come(self, name: str) -> bool:
-        """A new shop starts with only its rules. Where even those are missing, the folder is a mistake."""
-        return (
-            not Location(self.spark, self.input_path(name)).exists()
-            and Location(self.spark, self.input_path("shop_rules")).exists()
-        )
+        given = self.input_table(name)
+        # A new shop starts with only its rules. Where even those are missing, let the read fail.
+        if not given.exists() and self.input_table("shop_rules").exists():
+            return []
+        return [{"path": given.absolute, "without_days": []}]
 
     def _compacted_parts(self, name: str) -> list[dict]:
         if len(self._parts(name)) >= MAX_PARTS:
@@ -164,7 +161,7 @@ class Store:
         return self._parts(name)
 
     def _add_part(self, name: str, frame: DataFrame, kept: list[dict]) -> DataFrame:
-        path = f"{self._write_dir}/{name}/{uuid.uuid4().hex}"
+        path = Location(self.spark, f"{self._write_dir}/{name}/{uuid.uuid4().hex}").absolute
         (frame.sortWithinPartitions(_SORTED_BY[name]) if name in _SORTED_BY else frame).write.parquet(path)
         self._tables[name] = {"schema": frame.schema.jsonValue(), "parts": [*kept, {"path": path, "without_days": []}]}
         return self.spark.read.schema(frame.schema).parquet(path)

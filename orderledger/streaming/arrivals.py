@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from orderledger import schemas, scratch
-from orderledger.files import Location
 from orderledger.store import Store
 
 
@@ -17,9 +15,9 @@ def read_arrivals(store: Store, name: str, files_per_batch: int | None = None) -
     reader = store.spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = store.input_path(name)
+    table = store.input_table(name)
     # A file stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
-    return reader.parquet(path if Location(store.spark, path).is_folder() else re.sub(r"(.)$", r"[\1]", path))
+    return reader.parquet(table.path if table.is_folder() else f"{table.path[:-1]}[{table.path[-1]}]")
 
 
 def process(

@@ -27,7 +27,7 @@ def _merge_batch(store: Store, batch: DataFrame) -> None:
     """Apply the orders that are newer than the stored copy, rewriting only the days they leave or join."""
     rows = scratch.materialize(batch, reader=store.spark)
     names = union_all(rows.selectExpr(f"'{feed}' AS feed", f"{feed}.batch_id", f"{feed}.file_name") for feed in _FEEDS)
-    entries = union_all(_entries(store, rows, feed) for feed in _FEEDS)
+    entries = scratch.materialize_together(store.spark, *(partial(_entries, store, rows, feed) for feed in _FEEDS))
     latest = merge.latest_orders(entries, file_names(names, "feed"), store.rules, store.settings)
 
     orders = store.table("shop_orders")
