@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.text import WHITE_SPACE, ColumnOrName, lower_ascii, matches, or_else, tidy
+from orderledger.functions.text import WHITE_SPACE, ColumnOrName, as_column, lower_ascii, matches, or_else, tidy
 
 # Rules become part of the query plan, so the table must stay configuration-sized.
 MAX_RULES = 50_000
@@ -36,6 +36,18 @@ def _regex_text(text: str) -> str:
     return "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in text)
 
 
+def _normalised(text: ColumnOrName, rules: list[Rule]) -> Column:
+    """The text tidied and in lower case, leaving out either step if none of these rules could tell."""
+    if any(rule.whole_text or rule.token.split() != [rule.token] for rule in rules):
+        text = tidy(text)
+    has_letters = any(char in ascii_lowercase for rule in rules for char in rule.token)
+    return lower_ascii(text) if has_letters else as_column(text)
+
+
+def _occurs_sql(token: str, key: str) -> str:
+    return f"contains({key}, {_sql_text(token)})" if token else f"length({key}) > 0"
+
+
 class RuleBook:
     """Turns rule sets into column expressions, so that labelling needs neither a join nor a UDF.
 
@@ -78,12 +90,12 @@ class RuleBook:
 
         Each text is normalised once, in a projection of its own, however many rules then test it.
         """
-        keys, labels = {}, {}
+        texts, testing, labels = {}, defaultdict(list), {}
         for name, (rule_set, text) in lookups.items():
             key = f"_key_of_{text}" if isinstance(text, str) else f"_key_for_{name}"
-            if key not in keys:
-                keys[key] = lower_ascii(tidy(text))
-            labels[name] = F.expr(self._label_sql(rule_set, key))
+            texts[key], labels[name] = text, F.expr(self._label_sql(rule_set, key))
+            testing[key] += self._sets[rule_set]
+        keys = {key: _normalised(text, testing[key]) for key, text in texts.items()}
         return frame.withColumns(keys).withColumns(labels).drop(*keys)
 
     def with_label_arrays(self, frame: DataFrame, name: str, rule_set: str, texts: ColumnOrName) -> DataFrame:
@@ -101,10 +113,6 @@ class RuleBook:
                     labels.setdefault(rule.token, rule.label)
                 steps.append(f"try_element_at(from_json({_sql_text(json.dumps(labels))}, 'map<string,string>'), {key})")
             else:
-                branches = (
-                    f"WHEN {f'contains({key}, {_sql_text(rule.token)})' if rule.token else f'length({key}) > 0'} "
-                    f"THEN {_sql_text(rule.label)}"
-                    for rule in run
-                )
+                branches = (f"WHEN {_occurs_sql(rule.token, key)} THEN {_sql_text(rule.label)}" for rule in run)
                 steps.append(f"CASE {' '.join(branches)} END")
         return f"coalesce({', '.join([*steps, 'CAST(NULL AS STRING)'])})"
