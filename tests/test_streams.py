@@ -1,10 +1,13 @@
 """Streams end where their batch forms do, however input is split, repeated or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderledger import scratch
 from orderledger.store import Store
 from orderledger.streaming.deliveries import stream_delivery_counts
 from orderledger.streaming.orders import stream_order_upserts
@@ -52,6 +55,30 @@ def test_a_stop_counts_no_event_twice(spark, shop, tables, model, out, monkeypat
     assert_rows(Store(spark, data_dir, out).table("delivery_log"), model.events())
 
 
+def test_a_running_stream_picks_up_new_files_and_leaves_no_scratch_data(spark, shop, out):
+    data_dir, scratch_dir = shop(delivery_events=None), Path(scratch.scratch_folder(spark))
+    event = {"event_id": 1, "event_date": "2026-06-01", "status": "delivered"}
+    before = set(scratch_dir.iterdir())
+
+    def await_commits(count):
+        deadline = time.monotonic() + 120
+        while len(list(Path(out, "_commits").glob("[0-9]*.json"))) < count and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    arrive(data_dir, "delivery_events", [{**event, "order_id": "a"}])
+    with ThreadPoolExecutor(max_workers=1) as background:
+        running = background.submit(stream_delivery_counts, spark, data_dir, out, every="1 second")
+        await_commits(1)
+        write_table(Path(out, "late.parquet"), "delivery_events", [{**event, "order_id": key} for key in "ab"])
+        Path(data_dir, "delivery_events.parquet", "late.parquet").hardlink_to(Path(out, "late.parquet"))
+        await_commits(2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert_rows(running.result().drop("event_date"), [("delivered", 2)])
+    assert set(scratch_dir.iterdir()) == before
+
+
 def test_figures_in_any_order_restate_to_the_batch_result(spark, shop, tables, model, out):
     data_dir = shop(shop_orders=tables["shop_orders"], cancellations=tables["cancellations"], revenue_inputs=None)
     early, late = tables["revenue_inputs"][:60], tables["revenue_inputs"][60:]
