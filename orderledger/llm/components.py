@@ -1,0 +1,46 @@
+"""Connected components by alternating large-star and small-star rounds (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderledger import scratch
+from orderledger.operators.groups import join_lookup
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links given as two id columns, each ``node`` with its ``component``: the smallest id that it can reach.
+
+    That smallest node has no row of its own. The links never grow in number, and the rounds grow only with the
+    logarithm of a component's size. A node's neighbours are reduced to their minimum before any shuffle, so a
+    hub is never gathered in one task.
+    """
+    ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
+    edges = scratch.materialize(ends.where("node > parent").distinct())
+    while not _are_stars(edges):
+        edges = scratch.materialize(_small_star(_large_star(edges)))
+    return edges.withColumnRenamed("parent", "component")
+
+
+def _lowest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours to its smallest one."""
+    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    return join_lookup(edges, above, ["parent"], "left").select("node", F.least("parent", "lowest").alias("parent"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node hands itself and its smaller neighbours to its smallest one."""
+    joined = join_lookup(edges, _lowest_parents(edges), ["node"])
+    return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that has a parent has any other edge."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (id, has_parent)")
+    inner = ends.groupBy("id").agg((F.bool_or("has_parent") & (F.count("*") > 1)).alias("is_inner"))
+    return inner.where("is_inner").count() == 0
