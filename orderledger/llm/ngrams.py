@@ -11,15 +11,21 @@ import pyarrow.compute as pc
 
 from orderledger.llm.arrays import Ragged, run_starts
 from orderledger.llm.batches import text_slices
-from orderledger.llm.words import Words, window_hashes
+from orderledger.llm.words import Words, is_space, window_hashes
 
 # Odd multipliers with well spread bits.
 _ROLL, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
+# By code point; the last entry stands for everything outside ASCII.
+_SPACE = is_space(np.arange(129, dtype=np.uint8))
+_PUNCTUATION_OR_SPACE = _SPACE | np.isin(np.arange(129), list(b'.,;:!?"()'))
 
 
 @dataclass(frozen=True)
 class NgramFeatures:
-    """Which n-grams a text has, hashed into ``2 ** bits`` buckets. Characters are code points.
+    """Which n-grams a text has, hashed into ``2 ** bits`` buckets.
+
+    A character n-gram is two or more code points of one word and the spaces around it. With ``plain_words``, case
+    and sentence punctuation are ignored.
 
     With ``unit_length``, a text's features are scaled to length 1, so that a score weighs the text as a whole.
     Without it, a few words count as much in a long text as in a short one.
@@ -28,7 +34,7 @@ class NgramFeatures:
     char_sizes: tuple[int, ...]
     word_sizes: tuple[int, ...] = ()
     bits: int = 18
-    lower_case: bool = False
+    plain_words: bool = False
     unit_length: bool = False
 
     @property
@@ -39,7 +45,7 @@ class NgramFeatures:
         """The distinct buckets of each text, for consecutive slices of ``texts``."""
         # A row number and a bucket share 32 bits, so that one fast sort finds the distinct buckets of all rows.
         for part in text_slices(texts, max_rows=(1 << (32 - self.bits)) - 1):
-            part = pc.utf8_lower(part) if self.lower_case else part
+            part = pc.utf8_lower(part) if self.plain_words else part
             keys = np.concatenate([*self._char_keys(part), *self._word_keys(part)])
             keys.sort()
             keys = keys[run_starts(keys)]
@@ -51,17 +57,21 @@ class NgramFeatures:
         return np.maximum(block.lengths, 1) ** -0.5 if self.unit_length else np.ones(len(block))
 
     def _char_keys(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        # A space at both ends makes the first and last word look like any other.
-        padded = [f" {text} " if text else "" for text in texts.to_pylist()]
+        """Grow an n-gram from every position, one character a round, until it has taken in the space after its word."""
+        padded = [f" {text} " for text in texts.to_pylist()]
         chars = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        rows = Ragged.from_lengths(chars, [len(text) for text in padded]).row_numbers(np.uint32) << self.bits
-        rolled = np.ones(len(chars) + 1, np.uint32)
-        for size in range(1, max(self.char_sizes, default=0) + 1):
-            rolled = rolled[:-1] * _ROLL + chars[size - 1 :]
+        is_break = (_PUNCTUATION_OR_SPACE if self.plain_words else _SPACE).take(chars, mode="clip")
+        chars = np.where(is_break, np.uint32(ord(" ")), chars)
+        ends = np.flatnonzero(~is_break[:-1] | ~is_break[1:])
+        rows = Ragged.from_lengths(chars, [len(text) for text in padded]).row_numbers(np.uint32).take(ends) << self.bits
+        rolled = chars.take(ends) + _SPREAD
+        for size in range(2, max(self.char_sizes, default=0) + 1):
+            ends += 1
+            rolled = rolled * _ROLL + chars.take(ends)
             if size in self.char_sizes:
-                last_rows = rows[size - 1 :]
-                buckets = (rolled ^ (rolled >> 15)) * _SPREAD >> (32 - self.bits)
-                yield (last_rows | buckets)[last_rows == rows[: len(last_rows)]]
+                yield rows | (rolled ^ (rolled >> 15)) * _SPREAD >> (32 - self.bits)
+            growing = np.flatnonzero(~is_break.take(ends))
+            ends, rows, rolled = ends.take(growing), rows.take(growing), rolled.take(growing)
 
     def _word_keys(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = Words.of(Ragged.from_arrow(texts)).hashes if self.word_sizes else None

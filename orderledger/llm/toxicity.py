@@ -15,7 +15,7 @@ from orderledger.llm.labels import labelled_sample
 from orderledger.llm.linear import NgramClassifier, fit_calibrated, fit_logistic, labelled_blocks, sum_by_bucket
 from orderledger.llm.ngrams import NgramFeatures
 
-TOXICITY_FEATURES = NgramFeatures(char_sizes=(3, 4, 5), bits=20, lower_case=True)
+TOXICITY_FEATURES = NgramFeatures(char_sizes=tuple(range(4, 13)), bits=20, plain_words=True)
 
 
 def fit_toxicity_model(
@@ -25,8 +25,8 @@ def fit_toxicity_model(
     *,
     max_rows: int = 8000,
     features: NgramFeatures = TOXICITY_FEATURES,
-    shrinkage: float = 2.0,
-    penalty: float = 1.0,
+    least_evidence: float = 10.0,
+    penalty: float = 0.2,
 ) -> NgramClassifier:
     """Logistic regression on n-grams that are scaled by ``log_count_ratios``, calibrated to a probability.
 
@@ -35,7 +35,8 @@ def fit_toxicity_model(
     """
 
     def fit(shards: DataFrame) -> NgramClassifier:
-        return fit_logistic(shards, features, penalty, log_count_ratios(*_class_counts(shards, features), shrinkage))
+        ratios = log_count_ratios(*_class_counts(shards, features), least_evidence)
+        return fit_logistic(shards, features, penalty, ratios)
 
     with scratch.short_lived(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, max_rows)
@@ -56,17 +57,20 @@ def score_toxicity(docs: DataFrame, model: NgramClassifier, *, threshold: float
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, shrinkage: float) -> np.ndarray:
+def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, least_evidence: float) -> np.ndarray:
     """Per n-gram, the log of its share of the toxic counts over its share of the clean ones.
 
-    The two pseudo-counts are split by class size, so an unseen n-gram is neutral. Each ratio is then moved
-    ``shrinkage`` standard errors towards 0. Otherwise the thousands of rare n-grams of a long text would drown
-    out its few insults.
+    The two pseudo-counts are split by class size, so an unseen n-gram is neutral. A ratio is then shrunk by how
+    easily chance explains it, down to 0 where its G statistic is ``least_evidence`` or less. Otherwise the
+    thousands of rare n-grams of a long text would drown out its few insults.
     """
-    toxic_share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    ratios = np.log(toxic / toxic_share + 2) - np.log(clean / (1 - toxic_share) + 2)
-    errors = np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
-    return np.sign(ratios) * np.maximum(np.abs(ratios) - shrinkage * errors, 0)
+    ratios, seen = np.zeros(len(clean), np.float32), np.flatnonzero(clean + toxic)
+    counts = np.array([clean[seen], toxic[seen]], np.float32)
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    evidence = 2 * np.sum(counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0))), axis=0)
+    smoothed = np.log(counts / shares + 2)
+    ratios[seen] = (smoothed[1] - smoothed[0]) * np.maximum(1 - least_evidence / np.maximum(evidence, 1e-6), 0)
+    return ratios
 
 
 def _class_counts(shards: DataFrame, features: NgramFeatures) -> np.ndarray:
