@@ -33,16 +33,13 @@ def _own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder named by ``spark.checkpoint.dir`` or ``setCheckpointDir``. Only a local session may do without."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return _own_folder(spark, f"file://{tempfile.gettempdir()}", "orderledger")
-    from_context = spark.sparkContext.getCheckpointDir()
-    if not from_context:
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return from_context
+    return _own_folder(spark, f"file://{tempfile.gettempdir()}", "orderledger")
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -65,7 +65,8 @@ class Store:
 
     @property
     def out_dir(self) -> str:
-        return self._given_dir or f"{scratch.shared_folder(self.spark)}/store-{self._run_name}"
+        """Without a given folder, what a job writes lasts only until the application ends."""
+        return self._given_dir or f"{scratch.scratch_folder(self.spark)}/store-{self._run_name}"
 
     @property
     def export_dir(self) -> str:

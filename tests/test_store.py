@@ -76,13 +76,20 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock(
-        **{
-            "conf.get.return_value": None,
-            "sparkContext.master": "yarn",
-            "sparkContext.getCheckpointDir.return_value": None,
-        }
-    )
+def test_a_store_without_a_folder_leaves_nothing_behind_the_application(spark, shop):
+    assert Store(spark, shop()).out_dir.startswith(scratch.scratch_folder(spark))
+
+
+def session_without_the_setting(master, checkpoint_dir):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": checkpoint_dir})
+    return Mock(sparkContext=context, **{"conf.get.return_value": None})
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(session_without_the_setting(master, None))
+
+
+def test_the_context_s_checkpoint_folder_comes_before_the_temporary_one():
+    assert scratch.shared_folder(session_without_the_setting("local[2]", "hdfs://shop/shared")) == "hdfs://shop/shared"
