@@ -16,7 +16,7 @@ shippable AS (
            coalesce({rule("payment", "lead_intro")},
                     CASE WHEN payment_method IN ('cod', 'transfer') THEN payment_method END) AS payment,
            coalesce(nullif({tidy("province")}, ''), {rule("province", "address")}) AS province,
-           coalesce({rule("sales_code", "lead_intro")},
+           coalesce(regexp_replace({rule("sales_code", "lead_intro")}, '^none$', ''),
                     CASE WHEN {rule("staff_team", "owner")} = 'telesales' THEN 'S18' END) AS sales_code
     FROM shop_orders
     WHERE order_date IS NOT NULL AND is_cancelled IS NOT true

@@ -84,6 +84,7 @@ class TrafficFeed(SheetFeed):
             first_match(tidy(F.get("cells", 0)), "^pages:(.*)", 1).alias("names"),
         )
         last = preamble.where("names IS NOT NULL").groupBy("batch_id").agg(F.max_by("names", "position").alias("names"))
-        keyed = self.rules.with_label_arrays(last, "keys", "page", F.split("names", ","))
+        names = F.filter(F.split("names", ","), lambda name: tidy(name) != "")
+        keyed = self.rules.with_label_arrays(last, "keys", "page", names).where(F.size("keys") > 0)
         keys = F.transform("keys", lambda key: or_else(key, self.settings.main_page))
         return keyed.select("batch_id", F.array_sort(F.array_distinct(keys)).alias("announced"))

@@ -30,7 +30,8 @@ class Funnel(Loading):
             announced = [text.removeprefix("pages:") for text in leading if text.startswith("pages:")] or [""]
             pages = (
                 {label for _, grain, label, _ in file if grain == "page"}
-                or set(map(page_key, announced[-1].split(",")))
+                or {page_key(name) for name in announced[-1].split(",") if tidy(name)}
+                or {"fb_main"}
             )
             for (grain, label), same in grouped(file, lambda record: record[1:3]).items():
                 sums = {name: float(sum(number0(record[3].get(name)) for record in same)) for name in COUNTERS}

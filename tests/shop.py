@@ -48,7 +48,7 @@ RULES = {
     "fixed_price": "BALM-1=fixed_price",
     "province": "มวง.~วีเคนคร | รินนาบุรีใหม่~รินนาบุรีใหม่ | รินนาบุรี~รินนาบุรี | วีเคนคร~วีเคนคร",
     "metro": "วีเคนคร=metro",
-    "sales_code": "facebook :~S11 | call,~S18 | line~S16",
+    "sales_code": "facebook :~S11 | call,~S18 | line~S16 | shopee~none",
 }
 SHEET_FIELDS = """report_date upsell returns lead_id lead_value purchase_date orig_value intro name line_value promo
     sale delivery_text payment channel social_name order_id order_date amount day page new_cust orders phone_new
