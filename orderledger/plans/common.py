@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger import scratch
@@ -130,16 +130,13 @@ def current_figures(store: Store) -> DataFrame:
     return revenue.current_figures(store.table("revenue_inputs"))
 
 
-def reported_revenue(store: Store, *carry: str) -> DataFrame:
-    """Every dated order's reconciled revenue, with the named order columns alongside."""
-    return revenue.reconcile(
-        current_orders(store),
-        current_figures(store),
-        store.table("cancellations"),
-        store.rules,
-        store.settings,
-        carry=carry,
-    )
+def reported_revenue(store: Store, *carry: str, days: Column | str = "true") -> DataFrame:
+    """Every dated order's reconciled revenue, with the named order columns alongside.
+
+    ``days`` is a condition on ``order_date``. Days never affect each other, so the others aren't even read.
+    """
+    orders, register = current_orders(store).where(days), store.table("cancellations")
+    return revenue.reconcile(orders, current_figures(store), register, store.rules, store.settings, carry=carry)
 
 
 def replace_rows(store: Store, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,12 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderledger.functions.dates import between_dates, month_text
+from orderledger.functions.dates import between_dates
 from orderledger.operators import audits, revenue
 from orderledger.operators.calibration import Calibration, bucket_name
 from orderledger.operators.checks import LARGE_MOVE
 from orderledger.plans.common import current_figures, current_orders, reported_revenue
-from orderledger.store import Store
+from orderledger.store import Store, days_of, on_days
 
 
 def rebuild_revenue(store: Store, *carry: str) -> DataFrame:
@@ -153,8 +153,14 @@ def revenue_report(
     """Drill into revenue without changing anything: all months, one month (``yyyy-MM``) by day, or one order id."""
     if subject is None:
         return (bucket_target_variance if by_channel else monthly_revenue_audit)(spark, data_dir, out_dir)
+    store = Store(spark, data_dir, out_dir)
     if not re.fullmatch(r"\d{4}-\d\d", subject):
-        return order_trace(spark, data_dir, out_dir).where(F.col("order_id") == subject)
+        is_subject = F.col("order_id") == subject
+        order = current_orders(store).where(is_subject)
+        its_day = reported_revenue(store, "source", "loaded_from", days=on_days(days_of(order)))
+        return audits.trace(its_day.where(is_subject), order)
+    first_day = F.lit(f"{subject}-01").try_cast("date")
+    month = reported_revenue(store, days=F.col("order_date").between(first_day, F.last_day(first_day)))
     if by_channel:
-        return bucket_target_variance(spark, data_dir, out_dir).where(F.col("month") == subject)
-    return daily_target_variance(spark, data_dir, out_dir).where(month_text("order_date") == subject)
+        return audits.bucket_variance(month, current_figures(store)).where(F.col("month") == subject)
+    return audits.daily_variance(month, current_figures(store))
