@@ -20,7 +20,6 @@ from orderledger.functions.money import money_sum
 from orderledger.operators.customers import purchases
 
 HORIZON_DAYS = 30
-TRAINING_PERIODS = 3
 
 # Each feature as (expression, grid step, largest value). Features start at 0, so the grid has under 250,000 cells.
 _FEATURES = {
@@ -79,13 +78,15 @@ def histories(orders: DataFrame, cutoff: date, periods_back: range = range(1)) -
     )
 
 
-def fit(orders: DataFrame, cutoff: date) -> Model:
-    """Learn from the periods that end on or before ``cutoff``; later orders have no influence."""
+def fit(orders: DataFrame, cutoff: date, periods: int) -> Model:
+    """Learn from the last ``periods`` horizons that end on or before ``cutoff``; later orders have no influence."""
+    if periods < 1:
+        raise ValueError("at least one training period is needed")
     grid = [
         F.expr(f"rint(least({value}, {top}) / {step}) * {step} AS {name}")
         for name, (value, step, top) in _FEATURES.items()
     ]
-    training = histories(orders, cutoff, range(1, TRAINING_PERIODS + 1))
+    training = histories(orders, cutoff, range(1, periods + 1))
     cells = training.groupBy(*grid).agg(F.count("*"), F.count_if("bought_again")).toArrow()
     counts = np.column_stack(
         [column.to_numpy() for column in cells.sort_by([(name, "ascending") for name in _FEATURES])]
