@@ -12,39 +12,40 @@ from orderledger.functions.money import cents, money, number, with_vat, without_
 from orderledger.functions.text import cell, first_match, is_filled, or_else, upper_ascii
 from orderledger.rules import RuleBook
 
+ATTRIBUTION = ("owner", "lead_intro", "channel", "page_key", "team", "payment_method")
+
 
 def with_owner(orders: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add ``owner``: the person behind the ``staff`` cell's nickname. Unknown names pass through."""
-    return rules.with_labels(orders, owner=("staff", "staff")).withColumn("owner", F.ifnull("owner", "staff"))
+    """Add ``owner``: the person behind the ``staff`` cell. Only the feeds that people type have nicknames."""
+    nickname = F.expr("IF(feed IN ('chat', 'day_sheet'), staff, NULL)")
+    return rules.with_labels(orders, owner=("staff", nickname)).withColumn("owner", F.ifnull("owner", "staff"))
 
 
 def with_attribution(orders: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add ``owner``, ``channel``, ``page_key``, ``team`` and ``payment_method`` from ``staff`` and ``lead_intro``.
+    """Add the ``ATTRIBUTION`` columns from an entry's ``feed``, ``source``, ``staff`` and ``lead_intro``.
 
-    A sale by telesales staff is theirs whatever the intro says. A ``channel`` that the feed gave is kept.
+    A sale by telesales staff is theirs whatever the intro says. Without an intro, the owner's usual channel counts.
     """
     labelled = rules.with_labels(
         with_owner(orders, rules),
         _own_team=("staff_team", "owner"),
+        _own_channel=("owner_channel", "owner"),
         _channel=("channel", "lead_intro"),
         _page=("page", "lead_intro"),
         _marketplace=("marketplace", "lead_intro"),
         _payment=("payment", "lead_intro"),
     )
-    channel = F.expr("IF(_own_team = 'telesales', 'Telesales', coalesce(_channel, 'unknown'))")
-    channelled = labelled.withColumn(
-        "channel", F.ifnull("channel", channel) if "channel" in orders.columns else channel
-    )
-    attributed = rules.with_labels(channelled, _team=("channel_team", "channel")).withColumns(
+    channel = "IF(_own_team = 'telesales', 'Telesales', coalesce(nvl2(lead_intro, _channel, _own_channel), 'unknown'))"
+    by_marketplace = "owner = 'Marketplace' OR source IN ('warehouse', 'marketplace') OR _marketplace IS NOT NULL"
+    channelled = rules.with_labels(labelled.withColumn("channel", F.expr(channel)), _team=("channel_team", "channel"))
+    attributed = channelled.withColumns(
         {
             "page_key": or_else("_page", "none"),
             "team": F.expr("coalesce(_team, _own_team, 'other')"),
-            "payment_method": F.expr(
-                "IF(owner = 'Marketplace' OR _marketplace IS NOT NULL, 'marketplace', coalesce(_payment, 'unknown'))"
-            ),
+            "payment_method": F.expr(f"IF({by_marketplace}, 'marketplace', coalesce(_payment, 'unknown'))"),
         }
     )
-    return attributed.drop("_own_team", "_channel", "_page", "_marketplace", "_payment", "_team")
+    return attributed.drop("_own_team", "_own_channel", "_channel", "_page", "_marketplace", "_payment", "_team")
 
 
 def with_clean_phone(orders: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ from orderledger.sources.feed import FEED_ORDER, accepted
 
 _FROM_ANY_FEED = (
     "batch_id", "source", "order_date", "order_ts", "amount_ex_vat", "amount_inc_vat", "is_free", "staff", "lead_intro",
-    "channel", "name_raw", "phone", "address", "province", "postcode", "external_ids",
+    "name_raw", "phone", "address", "province", "postcode", "external_ids",
 )
 # Columns that only one feed knows. Files of other feeds leave them as they are.
 _FROM_ONE_FEED = {"mc_order_no": "warehouse", "tracking_no": "warehouse", "source_channel": "legacy"}
@@ -30,7 +30,7 @@ _FROM_ONE_FEED = {"mc_order_no": "warehouse", "tracking_no": "warehouse", "sourc
 ENTRY_COLUMNS = ("feed", "outcome", "source_key", "order_id", *_FROM_ANY_FEED, *_FROM_ONE_FEED)
 LINEAGE_COLUMNS = (
     "feed", "outcome", "batch_id", "sheet_no", "source_row", "source_key", "order_id", "amount_inc_vat", "raw_field",
-    "raw_values", "staff", "lead_intro", "channel",
+    "raw_values", "source", "staff", "lead_intro",
 )
 _PROVENANCE = ("feed", "file_name", "sheet_no", "source_row", "raw_field", "raw_inc_vat")
 _CANCELLATION_MARKS = ("is_cancelled", "cancel_gross")
@@ -78,7 +78,7 @@ def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook, se
 
     Conforming comes last, so that it is done once per order rather than once per copy.
     """
-    texts = dict.fromkeys(["channel", "province", "postcode", *_FROM_ONE_FEED], "STRING")
+    texts = dict.fromkeys(["province", "postcode", *_FROM_ONE_FEED], "STRING")
     orders = _with_optional_columns(accepted(entries), external_ids=EXTERNAL_IDS, **texts)
     latest = (
         orders.withColumn("_turn", load_order("source_key"))

@@ -9,9 +9,9 @@ from orderledger.functions.contacts import customer_key, match_name, match_phone
 from orderledger.functions.dates import business_date, with_times
 from orderledger.functions.text import cell, is_filled
 from orderledger.operators import allocation, conform
-from orderledger.plans.common import open_feed
+from orderledger.plans.common import ORDER_KINDS, WaitingFiles, open_feed
 from orderledger.sources import chat
-from orderledger.sources.feed import union_all
+from orderledger.sources.feed import accepted, union_all
 from orderledger.store import Store
 
 _ROW = ("batch_id", "row_no")
@@ -95,10 +95,18 @@ def split_delivery_text(spark: SparkSession, data_dir: str, out_dir: str | None
 def attribute_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attribute chat orders to an owner, channel, page, team and payment method by the shop's rules."""
     store = Store(spark, data_dir, out_dir)
-    attributed = conform.with_attribution(
-        _first_rows(store, "staff").withColumn("lead_intro", chat.lead_intro()), store.rules
-    )
-    return attributed.select(*_ROW, "owner", "lead_intro", "channel", "page_key", "team", "payment_method")
+    as_entries = {"feed": F.lit("chat"), "source": F.lit("chat"), "lead_intro": chat.lead_intro()}
+    attributed = conform.with_attribution(_first_rows(store, "staff").withColumns(as_entries), store.rules)
+    return attributed.select(*_ROW, *conform.ATTRIBUTION)
+
+
+def source_channel_intro(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the other feeds' channel text as an intro, and show the attribution that the merges derive from it."""
+    store = Store(spark, data_dir, out_dir)
+    keys = ("feed", "batch_id", "sheet_no", "source_row", "order_id")
+    waiting = WaitingFiles(store, set(ORDER_KINDS) - {"chat"})
+    orders = accepted(waiting.entries([*keys, "outcome", "source", "staff", "lead_intro"]))
+    return conform.with_attribution(orders, store.rules).select(*keys, *conform.ATTRIBUTION)
 
 
 def classify_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderledger.functions.contacts import name_in_delivery_text, phone_in_text, unless_deleted
 from orderledger.functions.dates import BUDDHIST_ERA_OFFSET
 from orderledger.functions.money import number, or_zero, with_vat, without_vat
-from orderledger.functions.text import WHITE_SPACE, computed_once, first_match, matches, or_else, tidy
+from orderledger.functions.text import WHITE_SPACE, computed_once, first_match, matches, non_empty, or_else, tidy
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
 from orderledger.operators.groups import OrderedGroups, join_lookup
 from orderledger.settings import Settings
@@ -33,6 +33,11 @@ def _pieces(raw: str) -> Column:
     return F.array_remove(F.transform(F.split(or_else(raw, ""), r"[,\n]"), lambda piece: tidy(piece)), "")
 
 
+def _lead_intro() -> Column:
+    """The channel, payment and promotion in the form other feeds use, such as ``Line, COD - Tea 2``."""
+    return non_empty(F.concat_ws(" - ", F.concat_ws(", ", tidy("channel"), tidy("payment")), tidy("promo")))
+
+
 def _recipient(settings: Settings) -> list[Column]:
     """The recipient's name, phone and address, from the delivery block and the social name."""
     return [
@@ -62,7 +67,7 @@ class DaySheetFeed(SheetFeed):
             with_vat("order_ex_vat", self.settings.vat_factor).alias("amount_inc_vat"),
             F.expr("order_ex_vat = 0 AS is_free"),
             tidy("staff").alias("staff"),
-            tidy(F.expr("nullif(concat_ws(', ', channel, payment), '')")).alias("lead_intro"),
+            _lead_intro().alias("lead_intro"),
             *_recipient(self.settings),
             F.lit("sale").alias("raw_field"),
             F.expr("map('sale', sale, 'promo', promo) AS raw_values"),

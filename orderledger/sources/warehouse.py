@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderledger.functions.contacts import match_name, match_phone
 from orderledger.functions.dates import with_first_time, with_times
 from orderledger.functions.money import cents, number, or_zero, whole, with_vat, without_vat
-from orderledger.functions.text import cell, computed_once, or_else, sql_list, upper_ascii
+from orderledger.functions.text import cell, computed_once, first_match, or_else, sql_list, upper_ascii
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
 from orderledger.rules import RuleBook
 from orderledger.schemas import WAREHOUSE_CELLS
@@ -34,6 +34,7 @@ _NUMBER_CELLS = ("chan_no", "shop_no", "order_no")
 _ROUTING_CELLS = (*_NUMBER_CELLS, *STATUS_CELLS, *ORDER_TIME_CELLS, "channel_name", "total_price")
 _LINE_CELLS = ("shop_sku", "warehouse_sku", "product", "qty", "unit_price")
 _ENDING_STATUSES = ("cancelled", "returned", "refused", "lost")
+_CHANNELS_WITH_PAGES = ("Facebook Main", "Instagram")
 
 _ROUTE = """
     CASE WHEN group_key IS NULL THEN 'no_key' WHEN shop_no RLIKE '^[Pp][Kk]-' THEN 'patch'
@@ -46,6 +47,14 @@ _ORDER_ID = """
 _IS_ORDER = "route IN ('marketplace', 'warehouse')"
 
 
+def _lead_intro() -> Column:
+    """A ``channel_name`` such as ``Garden Shop - Facebook`` in the form other feeds use: ``Facebook : Garden Shop``."""
+    name, platform = cell("channel_name"), F.substring_index("channel", " ", 1)
+    page = F.concat_ws(" : ", platform, F.ifnull(first_match(name, "^(.+) - ", 1), platform))
+    plain = F.coalesce("channel", F.substring_index(name, " - ", -1), F.lit("unknown"))
+    return F.when(F.col("channel").isin(*_CHANNELS_WITH_PAGES), page).otherwise(plain)
+
+
 class WarehouseFeed(Feed):
     table = "warehouse_rows"
 
@@ -80,8 +89,8 @@ class WarehouseFeed(Feed):
             *[cell(name).alias(name) for name in ("tracking_no", *STATUS_CELLS)],
             *[cell(raw).alias(name) for name, raw in _SHIPPING_CELLS.items()],
             F.lit("Marketplace").alias("staff"),
-            or_else("channel", "unknown").alias("channel"),
-            F.ifnull("channel", F.substring_index(cell("channel_name"), " - ", -1)).alias("lead_intro"),
+            or_else("channel", "unknown").alias("notice_channel"),
+            _lead_intro().alias("lead_intro"),
             links.alias("external_ids"),
             F.lit("total_price").alias("raw_field"),
             F.expr("map('total_price', total_price, 'channel_name', channel_name) AS raw_values"),
@@ -152,7 +161,7 @@ def cancellation_notices(entries: DataFrame) -> DataFrame:
         F.lit("warehouse").alias("source"),
         "batch_id",
         F.expr("group_key AS cancel_key"),
-        "channel",
+        F.expr("notice_channel AS channel"),
         F.expr("order_date AS cancel_date"),
         F.expr("amount_inc_vat AS cancel_gross"),
         match_phone("phone").alias("phone"),

@@ -350,9 +350,37 @@ class Loading(Tables):
             order.update(
                 lines_ex_vat=sum(cents(first([number(r.orig_value), number(r.line_value)], 0)) for r in lines[key])
             )
-            found.append(Row(order, raw_field="lead_value" if original is None else "orig_value"))
+            found.append(Row(order, record=lead, raw_field="lead_value" if original is None else "orig_value"))
         return found
 
+    def owners_and_intros(self):
+        def joined(*texts):
+            return ", ".join(filter(None, texts))
+
+        for order in self.warehouse_orders():
+            shop, _, tail = (order.head.channel_name or "").rpartition(" - ")
+            label = self.rule("warehouse_channel", order.head.channel_name)
+            word = label.split()[0] if label in ("Facebook Main", "Instagram") else None
+            yield order, "Marketplace", f"{word} : {shop or word}" if word else label or tail or "unknown"
+        for order in self.load_legacy_orders():
+            yield order, order.owner, joined(order.source_channel, first(line.payment for line in order.lines))
+        for order in self.load_day_sheet_orders():
+            cells = order.record
+            yield order, order.owner, joined(cells.channel, cells.payment) + (f" - {cells.promo}" if cells.promo else "")
+        for order in self.load_leads_orders():
+            yield order, order.record.staff, order.record.intro
+
+    def source_channel_intro(self):
+        rule = self.rule
+        for order, owner, intro in self.owners_and_intros():
+            channel = (rule("channel", intro) if intro else rule("owner_channel", owner)) or "unknown"
+            channel = "Telesales" if rule("staff_team", owner) == "telesales" else channel
+            team = rule("channel_team", channel) or rule("staff_team", owner) or "other"
+            prepaid = owner == "Marketplace" or order.source in ("warehouse", "marketplace") or rule("marketplace", intro)
+            payment = "marketplace" if prepaid else rule("payment", intro) or "unknown"
+            place = order.feed, order.batch_id, order.at.get("sheet_no", 1), order.at.row_no, order.order_id
+            yield *place, owner, intro or None, channel, rule("page", intro) or "none", team, payment
+
     def load_cancellations(self):
         notices = []
         for group in self.load_warehouse_orders():
