@@ -1,14 +1,22 @@
-"""Small control files on whatever file system Spark is configured for (HDFS, an object store, local disk)."""
+"""Single files on whatever file system Spark is configured for (HDFS, an object store, local disk)."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Excerpt(NamedTuple):
+    """The first ``length`` bytes of a file."""
+
+    file: Location
+    length: int
+
+
 class Location:
     """A file or folder, reached through Hadoop's ``FileSystem``. Nothing here overwrites an existing path."""
 
@@ -41,21 +49,28 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Write a new file under a hidden name and rename it, so readers see all of it or nothing."""
+    def create_text(self, *pieces: str | Excerpt) -> None:
+        """Write a new file under a hidden name and rename it, so readers see all of it or nothing.
+
+        Excerpts are copied inside the JVM through a small buffer, so they may be of any size.
+        """
+        copy_bytes = getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with closing(self._fs.create(draft._path, False)) as target:
+            for piece in pieces:
+                if isinstance(piece, str):
+                    target.write(piece.encode())
+                    continue
+                with closing(piece.file._fs.open(piece.file._path)) as source:
+                    copy_bytes(source, target, 0, piece.length)
         draft.rename_to(self)
 
     def rename_to(self, target: Location) -> None:

@@ -133,7 +133,6 @@ def delivery_counts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def compact_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the price-point mart as compact JSON, and return its rows with the codes that stand for their text."""
-    mart = scratch.checkpoint(price_point_counts(spark, data_dir, out_dir))
-    write = partial(json_marts.write_mart, mart, dashboard_folder(Store(spark, data_dir, out_dir)), "sets")
-    table, _ = scratch.concurrently(spark, partial(json_marts.encode, mart), write)
-    return table.rows.withColumnRenamed("order_date_code", "date_code")
+    folder = dashboard_folder(Store(spark, data_dir, out_dir))
+    coded = json_marts.write_coded_mart(price_point_counts(spark, data_dir, out_dir), folder, "sets")
+    return coded.withColumnRenamed("order_date_code", "date_code")

@@ -38,6 +38,8 @@ MARTS = (
     "conversion",
 )
 BUILD_PREFIX = "publish/"
+# A file is checked as one value in one task. A browser couldn't load a larger one as one value either.
+MAX_MART_BYTES = 512 * 2**20
 _OWNERSHIP_MARK = "_orderledger_public"
 _RELEASE_PREFIX = "release-"
 
@@ -61,7 +63,8 @@ def _reject_constant(name: str) -> None:
 def is_well_formed(content: bytes) -> bool:
     """Whether this is one strict UTF-8 JSON value and, if it claims to be a table, a rectangular one."""
     try:
-        document = json.loads(content.decode(), parse_constant=_reject_constant, parse_int=float)
+        # Only the shape matters, so a number is read as its length, which takes no memory of its own.
+        document = json.loads(content.decode(), parse_constant=_reject_constant, parse_int=len, parse_float=len)
     except (ValueError, RecursionError):
         return False
     if not (isinstance(document, dict) and document.get("format") == "table"):
@@ -77,8 +80,13 @@ def _malformed(files: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def judge_builds(files: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each build's ``verdict``, with its counts of missing, malformed and leaking marts."""
+    """Each build's ``verdict``, with its counts of missing, malformed and leaking marts.
+
+    A mart that is too large to be scanned raises an error, so nothing is ever released unchecked.
+    """
     marts = mart_files(files)
+    if oversized := marts.where(F.length("content") > MAX_MART_BYTES).select("folder", "file_name").first():
+        raise ValueError(f"{'/'.join(oversized)} has more than {MAX_MART_BYTES} bytes and can't be scanned")
     malformed = map_rows(spread_files(marts.select("file_id", "content")), _malformed, "file_id BIGINT")
     flaws = union_all(
         [

@@ -19,28 +19,18 @@ def read_csv(out_dir, name: str) -> list[dict]:
     return rows
 
 
-def _parse(text: str):
-    return json.loads(text, parse_float=Decimal)
-
-
-def _json_lines(folder: Path) -> list:
-    return [_parse(line) for part in folder.glob("part-*") for line in part.read_text("utf-8").split("\n") if line]
-
-
 def read_document(folder, name: str):
-    return _parse(Path(folder, f"{name}.json").read_text("utf-8"))
+    return json.loads(Path(folder, f"{name}.json").read_text("utf-8"), parse_float=Decimal)
 
 
 def read_mart(folder, name: str) -> list[dict]:
-    """A mart's records, whichever of its three forms it was written in."""
-    document = read_document(folder, name)
+    return records_of(read_document(folder, name))
+
+
+def records_of(document) -> list[dict]:
+    """A mart's records, whichever of its two forms it was written in."""
     if isinstance(document, list):
         return document
-    if "parts" in document:
-        parts = Path(folder, document["parts"])
-        document.update(rows=_json_lines(parts / "rows"), dict={column: {} for column in document["coded"]})
-        for entry in _json_lines(parts / "dict"):
-            document["dict"][entry["column"]][entry["code"]] = entry["value"]
 
     def decoded(column, value):
         return document["dict"][column][value] if column in document["dict"] and value is not None else value
