@@ -53,6 +53,10 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> tuple[int, int] | None:
+        """The size and the time of the last change, if this exists."""
+        return (self.size(), self._fs.getFileStatus(self._path).getModificationTime()) if self.exists() else None
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

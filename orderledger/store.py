@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import cached_property, partial, reduce
+from hashlib import sha256
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +18,16 @@ from pyspark.sql.types import StructType
 
 from orderledger import schemas, scratch
 from orderledger.files import Location
+from orderledger.operators.groups import join_lookup
 from orderledger.rules import RuleBook
 from orderledger.settings import Settings
 
-# A table that has grown to this many folders is rewritten as one.
-MAX_PARTS = 32
+# How many small folders a table, or one month of a dated table, may have before they are merged.
+MAX_PARTS = 8
 # Tables whose files are sorted by a date, so that Parquet's statistics let readers of a few days skip the rest.
 _SORTED_BY = {"shop_orders": "order_date", "restated_revenue": "order_date", "delivery_log": "event_date"}
 _UNDATED = "undated"
+_FILE = "_metadata.file_name"
 
 
 def days_of(rows: DataFrame, column: str = "order_date") -> list[str]:
@@ -37,6 +43,24 @@ def on_days(days: Collection[str], column: str = "order_date") -> Column:
     return F.expr(f"{column} IS NULL OR {dated}" if _UNDATED in days else dated)
 
 
+@dataclass(frozen=True)
+class _Part:
+    """A folder of a table's rows, less the days and files that later parts have replaced.
+
+    ``days`` are the order dates in it, once known. ``level`` is set on small parts, and counts their mergers.
+    """
+
+    path: str
+    without_days: list[str] = field(default_factory=list)
+    without_files: list[str] = field(default_factory=list)
+    days: list[str] | None = None
+    level: int | None = None
+
+    @property
+    def live_days(self) -> set[str]:
+        return set(self.days) - set(self.without_days)
+
+
 class Store:
     """Reads tables by name and writes new versions of them.
 
@@ -52,8 +76,9 @@ class Store:
         self.data_dir = str(data_dir).rstrip("/")
         self.dry_run = dry_run
         self.started_at = datetime.now()
-        self._run_name = f"{self.started_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        self.run_name = f"{self.started_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self._given_dir = str(out_dir).rstrip("/") if out_dir else None
+        self._version, self._committed = self._latest_commit()
         self.roll_back()
 
     def __enter__(self) -> Store:
@@ -66,12 +91,12 @@ class Store:
     @property
     def out_dir(self) -> str:
         """Without a given folder, what a job writes lasts only until the application ends."""
-        return self._given_dir or f"{scratch.scratch_folder(self.spark)}/store-{self._run_name}"
+        return self._given_dir or f"{scratch.scratch_folder(self.spark)}/store-{self.run_name}"
 
     @property
     def export_dir(self) -> str:
         """A folder of this run's own for CSV and JSON files. The folders of all runs sort by time."""
-        return f"{self._write_dir}/exports/{self._run_name}"
+        return f"{self._write_dir}/exports/{self.run_name}"
 
     @cached_property
     def rules(self) -> RuleBook:
@@ -82,6 +107,11 @@ class Store:
         file = Location(self.spark, f"{self.data_dir}/settings.json")
         return Settings.from_json(file.read_text()) if file.exists() else Settings()
 
+    def with_settings(self, **options: object) -> Store:
+        """Let a job's options override the shop's settings, except those that are None."""
+        self.settings = replace(self.settings, **{name: value for name, value in options.items() if value is not None})
+        return self
+
     @property
     def run_time(self) -> Column:
         """The wall-clock time at which this run started."""
@@ -97,12 +127,12 @@ class Store:
         """The newest version of a table. Input tables have their declared columns, and are empty if absent."""
         if name not in schemas.TABLES and name not in self._tables:
             raise KeyError(f"no job has written the table {name!r} yet")
-        schema = schemas.TABLES.get(name) or StructType.fromJson(self._tables[name]["schema"])
-        frames = []
-        for part in self._parts(name):
-            frame = self.spark.read.schema(schema).parquet(part["path"])
-            frames.append(frame.where(~on_days(part["without_days"])) if part["without_days"] else frame)
-        return reduce(DataFrame.unionByName, frames) if frames else self.spark.read.schema(schema).parquet()
+        return self._read(name, self._parts(name))
+
+    def version_of(self, *names: str) -> str:
+        """A text that changes whenever the settings or one of these tables do."""
+        inputs = [self.input_table(name).stamp() for name in names if name in schemas.TABLES]
+        return sha256(repr([self.settings, inputs, *map(self._parts, names)]).encode()).hexdigest()
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table, and return the rows as written."""
@@ -114,55 +144,119 @@ class Store:
 
     def append(self, name: str, frame: DataFrame) -> DataFrame:
         """Add rows without touching the old ones, and return the added rows as written."""
-        return self._add_part(name, frame, kept=self._compacted_parts(name))
+        return self._add_small_part(name, frame, self._parts(name))
+
+    def replace_keys(self, name: str, keys: DataFrame, frame: DataFrame | None = None) -> None:
+        """Drop the rows that match a row of ``keys``, and add ``frame``. Only files with such rows are rewritten.
+
+        ``keys`` is read twice, so pass one that is stored or cheap.
+        """
+        parts = self._parts(name)
+        if not parts:
+            if frame is not None:
+                self.write(name, frame)
+            return
+        stored = self._read(name, parts, F.col(_FILE).alias("_file"))
+        hit = join_lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
+        rows = [] if frame is None else [frame]
+        if files := {file for (file,) in hit.collect()}:
+            others = join_lookup(stored.where(F.col("_file").isin(*files)), keys, keys.columns, "left_anti")
+            rows.append(others.drop("_file"))
+            parts = [left for part in parts if (left := self._without_files(part, files))]
+        if rows:
+            self._add_small_part(name, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows), parts)
 
     def replace_days(self, name: str, frame: DataFrame, days: Collection[str]) -> DataFrame:
-        """Replace the rows whose ``order_date`` is in ``days``; the files of other days are not rewritten."""
-        kept = [
-            {**part, "without_days": sorted({*days, *part["without_days"]})} for part in self._compacted_parts(name)
-        ]
-        return self._add_part(name, frame, kept)
+        """Replace the rows whose ``order_date`` is in ``days``, and return the new ones as written.
+
+        The files of other days are not rewritten, except that a touched month is gathered once it is too scattered.
+        """
+        written = self._replace_days(name, frame, days)
+        scattered = set()
+        for month in {day[:7] for day in days}:
+            held = [{day for day in part.live_days if day.startswith(month)} for part in self._parts(name)]
+            if sum(map(bool, held)) > MAX_PARTS:
+                scattered.update(*held)
+        if scattered:
+            self._replace_days(name, self.table(name).where(on_days(scattered)), scattered)
+        return written
 
     def commit(self) -> None:
         """Publish all pending writes and ``notes`` together. Fails if another job has committed meanwhile."""
-        if self.dry_run:
-            return
         state = json.dumps({"tables": self._tables, "notes": self.notes})
-        Location(self.spark, f"{self.out_dir}/_commits/{self._version + 1:010d}.json").create_text(state)
-        self._version += 1
+        if not self.dry_run:
+            Location(self.spark, f"{self.out_dir}/_commits/{self._version + 1:010d}.json").create_text(state)
+        self._version, self._committed = self._version + 1, state
 
     def roll_back(self) -> None:
-        """Forget pending writes and return to the latest commit."""
-        self._version, self._tables, self.notes = 0, {}, {}
+        """Forget pending writes and return to the last commit."""
+        state = json.loads(self._committed)
+        self._tables, self.notes = state["tables"], state["notes"]
+
+    def _latest_commit(self) -> tuple[int, str]:
         folder = Location(self.spark, f"{self._given_dir}/_commits") if self._given_dir else None
         commits = [name for name in folder.names() if name.endswith(".json")] if folder else []
-        if commits:
-            state = json.loads((folder / commits[-1]).read_text())
-            self._version = int(commits[-1].removesuffix(".json"))
-            self._tables, self.notes = state["tables"], state["notes"]
+        if not commits:
+            return 0, json.dumps({"tables": {}, "notes": {}})
+        return int(commits[-1].removesuffix(".json")), (folder / commits[-1]).read_text()
 
     @property
     def _write_dir(self) -> str:
         return scratch.scratch_folder(self.spark) if self.dry_run else self.out_dir
 
-    def _parts(self, name: str) -> list[dict]:
+    def _parts(self, name: str) -> list[_Part]:
         if name in self._tables:
-            return self._tables[name]["parts"]
+            return [_Part(**part) for part in self._tables[name]["parts"]]
         if name not in schemas.TABLES:
             return []
         given = self.input_table(name)
         # A new shop starts with only its rules. Where even those are missing, let the read fail.
         if not given.exists() and self.input_table("shop_rules").exists():
             return []
-        return [{"path": given.absolute, "without_days": []}]
+        return [_Part(given.absolute)]
 
-    def _compacted_parts(self, name: str) -> list[dict]:
-        if len(self._parts(name)) >= MAX_PARTS:
-            self.write(name, self.table(name))
-        return self._parts(name)
+    def _read(self, name: str, parts: list[_Part], *extra: Column) -> DataFrame:
+        """Parts that leave out the same days share one scan. The first may be an input, with a layout of its own."""
+        schema = schemas.TABLES.get(name) or StructType.fromJson(self._tables[name]["schema"])
+        scans, frames = defaultdict(list), []
+        for part in parts:
+            scans[part is parts[0], tuple(part.without_days)].append(part)
+        for (_, days), members in scans.items():
+            frame = self.spark.read.schema(schema).parquet(*(part.path for part in members))
+            if files := [file for part in members for file in part.without_files]:
+                frame = frame.where(~F.col(_FILE).isin(*files))
+            frame = frame.select("*", *extra) if extra else frame
+            frames.append(frame.where(~on_days(days)) if days else frame)
+        return reduce(DataFrame.unionByName, frames) if frames else self.spark.read.schema(schema).parquet()
 
-    def _add_part(self, name: str, frame: DataFrame, kept: list[dict]) -> DataFrame:
+    def _without_files(self, part: _Part, files: set[str]) -> _Part | None:
+        own = {name for name in Location(self.spark, part.path).names() if not name.startswith(("_", "."))}
+        gone = files.union(part.without_files)
+        # An input folder may have subfolders, so it keeps every name.
+        return None if own <= gone else replace(part, without_files=sorted(gone if part.level is None else gone & own))
+
+    def _replace_days(self, name: str, frame: DataFrame, days: Collection[str]) -> DataFrame:
+        kept = []
+        for part in self._parts(name):
+            part = part if part.days is not None else replace(part, days=sorted(days_of(self._read(name, [part]))))
+            part = replace(part, without_days=sorted({*part.without_days, *part.live_days.intersection(days)}))
+            kept += [part] if part.live_days else []
+        return self._add_part(name, frame, kept, days=sorted(days))
+
+    def _add_small_part(self, name: str, frame: DataFrame, kept: list[_Part]) -> DataFrame:
+        """Small parts are merged only with their like, so a row is rewritten a logarithmic number of times."""
+        written = self._add_part(name, frame, kept, level=0)
+        for level in count():
+            parts = self._parts(name)
+            alike = [part for part in parts if part.level == level]
+            if len(alike) < MAX_PARTS:
+                return written
+            others = [part for part in parts if part.level != level]
+            self._add_part(name, self._read(name, alike), others, level=level + 1)
+
+    def _add_part(self, name: str, frame: DataFrame, kept: list[_Part], **facts: object) -> DataFrame:
         path = Location(self.spark, f"{self._write_dir}/{name}/{uuid.uuid4().hex}").absolute
         (frame.sortWithinPartitions(_SORTED_BY[name]) if name in _SORTED_BY else frame).write.parquet(path)
-        self._tables[name] = {"schema": frame.schema.jsonValue(), "parts": [*kept, {"path": path, "without_days": []}]}
+        parts = [asdict(part) for part in (*kept, _Part(path, **facts))]
+        self._tables[name] = {"schema": frame.schema.jsonValue(), "parts": parts}
         return self.spark.read.schema(frame.schema).parquet(path)

@@ -54,6 +54,28 @@ def test_replacing_days_keeps_the_other_days(spark, shop, out):
     assert_rows(stored.select("order_id", "source"), [("a", "second"), ("b", None), ("c", "first")])
 
 
+def test_forty_changes_to_one_month_never_rewrite_another(spark, shop, out):
+    store = Store(spark, shop(shop_orders=ORDERS), out)
+    for number in range(40):
+        day = f"2026-06-{number % 20 + 1:02d}"
+        order = spark.sql(f"SELECT '{day}' AS order_id, DATE'{day}' AS order_date, {number}L AS batch_id")
+        store.replace_days("shop_orders", order, [day])
+    assert_rows(store.table("shop_orders").select("batch_id"), [(None,)] * 3 + [(number,) for number in range(20, 40)])
+    ever_written = spark.read.parquet(f"{out}/shop_orders/*")
+    assert {day[:7] for day in days_of(ever_written)} == {"2026-06"}
+    assert len({Path(file).parent for file in store.table("shop_orders").inputFiles()}) <= store_module.MAX_PARTS + 1
+
+
+def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, shop, out):
+    store = Store(spark, shop(), out)
+    files = set(store.write("pairs", spark.range(0, 30, numPartitions=3).selectExpr("id", "0 AS value")).inputFiles())
+    for value in (1, 2):
+        store.replace_keys("pairs", spark.range(11, 13), spark.range(12, 13).selectExpr("id", f"{value} AS value"))
+    assert_rows(store.table("pairs"), [(key, 2 * (key == 12)) for key in range(30) if key != 11])
+    rewritten = spark.read.parquet(*set(store.table("pairs").inputFiles()) - files)
+    assert_rows(rewritten.select("id").distinct(), [(key,) for key in range(10, 20) if key != 11])
+
+
 def test_many_appends_are_compacted(spark, shop, out, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     store = Store(spark, shop(), out)
