@@ -17,11 +17,13 @@ from orderledger.plans.quality import STATUS_NOTE
 from orderledger.session import build_session
 from orderledger.store import Store
 
-_VALIDATING_JOBS = ("daily_run", "delivery_update_run", "validation_run")
+_VALIDATING_JOBS = ("inbox_run", "daily_run", "delivery_update_run", "validation_run")
 # How to read an option, by the annotation of its parameter. An empty text switches an optional filter off.
 _OPTION_TYPES = {
     "bool": {"action": argparse.BooleanOptionalAction},
+    "bool | None": {"action": argparse.BooleanOptionalAction},
     "float": {"type": float},
+    "int": {"type": int},
     "int | None": {"type": int},
     "date | None": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "str": {},

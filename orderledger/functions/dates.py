@@ -58,6 +58,16 @@ def business_date(time: ColumnOrName, raw: ColumnOrName, start_hour: int) -> Col
     return F.date_sub(F.to_date(time), before_opening.cast("int"))
 
 
+def with_order_time(frame: DataFrame, start_hour: int, *cells: ColumnOrName) -> DataFrame:
+    """Add ``order_ts``, the time of the first of these cells that has one, and its trading day as ``order_date``."""
+    if not start_hour:
+        return with_first_time(frame, "order_ts", *cells).withColumn("order_date", F.to_date("order_ts"))
+    times = {f"_time_{number}": raw for number, raw in enumerate(cells)}
+    days = (business_date(name, raw, start_hour) for name, raw in times.items())
+    firsts = {"order_ts": F.coalesce(*times), "order_date": F.coalesce(*days)}
+    return with_times(frame, **times).withColumns(firsts).drop(*times)
+
+
 def between_dates(day: ColumnOrName, first: date | None, last: date | None) -> Column:
     """Whether ``day`` lies in an inclusive range, either end of which may be open."""
     inside = F.lit(True)

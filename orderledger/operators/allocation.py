@@ -19,16 +19,24 @@ def weigh_lines(lines: DataFrame, orders: OrderedGroups, **weights: Column) -> D
 
 
 def share_of(amount: ColumnOrName, weight: str) -> Column:
-    """A weighed line's part of ``amount``, in cents; null if the order's weights sum to 0."""
+    """A weighed line's part of ``amount``, in cents; null if the order's weights sum to 0.
+
+    Weights of both signs can make a share too large for money. Here and below, such an amount is null.
+    """
     return cents(double(amount) * ratio(weight, f"{weight}_sum"))
 
 
+def share_or(amount: ColumnOrName, weight: str, without_weights: Column) -> Column:
+    """``share_of``, with another value for orders whose weights sum to 0."""
+    return F.when(F.isnull(ratio(weight, f"{weight}_sum")), without_weights).otherwise(share_of(amount, weight))
+
+
 def give_remainder_to_last(lines: DataFrame, orders: OrderedGroups, **totals: str) -> DataFrame:
     """For each ``share=total`` pair of columns, make an order's shares add up by adjusting its last line."""
     summed = orders.with_totals(lines, **{f"_{share}_sum": F.sum(share) for share in totals})
     is_last = F.expr("line_seq = line_count - 1")
     settled = {
-        share: F.when(is_last, F.expr(f"{share} + {total} - _{share}_sum").cast(MONEY)).otherwise(F.col(share))
+        share: F.when(is_last, F.expr(f"{share} + {total} - _{share}_sum").try_cast(MONEY)).otherwise(F.col(share))
         for share, total in totals.items()
     }
     return summed.withColumns(settled).drop(*[f"_{share}_sum" for share in totals])

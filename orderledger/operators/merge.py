@@ -26,14 +26,15 @@ _FROM_ANY_FEED = (
 )
 # Columns that only one feed knows. Files of other feeds leave them as they are.
 _FROM_ONE_FEED = {"mc_order_no": "warehouse", "tracking_no": "warehouse", "source_channel": "legacy"}
-# What ``latest_orders`` and ``lineage`` read from entries.
+# What ``latest_orders``, ``lineage`` and ``tracking_patches`` read from entries.
 ENTRY_COLUMNS = ("feed", "outcome", "source_key", "order_id", *_FROM_ANY_FEED, *_FROM_ONE_FEED)
 LINEAGE_COLUMNS = (
     "feed", "outcome", "batch_id", "sheet_no", "source_row", "source_key", "order_id", "amount_inc_vat", "raw_field",
     "raw_values", "source", "staff", "lead_intro",
 )
+PATCH_COLUMNS = ("feed", "outcome", "order_id", "batch_id", "source_key", "mc_order_no", "tracking_no")
+IS_PRE_RECONCILED = "data_state = 'pre_reconciled'"
 _PROVENANCE = ("feed", "file_name", "sheet_no", "source_row", "raw_field", "raw_inc_vat")
-_CANCELLATION_MARKS = ("is_cancelled", "cancel_gross")
 _CHANGE = "CASE WHEN old._present IS NULL THEN 'inserted' WHEN new._present THEN 'updated' ELSE 'kept' END AS change"
 
 
@@ -68,11 +69,6 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return _side_by_side(stored, incoming, keys).selectExpr(*columns, _CHANGE)
 
 
-def replace_keys(stored: DataFrame, incoming: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Drop the stored rows whose key is a row of ``replaced``, and add ``incoming``."""
-    return join_lookup(stored, replaced, replaced.columns, "left_anti").unionByName(incoming.select(stored.columns))
-
-
 def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:
     """One row per accepted order id, in its latest version, with contacts and attribution conformed.
 
@@ -187,23 +183,33 @@ def surviving_day_entries(entries: DataFrame, scope: DataFrame) -> DataFrame:
 
 
 def replace_day_orders(stored: DataFrame, latest: DataFrame, displaced: DataFrame) -> DataFrame:
-    """Swap displaced orders for the reloaded ones. The register names orders by id, so marks follow the id."""
-    marks = stored.where("is_cancelled").select("order_id", *_CANCELLATION_MARKS)
-    marked = latest.drop(*_FROM_ONE_FEED).join(marks, "order_id", "left").fillna(False, ["is_cancelled"])
-    shared = [name for name in stored.columns if name in marked.columns]
-    return stored.join(displaced, "order_id", "left_anti").unionByName(marked.select(shared), allowMissingColumns=True)
+    """Swap displaced orders for the reloaded ones. An id may now mean another order, so it doesn't keep its mark."""
+    fresh = latest.drop(*_FROM_ONE_FEED).withColumn("is_cancelled", F.lit(False))
+    shared = [name for name in stored.columns if name in fresh.columns]
+    return stored.join(displaced, "order_id", "left_anti").unionByName(fresh.select(shared), allowMissingColumns=True)
 
 
-def replace_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Give each order the lines of the latest file that has any for it; other stored lines stay.
+def latest_lines(incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each order's lines in the latest file that has any for it, with the ``columns`` of the stored table.
 
     A loaded line's ``item_id`` is a negative hash of where it came from, so replays give it the same id.
     """
     lines = _with_optional_columns(incoming, group_key="STRING", note="STRING").withColumn("_turn", load_order())
     latest = lines.groupBy("order_id").agg(F.max("_turn").alias("_turn"))
     item_id = F.expr("~shiftrightunsigned(xxhash64(batch_id, group_key, order_id, line_seq), 1)")
-    winning = join_lookup(lines, latest, ["order_id", "_turn"], "left_semi").withColumn("item_id", item_id)
-    return replace_keys(stored, winning, latest.select("order_id"))
+    winning = join_lookup(lines, latest, ["order_id", "_turn"], "left_semi")
+    return winning.withColumn("item_id", item_id).select(*columns)
+
+
+def not_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming orders or lines, less those whose order a later file has already written."""
+    written = stored.where("batch_id IS NOT NULL").selectExpr("order_id", "batch_id AS _written")
+    return incoming.join(written, "order_id", "left").where("coalesce(batch_id >= _written, true)").drop("_written")
+
+
+def dates_touched(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ``order_date`` of every day that the orders in ``latest`` join or leave."""
+    return latest.select("order_date").union(stored.join(latest, "order_id", "left_semi").select("order_date"))
 
 
 def stored_links(orders: DataFrame) -> DataFrame:
@@ -211,18 +217,20 @@ def stored_links(orders: DataFrame) -> DataFrame:
     return orders.select(F.inline("external_ids"), "order_id").where("system != '' AND external_id != ''")
 
 
+def loaded_links(entries: DataFrame) -> DataFrame:
+    return entries.where("outcome IN ('accepted', 'patch')").selectExpr("inline(external_ids)", "order_id", "batch_id")
+
+
 def link_ids(known: DataFrame, entries: DataFrame) -> DataFrame:
     """The crosswalk: each outside number points to the order of the latest file that links it.
 
     ``known`` holds the links from before. ``first_batch_id`` is null for those that no file introduced.
     """
-    loaded = entries.where("outcome IN ('accepted', 'patch')").selectExpr(
-        "inline(external_ids)", "order_id", "batch_id"
-    )
     if "first_batch_id" not in known.columns:
         known = known.withColumn("first_batch_id", F.lit(None).cast("bigint"))
     return (
-        loaded.unionByName(known, allowMissingColumns=True)
+        loaded_links(entries)
+        .unionByName(known, allowMissingColumns=True)
         .groupBy("system", "external_id")
         .agg(
             F.expr("IF(count(batch_id) > 0, max(struct(batch_id, order_id)).order_id, min(order_id)) AS order_id"),

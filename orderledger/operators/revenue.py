@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger import scratch
@@ -99,23 +99,40 @@ def day_totals(figures: DataFrame) -> DataFrame:
     return totals.selectExpr("report_date AS order_date", "amount AS target")
 
 
+def _platform() -> Column:
+    return F.ifnull(non_empty(tidy("source_channel")), tidy("channel"))
+
+
+def _can_be_settled(settings: Settings) -> Column:
+    in_period = F.lit(settings.use_settlements) & (F.col("order_date") <= date_literal(settings.settle_until))
+    return in_period & F.expr(f"{IS_RAW} AND amount_inc_vat > 0")
+
+
+def _lookup_keys() -> list[Column]:
+    """The ``refs`` of an order's settlement, and the ``factor_ref`` of its ``platform`` and month."""
+    refs = """array_append(coalesce(external_ids.external_id, array()),
+                           IF(startswith(order_id, 'MKP-'), substr(order_id, 5), order_id)) AS refs"""
+    return [F.expr(refs), F.concat("platform", F.lit("|"), month_text("order_date")).alias("factor_ref")]
+
+
 def settlement_candidates(orders: DataFrame, settings: Settings) -> DataFrame:
     """Orders that a marketplace may have settled, with the ``refs`` and the ``factor_ref`` to look them up by."""
-    in_period = F.lit(settings.use_settlements) & (F.col("order_date") <= date_literal(settings.settle_until))
-    eligible = orders.where(in_period).where(f"{IS_RAW} AND amount_inc_vat > 0")
-    platform = computed_once(F.ifnull(non_empty(tidy("source_channel")), tidy("channel")))
-    on_platform = eligible.withColumn("platform", platform).where(F.col("platform").isin(*settings.settled_platforms))
-    return on_platform.select(
-        "order_id",
+    eligible = orders.where(_can_be_settled(settings)).withColumn("platform", computed_once(_platform()))
+    return eligible.where(F.col("platform").isin(*settings.settled_platforms)).select(
+        "order_id", "order_date", "platform", F.expr("amount_inc_vat AS amount_before"), *_lookup_keys()
+    )
+
+
+def figures_looked_up(orders: DataFrame, settings: Settings) -> DataFrame:
+    """The ``kind`` and ``ref`` of every figure but the targets that a dated order depends on, by ``order_date``."""
+    dated = orders.where("order_date IS NOT NULL").withColumn("platform", _platform())
+    is_candidate = _can_be_settled(settings) & F.col("platform").isin(*settings.settled_platforms)
+    kinds = dated.select("order_id", "order_date", is_candidate.alias("settles"), *_lookup_keys()).selectExpr(
         "order_date",
-        "platform",
-        F.expr("amount_inc_vat AS amount_before"),
-        F.expr(
-            """array_append(coalesce(external_ids.external_id, array()),
-                            IF(startswith(order_id, 'MKP-'), substr(order_id, 5), order_id)) AS refs"""
-        ),
-        F.concat("platform", F.lit("|"), month_text("order_date")).alias("factor_ref"),
+        """stack(3, 'override', array(order_id), 'settlement', IF(settles, refs, NULL),
+                    'factor', IF(settles, array(factor_ref), NULL)) AS (kind, keys)""",
     )
+    return kinds.selectExpr("order_date", "kind", "explode(keys) AS ref")
 
 
 def settle(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFrame:

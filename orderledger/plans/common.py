@@ -23,7 +23,7 @@ from orderledger.sources.legacy import LegacyFeed
 from orderledger.sources.sheets import find_headers, read_records
 from orderledger.sources.traffic import TrafficFeed
 from orderledger.sources.warehouse import WarehouseFeed
-from orderledger.store import Store
+from orderledger.store import Store, days_of, on_days
 
 _READERS = {
     "chat": ChatFeed,
@@ -39,10 +39,16 @@ FILE_KINDS = tuple(_READERS)
 # The kinds that bring orders, with the name of their feed.
 ORDER_KINDS = {"chat": "chat", "warehouse": "warehouse", "legacy": "legacy", "leads": "leads", "day": "day_sheet"}
 
+# The store's note of the version at which ``order_revenue`` was last rebuilt.
+REVENUE_NOTE = "revenue_version"
+
 
 class WaitingFiles:
     """A store's waiting files of some kinds. Tables of other kinds are never opened."""
 
+    # Whether the feeds store what they parse, because all their results will be needed.
+    parse_once = False
+
     def __init__(self, store: Store, kinds: Collection[str]):
         if unknown := set(kinds) - set(FILE_KINDS):
             raise ValueError(f"unknown file kinds {sorted(unknown)}; choose from {', '.join(FILE_KINDS)}")
@@ -53,11 +59,14 @@ class WaitingFiles:
         self._lock, self._headers, self._records = threading.RLock(), None, None
         self.feeds = {kind: self._open(kind) for kind in self.kinds}
 
+    def rows(self, table: str) -> DataFrame:
+        return self.store.table(table)
+
     def headers(self) -> DataFrame:
         """The headers of all layouts, found once."""
         with self._lock:
             if self._headers is None:
-                self._headers = find_headers(self.store.table("sheet_rows"), self.store.rules)
+                self._headers = find_headers(self.rows("sheet_rows"), self.store.rules)
             return self._headers
 
     @cached_property
@@ -67,7 +76,7 @@ class WaitingFiles:
         for kind in self.order_kinds:
             feeds_of_table[_READERS[kind].table].append(ORDER_KINDS[kind])
         names = union_all(
-            self.store.table(table).select("batch_id", "file_name", F.lit(",".join(feeds)).alias("feeds"))
+            self.rows(table).select("batch_id", "file_name", F.lit(",".join(feeds)).alias("feeds"))
             for table, feeds in feeds_of_table.items()
         )
         return file_names(names, "feeds").selectExpr("explode(split(feeds, ',')) AS feed", "batch_id", "file_name")
@@ -95,32 +104,38 @@ class WaitingFiles:
         builders = [partial(read, self.feeds[kind]) for kind in self.order_kinds]
         return scratch.materialize_together(self.store.spark, *builders)
 
+    def _headers_to_read(self) -> DataFrame:
+        return self.headers().where(F.col("layout").isin(layouts_of(self.sheet_kinds)))
+
     def _shared_records(self) -> DataFrame:
         """The grids joined to their headers once, and stored by layout, so that each feed scans only its own."""
         with self._lock:
             if self._records is None:
-                layouts = [layout for kind in self.sheet_kinds for layout in _READERS[kind].layouts]
-                headers = self.headers().where(F.col("layout").isin(layouts))
-                records = read_records(self.store.table("sheet_rows"), headers)
+                records = read_records(self.rows("sheet_rows"), self._headers_to_read())
                 self._records = scratch.materialize(records, partition_by="layout")
             return self._records
 
     def _open(self, kind: str) -> Feed:
         reader = _READERS[kind]
-        feed = reader(self.store.table(reader.table), self.store.rules, self.store.settings)
-        if kind in self.sheet_kinds and len(self.sheet_kinds) > 1:
+        feed = reader(self.rows(reader.table), self.store.rules, self.store.settings, self.parse_once)
+        if kind in self.sheet_kinds and (self.parse_once or len(self.sheet_kinds) > 1):
             feed.shared_records = self._shared_records
         return feed
 
 
+def layouts_of(kinds: Collection[str]) -> list[str]:
+    """The layouts of cell grids that the readers of these kinds load."""
+    return [layout for kind in kinds if _READERS[kind].table == "sheet_rows" for layout in _READERS[kind].layouts]
+
+
 def open_feed(store: Store, kind: str) -> Feed:
     """The reader for the store's waiting files of one kind."""
     return WaitingFiles(store, [kind]).feeds[kind]
 
 
-def current_orders(store: Store) -> DataFrame:
-    """The stored orders as reports should see them: under people's decisions, once those have been applied."""
-    orders = store.table("shop_orders")
+def current_orders(store: Store, orders: DataFrame | None = None) -> DataFrame:
+    """The stored orders, or these, as reports should see them: under people's decisions, once those are applied."""
+    orders = store.table("shop_orders") if orders is None else orders
     if not store.has_written("order_decisions"):
         return orders
     return decisions.with_decisions(orders, store.table("order_decisions"))
@@ -130,25 +145,42 @@ def current_figures(store: Store) -> DataFrame:
     return revenue.current_figures(store.table("revenue_inputs"))
 
 
+def revenue_version(store: Store) -> str:
+    """The version of ``order_revenue`` and of all that it is computed from."""
+    sources = "shop_orders", "order_decisions", "revenue_inputs", "cancellations", "shop_rules"
+    return store.version_of("order_revenue", *sources)
+
+
 def reported_revenue(store: Store, *carry: str, days: Column | str = "true") -> DataFrame:
     """Every dated order's reconciled revenue, with the named order columns alongside.
 
-    ``days`` is a condition on ``order_date``. Days never affect each other, so the others aren't even read.
+    It is read from ``order_revenue`` while that is current. ``days`` is a condition on ``order_date``; days never
+    affect each other, so the others aren't even read.
     """
-    orders, register = current_orders(store).where(days), store.table("cancellations")
+    orders = current_orders(store).where(days)
+    if REVENUE_NOTE in store.notes and store.notes[REVENUE_NOTE] == revenue_version(store):
+        stored = store.table("order_revenue")
+        if set(carry) <= set(stored.columns):
+            return stored.where(days).drop(*set(orders.columns) - {"order_id", "order_date", *carry})
+    register = store.table("cancellations")
     return revenue.reconcile(orders, current_figures(store), register, store.rules, store.settings, carry=carry)
 
 
-def replace_rows(store: Store, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Write ``rows`` to a table in place of its rows with the same ``keys``, and return the whole table."""
-    if store.has_written(name):
-        rows = scratch.checkpoint(rows)
-        rows = merge.replace_keys(store.table(name), rows, rows.select(*keys).distinct())
-    return store.write(name, rows)
+def rewrite_order_days(store: Store, dates: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the stored orders on the days in ``dates.order_date`` by what ``rewrite`` makes of them."""
+    if days := days_of(dates):
+        store.replace_days("shop_orders", rewrite(store.table("shop_orders").where(on_days(days))), days)
 
 
 def export_csv(
-    store: Store, rows: DataFrame, name: str, order: Sequence[str], columns: Sequence[str] | None = None
+    store: Store,
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str],
+    columns: Sequence[str] | None = None,
+    *,
+    for_people: bool = False,
 ) -> None:
     """Write a CSV, dated with the day of the run, among the exports that must never be published."""
-    write_csv(rows, f"{store.export_dir}/private", name, store.started_at.date(), order, columns)
+    folder, marked = f"{store.export_dir}/private", for_people and store.settings.byte_order_mark
+    write_csv(rows, folder, name, store.started_at.date(), order, columns, byte_order_mark=marked)

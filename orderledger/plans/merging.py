@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,14 @@ from pyspark.sql import functions as F
 from orderledger import scratch
 from orderledger.operators import audits, merge
 from orderledger.operators.groups import join_lookup
-from orderledger.plans.common import ORDER_KINDS, WaitingFiles, current_figures, open_feed, replace_rows
+from orderledger.plans.common import ORDER_KINDS, WaitingFiles, current_figures, open_feed, rewrite_order_days
 from orderledger.sources import warehouse
 from orderledger.sources.feed import Feed, union_all
 from orderledger.sources.finance import FinanceFeed
 from orderledger.sources.traffic import COUNTERS, Traffic, TrafficFeed
-from orderledger.store import Store
+from orderledger.store import Store, days_of, on_days
+
+log = logging.getLogger(__name__)
 
 # Derived tables that lose an order's rows when the order is dropped.
 _ATTACHED_TABLES = ("order_links", "source_lineage", "order_revenue", "revenue_ledger")
@@ -30,17 +34,13 @@ class DayReload(NamedTuple):
     survivors: DataFrame
 
     @classmethod
-    def plan(cls, orders: DataFrame, entries: DataFrame) -> DayReload:
-        scope = scratch.materialize(merge.day_sheet_scope(entries))
+    def plan(cls, orders: DataFrame, entries: DataFrame, scope: DataFrame) -> DayReload:
         displaced = scratch.materialize(merge.displaced_order_ids(orders, entries, scope))
         return cls(scope, displaced, merge.surviving_day_entries(entries, scope))
 
     def orders(self, waiting: WaitingFiles, orders: DataFrame) -> DataFrame:
         return merge.replace_day_orders(orders, waiting.latest_orders(self.survivors), self.displaced)
 
-    def lines(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return merge.replace_lines(self.without_displaced(stored), self.without_replaced(incoming))
-
     def without_displaced(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.displaced, "order_id", "left_anti").select(rows.columns)
 
@@ -50,18 +50,31 @@ class DayReload(NamedTuple):
         return self.without_displaced(incoming).unionByName(incoming.join(self.survivors, key, "left_semi"))
 
     def drop_attached_rows(self, store: Store) -> None:
-        store.write_all(
-            **{name: self.without_displaced(store.table(name)) for name in _ATTACHED_TABLES if store.has_written(name)}
-        )
+        written = filter(store.has_written, _ATTACHED_TABLES)
+        scratch.concurrently(store.spark, *(partial(store.replace_keys, name, self.displaced) for name in written))
+
+
+def merge_lines(store: Store, incoming: DataFrame, dropped: DataFrame | None = None) -> None:
+    """Give each order the lines of the latest file that has any for it. The ``dropped`` ids lose theirs anyway."""
+    replaced = incoming.select("order_id") if dropped is None else incoming.select("order_id").union(dropped)
+    latest = merge.latest_lines(incoming, store.table("order_lines").columns)
+    store.replace_keys("order_lines", scratch.materialize(replaced.distinct()), latest)
 
 
 def merge_links(store: Store, orders: DataFrame, entries: DataFrame) -> DataFrame:
-    known = store.table("order_links") if store.has_written("order_links") else merge.stored_links(orders)
-    return store.write("order_links", merge.link_ids(known, entries))
+    """Update the crosswalk, which starts from the numbers that ``orders`` carry, and return all of it."""
+    if not store.has_written("order_links"):
+        return store.write("order_links", merge.link_ids(merge.stored_links(orders), entries))
+    numbers = scratch.materialize(merge.loaded_links(entries).select("system", "external_id").distinct())
+    known = store.table("order_links").join(numbers, numbers.columns, "left_semi")
+    store.replace_keys("order_links", numbers, merge.link_ids(known, entries))
+    return store.table("order_links")
 
 
 def merge_lineage(waiting: WaitingFiles, entries: DataFrame) -> DataFrame:
-    return replace_rows(waiting.store, "source_lineage", waiting.lineage(entries), ["order_id", "feed", "batch_id"])
+    files = entries.select("feed", "batch_id").distinct()
+    waiting.store.replace_keys("source_lineage", files, waiting.lineage(entries))
+    return waiting.store.table("source_lineage")
 
 
 def merge_cancellations(waiting: WaitingFiles, warehouse_entries: DataFrame | None) -> DataFrame:
@@ -94,26 +107,47 @@ def merge_targets(store: Store, feed: FinanceFeed) -> DataFrame:
 def merge_traffic(store: Store, feed: TrafficFeed) -> Traffic:
     """Write the traffic tables. A reloaded file replaces all its own rows and no others."""
     loaded = feed.load()
-    if stored := stored_traffic(store):
-        reloaded = loaded.files.select("batch_id")
-        loaded = Traffic(*(merge.replace_keys(old, new, reloaded) for old, new in zip(stored, loaded)))
-    return Traffic(*store.write_all(**dict(zip(_TRAFFIC_TABLES, loaded))))
+    reloaded = loaded.files.select("batch_id")
+    steps = (partial(store.replace_keys, name, reloaded, rows) for name, rows in zip(_TRAFFIC_TABLES, loaded))
+    scratch.concurrently(store.spark, *steps)
+    return stored_traffic(store)
 
 
 def stored_traffic(store: Store) -> Traffic | None:
     return Traffic(*map(store.table, _TRAFFIC_TABLES)) if store.has_written(_TRAFFIC_TABLES[0]) else None
 
 
+def report_displaced(store: Store, overwritten: DataFrame) -> None:
+    """List those of the ``overwritten`` orders whose amounts had already been reconciled, and warn of their number."""
+    lost = overwritten.where(merge.IS_PRE_RECONCILED).select("order_id", "order_date", "amount_inc_vat")
+    if count := store.write("displaced_orders", lost).count():
+        log.warning("%d reconciled orders were replaced by raw ones or deleted; see the table displaced_orders", count)
+
+
 def fingerprint(store: Store) -> DataFrame:
     return audits.fingerprint({name: store.table(name) for name in audits.FINGERPRINTED})
 
 
-def upsert_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge loaded orders into the store: the latest file wins for what its feed supplies, and the rest survives."""
-    with Store(spark, data_dir, out_dir) as store:
-        waiting = WaitingFiles(store, ["chat", "warehouse", "legacy", "leads"])
-        latest = waiting.latest_orders(waiting.entries(merge.ENTRY_COLUMNS))
-        merged = store.write("shop_orders", merge.upsert_orders(store.table("shop_orders"), latest))
+def upsert_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day_start_hour: int | None = None
+) -> DataFrame:
+    """Merge loaded orders into the store: the latest file wins for what its feed supplies, and the rest survives.
+
+    Only the days that orders join or leave are rewritten. An overwritten order counts as raw from then on; those
+    that had already been reconciled are listed in ``displaced_orders``. An order timed before ``day_start_hour``
+    belongs to the day before.
+    """
+    with Store(spark, data_dir, out_dir).with_settings(order_day_start_hour=day_start_hour) as store:
+        waiting, stored = WaitingFiles(store, ["chat", "warehouse", "legacy", "leads"]), store.table("shop_orders")
+        latest = scratch.materialize(waiting.latest_orders(waiting.entries(merge.ENTRY_COLUMNS)))
+        days = days_of(merge.dates_touched(stored, latest))
+        rewritten, _ = scratch.concurrently(
+            spark,
+            partial(store.replace_days, "shop_orders", merge.upsert_orders(stored.where(on_days(days)), latest), days),
+            partial(report_displaced, store, stored.join(latest, "order_id", "left_semi")),
+        )
+    kept = stored.where(~on_days(days)).fillna(False, ["is_cancelled"]).withColumn("change", F.lit("kept"))
+    merged = rewritten.unionByName(kept)
     return merged.select(
         "order_id", "source", "order_date", "amount_inc_vat", "source_channel", "tracking_no", "is_cancelled",
         "loaded_from", "change",
@@ -123,19 +157,19 @@ def upsert_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def patch_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put warehouse and tracking numbers on existing chat orders, and show patches that came before their order."""
     with Store(spark, data_dir, out_dir) as store:
-        needed = ["feed", "outcome", "order_id", "batch_id", "source_key", "mc_order_no", "tracking_no"]
-        entries = WaitingFiles(store, ["chat", "warehouse"]).entries(needed)
+        entries = WaitingFiles(store, ["chat", "warehouse"]).entries(merge.PATCH_COLUMNS)
         orders = store.table("shop_orders")
         patches = store.write("tracking_patches", merge.tracking_patches(entries, orders))
-        store.write("shop_orders", merge.apply_patches(orders, patches))
+        patched = orders.join(patches.where("applied > 0"), "order_id", "left_semi")
+        rewrite_order_days(store, patched, partial(merge.apply_patches, patches=patches))
     return patches
 
 
 def replace_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace all lines of an order with those of the latest file that has any for it."""
     with Store(spark, data_dir, out_dir) as store:
-        incoming = WaitingFiles(store, ["chat", "warehouse", "legacy"]).lines()
-        merged = store.write("order_lines", merge.replace_lines(store.table("order_lines"), incoming))
+        merge_lines(store, WaitingFiles(store, ["chat", "warehouse", "legacy"]).lines())
+    merged = store.table("order_lines")
     return merged.select("order_id", "line_seq", "sku", "product", "qty", "amount_ex_vat", "batch_id")
 
 
@@ -144,11 +178,16 @@ def replace_day_sheet_scope(spark: SparkSession, data_dir: str, out_dir: str | N
     with Store(spark, data_dir, out_dir) as store:
         waiting = WaitingFiles(store, ["day"])
         orders, lines = store.table("shop_orders"), store.table("order_lines")
-        reload, new_lines = scratch.concurrently(
-            spark, lambda: DayReload.plan(orders, waiting.entries(merge.ENTRY_COLUMNS)), waiting.lines
+        entries, new_lines = scratch.concurrently(spark, partial(waiting.entries, merge.ENTRY_COLUMNS), waiting.lines)
+        reload = DayReload.plan(orders, entries, scratch.materialize(merge.day_sheet_scope(entries)))
+        left = orders.join(reload.displaced, "order_id", "left_semi").select("order_date")
+        dates = reload.scope.select("order_date").union(left)
+        scratch.concurrently(
+            spark,
+            partial(rewrite_order_days, store, dates, partial(reload.orders, waiting)),
+            partial(merge_lines, store, reload.without_replaced(new_lines), reload.displaced),
+            partial(reload.drop_attached_rows, store),
         )
-        store.write_all(shop_orders=reload.orders(waiting, orders), order_lines=reload.lines(lines, new_lines))
-        reload.drop_attached_rows(store)
     return merge.scope_report(reload.scope, orders, lines)
 
 

@@ -12,7 +12,7 @@ from orderledger.functions.dates import between_dates
 from orderledger.operators import audits, revenue
 from orderledger.operators.calibration import Calibration, bucket_name
 from orderledger.operators.checks import LARGE_MOVE
-from orderledger.plans.common import current_figures, current_orders, reported_revenue
+from orderledger.plans.common import REVENUE_NOTE, current_figures, current_orders, reported_revenue, revenue_version
 from orderledger.store import Store, days_of, on_days
 
 
@@ -24,6 +24,7 @@ def rebuild_revenue(store: Store, *carry: str) -> DataFrame:
     rebuilt = store.write("order_revenue", reported_revenue(store, *carry))
     entries = revenue.ledger(rebuilt)
     store.write_all(revenue_ledger=entries, revenue_by_rule=revenue.by_rule(entries))
+    store.notes[REVENUE_NOTE] = revenue_version(store)
     return rebuilt
 
 

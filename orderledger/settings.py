@@ -18,6 +18,8 @@ class Settings:
 
     vat_rate: float = 0.07
     business_day_start_hour: int = 1
+    # The hour at which the day of a loaded order starts. Stored orders are never moved.
+    order_day_start_hour: int = 0
     strict_country_code: bool = False
 
     # Revenue reconciliation: each layer, and the last order date it covers.
@@ -42,6 +44,8 @@ class Settings:
     teams: tuple[str, ...] = ("admin", "crm", "telesales")
     pages: tuple[str, ...] = ("fb_main", "fb_garden", "fb_kitchen", "fb_studio", "ig", "line_main", "line_club")
     main_page: str = "fb_main"
+    # Lets a spreadsheet program recognise the Thai text in customer and issue files.
+    byte_order_mark: bool = False
 
     # Shipping.
     fixed_price: int = 300

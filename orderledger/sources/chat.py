@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.dates import with_first_time
+from orderledger.functions.dates import with_order_time
 from orderledger.functions.money import cents, exact_number, money, number, or_zero, whole, with_vat, without_vat
 from orderledger.functions.text import cell, is_filled, or_else, prefixed
-from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
+from orderledger.operators.allocation import give_remainder_to_last, share_or, weigh_lines
 from orderledger.operators.groups import fill_down
-from orderledger.sources.feed import Feed, external_ids, firsts, named
+from orderledger.sources.feed import Feed, external_ids, firsts, named, parsed_rows
 
 _AMOUNT_CELLS = ("total", "list_value", "net", "cod")
 _CONTACT_CELLS = ("staff", "source", "recipient", "phone", "address", "province", "postcode")
@@ -46,7 +44,7 @@ class ChatFeed(Feed):
     def entries(self) -> DataFrame:
         """One row per order of each file, with the amount really collected, and one per dropped row."""
         dropped_row = F.expr("IF(is_line AND order_no IS NOT NULL, NULL, row_no)")
-        from_first = ["is_line", "order_ts", "cancelled", "shipping", "raw_field", "stated", "is_free"]
+        from_first = ["is_line", "order_ts", "order_date", "cancelled", "shipping", "raw_field", "stated", "is_free"]
         orders = self._keyed_rows.groupBy("batch_id", "order_no", dropped_row).agg(
             *named(firsts([*from_first, *_AMOUNT_CELLS, *_CONTACT_CELLS], "row_no")),
             F.min("row_no").alias("source_row"),
@@ -64,7 +62,7 @@ class ChatFeed(Feed):
             "order_id",
             F.lit("chat").alias("source"),
             "order_ts",
-            F.to_date("order_ts").alias("order_date"),
+            "order_date",
             "shipping", "amount_inc_vat", "amount_ex_vat", "is_free", "row_count", "rows_without_sku", "raw_field",
             F.expr("CAST(row_count AS INT) AS item_count"),
             F.expr("map('total', total, 'list_value', list_value, 'net', net, 'cod', cod) AS raw_values"),
@@ -91,8 +89,8 @@ class ChatFeed(Feed):
         priced = self._priced(weighed).withColumn("order_discount", without_vat("discount_n", vat))
         shared = priced.withColumnRenamed("amount_ex_vat", "order_ex_vat").withColumns(
             {
-                "amount_ex_vat": money(share_of("order_ex_vat", "weight")),
-                "discount": money(share_of("order_discount", "weight")),
+                "amount_ex_vat": share_or("order_ex_vat", "weight", money(F.lit(0))),
+                "discount": share_or("order_discount", "weight", money(F.lit(0))),
             }
         )
         settled = give_remainder_to_last(shared, orders, amount_ex_vat="order_ex_vat", discount="order_discount")
@@ -101,15 +99,16 @@ class ChatFeed(Feed):
             F.lit("chat").alias("feed"),
             "batch_id", "order_id", "line_seq", "sku", "product", "product_raw",
             or_else(F.nullifzero(whole("qty_n")), 1).alias("qty"),
-            F.expr("greatest(discount, 0) AS discount"),
+            F.expr("IF(discount < 0, 0, discount) AS discount"),
             "amount_ex_vat",
             with_vat("amount_ex_vat", vat).alias("amount_inc_vat"),
         )
 
-    @cached_property
+    @parsed_rows
     def _keyed_rows(self) -> DataFrame:
         """Parsed rows, each with the nearest order number at or above it."""
-        timed = with_first_time(self.rows, "order_ts", date_with_time("confirmed"), date_with_time("created"))
+        moments = date_with_time("confirmed"), date_with_time("created")
+        timed = with_order_time(self.rows, self.settings.order_day_start_hour, *moments)
         parsed = timed.withColumns(
             {
                 **{name: cell(name) for name in ("order_no", "sku", "product")},

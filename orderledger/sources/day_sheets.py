@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from orderledger.functions.text import WHITE_SPACE, computed_once, first_match,
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
 from orderledger.operators.groups import OrderedGroups, join_lookup
 from orderledger.settings import Settings
-from orderledger.sources.feed import accepted, file_names
+from orderledger.sources.feed import accepted, file_names, parsed_rows
 from orderledger.sources.sheets import SheetFeed
 
 _FIELDS = ("promo", "product", "qty", "sale", "payment", "channel", "delivery_text", "social_name", "staff")
@@ -113,7 +111,7 @@ class DaySheetFeed(SheetFeed):
             F.ifnull(buddhist - BUDDHIST_ERA_OFFSET, common).alias("year"),
         )
 
-    @cached_property
+    @parsed_rows
     def _numbered(self) -> DataFrame:
         """Records with their outcome. Counting within each outcome numbers the accepted ones without gaps."""
         records = join_lookup(self.records(_FIELDS), self._file_months(), ["batch_id"], "left")

@@ -14,14 +14,16 @@ raw_field, raw_values                  the cell that decided the amount, and the
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+import threading
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, reduce, wraps
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderledger import scratch
 from orderledger.functions.text import ColumnOrName, as_column, is_empty
 from orderledger.operators.groups import OrderedGroups, has_large_group, join_lookup
 from orderledger.rules import RuleBook
@@ -34,14 +36,33 @@ FEED_ORDER = ("chat", "warehouse", "legacy", "leads", "day_sheet")
 REJECT_SOURCE_COLUMNS = ("feed", "batch_id", "sheet_no", "source_row", "source_key", "outcome")
 
 
+def parsed_rows(parse: Callable[[Feed], DataFrame]) -> property:
+    """A feed's property for rows that several of its results are built on, possibly by different threads."""
+
+    @wraps(parse)
+    def get(feed: Feed) -> DataFrame:
+        with feed._lock:
+            if parse.__name__ not in feed._parsed:
+                feed._parsed[parse.__name__] = scratch.materialize(parse(feed)) if feed.parse_once else parse(feed)
+            return feed._parsed[parse.__name__]
+
+    return property(get)
+
+
 @dataclass
 class Feed:
-    """The waiting rows of one table, with the configuration needed to read them."""
+    """The waiting rows of one table, with the configuration needed to read them.
+
+    With ``parse_once``, the parsed rows are stored for a job that needs both the orders and their lines.
+    """
 
     table: ClassVar[str]
     rows: DataFrame
     rules: RuleBook
     settings: Settings = Settings()
+    parse_once: bool = False
+    _parsed: dict[str, DataFrame] = field(default_factory=dict, init=False)
+    _lock: threading.RLock = field(default_factory=threading.RLock, init=False)
 
     @cached_property
     def has_large_file(self) -> bool:

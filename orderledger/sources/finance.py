@@ -18,6 +18,11 @@ FIRST_BUCKET_COLUMN = 12
 class FinanceFeed(SheetFeed):
     layouts = ("report",)
 
+    def files_with_data(self) -> DataFrame:
+        """The ``batch_id`` of the files that give a target."""
+        days = with_times(self.records(["report_date"]), day="report_date")
+        return days.groupBy("batch_id").agg(F.count("day").alias("days")).where("days > 0").select("batch_id")
+
     def targets(self) -> DataFrame:
         """The latest reported target per ``report_date`` and ``channel``.
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.dates import with_first_time
+from orderledger.functions.dates import with_order_time
 from orderledger.functions.money import cents, exact_number, money, number, with_vat
 from orderledger.functions.text import computed_once, or_else, tidy, unmasked
 from orderledger.operators.groups import join_lookup
-from orderledger.sources.feed import accepted
+from orderledger.sources.feed import accepted, parsed_rows
 from orderledger.sources.sheets import SheetFeed, sheet_position
 
 _LEAD_CELLS = ("lead_value", "orig_value", "source", "intro", "staff", "name", "phone", "address")
@@ -37,7 +35,7 @@ class LeadsFeed(SheetFeed):
             F.expr("row_no AS source_row"),
             F.expr("order_id AS source_key"),
             or_else(tidy("source"), "legacy").alias("source"),
-            F.to_date("order_ts").alias("order_date"),
+            "order_date",
             cents(base).alias("amount_ex_vat"),
             with_vat(base, self.settings.vat_factor).alias("amount_inc_vat"),
             (cents(base) == 0).alias("is_free"),
@@ -65,22 +63,20 @@ class LeadsFeed(SheetFeed):
             F.expr("CAST(0 AS DECIMAL(18,2)) AS discount"),
         )
 
-    @cached_property
+    @parsed_rows
     def _leads(self) -> DataFrame:
         """Of a file's usable records with one id, the last; unusable records stay apart."""
         records = self.records(["lead_id", "purchase_date", "created_at", *_LEAD_CELLS], "leads")
-        timed = with_first_time(records, "order_ts", "purchase_date", "created_at").withColumns(
+        timed = with_order_time(records, self.settings.order_day_start_hour, "purchase_date", "created_at").withColumns(
             {"order_id": tidy("lead_id"), "position": sheet_position()}
         )
         outcome = "CASE WHEN order_id IS NULL THEN 'no_key' WHEN order_ts IS NULL THEN 'no_date' ELSE 'accepted' END"
         judged = timed.withColumn("outcome", computed_once(F.expr(outcome)))
-        return judged.groupBy(
-            "batch_id", "order_id", "outcome", F.expr("IF(outcome = 'accepted', NULL, position)")
-        ).agg(
-            *[F.max_by(name, "position").alias(name) for name in ("sheet_no", "row_no", "order_ts", *_LEAD_CELLS)]
-        )
+        leads = judged.groupBy("batch_id", "order_id", "outcome", F.expr("IF(outcome = 'accepted', NULL, position)"))
+        from_last = ("sheet_no", "row_no", "order_ts", "order_date", *_LEAD_CELLS)
+        return leads.agg(*[F.max_by(name, "position").alias(name) for name in from_last])
 
-    @cached_property
+    @parsed_rows
     def _line_records(self) -> DataFrame:
         records = self.records(["lead_id", "line_value", "orig_value", "sku", "product", "qty"], "lead_lines")
         valued = records.where("lead_id IS NOT NULL").withColumn(

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.functions.dates import with_first_time
+from orderledger.functions.dates import with_order_time
 from orderledger.functions.money import cents, number, with_vat
 from orderledger.functions.text import computed_once, prefixed, tidy
-from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
-from orderledger.sources.feed import accepted, external_ids, named
+from orderledger.operators.allocation import give_remainder_to_last, share_or, weigh_lines
+from orderledger.sources.feed import accepted, external_ids, named, parsed_rows
 from orderledger.sources.sheets import SheetFeed, sheet_position
 
 _ORDER_TEXTS = ("status", "order_date", "paid_date", "channel", "staff", "payment", "name", "phone", "address")
@@ -44,7 +42,7 @@ class LegacyFeed(SheetFeed):
             "address",
             F.expr("order_no AS source_key"),
             F.lit("legacy").alias("source"),
-            F.to_date("order_ts").alias("order_date"),
+            "order_date",
             F.expr("order_ex_vat AS amount_ex_vat"),
             with_vat("base", self.settings.vat_factor).alias("amount_inc_vat"),
             F.expr("order_ex_vat = 0 AS is_free"),
@@ -70,7 +68,7 @@ class LegacyFeed(SheetFeed):
             "CASE WHEN line_total >= 0 THEN line_total WHEN unit_price >= 0 THEN unit_price * qty ELSE 0 END"
         )
         weighed = weigh_lines(goods.withColumnRenamed("product", "product_raw"), orders, weight=weight)
-        share = F.ifnull(share_of("base", "weight"), cents(F.expr("base / line_count")))
+        share = share_or("base", "weight", cents(F.expr("base / line_count")))
         settled = give_remainder_to_last(
             weighed.withColumn("amount_ex_vat", share), orders, amount_ex_vat="order_ex_vat"
         )
@@ -83,7 +81,7 @@ class LegacyFeed(SheetFeed):
             with_vat("amount_ex_vat", self.settings.vat_factor).alias("amount_inc_vat"),
         )
 
-    @cached_property
+    @parsed_rows
     def _records(self) -> DataFrame:
         texts, numbers = ("order_no", *_ORDER_TEXTS, *_LINE_TEXTS), (*_ORDER_AMOUNTS, *_LINE_NUMBERS)
         parsed = self.records([*texts, *numbers]).select(
@@ -98,7 +96,7 @@ class LegacyFeed(SheetFeed):
 
     def _judged(self, orders: DataFrame) -> DataFrame:
         """Add the order's time, its unrounded amount before VAT (``base``) and its outcome."""
-        timed = with_first_time(orders, "order_ts", "order_date", "paid_date")
+        timed = with_order_time(orders, self.settings.order_day_start_hour, "order_date", "paid_date")
         priced = self.rules.with_labels(timed, state=("legacy_status", "status")).withColumns(
             {
                 "order_id": prefixed("GS-", "order_no"),

@@ -11,6 +11,7 @@ from orderledger import scratch
 from orderledger.functions.dates import with_times
 from orderledger.functions.money import double, exact_number, or_zero
 from orderledger.functions.text import computed_once, first_match, or_else, tidy
+from orderledger.sources.feed import parsed_rows
 from orderledger.sources.sheets import SheetFeed, sheet_position
 
 COUNTERS = (
@@ -39,7 +40,7 @@ class TrafficFeed(SheetFeed):
     layouts = ("traffic_day", "traffic_page")
 
     def load(self) -> Traffic:
-        counters = scratch.checkpoint(self._counters())
+        counters = self._counters if self.parse_once else scratch.checkpoint(self._counters)
         spans = counters.groupBy("batch_id").agg(
             F.array_sort(F.collect_set("page_key")).alias("listed"),
             F.min("stat_date").alias("date_from"),
@@ -59,6 +60,11 @@ class TrafficFeed(SheetFeed):
             pages=counters.where("page_key IS NOT NULL").drop("stat_date"),
         )
 
+    def files_with_data(self) -> DataFrame:
+        """The ``batch_id`` of the files that give counters."""
+        return self._counters.select("batch_id").distinct()
+
+    @parsed_rows
     def _counters(self) -> DataFrame:
         """Counters summed per file and day, and per file and page, in one pass over both layouts."""
         records = with_times(self.records(["day", "page", *COUNTERS]), moment="day")

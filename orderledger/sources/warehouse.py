@@ -6,19 +6,17 @@ cancellations and parcel events.
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.functions.contacts import match_name, match_phone
-from orderledger.functions.dates import with_first_time, with_times
+from orderledger.functions.dates import with_order_time, with_times
 from orderledger.functions.money import cents, number, or_zero, whole, with_vat, without_vat
 from orderledger.functions.text import cell, computed_once, first_match, or_else, sql_list, upper_ascii
 from orderledger.operators.allocation import give_remainder_to_last, share_of, weigh_lines
 from orderledger.rules import RuleBook
 from orderledger.schemas import WAREHOUSE_CELLS
-from orderledger.sources.feed import Feed, external_ids, firsts, named
+from orderledger.sources.feed import Feed, external_ids, firsts, named, parsed_rows
 
 STATUS_CELLS = ("order_status", "mkp_status", "shipment_status")
 ORDER_TIME_CELLS = ("created_at", "paid_at", "instructed_at")
@@ -82,7 +80,7 @@ class WarehouseFeed(Feed):
             "group_key", "route", "order_id", "cancelled", "order_ts", "amount_inc_vat", "shop_no", "chan_no",
             *("row_count", "rows_without_sku", *_EVENT_TIME_CELLS),
             F.expr("route AS source"),
-            F.to_date("order_ts").alias("order_date"),
+            "order_date",
             without_vat("amount_inc_vat", self.settings.vat_factor).alias("amount_ex_vat"),
             F.lit(False).alias("is_free"),
             F.expr("order_no AS mc_order_no"),
@@ -128,7 +126,7 @@ class WarehouseFeed(Feed):
             with_vat("amount_ex_vat", self.settings.vat_factor).alias("amount_inc_vat"),
         )
 
-    @cached_property
+    @parsed_rows
     def _keyed_rows(self) -> DataFrame:
         return self.rows.withColumns(
             {
@@ -140,7 +138,7 @@ class WarehouseFeed(Feed):
     def _routed(self, groups: DataFrame) -> DataFrame:
         """Read the cells of each group's first row, and add the group's ``route`` and ``order_id``."""
         labelled = self.rules.with_labels(
-            with_first_time(groups, "order_ts", *ORDER_TIME_CELLS),
+            with_order_time(groups, self.settings.order_day_start_hour, *ORDER_TIME_CELLS),
             marketplace=("marketplace", "channel_name"),
             **{f"{name}_ends": ("warehouse_cancel", name) for name in STATUS_CELLS},
         )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from orderledger import scratch
 from orderledger.operators import merge
+from orderledger.plans.common import rewrite_order_days
 from orderledger.sources.chat import ChatFeed
 from orderledger.sources.feed import file_names, union_all
 from orderledger.sources.warehouse import WarehouseFeed
-from orderledger.store import Store, days_of, on_days
+from orderledger.store import Store
 from orderledger.streaming.arrivals import process, read_arrivals
 
 _FEEDS = {"chat": ChatFeed, "warehouse": WarehouseFeed}
@@ -31,13 +32,8 @@ def _merge_batch(store: Store, batch: DataFrame) -> None:
     latest = merge.latest_orders(entries, file_names(names, "feed"), store.rules, store.settings)
 
     orders = store.table("shop_orders")
-    stored = orders.selectExpr("order_id", "batch_id AS stored_batch", "order_date AS stored_date", "true AS is_stored")
-    newer = scratch.materialize(
-        latest.join(stored, "order_id", "left").where("coalesce(batch_id >= stored_batch, true)")
-    )
-    left_days = newer.where("is_stored").selectExpr("stored_date AS order_date")
-    if days := days_of(newer.select("order_date").union(left_days)):
-        store.replace_days("shop_orders", merge.upsert_orders(orders.where(on_days(days)), newer), days)
+    newer = scratch.materialize(merge.not_outdated(latest, orders))
+    rewrite_order_days(store, merge.dates_touched(orders, newer), partial(merge.upsert_orders, latest=newer))
 
 
 def stream_order_upserts(

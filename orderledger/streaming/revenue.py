@@ -8,27 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderledger import scratch
 from orderledger.operators import audits, revenue
+from orderledger.operators.groups import broadcast_if_small, join_lookup
 from orderledger.settings import Settings
-from orderledger.sources.feed import union_all
 from orderledger.store import Store, days_of, on_days
 from orderledger.streaming.arrivals import process, read_arrivals
 
 _FIGURES = "current_figures"
 _REVENUE = "restated_revenue"
+_KEY = ["kind", "ref", "report_date"]
 
 
 def touched_dates(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFrame:
-    """The ``order_date`` of everything that these figures can affect. Days never affect each other."""
-    candidates = revenue.settlement_candidates(orders, settings)
-    looked_up = union_all(
-        [
-            candidates.selectExpr("order_date", "'settlement' AS kind", "explode_outer(refs) AS ref"),
-            candidates.selectExpr("order_date", "'factor' AS kind", "factor_ref AS ref").distinct(),
-            orders.where("order_date IS NOT NULL").selectExpr("order_date", "'override' AS kind", "order_id AS ref"),
-        ]
-    )
-    by_order = looked_up.join(figures, ["kind", "ref"], "left_semi").select("order_date")
-    return by_order.union(figures.where("kind = 'target'").select("report_date"))
+    """The ``order_date`` of everything that these stored figures can affect. Days never affect each other.
+
+    Targets name their day. For the other figures the orders are read once, and not at all if there are none.
+    """
+    dates = figures.where("kind = 'target'").selectExpr("report_date AS order_date")
+    by_ref = figures.where("kind != 'target'")
+    if by_ref.isEmpty():
+        return dates
+    looked_up = revenue.figures_looked_up(orders, settings)
+    return dates.union(looked_up.join(broadcast_if_small(by_ref), ["kind", "ref"], "left_semi").select("order_date"))
 
 
 def _reconciled(store: Store, orders: DataFrame, figures: DataFrame) -> DataFrame:
@@ -41,10 +41,12 @@ def _restate(store: Store, batch: DataFrame) -> None:
     if not store.has_written(_FIGURES):
         store.write(_REVENUE, _reconciled(store, orders, store.write(_FIGURES, revenue.current_figures(batch))))
         return
-    before, arrived = store.table(_FIGURES), scratch.materialize(revenue.current_figures(batch), reader=store.spark)
-    figures = store.write(_FIGURES, revenue.current_figures(before.union(arrived)))
-    if days := days_of(touched_dates(orders, figures.join(before, "input_id", "left_anti"), store.settings)):
-        store.replace_days(_REVENUE, _reconciled(store, orders.where(on_days(days)), figures), days)
+    arrived = scratch.materialize(revenue.current_figures(batch), reader=store.spark)
+    rivals = join_lookup(store.table(_FIGURES), broadcast_if_small(arrived.select(_KEY)), _KEY, "left_semi")
+    newer = scratch.materialize(revenue.current_figures(rivals.union(arrived)).join(rivals, "input_id", "left_anti"))
+    store.replace_keys(_FIGURES, newer.select(_KEY), newer)
+    if days := days_of(touched_dates(orders, newer, store.settings)):
+        store.replace_days(_REVENUE, _reconciled(store, orders.where(on_days(days)), store.table(_FIGURES)), days)
 
 
 def stream_revenue_restatement(

@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import date
 from functools import cache
 
-from tests.model.base import Row, cell, day, grouped, number0
+from tests.model.base import Row, cell, day, grouped, number0, tidy
 from tests.model.loading import Loading
 from tests.model.revenue import quotient, total
 

@@ -365,8 +365,8 @@ class Loading(Tables):
         for order in self.load_legacy_orders():
             yield order, order.owner, joined(order.source_channel, first(line.payment for line in order.lines))
         for order in self.load_day_sheet_orders():
-            cells = order.record
-            yield order, order.owner, joined(cells.channel, cells.payment) + (f" - {cells.promo}" if cells.promo else "")
+            promo = f" - {order.record.promo}" if order.record.promo else ""
+            yield order, order.owner, joined(order.record.channel, order.record.payment) + promo
         for order in self.load_leads_orders():
             yield order, order.record.staff, order.record.intro
 
@@ -376,8 +376,8 @@ class Loading(Tables):
             channel = (rule("channel", intro) if intro else rule("owner_channel", owner)) or "unknown"
             channel = "Telesales" if rule("staff_team", owner) == "telesales" else channel
             team = rule("channel_team", channel) or rule("staff_team", owner) or "other"
-            prepaid = owner == "Marketplace" or order.source in ("warehouse", "marketplace") or rule("marketplace", intro)
-            payment = "marketplace" if prepaid else rule("payment", intro) or "unknown"
+            prepaid = owner == "Marketplace" or order.source in ("warehouse", "marketplace")
+            payment = "marketplace" if prepaid or rule("marketplace", intro) else rule("payment", intro) or "unknown"
             place = order.feed, order.batch_id, order.at.get("sheet_no", 1), order.at.row_no, order.order_id
             yield *place, owner, intro or None, channel, rule("page", intro) or "none", team, payment
 

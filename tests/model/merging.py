@@ -59,6 +59,28 @@ class Merging(Loading):
         for key, rows in grouped(table.values(), lambda row: (row.order_date, row.source)).items():
             yield *key, len(rows), sum(row.batch_id is not None for row in rows), total(rows, "amount_inc_vat")
 
+    def file_effects(self):
+        """Per file that brings orders: their number, those left standing with their money, and those displaced."""
+
+        def file_of(order):
+            return f"{order.feed}_rows" if order.feed in ("chat", "warehouse") else "sheet_rows", order.batch_id
+
+        def remove(order_id, by):
+            displaced[file_of(by)] += table.pop(order_id, Row()).data_state == "pre_reconciled"
+
+        table, displaced = dict(self.orders_by_id()), Counter()
+        day_files = grouped(in_load_order(self.load_day_sheet_orders()), file_of).values()
+        for orders in [*([order] for order in in_load_order(self.incoming_orders())), *day_files]:
+            days = {order.order_date for order in orders if order.feed == "day_sheet"}
+            covered = days and [key for key, o in table.items() if o.source == "day_sheet" and o.order_date in days]
+            for order_id in [*covered, *(order.order_id for order in orders)]:
+                remove(order_id, by=orders[0])
+            table.update({order.order_id: order for order in orders})
+        standing = grouped(filter(lambda row: row.feed, table.values()), file_of)
+        for file, orders in grouped([*self.incoming_orders(), *self.load_day_sheet_orders()], file_of).items():
+            ids = {order.order_id for order in orders}
+            yield *file, len(ids), len(standing[file]), total(standing[file], "amount_inc_vat"), displaced[file]
+
     def source_lineage(self):
         """Without the open-ended mapping."""
         for o in [*self.incoming_orders(), *self.load_day_sheet_orders()]:

@@ -1,25 +1,33 @@
 """Every job with an exact result against the brute-force model and its SQL statement, on the messy shop."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
 
 from orderledger.catalog import jobs
 from tests.compare import Collected, assert_rows
+from tests.executed import physical_plan, stored_frames
 from tests.model import Model
 from tests.statements import STATEMENTS, stated_rows
 
 MODELLED = [job for name, job in jobs().items() if hasattr(Model, name) and name != "daily_run"]
-# Estimates, rankings, file decoding and the daily run have modules of their own.
+# Estimates, rankings, file decoding and the morning runs have modules of their own.
 TESTED_ELSEWHERE = {
-    *("daily_run", "workbook_scan", "source_classify", "stage_inbox", "load_batches", "revenue_report", "call_queue"),
-    *(
-        "approx_period_customers", "customers_in_range", "customer_rfm_scores", "repurchase_propensity",
-        "score_customers",
-    ),
+    "daily_run", "inbox_run", "workbook_scan", "source_classify", "stage_inbox", "load_batches", "revenue_report",
+    "call_queue", "approx_period_customers", "customers_in_range", "customer_rfm_scores", "repurchase_propensity",
+    "score_customers",
 }
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def intermediates():
+    with stored_frames() as frames:
+        yield frames
 
 
 @pytest.fixture(scope="module")
-def results(for_selected_jobs, spark, messy_dir):
+def results(for_selected_jobs, spark, messy_dir, intermediates):
     return for_selected_jobs(lambda job: Collected(job(spark, messy_dir)))
 
 
@@ -37,7 +45,7 @@ def test_job_returns_what_the_model_gives(job, results, model):
 @pytest.mark.parametrize("job", MODELLED, ids=lambda job: job.__name__)
 def test_plan_has_no_cross_join_and_no_row_at_a_time_python(job, results):
     plan = results[job].result().plan
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
@@ -45,3 +53,11 @@ def test_job_returns_what_its_sql_states(job, results, messy_dir):
     columns, rows = stated_rows(job, messy_dir)
     assert results[job].result().columns == columns
     assert_rows(results[job].result(), rows)
+
+
+def test_no_written_or_checkpointed_plan_has_an_unscalable_node(results, intermediates):
+    wait(results.values())
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        plans = list(pool.map(physical_plan, intermediates))
+    assert len(plans) >= len(results) // 2
+    assert not [plan for plan in plans if any(node in plan for node in UNSCALABLE_NODES)]
