@@ -22,7 +22,7 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, name: str, max_rows: int) -> DataFrame:
-    """Store ``doc_id``, ``label`` and the whole ``text`` of at most ``max_rows`` documents, drawn by a hash of the id."""
+    """Store ``doc_id``, ``label`` and the whole ``text`` of at most ``max_rows`` documents, drawn by hash."""
     texts = ids_and_texts(docs)
     present = known_labels(labels, name).join(texts.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)

@@ -73,7 +73,7 @@ def drop_template_lines(
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """What ``drop_template_lines`` would remove: each ``template`` with ``n_texts``, the different texts that have it."""
+    """What ``drop_template_lines`` would remove: each ``template``, with the ``n_texts`` that have it."""
     occurrences, shapes = _parse(docs, tree)
     wording = shapes.select("template_key", "template").distinct()
     return _recurring(occurrences, tree).join(wording, "template_key").select("template", "n_texts")
@@ -107,11 +107,9 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     )
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
     has_constant = F.exists("tokens", lambda token: token != WILDCARD)
-    lines = scratch.materialize(
-        numbered.withColumn("tokens", _tokens(F.col("line"))).select(
-            "doc_id", "text_key", "line_no", F.when(has_constant, leaf).alias("leaf"), F.xxhash64("tokens").alias("shape")
-        )
-    ).where("leaf IS NOT NULL")
+    hashes = {"leaf": F.when(has_constant, leaf), "shape": F.xxhash64("tokens")}
+    hashed = numbered.withColumn("tokens", _tokens(F.col("line"))).withColumns(hashes).drop("line", "tokens")
+    lines = scratch.materialize(hashed).where("leaf IS NOT NULL")
 
     n_texts = F.count_distinct("text_key").alias("n_texts")
     busy_leaves = lines.groupBy("leaf").agg(n_texts).where(F.col("n_texts") >= tree.min_texts).select("leaf")

@@ -76,7 +76,8 @@ def fit_logistic(
     scales = once_per_worker(shards.sparkSession, lambda: given)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        buckets, weights, intercept, n_rows = _fit_shard(labelled_blocks(batches, features), features, scales(), penalty)
+        blocks = labelled_blocks(batches, features)
+        buckets, weights, intercept, n_rows = _fit_shard(blocks, features, scales(), penalty)
         values = np.rint(np.append(weights, [intercept, 1]) * n_rows / _UNIT).astype(np.int64)
         yield np.append(buckets, [n_buckets, n_buckets + 1]), values
 

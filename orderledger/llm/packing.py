@@ -182,4 +182,5 @@ def _tokenize_in_queue_order(
 
     queue = F.zeroifnull(F.array_position(F.lit(list(sources)).cast("array<string>"), F.col("source")))
     ordered = in_text_order(texts.withColumn("queue", queue), "queue", "doc_id")
-    return scratch.materialize(map_batches(ordered, tokenize, _QUEUED_SCHEMA).withColumn("part", F.spark_partition_id()))
+    tokenized = map_batches(ordered, tokenize, _QUEUED_SCHEMA)
+    return scratch.materialize(tokenized.withColumn("part", F.spark_partition_id()))
