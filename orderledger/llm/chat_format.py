@@ -104,9 +104,11 @@ def format_conversations(
 
     def render(groups: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, part, members in groups:
+            context = context_turns if part else 0
+            if len(members) <= context:
+                continue
             escaped = [(template.escape_role(member["role"]), template.escape(member["text"])) for member in members]
             text, spans, rewrites_history = locate_turns(template.render, escaped)
-            context = context_turns if part else 0
             cut = spans[context][0]
             own = [
                 (member["role"], *(at - cut for at in span), member["role"] in loss_roles)
