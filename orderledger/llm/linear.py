@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderledger import scratch
-from orderledger.llm.arrays import Ragged
 from orderledger.llm.batches import map_batches, once_per_worker
 from orderledger.llm.fitting import log_loss, minimize, platt_scaling, sigmoid
 from orderledger.llm.labels import hashed_part
-from orderledger.llm.ngrams import NgramFeatures
+from orderledger.llm.ngrams import NgramFeatures, SparseRows
+
+LabelledBlocks = Iterator[tuple[SparseRows, np.ndarray]]
 
 _SHARD_BYTES = 4 * 2**20
 _FOLDS = 3
@@ -37,23 +38,19 @@ class NgramClassifier:
     intercept: float
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        sums = [
-            block.sums(self.weights.take(block.values), np.float64) * self.features.row_scales(block)
-            for block in self.features.blocks(texts)
-        ]
-        return np.concatenate(sums) + self.intercept
+        return np.concatenate([block.dot(self.weights) for block in self.features.blocks(texts)]) + self.intercept
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(self.margins(texts))
 
 
-def labelled_blocks(batches: Iterator[pa.RecordBatch], features: NgramFeatures) -> Iterator[tuple[Ragged, np.ndarray]]:
+def labelled_blocks(batches: Iterator[pa.RecordBatch], features: NgramFeatures) -> LabelledBlocks:
     """Blocks of features from batches of ``text`` and ``label``, each with its rows' labels."""
     for batch in batches:
         labels = batch["label"].to_numpy()
         for block in features.blocks(batch["text"]):
-            yield block, labels[: len(block)].copy()
-            labels = labels[len(block) :]
+            yield block, labels[: len(block.buckets)].copy()
+            labels = labels[len(block.buckets) :]
 
 
 def sum_by_bucket(rows: DataFrame, size: int) -> np.ndarray:
@@ -76,8 +73,7 @@ def fit_logistic(
     scales = once_per_worker(shards.sparkSession, lambda: given)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        blocks = labelled_blocks(batches, features)
-        buckets, weights, intercept, n_rows = _fit_shard(blocks, features, scales(), penalty)
+        buckets, weights, intercept, n_rows = _fit_shard(labelled_blocks(batches, features), scales(), penalty)
         values = np.rint(np.append(weights, [intercept, 1]) * n_rows / _UNIT).astype(np.int64)
         yield np.append(buckets, [n_buckets, n_buckets + 1]), values
 
@@ -115,29 +111,27 @@ def _margins(rows: DataFrame, model: NgramClassifier) -> DataFrame:
     return map_batches(rows, score, "doc_id long, label int, margin double")
 
 
-def _fit_shard(
-    blocks: Iterator[tuple[Ragged, np.ndarray]], features: NgramFeatures, scales: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray, float, int]:
+def _fit_shard(blocks: LabelledBlocks, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, float, int]:
     """The buckets that occur in a shard, their weights, the intercept and the number of rows."""
     rows, occurs = [], np.zeros(len(scales), bool)
     for block, labels in blocks:
-        scaled = block.where(scales.take(block.values) != 0)
-        occurs[scaled.values] = True
-        rows.append((scaled, features.row_scales(block), labels))
+        values = block.values * scales.take(block.buckets.values)
+        scaled = SparseRows(block.buckets.where(values != 0), values[values != 0])
+        occurs[scaled.buckets.values] = True
+        rows.append((scaled, labels))
     buckets, numbers = np.flatnonzero(occurs), np.cumsum(occurs, dtype=np.int32) - 1
-    for block, _, _ in rows:
-        block.values[:] = numbers.take(block.values)
-    inputs = np.append(scales[buckets].astype(np.float64), _INTERCEPT_FEATURE)
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, total, slopes = point * inputs, penalty * (point @ point) / 2, np.zeros(len(point))
-        for block, row_scales, labels in rows:
-            margins = block.sums(weights.take(block.values), np.float64) * row_scales + weights[-1]
-            loss, errors = log_loss(margins, labels)
-            slopes += np.bincount(block.values, np.repeat(errors * row_scales, block.lengths), len(point))
-            slopes[-1] += errors.sum()
+    for block, _ in rows:
+        block.buckets.values[:] = numbers.take(block.buckets.values)
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        total, gradient = penalty * (weights @ weights) / 2, penalty * weights
+        for block, labels in rows:
+            loss, errors = log_loss(block.dot(weights) + _INTERCEPT_FEATURE * weights[-1], labels)
+            gradient += block.weighted_sum(errors, len(weights))
+            gradient[-1] += _INTERCEPT_FEATURE * errors.sum()
             total += loss
-        return total, slopes * inputs + penalty * point
+        return total, gradient
 
-    weights = minimize(objective, len(inputs), steps=60, tolerance=1e-4) * inputs
-    return buckets, weights[:-1], weights[-1], sum(len(labels) for _, _, labels in rows)
+    weights = minimize(objective, len(buckets) + 1, steps=60, tolerance=1e-4)
+    n_rows = sum(len(labels) for _, labels in rows)
+    return buckets, weights[:-1] * scales[buckets], _INTERCEPT_FEATURE * weights[-1], n_rows

@@ -1,4 +1,4 @@
-"""Hashed word and character n-grams of whole texts, as sparse binary features."""
+"""Hashed word and character n-grams of whole texts, as sparse features."""
 
 from __future__ import annotations
 
@@ -20,6 +20,20 @@ _SPACE = is_space(np.arange(129, dtype=np.uint8))
 _PUNCTUATION_OR_SPACE = _SPACE | np.isin(np.arange(129), list(b'.,;:!?"()'))
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """The distinct ``buckets`` of each of some texts, and the ``values`` of those features in the same order."""
+
+    buckets: Ragged
+    values: np.ndarray
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        return self.buckets.sums(weights.take(self.buckets.values) * self.values, np.float64)
+
+    def weighted_sum(self, row_weights: np.ndarray, n_buckets: int) -> np.ndarray:
+        return np.bincount(self.buckets.values, np.repeat(row_weights, self.buckets.lengths) * self.values, n_buckets)
+
+
 @dataclass(frozen=True)
 class NgramFeatures:
     """Which n-grams a text has, hashed into ``2 ** bits`` buckets.
@@ -27,34 +41,36 @@ class NgramFeatures:
     A character n-gram is two or more code points of one word and the spaces around it. With ``plain_words``, case
     and sentence punctuation are ignored.
 
-    With ``unit_length``, a text's features are scaled to length 1, so that a score weighs the text as a whole.
-    Without it, a few words count as much in a long text as in a short one.
+    A feature is 1 if the text has it, so a few words count as much in a long text as in a short one. With
+    ``as_shares`` it is the root of its share of the text's n-grams, so a score weighs the text as a whole, whatever
+    its length.
     """
 
     char_sizes: tuple[int, ...]
     word_sizes: tuple[int, ...] = ()
     bits: int = 18
     plain_words: bool = False
-    unit_length: bool = False
+    as_shares: bool = False
 
     @property
     def n_buckets(self) -> int:
         return 1 << self.bits
 
-    def blocks(self, texts: pa.Array) -> Iterator[Ragged]:
-        """The distinct buckets of each text, for consecutive slices of ``texts``."""
+    def blocks(self, texts: pa.Array) -> Iterator[SparseRows]:
+        """The features of consecutive slices of ``texts``."""
         # A row number and a bucket share 32 bits, so that one fast sort finds the distinct buckets of all rows.
         for part in text_slices(texts, max_rows=(1 << (32 - self.bits)) - 1):
             part = pc.utf8_lower(part) if self.plain_words else part
             keys = np.concatenate([*self._char_keys(part), *self._word_keys(part)])
             keys.sort()
-            keys = keys[run_starts(keys)]
-            bounds = np.arange(len(part) + 1, dtype=np.uint32) << self.bits
-            yield Ragged((keys & (self.n_buckets - 1)).view(np.int32), np.searchsorted(keys, bounds))
-
-    def row_scales(self, block: Ragged) -> np.ndarray:
-        """The value of each of a row's features."""
-        return np.maximum(block.lengths, 1) ** -0.5 if self.unit_length else np.ones(len(block))
+            firsts = np.flatnonzero(run_starts(keys))
+            row_starts = np.searchsorted(keys, np.arange(len(part) + 1, dtype=np.uint32) << self.bits)
+            buckets = Ragged((keys[firsts] & (self.n_buckets - 1)).view(np.int32), np.searchsorted(firsts, row_starts))
+            if self.as_shares:
+                shares = np.diff(firsts, append=len(keys)) / np.repeat(np.diff(row_starts), buckets.lengths)
+                yield SparseRows(buckets, np.sqrt(shares, dtype=np.float32))
+            else:
+                yield SparseRows(buckets, np.ones(len(firsts), np.float32))
 
     def _char_keys(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Grow an n-gram from every position, one character a round, until it has taken in the space after its word."""

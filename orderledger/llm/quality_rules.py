@@ -17,7 +17,7 @@ from orderledger.llm.linear import NgramClassifier, fit_calibrated, fit_logistic
 from orderledger.llm.ngrams import NgramFeatures
 from orderledger.llm.text_statistics import TextCounts
 
-QUALITY_FEATURES = NgramFeatures(char_sizes=(2, 3), word_sizes=(1, 2), unit_length=True)
+QUALITY_FEATURES = NgramFeatures(char_sizes=(2, 3), word_sizes=(1, 2), as_shares=True)
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, probability double"
 
 

@@ -80,7 +80,7 @@ def _class_counts(shards: DataFrame, features: NgramFeatures) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         counts = np.zeros(2 * n_buckets, np.int64)
         for block, labels in labelled_blocks(batches, features):
-            np.add.at(counts, block.values + np.repeat(labels * n_buckets, block.lengths), 1)
+            np.add.at(counts, block.buckets.values + np.repeat(labels * n_buckets, block.buckets.lengths), 1)
         yield np.flatnonzero(counts), counts[counts > 0]
 
     return sum_by_bucket(map_batches(shards, count, "bucket int, value long"), 2 * n_buckets).reshape(2, n_buckets)
