@@ -158,13 +158,13 @@ class Store:
             return
         stored = self._read(name, parts, F.col(_FILE).alias("_file"))
         hit = join_lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
-        rows = [] if frame is None else [frame]
+        rows = [] if frame is None else [frame.select(stored.drop("_file").columns)]
         if files := {file for (file,) in hit.collect()}:
             others = join_lookup(stored.where(F.col("_file").isin(*files)), keys, keys.columns, "left_anti")
             rows.append(others.drop("_file"))
             parts = [left for part in parts if (left := self._without_files(part, files))]
         if rows:
-            self._add_small_part(name, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows), parts)
+            self._add_small_part(name, reduce(DataFrame.union, rows), parts)
 
     def replace_days(self, name: str, frame: DataFrame, days: Collection[str]) -> DataFrame:
         """Replace the rows whose ``order_date`` is in ``days``, and return the new ones as written.
