@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from orderledger.operators.groups import TASK_ROWS_SETTING
@@ -12,6 +13,10 @@ from tests.model import Model
 from tests.sessions import changed_settings, local_session
 from tests.shop import rule_rows, write_shop
 
+# Spark keeps the machine busy in the background, so the time of one example means nothing.
+hypothesis.settings.register_profile("untimed", deadline=None)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
