@@ -1,11 +1,11 @@
 """Groups of near-duplicate documents: candidates from an LSH forest, confirmed on full shingle sets.
 
-Documents with equal sets are first reduced to one. The forest's candidates are then confirmed in two passes, so
-that a group of ``n`` copies costs about ``2 n`` comparisons, not ``n ** 2``:
+Documents with equal sets are first reduced to one. Links are then confirmed in three passes, each among the groups
+that the one before left apart, so that a group of ``n`` copies costs about ``2 n`` comparisons, not ``n ** 2``:
 
 1. Each document is compared with its best neighbour, and in a crowded region also with the region's hub.
-2. Only pairs that are still in different groups follow. The forest doesn't list all pairs of a crowded region,
-   so where one still holds several groups, an exact prefix filter supplies the pairs that could join them.
+2. The forest's other pairs follow, and one more likely partner for documents that a crowd has left out.
+3. The forest doesn't list all pairs of a crowded region, so an exact prefix filter finds any link still missing there.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from orderledger import scratch
 from orderledger.llm.arrays import Ragged, from_matrix
 from orderledger.llm.batches import ids_and_texts, whole_text, with_text_columns
 from orderledger.llm.lsh_forest import Forest, neighbours, shingle_sets
+from orderledger.llm.prefix_filter import likeliest_partners, rare_prefixes, remaining_links
 from orderledger.operators.components import connected_components
 from orderledger.operators.groups import broadcast_if_small, join_lookup
 
@@ -53,9 +54,15 @@ def near_duplicate_groups(
 
         likeliest = _best_neighbours(pairs).unionByName(_hubs(crowds))
         groups = connected_components(_confirm(likeliest, sets, min_percent))
-        complete_leaves = pairs.where("crowded_region IS NULL").select("doc_id", "other_id")
-        rest = complete_leaves.unionByName(_crowd_pairs(crowds, sets, groups, min_percent))
-        groups = _merge(groups, _confirm(_across(rest, groups), sets, min_percent))
+
+        unsettled = broadcast_if_small(scratch.materialize(_unsettled(crowds, groups)))
+        crowd_sets = scratch.materialize(sets.join(unsettled, "doc_id"))
+        prefixes = rare_prefixes(crowd_sets, min_percent)
+        others = pairs.where("crowded_region IS NULL").select("doc_id", "other_id").union(likeliest_partners(prefixes))
+        groups = _merge(groups, _confirm(_across(others, groups), sets, min_percent))
+
+        regrouped = _with_group(prefixes.drop("group"), groups)
+        groups = _merge(groups, remaining_links(regrouped, crowd_sets.drop("group"), min_percent))
 
         by_set = _with_group(distinct_sets.select("set_key", "doc_id"), groups).drop("doc_id")
         rows = join_lookup(sketches, by_set, ["set_key"], "left")
@@ -148,40 +155,14 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Join the groups that ``links`` connect."""
     moves = connected_components(links.select("group", "other_group"))
+    if moves.isEmpty():
+        return groups
     moved = _with_group(groups, moves, "component").select("node", F.col("group").alias("component"))
-    return moved.unionByName(moves)
-
+    return scratch.materialize(moved.unionByName(moves))
 
-def _crowd_pairs(crowds: DataFrame, sets: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs from different groups that may be linked, among the members of regions with several groups.
 
-    Shingles that only one group has can't be shared, and the rest are put in order of rarity. A linked pair has a
-    first common shingle, and on both sides enough shingles must be left from there on to reach the similarity.
-    That bounds the size of a partner at each shingle (its ``reach``), which rules out documents that only share
-    boilerplate. At each shingle, the members of its largest group aren't compared with each other.
-    """
+def _unsettled(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``group`` of all members of crowded regions that hold several groups."""
     members = _with_group(crowds, groups)
-    is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
-    open_regions = members.groupBy("crowded_region").agg(is_mixed).where("is_mixed")
-    open_members = join_lookup(members, open_regions, ["crowded_region"]).select("doc_id", "group").distinct()
-    shingles = scratch.materialize(sets.join(open_members, "doc_id")).select(
-        "doc_id", "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
-
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), is_mixed).where("is_mixed")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    ranked = join_lookup(shingles, shared, ["shingle"]).withColumn("left", F.row_number().over(commonest_first))
-    prefixes = scratch.materialize(
-        ranked.where(f"100L * left >= {min_percent} * size").selectExpr(
-            "shingle", "doc_id", "group", "size", f"{100 + min_percent}L * left DIV {min_percent} - size AS reach"
-        )
-    )
-
-    per_group = prefixes.groupBy("shingle", "group").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    per_shingle = per_group.groupBy("shingle").agg(
-        F.max_by("group", F.struct("members", "group")).alias("largest"), F.min("size").alias("least_size")
-    )
-    outsiders = join_lookup(prefixes, per_shingle, ["shingle"]).where("group != largest AND reach >= least_size")
-    partners = prefixes.toDF("shingle", "other_id", "other_group", "other_size", "other_reach")
-    possible = "group != other_group AND other_size <= reach AND size <= other_reach"
-    return outsiders.join(partners, "shingle").where(possible).select("doc_id", "other_id")
+    mixed = members.groupBy("crowded_region").agg(F.expr("min(group) < max(group) AS mixed")).where("mixed")
+    return join_lookup(members, mixed, ["crowded_region"]).select("doc_id", "group").distinct()
