@@ -22,11 +22,21 @@ from orderledger.llm.quality_rules import apply_quality_rules, fit_quality_model
 from orderledger.llm.records import read_records, write_records
 from orderledger.llm.toxicity import fit_toxicity_model, score_toxicity
 
+# Parquet's usual row group, the smallest part of a file that a task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A small table in a few files is dealt out first, or a few cores would do all the work."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_lumped = len(docs.inputFiles()) < cores / 2 and scratch.size_in_bytes(docs) < _ROW_GROUP_BYTES
+    return docs.repartition(cores, "doc_id") if is_lumped else docs
+
+
 def is_held_out() -> Column:
     """Marks the fifth of all documents whose labels no model learns from, so that they can measure it."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
@@ -34,19 +44,19 @@ def is_held_out() -> Column:
 
 def training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The documents, and the labels that may be learnt from."""
-    return read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~is_held_out())
+    return read_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token records, and read back each one's place, length and checksum."""
     folder = f"{scratch.scratch_folder(spark)}/records-{uuid.uuid4().hex}"
-    write_records(read_table(spark, data_dir, "documents"), folder)
+    write_records(read_documents(spark, data_dir), folder)
     return read_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents, and return digests of each one's ids and decoded bytes."""
-    return encode_texts(read_table(spark, data_dir, "documents"), decode=True).select(
+    return encode_texts(read_documents(spark, data_dir), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -56,12 +66,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without its boilerplate lines, and how many lines it had and lost."""
-    cleaned = drop_template_lines(read_table(spark, data_dir, "documents"))
+    cleaned = drop_template_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
 
 
@@ -87,7 +97,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies, in sequences that all have the corpus's mixture of sources."""
-    return with_checksums(pack(read_table(spark, data_dir, "documents"))).drop("ids")
+    return with_checksums(pack(read_documents(spark, data_dir))).drop("ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
