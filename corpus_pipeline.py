@@ -20,7 +20,7 @@ from orderledger.llm.line_templates import drop_template_lines
 from orderledger.llm.near_duplicates import drop_near_duplicates
 from orderledger.llm.packing import pack
 from orderledger.llm.quality_rules import apply_quality_rules, fit_quality_model
-from orderledger.llm.queries import read_table, training_tables, with_checksums
+from orderledger.llm.queries import read_documents, training_tables, with_checksums
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = scratch.materialize(stage(spark, docs, sf_dir))
     return docs
