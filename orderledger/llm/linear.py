@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger import scratch
@@ -23,8 +23,8 @@ from orderledger.llm.ngrams import NgramFeatures, SparseRows
 
 LabelledBlocks = Iterator[tuple[SparseRows, np.ndarray]]
 
+FOLDS = 3
 _SHARD_BYTES = 4 * 2**20
-_FOLDS = 3
 # Weights are summed as integers of this resolution, so that the order of tasks doesn't change the model.
 _UNIT = 2.0**-30
 # A constant feature for the intercept. It is large so that the penalty hardly affects it.
@@ -82,24 +82,37 @@ def fit_logistic(
     return NgramClassifier(features, means[:n_buckets].astype(np.float32), float(means[n_buckets]))
 
 
-def fit_calibrated(sample: DataFrame, fit: Callable[[DataFrame], NgramClassifier]) -> NgramClassifier:
-    """The mean of classifiers that ``fit`` makes from all folds but one, scaled so that its scores are probabilities.
+def fold_of_row() -> Column:
+    return hashed_part(FOLDS, "fold")
 
-    The scaling is learnt from each row's margin under the classifier that didn't see it. ``sample`` must be of
-    bounded size, because those margins are collected.
+
+def fit_calibrated(
+    sample: DataFrame, fit: Callable[[DataFrame, list[int]], NgramClassifier], *, refit: bool = False
+) -> NgramClassifier:
+    """A classifier whose scores are probabilities. ``fit`` makes one from the shards of the listed folds.
+
+    Each fold is left out once, and the scaling is learnt from each row's margin under the classifier that didn't
+    see it. What is scaled is the mean of those classifiers or, with ``refit``, one more from all folds. ``sample``
+    must be of bounded size, because the margins are collected.
     """
     n_bytes = sample.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_shards = n_bytes * (_FOLDS - 1) // _FOLDS // _SHARD_BYTES + 1
+
+    def n_shards(n_folds: int) -> int:
+        return n_bytes * n_folds // FOLDS // _SHARD_BYTES + 1
+
+    def fit_folds(folds: list[int]) -> NgramClassifier:
+        count = n_shards(len(folds))
+        shards = sample.where(fold_of_row().isin(folds)).repartitionById(count, hashed_part(count, "shard"))
+        return fit(shards.sortWithinPartitions("doc_id"), folds)
 
     def hold_out(fold: int) -> tuple[NgramClassifier, pa.Table]:
-        in_fold = hashed_part(_FOLDS, "fold") == fold
-        shards = sample.where(~in_fold).repartitionById(n_shards, hashed_part(n_shards, "shard"))
-        model = fit(shards.sortWithinPartitions("doc_id"))
-        return model, _margins(sample.where(in_fold).coalesce(n_shards), model).toArrow()
+        model = fit_folds([other for other in range(FOLDS) if other != fold])
+        return model, _margins(sample.where(fold_of_row() == fold).coalesce(n_shards(FOLDS - 1)), model).toArrow()
 
-    models, tables = zip(*scratch.concurrently(sample.sparkSession, *(partial(hold_out, n) for n in range(_FOLDS))))
+    models, tables = zip(*scratch.concurrently(sample.sparkSession, *(partial(hold_out, n) for n in range(FOLDS))))
     unseen = pa.concat_tables(tables).sort_by("doc_id")
     slope, shift = platt_scaling(unseen["margin"].to_numpy(), unseen["label"].to_numpy())
+    models = [fit_folds(list(range(FOLDS)))] if refit else models
     weights = np.mean([model.weights for model in models], axis=0) * np.float32(slope)
     return NgramClassifier(models[0].features, weights, np.mean([model.intercept for model in models]) * slope + shift)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,7 +46,7 @@ def fit_quality_model(
     """
     with scratch.short_lived(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, max_rows)
-        return fit_calibrated(sample, partial(fit_logistic, features=features, penalty=penalty))
+        return fit_calibrated(sample, lambda shards, _: fit_logistic(shards, features, penalty))
 
 
 def apply_quality_rules(docs: DataFrame, model: NgramClassifier, limits: Thresholds = Thresholds()) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 from orderledger import scratch
 from orderledger.llm.batches import map_batches, once_per_worker, with_text_columns
 from orderledger.llm.labels import labelled_sample
-from orderledger.llm.linear import NgramClassifier, fit_calibrated, fit_logistic, labelled_blocks, sum_by_bucket
+from orderledger.llm.linear import (
+    FOLDS,
+    NgramClassifier,
+    fit_calibrated,
+    fit_logistic,
+    fold_of_row,
+    labelled_blocks,
+    sum_by_bucket,
+)
 from orderledger.llm.ngrams import NgramFeatures
 
 TOXICITY_FEATURES = NgramFeatures(char_sizes=tuple(range(4, 13)), bits=20, plain_words=True)
@@ -25,7 +34,7 @@ def fit_toxicity_model(
     *,
     max_rows: int = 8000,
     features: NgramFeatures = TOXICITY_FEATURES,
-    least_evidence: float = 10.0,
+    least_evidence: float = 7.0,
     penalty: float = 0.2,
 ) -> NgramClassifier:
     """Logistic regression on n-grams that are scaled by ``log_count_ratios``, calibrated to a probability.
@@ -33,16 +42,19 @@ def fit_toxicity_model(
     It learns from the whole texts of at most ``max_rows`` labelled documents. Null and contradictory labels are
     left out, and a repeated id counts once. Without a toxic example nothing is found toxic.
     """
-
-    def fit(shards: DataFrame) -> NgramClassifier:
-        ratios = log_count_ratios(*_class_counts(shards, features), least_evidence)
-        return fit_logistic(shards, features, penalty, ratios)
-
     with scratch.short_lived(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, max_rows)
         if sample.where("label = 1").isEmpty():
             return NgramClassifier(features, np.zeros(features.n_buckets, np.float32), -np.inf)
-        return fit_calibrated(sample, fit)
+        counting = (partial(_class_counts, sample.where(fold_of_row() == fold), features) for fold in range(FOLDS))
+        counts = scratch.concurrently(docs.sparkSession, *counting)
+
+        def fit(shards: DataFrame, folds: list[int]) -> NgramClassifier:
+            ratios = log_count_ratios(*sum(counts[fold] for fold in folds), least_evidence)
+            return fit_logistic(shards, features, penalty, ratios)
+
+        # A rare insult may have enough evidence only in all folds together.
+        return fit_calibrated(sample, fit, refit=True)
 
 
 def score_toxicity(docs: DataFrame, model: NgramClassifier, *, threshold: float = 0.5) -> DataFrame:
@@ -73,7 +85,7 @@ def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, least_evidence: float
     return ratios
 
 
-def _class_counts(shards: DataFrame, features: NgramFeatures) -> np.ndarray:
+def _class_counts(rows: DataFrame, features: NgramFeatures) -> np.ndarray:
     """For the labels 0 and 1, the number of texts that have each bucket."""
     n_buckets = features.n_buckets
 
@@ -83,4 +95,4 @@ def _class_counts(shards: DataFrame, features: NgramFeatures) -> np.ndarray:
             np.add.at(counts, block.buckets.values + np.repeat(labels * n_buckets, block.buckets.lengths), 1)
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    return sum_by_bucket(map_batches(shards, count, "bucket int, value long"), 2 * n_buckets).reshape(2, n_buckets)
+    return sum_by_bucket(map_batches(rows, count, "bucket int, value long"), 2 * n_buckets).reshape(2, n_buckets)
