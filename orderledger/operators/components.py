@@ -17,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     hub is never gathered in one task.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    edges = scratch.materialize(ends.where("node > parent").distinct())
+    edges = scratch.materialize_compactly(ends.where("node > parent").distinct())
     while not _are_stars(edges):
-        edges = scratch.materialize(_small_star(_large_star(edges)))
+        edges = scratch.materialize_compactly(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("parent", "component")
 
 

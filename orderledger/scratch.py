@@ -71,6 +71,17 @@ def materialize(frame: DataFrame, *, partition_by: str | None = None, reader: Sp
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+def materialize_compactly(frame: DataFrame) -> DataFrame:
+    """``materialize`` for jobs of many small steps, which would leave a tiny file per step and shuffle partition.
+
+    It writes at most one file per core or, if that is more, per megabyte of the tables that ``frame`` reads.
+    """
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    megabytes = sum(tables.apply(number).stats().sizeInBytes() for number in range(tables.size())) >> 20
+    files = max(frame.sparkSession.sparkContext.defaultParallelism, min(megabytes, 2**31 - 1))
+    return materialize(frame.coalesce(files))
+
+
 def materialize_together(spark: SparkSession, *builders: Callable[[], DataFrame]) -> DataFrame:
     """Build and store several frames side by side, and read them back as one table.
 

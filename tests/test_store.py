@@ -98,6 +98,12 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_small_step_is_stored_in_few_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    stored = scratch.materialize_compactly(spark.range(1000).repartition(3 * cores))
+    assert stored.count() == 1000 and len(stored.inputFiles()) <= cores
+
+
 def test_a_store_without_a_folder_leaves_nothing_behind_the_application(spark, shop):
     assert Store(spark, shop()).out_dir.startswith(scratch.scratch_folder(spark))
 
