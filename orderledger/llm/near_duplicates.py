@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderledger import scratch
 from orderledger.llm.arrays import Ragged, from_matrix
 from orderledger.llm.batches import ids_and_texts, whole_text, with_text_columns
 from orderledger.llm.lsh_forest import Forest, neighbours, shingle_sets
 from orderledger.llm.prefix_filter import likeliest_partners, rare_prefixes, remaining_links
 from orderledger.operators.components import connected_components
 from orderledger.operators.groups import broadcast_if_small, join_lookup
+from orderledger.scratch import checkpoint, materialize_compactly, short_lived
 
 
 def near_duplicate_groups(
@@ -41,22 +41,22 @@ def near_duplicate_groups(
     columns are ignored, and no rows give no rows.
     """
     texts = ids_and_texts(docs)
-    with scratch.short_lived(docs.sparkSession):
-        sketches = scratch.materialize(_sketch(texts, shingle_words, forest))
+    with short_lived(docs.sparkSession):
+        sketches = materialize_compactly(_sketch(texts, shingle_words, forest))
         distinct_sets = (
             sketches.where("set_key IS NOT NULL")
             .groupBy("set_key")
             .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("regions", "paths")))
         )
-        found = scratch.materialize(neighbours(distinct_sets, forest))
+        found = materialize_compactly(neighbours(distinct_sets, forest))
         pairs, crowds = found.where("other_id < doc_id"), found.where("other_id IS NULL")
         sets = _sets_of(texts, found.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")), shingle_words)
 
         likeliest = _best_neighbours(pairs).unionByName(_hubs(crowds))
         groups = connected_components(_confirm(likeliest, sets, min_percent))
 
-        unsettled = broadcast_if_small(scratch.materialize(_unsettled(crowds, groups)))
-        crowd_sets = scratch.materialize(sets.join(unsettled, "doc_id"))
+        unsettled = broadcast_if_small(materialize_compactly(_unsettled(crowds, groups)))
+        crowd_sets = materialize_compactly(sets.join(unsettled, "doc_id"))
         prefixes = rare_prefixes(crowd_sets, min_percent)
         others = pairs.where("crowded_region IS NULL").select("doc_id", "other_id").union(likeliest_partners(prefixes))
         groups = _merge(groups, _confirm(_across(others, groups), sets, min_percent))
@@ -67,7 +67,7 @@ def near_duplicate_groups(
         by_set = _with_group(distinct_sets.select("set_key", "doc_id"), groups).drop("doc_id")
         rows = join_lookup(sketches, by_set, ["set_key"], "left")
         rows = rows.select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
-        return scratch.checkpoint(rows.withColumn("kept", F.expr("doc_id <=> component_id")))
+        return checkpoint(rows.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -77,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     verdicts = near_duplicate_groups(docs, **options).where("doc_id IS NOT NULL")
     per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-    affected = scratch.materialize(per_id.where("NOT kept OR copies > 1"))
+    affected = materialize_compactly(per_id.where("NOT kept OR copies > 1"))
 
     def rows_by_id(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], how)
@@ -109,8 +109,8 @@ def _sets_of(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
         sets = shingle_sets(part, shingle_words)
         return (Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),)
 
-    wanted = texts.join(broadcast_if_small(scratch.materialize(ids.distinct())), "doc_id", "left_semi").distinct()
-    return scratch.materialize(with_text_columns(wanted, shingle, "shingles array<long>").drop("text"))
+    wanted = texts.join(broadcast_if_small(materialize_compactly(ids.distinct())), "doc_id", "left_semi").distinct()
+    return materialize_compactly(with_text_columns(wanted, shingle, "shingles array<long>").drop("text"))
 
 
 def _best_neighbours(pairs: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     if moves.isEmpty():
         return groups
     moved = _with_group(groups, moves, "component").select("node", F.col("group").alias("component"))
-    return scratch.materialize(moved.unionByName(moves))
+    return materialize_compactly(moved.unionByName(moves))
 
 
 def _unsettled(crowds: DataFrame, groups: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderledger import scratch
 from orderledger.llm.arrays import Ragged
 from orderledger.operators.groups import join_lookup
+from orderledger.scratch import materialize_compactly
 
 _BLOCK_SHINGLES = 2**20
 
@@ -37,7 +37,7 @@ def rare_prefixes(members: DataFrame, min_percent: int) -> DataFrame:
     )
     reach = f"{100 + min_percent}L * left DIV {min_percent} - size AS reach"
     prefixes = ranked.where(f"100L * left >= {min_percent} * size")
-    return scratch.materialize(prefixes.selectExpr("shingle", "doc_id", "group", "size", "private", reach))
+    return materialize_compactly(prefixes.selectExpr("shingle", "doc_id", "group", "size", "private", reach))
 
 
 def likeliest_partners(prefixes: DataFrame) -> DataFrame:
@@ -52,14 +52,14 @@ def remaining_links(prefixes: DataFrame, sets: DataFrame, min_percent: int) -> D
     Pairs are never listed. The outsiders of each largest group and their possible partners are dealt into blocks
     of bounded size, and a task compares one block of each on their full ``sets``.
     """
-    outsiders = scratch.materialize(_outsiders(prefixes))
+    outsiders = materialize_compactly(_outsiders(prefixes))
     if outsiders.isEmpty():
         return outsiders.selectExpr("group", "largest AS other_group").limit(0)
     contested = outsiders.groupBy("shingle", "largest").agg(F.expr("min(size) AS least"), F.expr("max(reach) AS most"))
     partners = join_lookup(prefixes, contested, ["shingle"]).where("reach >= least AND size <= most")
     columns = "largest", "doc_id", "group", "size"
     sides = outsiders.selectExpr(*columns, "true AS is_outsider").union(partners.selectExpr(*columns, "false"))
-    sides = scratch.materialize(sides.distinct())
+    sides = materialize_compactly(sides.distinct())
 
     grids = sides.groupBy("largest").agg(
         F.expr(f"sum(if(is_outsider, size, 0)) DIV {_BLOCK_SHINGLES} + 1 AS n_rows"),
