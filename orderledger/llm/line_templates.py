@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderledger import scratch
+from orderledger.functions.text import computed_once
 from orderledger.operators.groups import broadcast_if_small, join_lookup
 
 WILDCARD = "<*>"
@@ -68,7 +69,8 @@ def drop_template_lines(
             "n_dropped": F.zeroifnull(F.array_size(dropped)).cast("long"),
         }
     )
-    result = result.where(untouched | _text().rlike(r"\S")) if drop_emptied else result
+    if drop_emptied:
+        result = result.withColumn("text", computed_once(_text())).where(untouched | _text().rlike(r"\S"))
     return result.drop(key, dropped, lines)
 
 

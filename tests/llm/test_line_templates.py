@@ -54,11 +54,11 @@ def test_the_first_text_can_keep_its_lines_and_emptied_documents_can_go(document
     assert_rows(cleaned.select("doc_id", "text"), [(None, "no id"), (3, "third"), (2, "second\nshared line"), (5, "")])
 
 
-def test_a_text_can_lose_very_many_lines(documents):
-    texts = ["own line\n" + "menu entry\n" * 100_000 + "last", "menu entry"]
+def test_a_text_can_lose_and_keep_very_many_lines(documents):
+    texts = ["own line\nmenu entry\n" * 50_000 + "last", "menu entry"]
     cleaned = drop_template_lines(documents(texts), PAIRS, drop_emptied=True)
-    assert_rows(cleaned.select("text", "n_lines", "n_dropped"), [("own line\nlast", 100_002, 100_000)])
-    assert_rows(cleaned.select("text"), [("own line\nlast",)])
+    assert_rows(cleaned.select("n_lines", "n_dropped"), [(100_001, 50_000)])
+    assert_rows(cleaned.select("text"), [("own line\n" * 50_000 + "last",)])
 
 
 def test_odd_rows_pass_through(odd_docs, no_docs):
