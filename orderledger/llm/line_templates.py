@@ -55,7 +55,7 @@ def drop_template_lines(
     recurring = _recurring(occurrences, tree).select("template_key", "first_text")
     doomed = join_lookup(occurrences, recurring, ["template_key"])
     doomed = doomed.where("text_key != first_text") if keep_first else doomed
-    by_text = doomed.groupBy(F.col("text_key").alias(key)).agg(F.collect_list("line_no").alias(dropped))
+    by_text = doomed.groupBy(F.col("text_key").alias(key)).agg(F.collect_set("line_no").alias(dropped))
     marked = docs.join(broadcast_if_small(scratch.materialize(by_text)), _text_key() == F.col(key), "left")
 
     marked = marked.withColumn(lines, _lines())
