@@ -21,6 +21,7 @@ from orderledger.functions.dates import date_literal, month_text
 from orderledger.functions.money import cents, money, money_sum, ratio, without_vat
 from orderledger.functions.text import computed_once, non_empty, tidy
 from orderledger.operators.calibration import IS_RAW, Calibration, with_raw_buckets
+from orderledger.operators.groups import broadcast_if_small
 from orderledger.rules import RuleBook
 from orderledger.settings import DAY_TOTAL, Settings
 
@@ -135,6 +136,19 @@ def figures_looked_up(orders: DataFrame, settings: Settings) -> DataFrame:
     return kinds.selectExpr("order_date", "kind", "explode(keys) AS ref")
 
 
+def touched_dates(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFrame:
+    """The ``order_date`` of everything that these stored figures can affect. Days never affect each other.
+
+    Targets name their day. For the other figures the orders are read once, and not at all if there are none.
+    """
+    dates = figures.where("kind = 'target'").selectExpr("report_date AS order_date")
+    by_ref = figures.where("kind != 'target'")
+    if by_ref.isEmpty():
+        return dates
+    looked_up = figures_looked_up(orders, settings)
+    return dates.union(looked_up.join(broadcast_if_small(by_ref), ["kind", "ref"], "left_semi").select("order_date"))
+
+
 def settle(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFrame:
     """Layers 1 and 2, one row per eligible order. The first ref that has a settlement decides."""
     settlements = figures.where("kind = 'settlement'").selectExpr("ref", "amount AS paid")
@@ -164,10 +178,16 @@ def settle(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFra
     )
 
 
+def stated_amounts(register: DataFrame) -> DataFrame:
+    """All that revenue takes from the cancellations: the matched notices of hand-kept lists that state an amount."""
+    stating = register.where("source = 'manual' AND cancel_gross > 0 AND order_id IS NOT NULL")
+    return stating.select("order_id", "cancel_key", "cancel_gross", "file_name")
+
+
 def _manual_amounts(orders: DataFrame, figures: DataFrame, register: DataFrame, settings: Settings) -> DataFrame:
     """Add the evidence for layer 4: the amount ``listed`` in a ``cancel_file``, and the ``override``."""
     listed = (
-        register.where("source = 'manual' AND cancel_gross > 0 AND order_id IS NOT NULL")
+        stated_amounts(register)
         .where(F.lit(settings.use_cancel_amounts))
         .groupBy("order_id")
         .agg(

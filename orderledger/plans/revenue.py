@@ -12,22 +12,11 @@ from orderledger.functions.dates import between_dates
 from orderledger.operators import audits, revenue
 from orderledger.operators.calibration import Calibration, bucket_name
 from orderledger.operators.checks import LARGE_MOVE
-from orderledger.plans.common import REVENUE_NOTE, current_figures, current_orders, reported_revenue, revenue_version
+from orderledger.plans.common import current_figures, current_orders, reported_revenue
+from orderledger.plans.restatement import restate_revenue
 from orderledger.store import Store, days_of, on_days
 
 
-def rebuild_revenue(store: Store, *carry: str) -> DataFrame:
-    """Replace ``order_revenue``, ``revenue_ledger`` and ``revenue_by_rule``, and return the first.
-
-    Manual entries outlive a rebuild because they are derived from inputs that it never touches.
-    """
-    rebuilt = store.write("order_revenue", reported_revenue(store, *carry))
-    entries = revenue.ledger(rebuilt)
-    store.write_all(revenue_ledger=entries, revenue_by_rule=revenue.by_rule(entries))
-    store.notes[REVENUE_NOTE] = revenue_version(store)
-    return rebuilt
-
-
 def _calibration(store: Store) -> Calibration:
     """The calibration of just the orders it covers."""
     orders = current_orders(store).where(between_dates("order_date", None, store.settings.calibrate_until))
@@ -44,7 +33,7 @@ def reconcile_revenue(
     with Store(spark, data_dir, out_dir) as store:
         if not reconcile:
             store.settings = store.settings.without_reconciliation()
-        return rebuild_revenue(store).select(*revenue.REVENUE_COLUMNS)
+        return restate_revenue(store).select(*revenue.REVENUE_COLUMNS)
 
 
 def reported_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -134,6 +134,33 @@ class Store:
         inputs = [self.input_table(name).stamp() for name in names if name in schemas.TABLES]
         return sha256(repr([self.settings, inputs, *map(self._parts, names)]).encode()).hexdigest()
 
+    def snapshot(self, name: str) -> dict:
+        """A table's present state, which can be kept in ``notes`` to ask later what has changed."""
+        stamp = repr(self.input_table(name).stamp()) if name in schemas.TABLES else ""
+        return {"input": sha256(stamp.encode()).hexdigest(), "parts": [asdict(part) for part in self._parts(name)]}
+
+    def changed_days(self, name: str, since: dict) -> set[str] | None:
+        """The order dates replaced since a ``snapshot``, or None if the table has changed in another way."""
+        now = self.snapshot(name)
+        if now["input"] != since["input"]:
+            return None
+        before, after = ({part["path"]: _Part(**part) for part in state["parts"]} for state in (since, now))
+        if any(before[path].without_files != after[path].without_files for path in before.keys() & after.keys()):
+            return None
+        moved = [after.get(path) or before[path] for path in before.keys() ^ after.keys()]
+        if any(part.days is None for part in moved):
+            return None
+        return {day for part in moved for day in part.live_days}
+
+    def changed_rows(self, name: str, since: dict) -> tuple[DataFrame, DataFrame] | None:
+        """The parts that differ from a ``snapshot``, as they were and are; None if the input's files have changed."""
+        now = self.snapshot(name)
+        if now["input"] != since["input"]:
+            return None
+        gone = [_Part(**part) for part in since["parts"] if part not in now["parts"]]
+        added = [_Part(**part) for part in now["parts"] if part not in since["parts"]]
+        return self._read(name, gone), self._read(name, added)
+
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table, and return the rows as written."""
         return self._add_part(name, frame, kept=[])

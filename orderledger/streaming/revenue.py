@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderledger import scratch
 from orderledger.operators import audits, revenue
 from orderledger.operators.groups import broadcast_if_small, join_lookup
-from orderledger.settings import Settings
 from orderledger.store import Store, days_of, on_days
 from orderledger.streaming.arrivals import process, read_arrivals
 
@@ -18,19 +17,6 @@ _REVENUE = "restated_revenue"
 _KEY = ["kind", "ref", "report_date"]
 
 
-def touched_dates(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFrame:
-    """The ``order_date`` of everything that these stored figures can affect. Days never affect each other.
-
-    Targets name their day. For the other figures the orders are read once, and not at all if there are none.
-    """
-    dates = figures.where("kind = 'target'").selectExpr("report_date AS order_date")
-    by_ref = figures.where("kind != 'target'")
-    if by_ref.isEmpty():
-        return dates
-    looked_up = revenue.figures_looked_up(orders, settings)
-    return dates.union(looked_up.join(broadcast_if_small(by_ref), ["kind", "ref"], "left_semi").select("order_date"))
-
-
 def _reconciled(store: Store, orders: DataFrame, figures: DataFrame) -> DataFrame:
     reported = revenue.reconcile(orders, figures, store.table("cancellations"), store.rules, store.settings)
     return reported.select(*revenue.REVENUE_COLUMNS)
@@ -45,7 +31,7 @@ def _restate(store: Store, batch: DataFrame) -> None:
     rivals = join_lookup(store.table(_FIGURES), broadcast_if_small(arrived.select(_KEY)), _KEY, "left_semi")
     newer = scratch.materialize(revenue.current_figures(rivals.union(arrived)).join(rivals, "input_id", "left_anti"))
     store.replace_keys(_FIGURES, newer.select(_KEY), newer)
-    if days := days_of(touched_dates(orders, newer, store.settings)):
+    if days := days_of(revenue.touched_dates(orders, newer, store.settings)):
         store.replace_days(_REVENUE, _reconciled(store, orders.where(on_days(days)), store.table(_FIGURES)), days)
 
 
