@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,9 +23,31 @@ from orderledger.llm.linear import (
     labelled_blocks,
     sum_by_bucket,
 )
-from orderledger.llm.ngrams import NgramFeatures
+from orderledger.llm.ngrams import NgramFeatures, SparseRows
 
-TOXICITY_FEATURES = NgramFeatures(char_sizes=tuple(range(4, 13)), bits=20, plain_words=True)
+# Feature values are summed as integers of this resolution, so that the order of tasks doesn't change the counts.
+_COUNT_UNIT = 2.0**-10
+
+
+@dataclass(frozen=True)
+class DensityFeatures(NgramFeatures):
+    """An n-gram counts fully if a text has it once per ``passage_ngrams``, and down to ``least_value`` if rarer.
+
+    A long clean text has many suspect n-grams by chance, but each of them thinly. The least value keeps a few insults
+    from vanishing in a text of any length.
+    """
+
+    as_shares: bool = True
+    passage_ngrams: int = 1000
+    least_value: float = 0.4
+
+    def blocks(self, texts: pa.Array) -> Iterator[SparseRows]:
+        for block in super().blocks(texts):
+            density = np.minimum(block.values**2 * self.passage_ngrams, 1)
+            yield SparseRows(block.buckets, self.least_value + (1 - self.least_value) * density)
+
+
+TOXICITY_FEATURES = DensityFeatures(char_sizes=tuple(range(4, 13)), bits=20, plain_words=True)
 
 
 def fit_toxicity_model(
@@ -34,11 +57,13 @@ def fit_toxicity_model(
     *,
     max_rows: int = 8000,
     features: NgramFeatures = TOXICITY_FEATURES,
-    least_evidence: float = 7.0,
-    penalty: float = 0.2,
+    least_evidence: float = 4.0,
+    penalty: float = 2.0,
 ) -> NgramClassifier:
     """Logistic regression on n-grams that are scaled by ``log_count_ratios``, calibrated to a probability.
 
+    Only n-grams that lean towards the toxic class are used, so that harmless padding can't outweigh an insult.
+
     It learns from the whole texts of at most ``max_rows`` labelled documents. Null and contradictory labels are
     left out, and a repeated id counts once. Without a toxic example nothing is found toxic.
     """
@@ -51,7 +76,7 @@ def fit_toxicity_model(
 
         def fit(shards: DataFrame, folds: list[int]) -> NgramClassifier:
             ratios = log_count_ratios(*sum(counts[fold] for fold in folds), least_evidence)
-            return fit_logistic(shards, features, penalty, ratios)
+            return fit_logistic(shards, features, penalty, np.maximum(ratios, 0))
 
         # A rare insult may have enough evidence only in all folds together.
         return fit_calibrated(sample, fit, refit=True)
@@ -86,13 +111,15 @@ def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, least_evidence: float
 
 
 def _class_counts(rows: DataFrame, features: NgramFeatures) -> np.ndarray:
-    """For the labels 0 and 1, the number of texts that have each bucket."""
+    """For the labels 0 and 1, each feature summed over the texts."""
     n_buckets = features.n_buckets
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         counts = np.zeros(2 * n_buckets, np.int64)
         for block, labels in labelled_blocks(batches, features):
-            np.add.at(counts, block.buckets.values + np.repeat(labels * n_buckets, block.buckets.lengths), 1)
+            cells = block.buckets.values + np.repeat(labels * n_buckets, block.buckets.lengths)
+            np.add.at(counts, cells, (block.values / _COUNT_UNIT).astype(np.int64))
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    return sum_by_bucket(map_batches(rows, count, "bucket int, value long"), 2 * n_buckets).reshape(2, n_buckets)
+    sums = sum_by_bucket(map_batches(rows, count, "bucket int, value long"), 2 * n_buckets)
+    return sums.reshape(2, n_buckets) * _COUNT_UNIT

@@ -17,7 +17,7 @@ from orderledger.llm.labels import known_labels, labelled_sample
 from orderledger.llm.ngrams import NgramFeatures
 from orderledger.llm.quality_rules import apply_quality_rules, fit_quality_model
 from orderledger.llm.text_statistics import TextCounts
-from orderledger.llm.toxicity import fit_toxicity_model, log_count_ratios, score_toxicity
+from orderledger.llm.toxicity import DensityFeatures, fit_toxicity_model, log_count_ratios, score_toxicity
 from tests.compare import assert_rows
 from tests.llm.brute_force import base_counts, words
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, VOCABULARY, labelled_rows, with_insults
@@ -125,6 +125,13 @@ def test_ratios_follow_the_class_and_vanish_without_evidence():
     assert np.sign(log_count_ratios(clean, toxic, least_evidence=10)).tolist() == [1, -1, 0, 0, 0, 0]
 
 
+def test_an_ngram_counts_by_its_density_but_never_vanishes():
+    features = DensityFeatures(char_sizes=(3,), bits=24, passage_ngrams=10, least_value=0.25)
+    (block,) = features.blocks(pa.array(["x", "", "x" + " a" * 19, "x" + " a" * 9_999]))
+    values = [sorted(row.tolist()) for row in np.split(block.values, block.buckets.offsets[1:-1])]
+    assert values == [pytest.approx(row, abs=1e-3) for row in ([1], [], [0.625, 1], [0.25, 1])]
+
+
 def test_insults_at_the_end_of_a_very_long_text_are_found(models):
     ending = with_insults(random.Random(1), "the last few words")
     assert models["toxicity"].probabilities(pa.array([LONG_TEXT, f"{LONG_TEXT} {ending}"])).round().tolist() == [0, 1]
