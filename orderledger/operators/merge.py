@@ -218,7 +218,8 @@ def stored_links(orders: DataFrame) -> DataFrame:
 
 
 def loaded_links(entries: DataFrame) -> DataFrame:
-    return entries.where("outcome IN ('accepted', 'patch')").selectExpr("inline(external_ids)", "order_id", "batch_id")
+    linking = _with_optional_columns(entries, external_ids=EXTERNAL_IDS).where("outcome IN ('accepted', 'patch')")
+    return linking.selectExpr("inline(external_ids)", "order_id", "batch_id")
 
 
 def link_ids(known: DataFrame, entries: DataFrame) -> DataFrame:
