@@ -44,6 +44,8 @@ KNOWN_VALUES = {
 }
 # A value is looked up by its first bytes: as many of these as it has.
 _ANCHOR_WIDTHS = (18, 9, 6)
+# The shortest of those beginnings is also hashed into this many buckets, which bounds the broadcast list of them.
+_HEAD_BUCKETS = 2**21
 _CHUNK_BYTES = 16_384
 
 
@@ -94,24 +96,29 @@ def known_values(orders: DataFrame) -> DataFrame:
 def scan_values(files: DataFrame, orders: DataFrame) -> DataFrame:
     """Every known value that occurs anywhere in a file's text: ``file_id, kind, value``.
 
-    Both the values and the texts grow without bound, so neither is handed whole to a task. Text positions are
-    joined to *anchors*, the hashes of values' first bytes. An anchor lists only the lengths of its values, so a
-    common beginning costs one cut per length rather than one comparison per value. The cut-out candidates are
-    then joined to the values themselves, which makes the result exact.
+    Both the values and the texts grow without bound, so neither is handed whole to a task. One lookup dismisses
+    the text positions at which no value can begin. The rest are joined to *anchors*, the hashes of values' first
+    bytes. An anchor lists only the lengths of its values, so a common beginning costs one cut per length rather
+    than one comparison per value. The cut-out candidates are then joined to the values themselves, which makes the
+    result exact.
     """
     values = scratch.checkpoint(known_values(orders))
     width = " ".join(f"WHEN length(bytes) >= {width} THEN {width}" for width in _ANCHOR_WIDTHS)
+    anchor = f"xxhash64(substring(bytes, 1, CASE {width} END)) AS anchor"
     anchors = scratch.materialize(
         values.selectExpr("CAST(value AS BINARY) AS bytes")
-        .selectExpr(f"xxhash64(substring(bytes, 1, CASE {width} END)) AS anchor", "length(bytes) AS length")
+        .selectExpr(anchor, _head("bytes", "1"), "length(bytes) AS length")
         .distinct()
     )
     longest = anchors.agg(F.max("length")).first()[0] or 0
 
     chunks = _overlapping_chunks(files, max(_CHUNK_BYTES, longest), overlap=longest)
     hashes = ", ".join(f"xxhash64(substring(chunk, at, {width}))" for width in _ANCHOR_WIDTHS)
-    positions = chunks.selectExpr("*", "explode(sequence(1, least(length(chunk), step))) AS at").selectExpr(
-        "file_id", "start", "at", f"explode(array({hashes})) AS anchor"
+    positions = (
+        chunks.selectExpr("*", "explode(sequence(1, least(length(chunk), step))) AS at")
+        .selectExpr("*", _head("chunk", "at"))
+        .join(F.broadcast(anchors.select("head").distinct()), "head", "left_semi")
+        .selectExpr("file_id", "start", "at", f"explode(array({hashes})) AS anchor")
     )
     if not fits_broadcast(anchors):
         # Marts repeat themselves, so they have far fewer distinct hashes than positions, and few anchors among them.
@@ -128,6 +135,10 @@ def scan_values(files: DataFrame, orders: DataFrame) -> DataFrame:
     return found.selectExpr("file_id", "explode(split(kinds, ',')) AS kind", "value")
 
 
+def _head(column: str, position: str) -> str:
+    return f"pmod(hash(substring({column}, {position}, {min(_ANCHOR_WIDTHS)})), {_HEAD_BUCKETS}) AS head"
+
+
 def _overlapping_chunks(files: DataFrame, step: int, overlap: int) -> DataFrame:
     """Each text's UTF-8 bytes in pieces, so that one huge file is spread over tasks like many small ones."""
     texts = files.where("length(content) > 0").select("file_id", file_text().cast("binary").alias("bytes"))
