@@ -22,7 +22,8 @@ from orderledger.store import Store, days_of, on_days
 log = logging.getLogger(__name__)
 
 # Derived tables that lose an order's rows when the order is dropped.
-_ATTACHED_TABLES = ("order_links", "source_lineage", "order_revenue", "revenue_ledger")
+_ATTACHED_TABLES = ("order_links", "source_lineage")
+_REVENUE_TABLES = ("order_revenue", "revenue_ledger")
 _TRAFFIC_TABLES = ("traffic_files", "traffic_days", "traffic_pages")
 
 
@@ -49,8 +50,9 @@ class DayReload(NamedTuple):
         key = ["feed", "batch_id", "order_id"]
         return self.without_displaced(incoming).unionByName(incoming.join(self.survivors, key, "left_semi"))
 
-    def drop_attached_rows(self, store: Store) -> None:
-        written = filter(store.has_written, _ATTACHED_TABLES)
+    def drop_attached_rows(self, store: Store, *, revenue: bool = True) -> None:
+        """A job that goes on to restate the reloaded days can leave their ``revenue`` to that step."""
+        written = filter(store.has_written, _ATTACHED_TABLES + (_REVENUE_TABLES if revenue else ()))
         scratch.concurrently(store.spark, *(partial(store.replace_keys, name, self.displaced) for name in written))
 
 

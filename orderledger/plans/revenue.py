@@ -33,7 +33,7 @@ def reconcile_revenue(
     with Store(spark, data_dir, out_dir) as store:
         if not reconcile:
             store.settings = store.settings.without_reconciliation()
-        return restate_revenue(store).select(*revenue.REVENUE_COLUMNS)
+        return restate_revenue(store, whole=True).select(*revenue.REVENUE_COLUMNS)
 
 
 def reported_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
