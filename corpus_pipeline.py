@@ -39,8 +39,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines from all but the first text that has them, and drop documents left without words.
 
     Keeping the first matters here: a text with many near copies recurs line by line, and would vanish with them.
+    Near copies that would lose long lines go whole, since the next stage wouldn't recognise what is left of them.
     """
-    cleaned = drop_template_lines(_wrapped(docs), keep_first=True, drop_emptied=True)
+    cleaned = drop_template_lines(_wrapped(docs), keep_first=True, drop_emptied=True, copy_percent=75)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))

@@ -4,12 +4,16 @@ As in the Drain log parser (He et al., 2017), tokens that are plainly variable a
 its token count and its leading tokens to a *leaf*. Drain then clusters a leaf's lines one after another. Here a
 line's *template* comes from counts, so it doesn't depend on any order: the line keeps the tokens that most texts
 of its leaf have at the same position, and the others become wildcards.
+
+It takes several texts to tell a template or a short line from chance. A long line that two texts share word for
+word is no chance, so long lines are also counted by their *wording*, apart from the tree.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,63 +26,73 @@ WILDCARD = "<*>"
 # A token with a digit, a mail address or a URL in it.
 _VARIABLE_MARK = r"[0-9@]|://"
 _VARIABLE_TOKEN = rf"(?<!\S)\S*?(?:{_VARIABLE_MARK})\S*"
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """``leading_tokens`` choose the leaf, and a template keeps at least ``constant_percent`` of a line's tokens.
 
-    A template recurs if ``min_texts`` different texts have it. Exact copies of a document count once.
+    A template recurs if ``min_texts`` different texts have it. A line of at least ``long_tokens`` tokens, or with
+    ``long_chars`` characters in its tokens (some scripts have no spaces), recurs as soon as two different texts have
+    it word for word. Exact copies of a document count once.
     """
 
     leading_tokens: int = 2
     constant_percent: int = 70
     min_texts: int = 5
+    long_tokens: int = 8
+    long_chars: int = 50
 
 
 def drop_template_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = False, drop_emptied: bool = False
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    *,
+    keep_first: bool = False,
+    drop_emptied: bool = False,
+    copy_percent: int | None = None,
 ) -> DataFrame:
-    """Remove from ``text`` the lines whose template recurs, and add ``n_lines`` (before) and ``n_dropped``.
+    """Remove from ``text`` the lines that recur, and add ``n_lines`` (before) and ``n_dropped``.
 
     Lines end at ``\\n``, and tokens at ASCII white space. Blank lines stay, and so do lines that only repeat
     within one document or whose tokens are all variable. With ``keep_first``, a template's lines stay in the text
     with the smallest ``doc_id`` (nulls last, ties by a hash of the text), so no content leaves the corpus
     altogether. With ``drop_emptied``, documents that lose their last word are left out.
 
+    A near copy that loses its long lines leaves scraps that no longer look like a copy. With ``copy_percent``, a text
+    is left out whole if it is that similar to the first text with one of those lines. Similarity is that of
+    ``near_duplicate_groups``, between the texts without the tree's templates.
+
     A null text stays null and has no lines; an empty one has one. Long texts are handled whole. Rows with the same
     text get the same result, whatever their ids. Other columns pass through, except that those with the name of a
     new one are replaced. No rows give no rows.
     """
-    key, dropped, lines = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "dropped", "lines"))
-    occurrences, _ = _parse(docs, tree)
-    recurring = _recurring(occurrences, tree).select("template_key", "first_text")
-    doomed = join_lookup(occurrences, recurring, ["template_key"])
-    doomed = doomed.where("text_key != first_text") if keep_first else doomed
-    by_text = doomed.groupBy(F.col("text_key").alias(key)).agg(F.collect_set("line_no").alias(dropped))
-    marked = docs.join(broadcast_if_small(scratch.materialize(by_text)), _text_key() == F.col(key), "left")
-
-    marked = marked.withColumn(lines, _lines())
-    untouched, n_lines = F.col(dropped).isNull(), F.array_size(lines)
-    staying = F.array_except(F.sequence(F.lit(0), n_lines - 1), dropped)
-    cleaned = F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
-    result = marked.withColumns(
-        {
-            "text": F.when(untouched, _text()).otherwise(cleaned),
-            "n_lines": F.zeroifnull(n_lines).cast("long"),
-            "n_dropped": F.zeroifnull(F.array_size(dropped)).cast("long"),
-        }
-    )
-    if drop_emptied:
-        result = result.withColumn("text", computed_once(_text())).where(untouched | _text().rlike(r"\S"))
-    return result.drop(key, dropped, lines)
+    hashed = _hash_lines(docs, tree)
+    (occurrences, _), long_lines = _parse(hashed, docs, tree), _shared_long_lines(hashed)
+    templated = _doomed(occurrences, "template_key", tree.min_texts, keep_first)
+    if copy_percent is not None:
+        key = f"key_{uuid.uuid4().hex}"
+        templated = scratch.materialize(templated)
+        copies = scratch.materialize(_near_copies(docs, templated, long_lines, copy_percent).toDF(key))
+        docs = docs.join(broadcast_if_small(copies), _text_key() == F.col(key), "left_anti")
+        long_lines = long_lines.join(broadcast_if_small(copies), F.col("text_key") == F.col(key), "left_anti")
+    return _without_lines(docs, templated.union(_doomed(long_lines, "wording", 2, keep_first)), drop_emptied)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """What ``drop_template_lines`` would remove: each ``template``, with the ``n_texts`` that have it."""
-    occurrences, shapes = _parse(docs, tree)
-    wording = shapes.select("template_key", "template").distinct()
-    return _recurring(occurrences, tree).join(wording, "template_key").select("template", "n_texts")
+    """What ``drop_template_lines`` would remove: each ``template``, with the ``n_texts`` that have it.
+
+    A shared long line that none of the tree's templates covers is its own template.
+    """
+    hashed = _hash_lines(docs, tree)
+    occurrences, shapes = _parse(hashed, docs, tree)
+    covered = _recurring(occurrences, "template_key", tree.min_texts).join(shapes, "template_key")
+    templates = covered.select("template", "n_texts").distinct()
+
+    others = join_lookup(_shared_long_lines(hashed), covered.select("leaf", "shape"), ["leaf", "shape"], "left_anti")
+    examples = _with_example_line(_count_texts(others, "wording"), docs)
+    return templates.union(examples.select(F.array_join(_words(F.col("line")), " "), "n_texts"))
 
 
 def _text() -> Column:
@@ -93,44 +107,67 @@ def _text_key() -> Column:
     return F.unhex(F.md5(_text()))
 
 
-def _tokens(line: Column) -> Column:
-    masked = F.when(line.rlike(_VARIABLE_MARK), F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
-    return F.array_remove(F.split(masked, r"\s"), "")
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(line, r"\s"), "")
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines that may recur, with their ``template_key``; and the template of each of their *shapes*.
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by its ``words`` as they are written, and its masked ``tokens``."""
+    line = F.col("line")
+    masked = _words(F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD))
+    tokens = F.when(line.rlike(_VARIABLE_MARK), masked).otherwise(F.col("words"))
+    return lines.withColumn("words", _words(line)).withColumn("tokens", tokens).drop("line")
 
-    A shape is a sequence of masked tokens. Only hashes of lines are shuffled at first. A template lies within one
-    leaf, so leaves of too few texts are dismissed, and only one line per remaining shape is taken apart.
-    """
+
+def _hash_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Store the hashes of each line's ``leaf``, its ``shape`` (its masked tokens) and, if long, its ``wording``."""
     numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text").select(
         "doc_id", "text_key", F.posexplode(_lines()).alias("line_no", "line")
     )
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
     has_constant = F.exists("tokens", lambda token: token != WILDCARD)
-    hashes = {"leaf": F.when(has_constant, leaf), "shape": F.xxhash64("tokens")}
-    hashed = numbered.withColumn("tokens", _tokens(F.col("line"))).withColumns(hashes).drop("line", "tokens")
-    lines = scratch.materialize(hashed).where("leaf IS NOT NULL")
+    is_long = (F.size("words") >= tree.long_tokens) | (F.length(F.array_join("words", "")) >= tree.long_chars)
+    wording = F.xxhash64("words")
+    hashes = {"leaf": F.when(has_constant, leaf), "shape": F.xxhash64("tokens"), "wording": F.when(is_long, wording)}
+    hashed = _with_tokens(numbered).withColumns(hashes).drop("words", "tokens")
+    return scratch.materialize(hashed).where("leaf IS NOT NULL")
+
+
+def _shared_long_lines(lines: DataFrame) -> DataFrame:
+    """The long lines whose ``wording`` is in more than one text."""
+    long_lines, text = lines.where("wording IS NOT NULL"), F.xxhash64("text_key")
+    wordings = long_lines.groupBy("wording").agg((F.min(text) != F.max(text)).alias("is_shared"))
+    shared = scratch.materialize(wordings.where("is_shared").select("wording"))
+    return scratch.materialize(long_lines.join(broadcast_if_small(shared), "wording", "left_semi"))
+
+
+def _parse(lines: DataFrame, docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The lines whose template may recur, with their ``template_key``; and the template of each of their shapes.
 
+    Only hashes of lines are shuffled at first. A template lies within one leaf, so leaves of too few texts are
+    dismissed, and only one line per remaining shape is taken apart.
+    """
     n_texts = F.count_distinct("text_key").alias("n_texts")
     busy_leaves = lines.groupBy("leaf").agg(n_texts).where(F.col("n_texts") >= tree.min_texts).select("leaf")
     lines = scratch.materialize(lines.join(broadcast_if_small(scratch.materialize(busy_leaves)), "leaf", "left_semi"))
-    shapes = lines.groupBy("leaf", "shape").agg(n_texts, F.min(F.struct("text_key", "line_no")).alias("example"))
-    shapes = scratch.materialize(_generalise(_with_tokens(shapes, docs), tree))
+    shapes = _with_tokens(_with_example_line(_count_texts(lines, "leaf", "shape"), docs))
+    shapes = scratch.materialize(_generalise(scratch.materialize(shapes.drop("words")), tree))
     return lines.join(broadcast_if_small(shapes.drop("template")), ["leaf", "shape"]), shapes
 
 
-def _with_tokens(shapes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch each shape's tokens from its example line."""
-    wanted = shapes.groupBy("example.text_key").agg(
-        F.collect_list(F.struct("leaf", "shape", "n_texts", "example.line_no")).alias("wanted")
-    )
+def _count_texts(lines: DataFrame, *keys: str) -> DataFrame:
+    example = F.min(F.struct("text_key", "line_no"))
+    return lines.groupBy(*keys).agg(F.count_distinct("text_key").alias("n_texts"), example.alias("example"))
+
+
+def _with_example_line(counted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace each row's ``example`` by the ``line`` that it points to."""
+    kept = counted.drop("example").columns
+    wanted = counted.groupBy("example.text_key").agg(F.collect_list(F.struct(*kept, "example.line_no")).alias("wanted"))
     texts = docs.select(_text_key().alias("text_key"), "text")
     found = texts.join(broadcast_if_small(scratch.materialize(wanted)), "text_key")
     examples = found.select(_lines().alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    examples = examples.select("leaf", "shape", "n_texts", F.get("lines", "line_no").alias("line")).distinct()
-    return scratch.materialize(examples.withColumn("tokens", _tokens(F.col("line"))).drop("line"))
+    return examples.select(*kept, F.get("lines", "line_no").alias("line")).distinct()
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -158,8 +195,64 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
-    by_text = occurrences.groupBy("template_key", "text_key").agg(F.min("doc_id").alias("doc_id"))
+def _recurring(occurrences: DataFrame, key: str, min_texts: int) -> DataFrame:
+    by_text = occurrences.groupBy(key, "text_key").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))["text_key"]
-    counted = by_text.groupBy("template_key").agg(F.count("*").alias("n_texts"), first.alias("first_text"))
-    return counted.where(F.col("n_texts") >= tree.min_texts)
+    counted = by_text.groupBy(key).agg(F.count("*").alias("n_texts"), first.alias("first_text"))
+    return counted.where(F.col("n_texts") >= min_texts)
+
+
+def _doomed(occurrences: DataFrame, key: str, min_texts: int, keep_first: bool) -> DataFrame:
+    """The lines whose ``key`` is in ``min_texts`` different texts, with the first of those."""
+    recurring = _recurring(occurrences, key, min_texts).select(key, "first_text")
+    doomed = join_lookup(occurrences, recurring, [key]).select("text_key", "line_no", "first_text")
+    return doomed.where("text_key != first_text") if keep_first else doomed
+
+
+def _without_lines(docs: DataFrame, doomed: DataFrame, drop_emptied: bool = False) -> DataFrame:
+    key, dropped, lines = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "dropped", "lines"))
+    by_text = doomed.groupBy(F.col("text_key").alias(key)).agg(F.collect_set("line_no").alias(dropped))
+    marked = docs.join(broadcast_if_small(scratch.materialize(by_text)), _text_key() == F.col(key), "left")
+
+    marked = marked.withColumn(lines, _lines())
+    untouched, n_lines = F.col(dropped).isNull(), F.array_size(lines)
+    staying = F.array_except(F.sequence(F.lit(0), n_lines - 1), dropped)
+    cleaned = F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
+    result = marked.withColumns(
+        {
+            "text": F.when(untouched, _text()).otherwise(cleaned),
+            "n_lines": F.zeroifnull(n_lines).cast("long"),
+            "n_dropped": F.zeroifnull(F.array_size(dropped)).cast("long"),
+        }
+    )
+    if drop_emptied:
+        result = result.withColumn("text", computed_once(_text())).where(untouched | _text().rlike(r"\S"))
+    return result.drop(key, dropped, lines)
+
+
+def _near_copies(docs: DataFrame, templated: DataFrame, long_lines: DataFrame, percent: int) -> DataFrame:
+    """The keys of the texts that share ``percent`` of all their shingles with the first holder of a long line."""
+    later = _doomed(long_lines, "wording", 2, keep_first=True).join(templated, ["text_key", "line_no"], "left_anti")
+    pairs = scratch.materialize(later.select("text_key", "first_text").distinct())
+    paired = scratch.materialize(pairs.select(F.explode(F.array(*pairs.columns)).alias("text_key")).distinct())
+    texts = docs.select(_text_key().alias("text_key"), "text").join(broadcast_if_small(paired), "text_key", "left_semi")
+    own = scratch.materialize(_shingle_sets(_without_lines(texts.distinct(), templated)))
+    first = own.toDF("first_text", "first_shingles", "first_size")
+
+    # Sizes are compared first, or a huge text would be sent to every small one that quotes it.
+    sized = join_lookup(pairs, own.drop("shingles"), ["text_key"])
+    sized = join_lookup(sized, first.drop("first_shingles"), ["first_text"])
+    alike = sized.where(100 * F.least("size", "first_size") >= percent * F.greatest("size", "first_size"))
+    alike = join_lookup(alike, own.drop("size").hint("merge"), ["text_key"])
+    alike = join_lookup(alike, first.drop("first_size").hint("merge"), ["first_text"])
+    common = F.size(F.array_intersect("shingles", "first_shingles")).cast("long")
+    is_near = (100 + percent) * common >= percent * (F.col("size") + F.col("first_size"))
+    return alike.where(is_near).select("text_key").distinct()
+
+
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    words = texts.select("text_key", _words(F.translate("text", ascii_uppercase, ascii_lowercase)).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
+    sets = words.select("text_key", F.array_distinct(shingles).alias("shingles"))
+    return sets.withColumn("size", F.size("shingles").cast("long"))

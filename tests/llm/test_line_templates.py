@@ -42,6 +42,20 @@ def test_crowded_leaves_give_the_plain_version_s_lines_without_python_or_broadca
     assert not [node for node in ("Python", "Arrow", "Pandas") if node in plans]
 
 
+def test_by_default_a_long_line_goes_once_two_texts_share_it_word_for_word(documents):
+    long, unspaced = "this line of just eight words is shared", "这是一句没有空格的话" * 5
+    short, figures = "seven words are not long enough yet", "sales in the north rose by {} percent last year"
+    rests = [f"{short}\n{figures.format(n)}" for n in range(4)]
+    copied = "a long line that only exact copies of one text have\n" * 2
+    shared = [long, f" {long}\r", unspaced, unspaced]
+    texts = [*(f"{line}\n{rest}" for line, rest in zip(shared, rests)), copied, copied]
+    docs = documents(texts)
+    assert_rows(drop_template_lines(docs).select("doc_id", "text"), enumerate([*rests, copied, copied]))
+    firsts_kept = [texts[0], rests[1], texts[2], rests[3], copied, copied]
+    assert_rows(drop_template_lines(docs, keep_first=True).select("doc_id", "text"), enumerate(firsts_kept))
+    assert_rows(recurring_templates(docs), [(long, 2), (unspaced, 2)])
+
+
 def test_exact_copies_count_once_and_repeats_within_a_text_not_at_all(documents):
     texts = ["copied text\nwith two lines"] * 9 + ["again\nagain\nagain"]
     assert_rows(drop_template_lines(documents(texts), PAIRS).select("doc_id", "text"), enumerate(texts))
