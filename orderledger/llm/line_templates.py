@@ -56,9 +56,10 @@ def drop_template_lines(
     """Remove from ``text`` the lines that recur, and add ``n_lines`` (before) and ``n_dropped``.
 
     Lines end at ``\\n``, and tokens at ASCII white space. Blank lines stay, and so do lines that only repeat
-    within one document or whose tokens are all variable. With ``keep_first``, a template's lines stay in the text
-    with the smallest ``doc_id`` (nulls last, ties by a hash of the text), so no content leaves the corpus
-    altogether. With ``drop_emptied``, documents that lose their last word are left out.
+    within one document. A line whose tokens are all variable, such as a bare URL, recurs only word for word.
+    With ``keep_first``, a template's lines stay in the text with the smallest ``doc_id`` (nulls last, ties by a hash
+    of the text), so no content leaves the corpus altogether. With ``drop_emptied``, documents that lose their last
+    word are left out.
 
     A near copy that loses its long lines leaves scraps that no longer look like a copy. With ``copy_percent``, a text
     is left out whole if it is that similar to the first text with one of those lines. Similarity is that of
@@ -119,16 +120,22 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
     return lines.withColumn("words", _words(line)).withColumn("tokens", tokens).drop("line")
 
 
+def _has_constant() -> Column:
+    return F.size(F.array_remove("tokens", WILDCARD)) > 0
+
+
 def _hash_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Store the hashes of each line's ``leaf``, its ``shape`` (its masked tokens) and, if long, its ``wording``."""
+    """Store the hashes of each line's ``leaf``, its ``shape`` (its masked tokens) and, if long, its ``wording``.
+
+    Masking leaves nothing to tell all-variable lines apart, so each of their wordings has a leaf to itself.
+    """
     numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text").select(
         "doc_id", "text_key", F.posexplode(_lines()).alias("line_no", "line")
     )
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
-    has_constant = F.exists("tokens", lambda token: token != WILDCARD)
+    route, wording = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)), F.xxhash64("words")
+    leaf = F.when(_has_constant(), route).when(F.size("words") > 0, wording)
     is_long = (F.size("words") >= tree.long_tokens) | (F.length(F.array_join("words", "")) >= tree.long_chars)
-    wording = F.xxhash64("words")
-    hashes = {"leaf": F.when(has_constant, leaf), "shape": F.xxhash64("tokens"), "wording": F.when(is_long, wording)}
+    hashes = {"leaf": leaf, "shape": F.xxhash64("tokens"), "wording": F.when(is_long, wording)}
     hashed = _with_tokens(numbered).withColumns(hashes).drop("words", "tokens")
     return scratch.materialize(hashed).where("leaf IS NOT NULL")
 
@@ -151,6 +158,7 @@ def _parse(lines: DataFrame, docs: DataFrame, tree: TemplateTree) -> tuple[DataF
     busy_leaves = lines.groupBy("leaf").agg(n_texts).where(F.col("n_texts") >= tree.min_texts).select("leaf")
     lines = scratch.materialize(lines.join(broadcast_if_small(scratch.materialize(busy_leaves)), "leaf", "left_semi"))
     shapes = _with_tokens(_with_example_line(_count_texts(lines, "leaf", "shape"), docs))
+    shapes = shapes.withColumn("tokens", F.when(_has_constant(), F.col("tokens")).otherwise(F.col("words")))
     shapes = scratch.materialize(_generalise(scratch.materialize(shapes.drop("words")), tree))
     return lines.join(broadcast_if_small(shapes.drop("template")), ["leaf", "shape"]), shapes
 
@@ -177,7 +185,8 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     few texts can't recur, and gets no row.
     """
     n_constants = F.size(F.array_remove("tokens", WILDCARD)).cast("long")
-    sized = shapes.withColumn("needed", F.greatest(F.ceil(n_constants * tree.constant_percent / 100), F.lit(1)))
+    needed = F.greatest(F.ceil(n_constants * tree.constant_percent / 100), F.lit(1))
+    sized = shapes.withColumn("needed", F.least(needed, n_constants))
     cells = sized.select("leaf", "shape", "n_texts", "needed", F.posexplode("tokens").alias("position", "token"))
     cells = cells.withColumn("cell", F.xxhash64("leaf", "position", "token"))
     supports = cells.where(F.col("token") != WILDCARD).groupBy("cell").agg(F.sum("n_texts").alias("support"))

@@ -110,14 +110,17 @@ def deficit_round_robin(queues, quanta):
 
 def recurring_lines(texts, tree):
     """For each distinct text, its recurring templates by line number."""
-    shapes, long_lines = {}, {}
+    shapes, wordings, needed = {}, {}, {}
     for text in set(texts) - {None}:
         for line_no, line in enumerate(text.split("\n")):
             shape = tuple("<*>" if re.search("[0-9@]|://", token) else token for token in words(line))
+            wording = wordings[text, line_no] = " ".join(words(line))
             if set(shape) - {"<*>"}:
                 shapes[text, line_no] = shape
+            elif shape:
+                needed[wording] = tree.min_texts
             if len(shape) >= tree.long_tokens or len("".join(words(line))) >= tree.long_chars:
-                long_lines[text, line_no] = " ".join(words(line))
+                needed[wording] = min(2, tree.min_texts)
 
     def cells(shape):
         return [(len(shape), shape[: tree.leading_tokens], at, token) for at, token in enumerate(shape)]
@@ -132,13 +135,14 @@ def recurring_lines(texts, tree):
         return " ".join(cell[-1] if support[cell] >= least else "<*>" for cell in cells(shape))
 
     n_texts = Counter(found for _, found in {(text, template(shape)) for text, shape in held})
-    holders = Counter(line for _, line in {(text, line) for (text, _), line in long_lines.items()})
+    holders = Counter(line for _, line in {(text, line) for (text, _), line in wordings.items()})
     recurring = defaultdict(dict)
+    for (text, line_no), wording in wordings.items():
+        if holders[wording] >= needed.get(wording, math.inf):
+            recurring[text][line_no] = wording
     for (text, line_no), shape in shapes.items():
         if n_texts[template(shape)] >= tree.min_texts:
             recurring[text][line_no] = template(shape)
-        elif holders[long_lines.get((text, line_no))] > 1:
-            recurring[text][line_no] = long_lines[text, line_no]
     return recurring
 
 

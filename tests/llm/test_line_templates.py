@@ -56,6 +56,14 @@ def test_by_default_a_long_line_goes_once_two_texts_share_it_word_for_word(docum
     assert_rows(recurring_templates(docs), [(long, 2), (unspaced, 2)])
 
 
+def test_lines_of_only_variable_tokens_recur_word_for_word(documents):
+    footers = ["https://example.org/terms", "help@example.org 555-0100", "版权所有2026示例公司", "<*>"]
+    bodies = [f"https://example.org/{n}\n\n1 2 3 4 5 6 7 8 9 {n}\n{n // 4}" for n in range(5)]
+    docs = documents(["\n".join([body, *footers]) for body in bodies])
+    assert_rows(drop_template_lines(docs).select("doc_id", "text"), enumerate(bodies))
+    assert_rows(recurring_templates(docs), [(footer, 5) for footer in footers])
+
+
 def test_exact_copies_count_once_and_repeats_within_a_text_not_at_all(documents):
     texts = ["copied text\nwith two lines"] * 9 + ["again\nagain\nagain"]
     assert_rows(drop_template_lines(documents(texts), PAIRS).select("doc_id", "text"), enumerate(texts))
