@@ -3,6 +3,7 @@
 Every source is a queue of tokens, and the queues are served by deficit round-robin (Shreedhar and Varghese, 1995).
 In each round a queue earns its share of one window, sends the whole tokens that it can afford, and carries the
 rest as its deficit. What the queues send is one stream, which is cut into sequences.
+Sources that share a queue take turns again within what it sends each round, so each keeps its own share.
 
 Documents may be cut anywhere, so the state after any round has a closed form. Each task works out the deficits
 that all earlier partitions leave behind, and no task waits for another.
@@ -26,7 +27,7 @@ from orderledger.llm.tokenizing import ID_TYPE, document_encoder
 PIECE_SCHEMA = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 )
-_QUEUED_SCHEMA = "doc_id long, source string, queue int, before long, doc_tokens long, id_bytes int, ids binary"
+_QUEUED_SCHEMA = "doc_id long, source string, before long, doc_tokens long, id_bytes int, ids binary"
 # Quanta and deficits count 1/65536 tokens, which keeps them exact in 64 bits up to 2**47 tokens a queue.
 _FRACTION_BITS = 16
 _TOKENS_PER_SLICE = 2**20
@@ -71,6 +72,64 @@ class RoundRobin:
         return doc[interrupted], (own - firsts[doc])[interrupted], (own + others)[interrupted]
 
 
+@dataclass(frozen=True)
+class SharedQueue:
+    """The order within queue 0 of ``schedule``. Laid end to end, its sources' tokens begin at ``offsets``.
+
+    What the queue has sent is split between two halves of its sources in the ratio of their totals, and so on down
+    to single sources. Each halving is off by less than a token, and the work grows with the number of halvings only.
+    """
+
+    schedule: RoundRobin
+    offsets: np.ndarray
+
+    def round_of(self, source: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The round in which a source sends its token number ``token``."""
+        for lower, both, is_upper in self._halves(source, self._levels):
+            in_lower = -_scaled(-token - 1, both, np.where(is_upper, both, lower)) - 1
+            token = _scaled(in_lower, both, np.where(is_upper, both - lower, both))
+        return self.schedule.round_of(0, token)
+
+    def sent(self, source: np.ndarray, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that a source sends in the first ``rounds`` rounds, and those of all sources before it."""
+        own, earlier = self.schedule.sent(0, rounds), np.zeros_like(rounds)
+        for lower, both, is_upper in self._halves(source, self._levels[::-1]):
+            by_lower = _scaled(own, lower, both)
+            own, earlier = np.where(is_upper, own - by_lower, by_lower), earlier + by_lower * is_upper
+        return own, earlier
+
+    def runs(self, sources: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut documents, given by their places in their sources, into runs that are unbroken in the queue.
+
+        Returns each run's document, its start in that document, and its place in the queue.
+        """
+        first_rounds = self.round_of(sources, firsts)
+        n_rounds = self.round_of(sources, firsts + lengths - 1) - first_rounds + 1
+        doc, nth = expand(np.minimum(n_rounds, lengths))
+        source, first, round_no = sources[doc], firsts[doc], first_rounds[doc] + nth
+        # A small source sits out most rounds, so its rounds are found from its tokens.
+        sparse = (n_rounds > lengths)[doc]
+        round_no[sparse] = self.round_of(source[sparse], (first + nth)[sparse])
+
+        (own, earlier), (own_after, earlier_after) = self.sent(source, round_no), self.sent(source, round_no + 1)
+        others = self.schedule.sent(0, round_no) - own + earlier_after - earlier
+        sending = np.flatnonzero(own_after > own)
+        interrupted = sending[run_starts(doc[sending]) | run_starts(others[sending])]
+        own = np.maximum(own, first)
+        return doc[interrupted], (own - first)[interrupted], (own + others)[interrupted]
+
+    @property
+    def _levels(self) -> range:
+        return range((len(self.offsets) - 2).bit_length())
+
+    def _halves(self, source: np.ndarray, levels: range) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each level, the tokens in the lower half of a source's group and in both, and which half it is in."""
+        for level in levels:
+            lowest = source >> (level + 1) << (level + 1)
+            start, middle, stop = (self.offsets.take(lowest + (half << level), mode="clip") for half in range(3))
+            yield middle - start, stop - start, source >> level & 1 == 1
+
+
 def pack(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -89,35 +148,46 @@ def pack(
 
     Each window of ``window_sequences`` sequences has the target mixture; a wider one cuts documents less often.
     ``shares`` gives sources their parts of 1, and all other sources share one queue with the part that is left.
-    When a queue runs dry, the rest keep their ratios. By default the ``max_queues`` sources with most documents
-    have queues, and the target is the mixture of the corpus, so that all run dry together.
+    When a queue runs dry, the rest keep their ratios. By default the ``max_queues`` sources with most tokens
+    have queues, and the target is the mixture of the corpus, so that all run dry together. However many sources the
+    shared queue has, it mixes them in the ratio of their tokens.
 
-    A queue is in ``doc_id`` order, nulls first; rows with the same id are all packed, ordered by a hash of their
+    A source is in ``doc_id`` order, nulls first; rows with the same id are all packed, ordered by a hash of their
     texts. A null source is in the shared queue. A null or empty text is just ``end_id``, and a long one spans
     many sequences. Other columns are ignored, and no rows give no pieces.
     """
     if shares is not None and (min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9):
         raise ValueError("shares must not be negative or add up to more than 1")
     texts = ids_and_texts(docs, F.col("source").cast("string").alias("source"))
-    sources = sorted(_largest_sources(texts, max_queues) if shares is None else shares)
-    queued = _tokenize_in_queue_order(texts, sources, tokenizer_file, end_id)
-
-    # Parts are ranges of the queues laid end to end, so there are at most as many sums as parts plus queues.
-    sums = queued.groupBy("part", "queue").agg(F.sum("doc_tokens")).collect()
-    totals = np.zeros(len(sources) + 1, np.int64)
-    part_sizes = np.zeros(max((part for part, _, _ in sums), default=0) + 1, np.int64)
-    for part, queue, tokens in sums:
-        part_sizes[part] += tokens
-        totals[queue] += tokens
-    part_starts, queue_starts = offsets_of(part_sizes), offsets_of(totals)
-    targets = totals if shares is None else np.array([max(1 - sum(shares.values()), 0), *map(shares.get, sources)])
+    named = sorted(shares or ())
+    queued = _tokenize_in_source_order(texts, tokenizer_file, end_id)
+
+    part_sizes, source_sizes, queues, is_null = _count_tokens(queued, named)
+    if shares is None:
+        by_size = np.argsort(-source_sizes, kind="stable")
+        largest = np.sort(by_size[~is_null[by_size]][:max_queues])
+        queues[largest] = np.arange(len(largest)) + 1
+    totals = _sums_by(queues, source_sizes, len(named) + 1)
+    part_starts, source_starts = offsets_of(part_sizes), offsets_of(source_sizes)
+    targets = totals if shares is None else np.array([max(1 - sum(shares.values()), 0), *map(shares.get, named)])
     schedule = RoundRobin.for_mixture(totals, targets, sequence_length * window_sequences)
+    shared_queue = SharedQueue(schedule, offsets_of(source_sizes * (queues == 0)))
+
+    def runs(doc_starts: np.ndarray, doc_offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        sources = np.searchsorted(source_starts, doc_starts, "right") - 1
+        firsts, lengths = doc_starts - source_starts[sources], np.diff(doc_offsets)
+        sharing, alone = np.flatnonzero(queues[sources] == 0), np.flatnonzero(queues[sources])
+        doc, starts, places = shared_queue.runs(sources[sharing], firsts[sharing], lengths[sharing])
+        in_queues = np.hstack([[sharing[doc], starts, places], [alone, np.zeros_like(alone), firsts[alone]]])
+        doc, starts, places = in_queues[:, np.argsort(in_queues[0], kind="stable")]
+        lengths = np.diff(doc_offsets[doc] + starts, append=doc_offsets[-1])
+        run, skipped, positions = schedule.runs(queues[sources[doc]], places, lengths)
+        return doc[run], starts[run] + skipped, positions
 
     def cut(batch: pa.RecordBatch) -> Sequence:
-        queues = batch["queue"].to_numpy()
-        firsts = part_starts[batch["part"].to_numpy()] + batch["before"].to_numpy() - queue_starts[queues]
+        doc_starts = part_starts[batch["part"].to_numpy()] + batch["before"].to_numpy()
         ids = Ragged.from_arrow(batch["ids"], f"<u{batch['id_bytes'][0]}")
-        doc, starts, positions = schedule.runs(queues, firsts, ids.lengths)
+        doc, starts, positions = runs(doc_starts, ids.offsets)
         ends = positions + np.diff(ids.offsets[doc] + starts, append=len(ids.values))
         run, nth = expand((ends - 1) // sequence_length - positions // sequence_length + 1)
         sequence_ids = positions[run] // sequence_length + nth
@@ -158,17 +228,31 @@ def assemble_sequences(pieces: DataFrame, *, sequence_length: int = 2048, pad_id
     )
 
 
-def _largest_sources(texts: DataFrame, count: int) -> list[str]:
-    sizes = texts.where(F.col("source").isNotNull()).groupBy("source").count()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(count)]
+def _scaled(values: np.ndarray, times: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """``values * times // by``. The products may wrap around, but their small difference is exact."""
+    estimate = (values * (times / by)).astype(np.int64)
+    return estimate + (values * times - estimate * by) // by
 
 
-def _tokenize_in_queue_order(
-    texts: DataFrame, sources: Sequence[str], tokenizer_file: str | None, end_id: int
-) -> DataFrame:
+def _sums_by(groups: np.ndarray, values: np.ndarray, min_groups: int = 0) -> np.ndarray:
+    sums = np.zeros(max(groups.max(initial=-1) + 1, min_groups), np.int64)
+    np.add.at(sums, groups, values)
+    return sums
+
+
+def _count_tokens(queued: DataFrame, named: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """Each part's tokens; and each source's tokens, its place in ``named`` from 1 (else 0), and whether it is null."""
+    tokens, source = F.sum("doc_tokens").alias("tokens"), F.col("source")
+    place = F.zeroifnull(F.array_position(F.lit(list(named)).cast("array<string>"), source))
+    parts = queued.groupBy("part").agg(tokens).toArrow()
+    sources = queued.groupBy(source).agg(tokens).orderBy(source).select("tokens", place, source.isNull()).toArrow()
+    return _sums_by(*(column.to_numpy() for column in parts)), *(column.to_numpy().copy() for column in sources)
+
+
+def _tokenize_in_source_order(texts: DataFrame, tokenizer_file: str | None, end_id: int) -> DataFrame:
     """Store each document's ids with its ``part`` of the sorted corpus and the tokens ``before`` it in that part.
 
-    Queue 0 is the shared one. The bounds of the parts are sampled, so they have to be fixed by writing them.
+    The bounds of the parts are sampled, so they have to be fixed by writing them.
     """
     encoder = document_encoder(texts.sparkSession, tokenizer_file, end_id)
 
@@ -176,11 +260,9 @@ def _tokenize_in_queue_order(
         before = 0
         for batch in batches:
             ids = encoder()(batch["text"])
-            keys, id_bytes = batch.select(["doc_id", "source", "queue"]), np.full(len(ids), ids.values.itemsize)
+            keys, id_bytes = batch.select(["doc_id", "source"]), np.full(len(ids), ids.values.itemsize)
             yield *keys.columns, before + ids.offsets[:-1], ids.lengths, id_bytes, ids.to_binary()
             before += len(ids.values)
 
-    queue = F.zeroifnull(F.array_position(F.lit(list(sources)).cast("array<string>"), F.col("source")))
-    ordered = in_text_order(texts.withColumn("queue", queue), "queue", "doc_id")
-    tokenized = map_batches(ordered, tokenize, _QUEUED_SCHEMA)
+    tokenized = map_batches(in_text_order(texts, "source", "doc_id"), tokenize, _QUEUED_SCHEMA)
     return scratch.materialize(tokenized.withColumn("part", F.spark_partition_id()))

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderledger.llm.packing import RoundRobin, assemble_sequences, pack
+from orderledger.llm.packing import RoundRobin, SharedQueue, assemble_sequences, pack
 from tests.llm.brute_force import deficit_round_robin, id_bytes, library_ids
 from tests.llm.corpus import ODD_ROWS, prose
 
@@ -62,6 +62,47 @@ def test_by_default_every_window_has_the_mixture_of_the_corpus(documents, window
         assert all(abs(held[source] - window * totals[source] / len(stream)) < len(totals) for source in totals)
 
 
+def test_sources_beyond_the_queues_keep_their_shares(documents):
+    rows = [(n, " a" * (150 + n // 2), f"site {n // 2}") for n in range(200)] + [(200, " b" * 20_000, "books")]
+    stream = stream_of(pack(documents(rows)), 2048)
+    totals = Counter(source for source, *_ in stream)
+    assert sorted(stream, key=lambda token: token[0]) == sorted(tokens_of(rows))
+    for start in range(0, len(stream) - 2 * 2048, 2048):
+        held = Counter(source for source, *_ in stream[start : start + 2048])
+        assert abs(held["books"] - 2048 * totals["books"] / len(stream)) < 65
+        so_far = Counter(source for source, *_ in stream[: start + 2048])
+        for source, total in totals.items():
+            per_window = 2048 * total / len(stream)
+            assert abs(so_far[source] - per_window * (start // 2048 + 1)) < per_window + 4
+
+
+@given(st.lists(st.lists(st.integers(1, 30), max_size=3), min_size=1, max_size=9).filter(any), st.integers(1, 40))
+def test_the_shared_queue_places_every_token_once_and_mixes_every_round(doc_lengths, window):
+    sizes = np.array([sum(own) for own in doc_lengths])
+    total = sizes.sum(keepdims=True)
+    queue = SharedQueue(RoundRobin.for_mixture(total, total, window), np.cumsum([0, *sizes]))
+    docs = [(source, sum(own[:n]), length) for source, own in enumerate(doc_lengths) for n, length in enumerate(own)]
+    placed = {}
+    for doc, start, place in zip(*queue.runs(*map(np.array, zip(*docs)))):
+        source, first, length = docs[doc]
+        placed |= {(source, first + at): place + at - start for at in range(start, length)}
+    order = sorted(placed, key=placed.get)
+    assert sorted(placed.values()) == list(range(sizes.sum()))
+    assert sorted(order, key=lambda token: token[0]) == sorted(order)
+    for end in range(window, len(order), window):
+        held = np.bincount([source for source, _ in order[:end]], minlength=len(sizes))
+        assert (abs(held - end * sizes / total) < 4).all()
+
+
+def test_the_shared_queue_is_exact_where_products_pass_64_bits():
+    sizes = np.array([3**27, 5**18, 7**15])
+    total, sources = sizes.sum(keepdims=True), np.arange(3)
+    queue = SharedQueue(RoundRobin.for_mixture(total, total, 1), np.cumsum([0, *sizes]))
+    for tokens in (sizes // 3, sizes - 1):
+        rounds = queue.round_of(sources, tokens)
+        assert all((queue.sent(sources, rounds + more)[0] == tokens + more).all() for more in (0, 1))
+
+
 def test_odd_rows_and_sources_beyond_the_queues_lose_no_token(odd_docs, no_docs):
     assert Counter(stream_of(pack(odd_docs, max_queues=1), 2048)) == Counter(tokens_of(ODD_ROWS))
     assert pack(no_docs).collect() == []
