@@ -36,10 +36,14 @@ class ChatTemplate:
 
     ``control_strings`` are the markers that only the template may write. Each has at least two characters and no
     backslash.
+
+    ``looks_back`` promises that the template only ever appends, and that what it appends for a turn depends on at
+    most that many turns before it (one, if the first turn has a preamble). No sample of renderings could prove that.
     """
 
     render: Callable[[Sequence[Turn]], str]
     control_strings: tuple[str, ...] = ()
+    looks_back: int | None = None
 
     def escape(self, text: str) -> str:
         """Double every backslash, and put one after the first character of every control string."""
@@ -62,7 +66,7 @@ def _render_chatml(turns: Sequence[Turn]) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-CHATML = ChatTemplate(_render_chatml, ("<|im_start|>", "<|im_end|>"))
+CHATML = ChatTemplate(_render_chatml, ("<|im_start|>", "<|im_end|>"), looks_back=0)
 
 
 def parse_chatml(text: str) -> list[Turn]:
@@ -81,9 +85,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, and locate each turn in the output.
 
-    Returns one row per ``part`` of ``part_turns`` turns, so a huge conversation is spread over many tasks. A later
-    part is rendered behind the ``context_turns`` turns before it, whose output is then cut off. For a template
-    that looks no further back, the parts add up to exactly its rendering of the whole conversation.
+    Returns one row per ``part`` of ``part_turns`` turns. The parts add up to exactly the rendering of the whole
+    conversation. If the template ``looks_back`` at most ``context_turns`` turns, each part is rendered behind that
+    many, whose output is then cut off, so a huge conversation is spread over many tasks; a template that is then
+    seen to rewrite history raises an error. With any other template, one task renders the whole conversation and
+    cuts it afterwards, in time that grows with the square of its length.
 
     ``spans`` gives, in code points of ``text``, each turn and the escaped text inside it; the loss mask is the
     texts of ``loss_roles``. A text that a rewriting template leaves out has an empty span.
@@ -99,22 +105,27 @@ def format_conversations(
     )
     conversations = OrderedGroups.sized_for(rows, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     parts = F.expr(f"sequence(position DIV {part_turns}, (position + {context_turns}) DIV {part_turns})")
-    dealt = conversations.number(rows, "position").withColumn("part", F.explode(parts))
+    in_parts = template.looks_back is not None and template.looks_back <= context_turns
+    dealt = conversations.number(rows, "position").withColumn("part", F.explode(parts) if in_parts else F.lit(0))
     grouped = dealt.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))))
 
     def render(groups: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, part, members in groups:
-            context = context_turns if part else 0
+        for conv_id, first_part, members in groups:
+            context = context_turns if first_part else 0
             if len(members) <= context:
                 continue
             escaped = [(template.escape_role(member["role"]), template.escape(member["text"])) for member in members]
             text, spans, rewrites_history = locate_turns(template.render, escaped)
-            cut = spans[context][0]
-            own = [
-                (member["role"], *(at - cut for at in span), member["role"] in loss_roles)
-                for member, span in zip(members[context:], spans[context:])
-            ]
-            yield conv_id, part, text[cut:], rewrites_history, own
+            if rewrites_history and in_parts:
+                raise ValueError("a template that rewrites history must not set looks_back")
+            for part, first in enumerate(range(context, len(members), part_turns), first_part):
+                own_spans = spans[first : first + part_turns]
+                cut, end = own_spans[0][0], own_spans[-1][-1]
+                own = [
+                    (member["role"], *(at - cut for at in span), member["role"] in loss_roles)
+                    for member, span in zip(members[first : first + part_turns], own_spans)
+                ]
+                yield conv_id, part, text[cut:end], rewrites_history, own
 
     return map_rows(grouped, render, FORMATTED_SCHEMA)
 
