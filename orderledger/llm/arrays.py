@@ -89,6 +89,38 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - offsets_of(counts)[rows]
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``counts[i]`` numbers from ``starts[i]`` on, for one ``i`` after another."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+
+
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Marks those of ``size`` positions that lie in any of the half-open intervals."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, stops, -1)
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+
+
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For every position up to the end, the next eight bytes as a little-endian number. Zeros follow the end."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """The same number for equal values, nulls too, counting from 0 in the order of their first appearance."""
+    array = values if isinstance(values, pa.Array) else pa.array(values)
+    return array.dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+
+
+def least_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the smallest of its group. ``groups`` is a result of ``numbered``."""
+    least = np.full(len(groups), np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(least, groups, values)
+    return least[groups]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Marks the first of each run of equal values."""
     first = np.ones(len(values), bool)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from orderledger.llm.arrays import GOLDEN, Ragged, expand, mix, offsets_of
+from orderledger.llm.arrays import GOLDEN, Ragged, eight_bytes_from, expand, mix, offsets_of
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -14,27 +14,33 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data - 0x09 < 5)
 
 
+def runs_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each maximal run of marked bytes. No run crosses one of the ``offsets``."""
+    is_break = np.ones(len(inside) + 1, bool)
+    is_break[1:-1] = inside[1:] != inside[:-1]
+    is_break[offsets] = True
+    starts = np.flatnonzero(inside & is_break[:-1])
+    return starts, np.flatnonzero(inside & is_break[1:]) + 1 - starts
+
+
 @dataclass(frozen=True)
 class Words:
-    """``hashes`` has a row per text; ``sizes`` has each word's length in bytes, in the same order."""
+    """``hashes`` has a row per text; ``starts`` and ``sizes`` have each word's place in bytes, in the same order."""
 
     hashes: Ragged
+    starts: np.ndarray
     sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: Ragged) -> Words:
-        inside = ~is_space(texts.values)
-        is_break = np.ones(len(inside) + 1, bool)
-        is_break[1:-1] = inside[1:] != inside[:-1]
-        is_break[texts.offsets] = True
-        starts = np.flatnonzero(inside & is_break[:-1])
-        sizes = np.flatnonzero(inside & is_break[1:]) + 1 - starts
-        return cls(Ragged(_hash_spans(texts.values, starts, sizes), np.searchsorted(starts, texts.offsets)), sizes)
+        starts, sizes = runs_of(~is_space(texts.values), texts.offsets)
+        hashes = Ragged(_hash_spans(texts.values, starts, sizes), np.searchsorted(starts, texts.offsets))
+        return cls(hashes, starts, sizes)
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash non-empty spans of bytes, eight bytes at a time."""
-    eight_from = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    eight_from = eight_bytes_from(data)
     n_chunks = (sizes + 7) >> 3
     span, nth = expand(n_chunks)
     foreign_bits = 8 * np.maximum(8 * (nth + 1) - sizes[span], 0)

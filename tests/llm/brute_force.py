@@ -6,8 +6,10 @@ import os
 import re
 from collections import Counter, defaultdict, deque
 from functools import cache
+from hashlib import sha256
 from itertools import combinations
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import tiktoken
@@ -154,3 +156,75 @@ def top_k(queries, rows, k):
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         hits += [(query_id, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
     return sorted(hits)
+
+
+def id_order(doc_id):
+    """Sorts ids with the missing ones last."""
+    return math.inf if doc_id is None else doc_id
+
+
+def repeated_positions(rows, size=13):
+    """For each row of (doc_id, text): the positions of the words in a window that a smaller id has too."""
+
+    def windows(text):
+        found = words(text)
+        return [tuple(found[at : at + size]) for at in range(len(found) - size + 1)]
+
+    first = {}
+    for doc_id, text in sorted(rows, key=lambda row: id_order(row[0]), reverse=True):
+        first.update(dict.fromkeys(windows(text), id_order(doc_id)))
+    return [
+        {at + step for at, run in enumerate(windows(text)) if first[run] < id_order(doc_id) for step in range(size)}
+        for doc_id, text in rows
+    ]
+
+
+def terms(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def ngram_buckets(text, max_words=2, n_buckets=10_000):
+    found = terms(text)
+    runs = (found[at : at + size] for size in range(1, max_words + 1) for at in range(len(found) - size + 1))
+    return [crc32(" ".join(run).encode()) % n_buckets for run in runs]
+
+
+def resampled(rows, target, percent=25, max_words=2, n_buckets=10_000):
+    """For rows of (doc_id, text) and the target's texts: (doc_id, n_features, weight, score, rank)."""
+    own = [ngram_buckets(text, max_words, n_buckets) for _, text in rows]
+    in_docs = Counter(bucket for buckets in own for bucket in buckets)
+    in_target = Counter(bucket for text in target for bucket in ngram_buckets(text, max_words, n_buckets))
+    n_docs, n_target = in_docs.total() + n_buckets, in_target.total() + n_buckets
+    ratios = ((in_target[bucket] + 1) * n_docs / ((in_docs[bucket] + 1) * n_target) for bucket in range(n_buckets))
+    gains, results, candidates = [math.floor(1000 * math.log(ratio)) for ratio in ratios], [], []
+    for (doc_id, text), buckets in zip(rows, own):
+        weight = sum(gains[bucket] for bucket in buckets) // max(len(buckets), 1)
+        uniform = (int(sha256(f"7:{doc_id}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+        score = None if doc_id is None else weight + math.floor(-1000 * math.log(-math.log(uniform)))
+        if doc_id is not None and len(terms(text)) >= 20:
+            candidates.append((-score, doc_id, len(buckets), len(results)))
+        results.append((doc_id, len(buckets), weight, score))
+    drawn = sorted(candidates)[: percent * len(candidates) // 100]
+    ranks = {candidate[-1]: rank for rank, candidate in enumerate(drawn, 1)}
+    return [(*result, ranks.get(number)) for number, result in enumerate(results)]
+
+
+def best_by_bm25(rows, queries, k=20):
+    """For rows of (doc_id, text) and texts by query id: (query_id, rank, doc_id, score), from scoring every pair."""
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in rows if terms(text)]
+    holders = Counter(term for _, own in counted for term in own)
+    n_docs, n_terms = len(counted), sum(own.total() for _, own in counted)
+    weights = {term: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for term, df in holders.items()}
+    normed = [(doc_id, own, 75 + 25 * own.total() * n_docs // n_terms) for doc_id, own in counted]
+
+    def score(asked, own, norm):
+        found = (term for term in asked if term in own)
+        return sum(weights[term] * (10**9 * own[term] // (1000 * own[term] + 12 * norm)) for term in found)
+
+    hits = []
+    for query_id, text in queries.items():
+        asked = terms(text)
+        scored = [(doc_id, score(asked, own, norm)) for doc_id, own, norm in normed]
+        best = sorted((hit for hit in scored if hit[1] > 0), key=lambda hit: (-hit[1], id_order(hit[0])))[:k]
+        hits += [(query_id, rank, *hit) for rank, hit in enumerate(best, 1)]
+    return hits
