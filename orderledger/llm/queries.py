@@ -1,7 +1,8 @@
 """Each operator applied to a whole table of a data folder, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding) as Parquet. Where an operator's output is bulky, the query returns digests of it.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet. Where an operator's output is bulky,
+the query returns digests of it.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 from orderledger import scratch
 from orderledger.llm.bpe import encode_texts
 from orderledger.llm.kernel_quality import fit_kernel_quality, score_kernel_quality
+from orderledger.llm.lexical_search import LexicalIndex
 from orderledger.llm.line_templates import drop_template_lines
 from orderledger.llm.near_duplicates import near_duplicate_groups
 from orderledger.llm.packing import pack
 from orderledger.llm.pivot_search import PivotIndex, quantize
 from orderledger.llm.quality_rules import apply_quality_rules, fit_quality_model
 from orderledger.llm.records import read_records, write_records
+from orderledger.llm.repeats import drop_repeats
+from orderledger.llm.resampling import fit_importance, resample
 from orderledger.llm.toxicity import fit_toxicity_model, score_toxicity
 
 # Parquet's usual row group, the smallest part of a file that a task can read.
@@ -111,5 +115,26 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(index.table.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the passages of 13 words or more that an earlier document has, and return a digest of the words left."""
+    kept_words = F.array_join(F.array_remove(F.split("text", r"\s"), ""), " ")
+    cleaned = drop_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and its rank if it is in the quarter drawn."""
+    docs = read_documents(spark, data_dir)
+    model = fit_importance(docs, read_table(spark, data_dir, "benchmark"))
+    return resample(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents with the highest BM25 score."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    hits = LexicalIndex.build(read_documents(spark, data_dir)).search(items, k=20)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
 def _predictions(scored: DataFrame) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
