@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,6 +14,7 @@ from pyspark.sql.types import DataType
 from orderledger import scratch
 
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 * 2**20
 _BYTES_PER_CORE = 128 * 2**20
 
 
@@ -23,12 +23,39 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+ship_by_value(__name__)
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Give every core some files. Decoding costs far more per byte than the scan's split size assumes."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if scratch.size_in_bytes(files) >= cores * _BYTES_PER_CORE else files.repartition(cores, "file_id")
 
 
+def _payload(values: Iterable) -> int:
+    """About the bytes that a row's texts and lists take."""
+    total = 0
+    for value in values:
+        if isinstance(value, (str, bytes)):
+            total += len(value)
+        elif isinstance(value, (list, tuple)):
+            total += 8 * len(value) + _payload(value)
+    return total
+
+
+def in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Consecutive rows, bounded both in number and in size, however large a single row is."""
+    batch, n_bytes = [], 0
+    for row in rows:
+        batch.append(row)
+        n_bytes += _payload(row)
+        if len(batch) >= _ROWS_PER_BATCH or n_bytes >= _BYTES_PER_BATCH:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch
+
+
 def map_rows(frame: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows, as tuples and in order, through the generator ``step``.
 
@@ -38,7 +65,7 @@ def map_rows(frame: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for chunk in batched(step(rows), _ROWS_PER_BATCH):
+        for chunk in in_batches(step(rows)):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema)]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
