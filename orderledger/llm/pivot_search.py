@@ -10,8 +10,10 @@ vectors spread evenly over many. The result is exact either way.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from orderledger.llm.arrays import from_matrix, to_matrix
 from orderledger.llm.batches import arrow_schema, to_batch, with_computed
 
 _UNSCORED = np.iinfo(np.int64).min
+# Stands, with either sign, for every score that is at least this far from zero.
+_OUT_OF_RANGE = np.iinfo(np.int64).max
 # Bounds are floats and scores are integers. Widening the bounds by this share covers their rounding errors.
 _SLACK = 1e-9
 _CELLS_AT_ONCE = 2**20
@@ -33,14 +37,17 @@ _HIT_SCHEMA = "query_id long, vec_id long, score long"
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, which has ``floor(scale * x)`` for each component ``x`` of ``embedding``.
 
-    Rows without an id or a vector are left out, as are vectors with a null or non-finite component and those so
-    large that a score might not fit 64 bits. Repeated rows count once, and other columns are ignored.
+    The components are whole numbers held as doubles, which is exact at any size. Rows without an id or a vector are
+    left out, as are vectors with a null or non-finite component. Repeated rows count once, and other columns are
+    ignored.
     """
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    # A null component makes this null, and NaN compares as larger than any number.
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    components = F.col("embedding").cast("array<double>")
+    scaled = F.transform(components, lambda x: x * scale)
+    # A null component makes this null, and NaN compares as larger than infinity.
+    is_finite = F.forall(components, lambda x: F.abs(x) < math.inf)
+    # From 2**52 on, every double is a whole number.
+    vector = F.transform(scaled, lambda x: F.when(F.abs(x) < 2**52, F.floor(x)).otherwise(x))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).distinct()
 
 
@@ -62,9 +69,14 @@ class Block:
     def __getitem__(self, rows: slice) -> Block:
         return Block(self.ids[rows], self.vectors[rows], self.distances[rows])
 
-    @property
+    @cached_property
     def squared_lengths(self) -> np.ndarray:
-        return np.einsum("ij,ij->i", self.vectors, self.vectors).astype(np.float64)
+        return np.square(self.vectors, dtype=np.float64).sum(axis=1)
+
+    @cached_property
+    def integers(self) -> np.ndarray:
+        """The vectors in 64 bits. Those that don't fit are so long that ``exact_scores`` doesn't rely on this."""
+        return np.clip(self.vectors, -(2**62), 2**62).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -88,7 +100,8 @@ class PivotIndex:
         """Each query's ``k`` highest scores, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         ``queries`` has the columns of ``quantize``. A query never finds its own id, and ties go to the smaller
-        ``vec_id``. Different vectors under one query id share one ranking. An empty side gives no rows.
+        ``vec_id``. Different vectors under one query id share one ranking. An empty side gives no rows. Vectors may
+        be of any length; only a score that has to be returned and doesn't fit 64 bits raises an error.
 
         Both sides are dealt by hash into blocks of about ``block_bytes``, and each task searches one block of rows
         for one block of queries, so neither side has to fit anywhere.
@@ -118,7 +131,9 @@ class PivotIndex:
         held = tiles(self.table, _every_block(query_blocks), _one_block(row_blocks))
         hits = asked.cogroup(held).applyInArrow(search_tile, _HIT_SCHEMA)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        overflow = F.raise_error(F.format_string("the score of %d for %d needs over 64 bits", "vec_id", "query_id"))
+        return best.withColumn("score", F.when(F.abs("score") < _OUT_OF_RANGE, F.col("score")).otherwise(overflow))
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -132,7 +147,17 @@ def score_bounds(queries: Block, rows: Block) -> np.ndarray:
         np.maximum(nearest, np.abs(to_queries[:, None] - to_rows), out=nearest)
     lengths = queries.squared_lengths[:, None] + rows.squared_lengths
     farthest = max(queries.distances.max(), rows.distances.max())
-    return (lengths - nearest**2) / 2 + _SLACK * (lengths + farthest**2)
+    return np.nan_to_num((lengths - nearest**2) / 2 + _SLACK * (lengths + farthest**2), copy=False, nan=np.inf)
+
+
+def exact_scores(queries: Block, rows: Block, asking: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The score of each ``asking`` query with its row of ``candidates``. Python's integers take over where needed."""
+    scores = np.einsum("qcd,qd->qc", rows.integers[candidates], queries.integers[asking])
+    is_safe = queries.squared_lengths[asking, None] * rows.squared_lengths[candidates] < 2.0**124
+    for query, nth in zip(*np.nonzero(~is_safe)):
+        score = math.sumprod(map(int, queries.vectors[asking[query]]), map(int, rows.vectors[candidates[query, nth]]))
+        scores[query, nth] = max(-_OUT_OF_RANGE, min(score, _OUT_OF_RANGE))
+    return scores
 
 
 def scores_in_bound_order(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +172,7 @@ def scores_in_bound_order(queries: Block, rows: Block, k: int) -> tuple[np.ndarr
         if not len(searching):
             break
         candidates = order[searching, start : start + _CANDIDATES_PER_STEP]
-        exact = np.einsum("qcd,qd->qc", rows.vectors[candidates], queries.vectors[searching])
+        exact = exact_scores(queries, rows, searching, candidates)
         exact[rows.ids[candidates] == queries.ids[searching, None]] = _UNSCORED
         scores[searching[:, None], candidates] = exact
         best[searching] = np.partition(np.hstack([best[searching], exact]), -k, axis=1)[:, -k:]

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from orderledger.llm.pivot_search import (
     Block,
@@ -52,7 +53,7 @@ def test_most_candidates_of_clustered_data_are_never_scored():
 
 def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = {0: [1.0, -0.0001], 1: [0.5, 0.25], 2: [0.5], 3: [], 4: [0.5, 0.25, 9.0]}
-    odd = [(5, None), (6, [None, 1.0]), (7, [math.nan, 1.0]), (8, [-math.inf, 1.0]), (9, [3e38, 1.0]), (None, [1.0])]
+    odd = [(5, None), (6, [None, 1.0]), (7, [math.nan, 1.0]), (8, [-math.inf, 1.0]), (None, [1.0])]
     rows = [(*row, "extra", "extra") for row in (*usable.items(), (1, usable[1]), *odd)]
     vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>, vector string, score string"))
     floors = {n: [math.floor(1024 * x) for x in vector] for n, vector in usable.items()}
@@ -60,3 +61,12 @@ def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     assert_rows(index.search(vectors), top_k(floors, floors, 10))
     assert index.search(vectors.limit(0)).collect() == []
     assert PivotIndex.build(vectors.limit(0)).search(vectors).collect() == []
+
+
+def test_vectors_of_any_length_take_part_and_only_a_returned_overflow_raises(spark):
+    embeddings = {0: [1.0, 0.0], 1: [3e6, 0.0], 2: [2.0, 2.0**126], 3: [1.0, 1.0], 4: [-(2.0**100), 0.0]}
+    vectors = quantize(spark.createDataFrame(list(embeddings.items()), "vec_id long, embedding array<float>"))
+    index, query = PivotIndex.build(vectors), vectors.where("vec_id = 0")
+    assert_rows(index.search(query, k=3), [(0, 1, 1, 3_000_000 * 2**20), (0, 2, 2, 2**21), (0, 3, 3, 2**20)])
+    with pytest.raises(SparkRuntimeException, match="the score of 4 for 0 needs over 64 bits"):
+        index.search(query, k=4).collect()
