@@ -139,6 +139,7 @@ def pack(
     window_sequences: int = 1,
     end_id: int = 1,
     max_queues: int = 64,
+    max_sources: int = 2**14,
 ) -> DataFrame:
     """Tokenize ``text``, append ``end_id``, and place every id in exactly one piece of one sequence.
 
@@ -149,8 +150,9 @@ def pack(
     Each window of ``window_sequences`` sequences has the target mixture; a wider one cuts documents less often.
     ``shares`` gives sources their parts of 1, and all other sources share one queue with the part that is left.
     When a queue runs dry, the rest keep their ratios. By default the ``max_queues`` sources with most tokens
-    have queues, and the target is the mixture of the corpus, so that all run dry together. However many sources the
-    shared queue has, it mixes them in the ratio of their tokens.
+    have queues, and the target is the mixture of the corpus, so that all run dry together. The shared queue mixes
+    its sources in the ratio of their tokens. Beyond the ``max_sources`` largest, which is far below one token per
+    window, sources that are neighbours by name pool their shares and are packed one after another.
 
     A source is in ``doc_id`` order, nulls first; rows with the same id are all packed, ordered by a hash of their
     texts. A null source is in the shared queue. A null or empty text is just ``end_id``, and a long one spans
@@ -162,10 +164,10 @@ def pack(
     named = sorted(shares or ())
     queued = _tokenize_in_source_order(texts, tokenizer_file, end_id)
 
-    part_sizes, source_sizes, queues, is_null = _count_tokens(queued, named)
+    part_sizes, source_sizes, queues, is_nameless = _count_tokens(queued, named, max(max_sources, max_queues))
     if shares is None:
         by_size = np.argsort(-source_sizes, kind="stable")
-        largest = np.sort(by_size[~is_null[by_size]][:max_queues])
+        largest = np.sort(by_size[~is_nameless[by_size]][:max_queues])
         queues[largest] = np.arange(len(largest)) + 1
     totals = _sums_by(queues, source_sizes, len(named) + 1)
     part_starts, source_starts = offsets_of(part_sizes), offsets_of(source_sizes)
@@ -240,13 +242,25 @@ def _sums_by(groups: np.ndarray, values: np.ndarray, min_groups: int = 0) -> np.
     return sums
 
 
-def _count_tokens(queued: DataFrame, named: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Each part's tokens; and each source's tokens, its place in ``named`` from 1 (else 0), and whether it is null."""
+def _count_tokens(queued: DataFrame, named: Sequence[str], max_sources: int) -> tuple[np.ndarray, ...]:
+    """Each part's tokens; and each source's tokens, its place in ``named`` from 1 (else 0), and whether it has no name.
+
+    Only the ``named`` sources and ``max_sources`` others, the largest, are collected. The rest are what lies between
+    those in the sorted corpus, and each such stretch stands as one source without a name.
+    """
     tokens, source = F.sum("doc_tokens").alias("tokens"), F.col("source")
+    part_sizes = _sums_by(*(column.to_numpy() for column in queued.groupBy("part").agg(tokens).toArrow()))
     place = F.zeroifnull(F.array_position(F.lit(list(named)).cast("array<string>"), source))
-    parts = queued.groupBy("part").agg(tokens).toArrow()
-    sources = queued.groupBy(source).agg(tokens).orderBy(source).select("tokens", place, source.isNull()).toArrow()
-    return _sums_by(*(column.to_numpy() for column in parts)), *(column.to_numpy().copy() for column in sources)
+    sources = queued.groupBy(source).agg(tokens, F.min(F.struct("part", "before")).alias("first"))
+    largest = sources.orderBy(place == 0, F.desc("tokens"), source).limit(len(named) + max_sources)
+    collected = largest.select("first.*", "tokens", place, source.isNotNull()).toArrow()
+    parts, befores, sizes, places, has_name = (column.to_numpy() for column in collected)
+
+    starts = offsets_of(part_sizes)[parts] + befores
+    bounds = np.unique(np.concatenate([[0, part_sizes.sum()], starts, starts + sizes]))
+    stretches, n_stretches = np.searchsorted(bounds, starts), len(bounds) - 1
+    places, has_name = (_sums_by(stretches, values, n_stretches) for values in (places, has_name))
+    return part_sizes, np.diff(bounds), places, has_name == 0
 
 
 def _tokenize_in_source_order(texts: DataFrame, tokenizer_file: str | None, end_id: int) -> DataFrame:
