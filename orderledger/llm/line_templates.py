@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +25,6 @@ WILDCARD = "<*>"
 # A token with a digit, a mail address or a URL in it.
 _VARIABLE_MARK = r"[0-9@]|://"
 _VARIABLE_TOKEN = rf"(?<!\S)\S*?(?:{_VARIABLE_MARK})\S*"
-_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -46,24 +44,15 @@ class TemplateTree:
 
 
 def drop_template_lines(
-    docs: DataFrame,
-    tree: TemplateTree = TemplateTree(),
-    *,
-    keep_first: bool = False,
-    drop_emptied: bool = False,
-    copy_percent: int | None = None,
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = False, min_words: int = 0
 ) -> DataFrame:
     """Remove from ``text`` the lines that recur, and add ``n_lines`` (before) and ``n_dropped``.
 
     Lines end at ``\\n``, and tokens at ASCII white space. Blank lines stay, and so do lines that only repeat
     within one document. A line whose tokens are all variable, such as a bare URL, recurs only word for word.
     With ``keep_first``, a template's lines stay in the text with the smallest ``doc_id`` (nulls last, ties by a hash
-    of the text), so no content leaves the corpus altogether. With ``drop_emptied``, documents that lose their last
-    word are left out.
-
-    A near copy that loses its long lines leaves scraps that no longer look like a copy. With ``copy_percent``, a text
-    is left out whole if it is that similar to the first text with one of those lines. Similarity is that of
-    ``near_duplicate_groups``, between the texts without the tree's templates.
+    of the text), so no content leaves the corpus altogether. A document that loses lines and has fewer than
+    ``min_words`` tokens left is dropped.
 
     A null text stays null and has no lines; an empty one has one. Long texts are handled whole. Rows with the same
     text get the same result, whatever their ids. Other columns pass through, except that those with the name of a
@@ -72,13 +61,7 @@ def drop_template_lines(
     hashed = _hash_lines(docs, tree)
     (occurrences, _), long_lines = _parse(hashed, docs, tree), _shared_long_lines(hashed)
     templated = _doomed(occurrences, "template_key", tree.min_texts, keep_first)
-    if copy_percent is not None:
-        key = f"key_{uuid.uuid4().hex}"
-        templated = scratch.materialize(templated)
-        copies = scratch.materialize(_near_copies(docs, templated, long_lines, copy_percent).toDF(key))
-        docs = docs.join(broadcast_if_small(copies), _text_key() == F.col(key), "left_anti")
-        long_lines = long_lines.join(broadcast_if_small(copies), F.col("text_key") == F.col(key), "left_anti")
-    return _without_lines(docs, templated.union(_doomed(long_lines, "wording", 2, keep_first)), drop_emptied)
+    return _without_lines(docs, templated.union(_doomed(long_lines, "wording", 2, keep_first)), min_words)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -218,7 +201,7 @@ def _doomed(occurrences: DataFrame, key: str, min_texts: int, keep_first: bool)
     return doomed.where("text_key != first_text") if keep_first else doomed
 
 
-def _without_lines(docs: DataFrame, doomed: DataFrame, drop_emptied: bool = False) -> DataFrame:
+def _without_lines(docs: DataFrame, doomed: DataFrame, min_words: int) -> DataFrame:
     key, dropped, lines = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "dropped", "lines"))
     by_text = doomed.groupBy(F.col("text_key").alias(key)).agg(F.collect_set("line_no").alias(dropped))
     marked = docs.join(broadcast_if_small(scratch.materialize(by_text)), _text_key() == F.col(key), "left")
@@ -234,34 +217,7 @@ def _without_lines(docs: DataFrame, doomed: DataFrame, drop_emptied: bool = Fals
             "n_dropped": F.zeroifnull(F.array_size(dropped)).cast("long"),
         }
     )
-    if drop_emptied:
-        result = result.withColumn("text", computed_once(_text())).where(untouched | _text().rlike(r"\S"))
+    if min_words:
+        has_enough = _text().rlike(rf"^(?:\s*+\S++){{{min_words}}}")
+        result = result.withColumn("text", computed_once(_text())).where(untouched | has_enough)
     return result.drop(key, dropped, lines)
-
-
-def _near_copies(docs: DataFrame, templated: DataFrame, long_lines: DataFrame, percent: int) -> DataFrame:
-    """The keys of the texts that share ``percent`` of all their shingles with the first holder of a long line."""
-    later = _doomed(long_lines, "wording", 2, keep_first=True).join(templated, ["text_key", "line_no"], "left_anti")
-    pairs = scratch.materialize(later.select("text_key", "first_text").distinct())
-    paired = scratch.materialize(pairs.select(F.explode(F.array(*pairs.columns)).alias("text_key")).distinct())
-    texts = docs.select(_text_key().alias("text_key"), "text").join(broadcast_if_small(paired), "text_key", "left_semi")
-    own = scratch.materialize(_shingle_sets(_without_lines(texts.distinct(), templated)))
-    first = own.toDF("first_text", "first_shingles", "first_size")
-
-    # Sizes are compared first, or a huge text would be sent to every small one that quotes it.
-    sized = join_lookup(pairs, own.drop("shingles"), ["text_key"])
-    sized = join_lookup(sized, first.drop("first_shingles"), ["first_text"])
-    alike = sized.where(100 * F.least("size", "first_size") >= percent * F.greatest("size", "first_size"))
-    alike = join_lookup(alike, own.drop("size").hint("merge"), ["text_key"])
-    alike = join_lookup(alike, first.drop("first_size").hint("merge"), ["first_text"])
-    common = F.size(F.array_intersect("shingles", "first_shingles")).cast("long")
-    is_near = (100 + percent) * common >= percent * (F.col("size") + F.col("first_size"))
-    return alike.where(is_near).select("text_key").distinct()
-
-
-def _shingle_sets(texts: DataFrame) -> DataFrame:
-    words = texts.select("text_key", _words(F.translate("text", ascii_uppercase, ascii_lowercase)).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
-    sets = words.select("text_key", F.array_distinct(shingles).alias("shingles"))
-    return sets.withColumn("size", F.size("shingles").cast("long"))

@@ -74,8 +74,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without its boilerplate lines, and how many lines it had and lost."""
-    cleaned = drop_template_lines(read_documents(spark, data_dir))
+    """Each document without the recurring lines that it isn't the first to have, and how many it had and lost."""
+    cleaned = drop_template_lines(read_documents(spark, data_dir), keep_first=True)
     return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
 
 

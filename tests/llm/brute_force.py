@@ -110,10 +110,10 @@ def deficit_round_robin(queues, quanta):
     return stream
 
 
-def recurring_lines(texts, tree):
-    """For each distinct text, its recurring templates by line number."""
+def recurring_lines(texts, tree, keep_first=False):
+    """For each distinct text, its recurring templates by line number; or only those that an earlier text has."""
     shapes, wordings, needed = {}, {}, {}
-    for text in set(texts) - {None}:
+    for text in filter(None, dict.fromkeys(texts)):
         for line_no, line in enumerate(text.split("\n")):
             shape = tuple("<*>" if re.search("[0-9@]|://", token) else token for token in words(line))
             wording = wordings[text, line_no] = " ".join(words(line))
@@ -138,12 +138,16 @@ def recurring_lines(texts, tree):
 
     n_texts = Counter(found for _, found in {(text, template(shape)) for text, shape in held})
     holders = Counter(line for _, line in {(text, line) for (text, _), line in wordings.items()})
-    recurring = defaultdict(dict)
+    recurring, firsts = defaultdict(dict), {}
+
+    def stays(text, *line):
+        return keep_first and firsts.setdefault(line, text) == text
+
     for (text, line_no), wording in wordings.items():
-        if holders[wording] >= needed.get(wording, math.inf):
+        if holders[wording] >= needed.get(wording, math.inf) and not stays(text, "wording", wording):
             recurring[text][line_no] = wording
     for (text, line_no), shape in shapes.items():
-        if n_texts[template(shape)] >= tree.min_texts:
+        if n_texts[template(shape)] >= tree.min_texts and not stays(text, "template", template(shape)):
             recurring[text][line_no] = template(shape)
     return recurring
 

@@ -72,13 +72,19 @@ def test_exact_copies_count_once_and_repeats_within_a_text_not_at_all(documents)
 def test_the_first_text_can_keep_its_lines_and_emptied_documents_can_go(documents):
     rows = [(None, "shared line\nno id", "a"), (3, "shared line\nthird", "a"), (2, "second\nshared line", "a")]
     docs = documents([*rows, (4, "shared line\n ", "a"), (5, "", "a")])
-    cleaned = drop_template_lines(docs, PAIRS, keep_first=True, drop_emptied=True)
+    cleaned = drop_template_lines(docs, PAIRS, keep_first=True, min_words=1)
     assert_rows(cleaned.select("doc_id", "text"), [(None, "no id"), (3, "third"), (2, "second\nshared line"), (5, "")])
 
 
+def test_a_cut_text_needs_enough_words_and_an_uncut_one_does_not(documents):
+    docs = documents(["menu entry", "menu entry\none\n two", " one two\nmenu entry\nthree", "short"])
+    cleaned = drop_template_lines(docs, PAIRS, keep_first=True, min_words=3)
+    assert_rows(cleaned.select("doc_id", "text"), [(0, "menu entry"), (2, " one two\nthree"), (3, "short")])
+
+
 def test_a_text_can_lose_and_keep_very_many_lines(documents):
     texts = ["own line\nmenu entry\n" * 50_000 + "last", "menu entry"]
-    cleaned = drop_template_lines(documents(texts), PAIRS, drop_emptied=True)
+    cleaned = drop_template_lines(documents(texts), PAIRS, min_words=1)
     assert_rows(cleaned.select("n_lines", "n_dropped"), [(100_001, 50_000)])
     assert_rows(cleaned.select("text"), [("own line\n" * 50_000 + "last",)])
 
