@@ -1,10 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 Each stage takes the documents that the one before kept. All but the last return them with the same columns, so
-extra columns pass through untouched, even if an operator has a result of the same name. Null and empty texts are
-rejected by the first stage, repeated rows are reduced to one by the fourth, and no rows give no rows; each
-operator's docstring has the details. The quality models learn from the data folder's ``documents`` and ``labels``,
-not from a stage's input, in which an earlier stage has left few bad examples.
+extra columns pass through untouched, even if an operator has a result of the same name. In every stage, texts of any
+length are handled whole, and no rows give no rows. The quality models learn from the data folder's ``documents`` and
+``labels``, not from a stage's input, in which an earlier stage has left few bad examples.
 """
 
 from __future__ import annotations
@@ -19,29 +18,36 @@ from orderledger.llm.kernel_quality import fit_kernel_quality, score_kernel_qual
 from orderledger.llm.line_templates import drop_template_lines
 from orderledger.llm.near_duplicates import drop_near_duplicates
 from orderledger.llm.packing import pack
-from orderledger.llm.quality_rules import apply_quality_rules, fit_quality_model
+from orderledger.llm.quality_rules import Thresholds, apply_quality_rules, fit_quality_model
 from orderledger.llm.queries import read_documents, training_tables, with_checksums
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike good text in their n-grams."""
+    """Drop documents that are too short, too repetitive, or unlike good text in their n-grams.
+
+    Null and empty texts go, a document exactly at a threshold stays, and repeated rows are judged alike.
+    """
     model = fit_quality_model(*training_tables(spark, sf_dir))
     return apply_quality_rules(_wrapped(docs), model).where("kept").select("row.*")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose statistics are unlike those of good text."""
+    """Drop documents whose statistics are unlike those of good text.
+
+    A null text is scored as an empty one, a score exactly at the threshold stays, and repeated rows are judged alike.
+    """
     model = fit_kernel_quality(*training_tables(spark, sf_dir))
     return score_kernel_quality(_wrapped(docs), model).where("predicted = 1").select("row.*")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines from all but the first text that has them, and drop documents left without words.
+    """Remove recurring lines from all but the first text that has them, and drop what that leaves too short.
 
     Keeping the first matters here: a text with many near copies recurs line by line, and would vanish with them.
-    Near copies that would lose long lines go whole, since the next stage wouldn't recognise what is left of them.
+    First means the smallest id, nulls last, with ties settled by a hash of the text. Null and empty texts pass, and
+    repeated rows are cut alike.
     """
-    cleaned = drop_template_lines(_wrapped(docs), keep_first=True, drop_emptied=True, copy_percent=75)
+    cleaned = drop_template_lines(_wrapped(docs), keep_first=True, min_words=Thresholds().min_words)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -50,12 +56,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates, and one of its repeated rows.
+
+    The stage before cuts from a copy the very lines that make it one, so documents are also compared as the data
+    folder has them. Rows without words or without an id are linked with nothing.
+    """
+    return drop_near_duplicates(docs, originals=read_documents(spark, sf_dir))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of 2048-token sequences; each piece comes with its ids."""
+    """Cut the documents into the pieces of 2048-token sequences; each piece comes with its ids.
+
+    A null or empty text is just the end id. Rows with the same id are all packed, ordered by a hash of their texts.
+    """
     return with_checksums(pack(docs))
 
 
