@@ -4,7 +4,7 @@ Any run of ``2 b - 1`` words contains a whole block of ``b`` words that starts a
 to index those non-overlapping blocks, the *anchors*, as Bentley and McIlroy (1999) do for compression:
 
 1. Every rolling window of ``b`` words probes the index. Index and probes meet in buckets, as four bytes each.
-2. Each anchor that was hit, and each hit, is a *site*. Sites are extended over the words to their left and right,
+2. Hits and the anchors that they hit are *sites*. Sites are extended over the words to their left and right,
    which are compared letter for letter, so that a collision of hashes can cost work but never a word.
 3. An extension ends where the next anchor's begins, and those that overlap are chained into maximal repeats.
 
@@ -30,6 +30,8 @@ from orderledger.llm.words import Words, runs_of, window_hashes
 _LAST_ID = np.iinfo(np.int64).max
 # A bucket holds the probes of this many shards, and so about a million anchors among 2**32 fingerprints.
 _SHARDS_PER_BUCKET = 8
+# What a block is if it isn't a plain hit, in the order of preference.
+_CROWDED, _NO_HIT = 1, 2
 
 _LOOKUPS = "bucket long, shard long, anchors binary, probes binary, n_docs binary"
 _HITS = "shard long, keys binary, is_crowded binary"
@@ -104,6 +106,10 @@ class _Shard:
         hashes = window_hashes(self.words.hashes, size)
         return hashes, ranges(self.offsets[:-1], hashes.lengths)
 
+    def chained(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each maximal run of words, within a document, that these spans cover."""
+        return runs_of(covered(starts, stops, self.offsets[-1]), self.offsets)
+
     def byte_ranges(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.words.starts[starts], self.words.starts[stops - 1] + self.words.sizes[stops - 1]
 
@@ -175,37 +181,48 @@ class _Search:
         return [column.filter(hits.lengths > 0) for column in (lookups["shard"].combine_chunks(), *packed)]
 
     def sites(self, rows: pa.Table, hits: pa.Table) -> Sequence:
-        """The words around each hit. A site that an earlier document of the shard has whole is sent without them."""
+        """The words around the hits. Sites that an earlier document of the shard has whole are sent as bare spans."""
         shard = _Shard(rows)
-        hashes, positions = shard.windows(self.block)
-        hit_keys = pa.array(_unpacked(hits, "keys", np.uint64).values)
-        hit = pc.index_in(self.keys(hashes.values), hit_keys).fill_null(-1).to_numpy()
-        routes, positions, hit = (values[hit >= 0] for values in (hashes.values, positions, hit))
-        is_crowded = _unpacked(hits, "is_crowded", bool).values[hit]
-
-        plain = self._flanked(shard, positions[~is_crowded], routes[~is_crowded])
-        sites = _Sites(*map(np.concatenate, zip(plain, self._split(shard, positions[is_crowded]))))
+        sites = self._select_sites(shard, hits)
         words = shard.excerpts(sites.starts, sites.stops)
         doc_ids = shard.doc_ids.fill_null(_LAST_ID).to_numpy()[shard.rows_at(sites.starts)]
         is_settled = doc_ids > least_per_group(_refined(numbered(words), sites.n_left), doc_ids)
-        buckets = np.where(is_settled, shard.number, (sites.routes % np.uint64(self.n_shards)).astype(np.int64))
-        unsettled_words = pc.if_else(is_settled, None, words)
-        return buckets, np.full(len(buckets), shard.number), doc_ids, *sites[:3], unsettled_words
-
-    def _flanked(self, shard: _Shard, positions: np.ndarray, routes: np.ndarray) -> _Sites:
-        """Each block with all the words that an extension can reach, unless its document is too short."""
-        rows = shard.rows_at(positions)
-        starts = np.maximum(positions - self.reach, shard.offsets[rows])
-        stops = np.minimum(positions + self.min_words, shard.offsets[rows + 1])
-        is_long_enough = stops - starts >= self.min_words
-        return _Sites(*(values[is_long_enough] for values in (starts, stops, positions - starts, routes)))
-
-    def _split(self, shard: _Shard, positions: np.ndarray) -> _Sites:
-        """A site for each way to extend a crowded block, so that only equal extensions have to meet."""
-        hashes, starts = shard.windows(self.min_words)
-        has_block = covered(np.maximum(positions - self.reach, 0), positions + 1, shard.offsets[-1])[starts]
-        starts = starts[has_block]
-        return _Sites(starts, starts + self.min_words, np.zeros_like(starts), hashes.values[has_block])
+        buckets = (sites.routes % np.uint64(self.n_shards)).astype(np.int64)
+        unsettled = [values[~is_settled] for values in (buckets, doc_ids, *sites[:3])]
+
+        starts, sizes = shard.chained(sites.starts[is_settled], sites.stops[is_settled])
+        settled = np.broadcast_arrays(shard.number, 0, starts, starts + sizes, 0)
+        buckets, *columns = map(np.concatenate, zip(unsettled, settled))
+        words = pa.concat_arrays([words.filter(~is_settled), pa.nulls(len(starts), words.type)])
+        return buckets, np.full(len(buckets), shard.number), *columns, words
+
+    def _select_sites(self, shard: _Shard, hits: pa.Table) -> _Sites:
+        """One hit for each run of ``min_words`` that has any: an uncrowded one if it can, and of those the least hash.
+
+        Equal runs choose alike. So a passage whose copies have put anchors at all its words needs few sites.
+        """
+        hashes, positions = shard.windows(self.block)
+        hit = pc.index_in(self.keys(hashes.values), pa.array(_unpacked(hits, "keys", np.uint64).values))
+        kinds = np.append(_unpacked(hits, "is_crowded", bool).values, _NO_HIT)[hit.fill_null(-1).to_numpy()]
+        ranks = np.zeros(shard.offsets[-1], np.uint64)
+        ranks[positions] = kinds.view(np.uint64) << 62 | hashes.values >> 2
+
+        run_hashes, runs = shard.windows(self.min_words)
+        hit_positions = positions[kinds != _NO_HIT]
+        has_hit = covered(np.maximum(hit_positions - self.reach, 0), hit_positions + 1, len(ranks))[runs]
+        run_hashes, runs = run_hashes.values[has_hit], runs[has_hit]
+        chosen = runs + ranks[runs[:, None] + np.arange(self.reach + 1)].argmin(axis=1)
+        is_crowded = ranks[chosen] >> 62 == _CROWDED
+        blocks, runs = np.unique(chosen[~is_crowded]), runs[is_crowded]
+        # Each way to extend a crowded block is a site of its own, so that only equal extensions have to meet.
+        split = _Sites(runs, runs + self.min_words, np.zeros_like(runs), run_hashes[is_crowded])
+        return _Sites(*map(np.concatenate, zip(self._flanked(shard, blocks, ranks[blocks]), split)))
+
+    def _flanked(self, shard: _Shard, blocks: np.ndarray, routes: np.ndarray) -> _Sites:
+        """Each block with all the words of its document that an extension can reach."""
+        rows = shard.rows_at(blocks)
+        starts = np.maximum(blocks - self.reach, shard.offsets[rows])
+        return _Sites(starts, np.minimum(blocks + self.min_words, shard.offsets[rows + 1]), blocks - starts, routes)
 
     def extend(self, sites: pa.Table) -> Sequence:
         """The part of each site that repeats the site of an earlier document, where that is long enough."""
@@ -254,8 +271,7 @@ def _refined(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _cut(rows: pa.Table, spans: pa.Table) -> Sequence:
     """Chain a shard's spans into maximal repeats, and take those out of its texts."""
     shard = _Shard(rows)
-    is_removed = covered(spans["start"].to_numpy(), spans["stop"].to_numpy(), shard.offsets[-1])
-    starts, sizes = runs_of(is_removed, shard.offsets)
+    starts, sizes = shard.chained(spans["start"].to_numpy(), spans["stop"].to_numpy())
     first_repeats = np.searchsorted(starts, shard.offsets)
     in_text = starts - shard.offsets[shard.rows_at(starts)]
     bounds = pa.StructArray.from_arrays([pa.array(in_text), pa.array(in_text + sizes)], ["start", "stop"])
