@@ -3,37 +3,39 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderledger import scratch
 from orderledger.functions.text import trim_white_space
+from orderledger.operators.chunks import cut_after, spread, spread_chunks
 from orderledger.operators.groups import broadcast_if_small, fits_broadcast
 from orderledger.sources.inbox import file_text
-from orderledger.tasks import map_rows, ship_by_value, spread_files
 
-ship_by_value(__name__)
-
-# Shapes of personal data. Java and Python (in ASCII mode) read these patterns alike.
+# Shapes of personal data. An e-mail address starts a word or follows the match before, which keeps its search linear.
 PATTERNS = {
     "mobile": r"(?<!\d)(?:0|66)[689]\d{8}(?!\d)",
     "dashed_phone": r"(?<!\d)0\d{1,2}[-\s]\d{3}[-\s]\d{4}(?!\d)",
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
     "chat_id": r"(?i:line\s*id|ไลน์\s*ไอดี)\s*[:：=]\s*[@A-Za-z0-9._-]{3,}",
     "tax_id": r"(?<!\d)\d{13}(?!\d)",
     "masked_name": r"[\u0e00-\u0e7f]\*{3,}[\u0e00-\u0e7f]",
     "parcel_no": r"(?<!\w)[A-Z]{2}\d{9}TH(?!\w)",
     "address": r"(?<!\d)\d+/\d+[^\n]{0,40}(?:ต\.|อ\.|ตำบล|อำเภอ|แขวง|เขต)",
 }
-# Starting only at the beginning of a word keeps the e-mail search linear on long words.
-_SEARCHES = {**PATTERNS, "email": r"(?<![A-Za-z0-9._%+-])" + PATTERNS["email"]}
 # Text that every match of a pattern has. Looking for it first is far cheaper than the pattern.
 _CLUES = {"email": "@", "masked_name": "***", "parcel_no": "TH", "address": "/"}
 # A match near one of these is documentation, not a customer.
 HARMLESS = ("noreply@", "example.com", "example.org")
 CONTEXT_CHARACTERS = 45
+_HARMLESS = "harmless"
+# The last byte before a place that no match can span. Such punctuation, or white space after four digits or a letter
+# other than the last of "line" or "id", can lie within no match but an address. That in turn stops at a line's end, and
+# at most 180 bytes after the digits that follow its slash.
+_SAFE_END = r"""(?:["',;!?()<>\[\]{}|]|(?<=\d{4}|[A-CF-Za-cf-z])\s)(?:(?=\n)|(?<=\n)|(?<=[^\d/][^/]{181}))"""
+# Matches look for harmless text in zones of this many characters.
+_ZONE = 128
 
 # Kinds of known values as (column, fewest characters). Shorter values occur in innocent text by chance.
 KNOWN_VALUES = {
@@ -52,26 +54,45 @@ _CHUNK_BYTES = 16_384
 def scan_patterns(files: DataFrame) -> DataFrame:
     """Every match of every pattern in the files' whole text: ``file_id, pattern, position, hit``.
 
-    The JVM tests each text for each pattern. Only the few that match go to Python, which can report positions.
+    Texts are cut only where no match can span, so that a match of any length is found once, by the task that has its
+    chunk. Harmless text is located like a pattern, and then dismisses the matches around it, whatever their chunks.
     """
-    texts = spread_files(files.select("file_id", "content")).select("file_id", file_text().alias("text"))
-    tests = ", ".join(
-        f"IF(contains(text, '{_CLUES.get(name, '')}') AND text RLIKE r'{pattern}', '{name}', NULL)"
-        for name, pattern in _SEARCHES.items()
-    )
-    suspects = texts.selectExpr("file_id", "text", f"explode(array({tests})) AS pattern").where("pattern IS NOT NULL")
-    return map_rows(suspects, _locate, "file_id BIGINT, pattern STRING, position INT, hit STRING")
-
-
-def _locate(suspects: Iterator[tuple]) -> Iterator[tuple]:
-    harmless = re.compile("|".join(map(re.escape, HARMLESS)), re.ASCII | re.IGNORECASE)
-    for file_id, text, name in suspects:
-        adjoining, anywhere = re.compile(PATTERNS[name], re.ASCII), re.compile(_SEARCHES[name], re.ASCII)
-        end = 0
-        while match := adjoining.match(text, end) or anywhere.search(text, end):
-            start, end = match.span()
-            if not harmless.search(text, max(start - CONTEXT_CHARACTERS, 0), end + CONTEXT_CHARACTERS):
-                yield file_id, name, start + 1, match.group()
+    harmless = "(?i)" + "|".join(map(re.escape, HARMLESS))
+    located = scratch.checkpoint(_locate(files, {**PATTERNS, _HARMLESS: harmless}))
+    ends = F.col("position").cast("bigint"), F.col("position").cast("bigint") + F.length("hit")
+    first, last = ends[0] - CONTEXT_CHARACTERS, ends[1] + CONTEXT_CHARACTERS
+    is_harmless = F.col("pattern") == _HARMLESS
+    excuses = located.where(is_harmless).select("file_id", F.floor(ends[0] / _ZONE), *ends)
+    zones = F.explode(F.sequence(F.floor(first / _ZONE), F.floor(last / _ZONE))).alias("zone")
+    near = located.select("*", zones).join(excuses.toDF("file_id", "zone", "start", "end"), ["file_id", "zone"])
+    excused = near.where((F.col("start") >= first) & (F.col("end") <= last))
+    return located.where(~is_harmless).join(excused, ["file_id", "pattern", "position"], "left_anti")
+
+
+def _locate(files: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """A match stands after all earlier chunks, and after the matches and gaps before it in its own."""
+    chunks = spread_chunks(files, cut_after(file_text().cast("binary"), _SAFE_END, _CHUNK_BYTES))
+    texts = chunks.select("file_id", "chunk_no", F.col("chunk").cast("string").alias("text"))
+    found = F.array_compact(F.array(*(_matches(*pattern) for pattern in patterns.items())))
+    searched = scratch.materialize(texts.withColumns({"size": F.length("text"), "found": found}).drop("text"))
+
+    in_file = Window.partitionBy("file_id").orderBy("chunk_no")
+    starts = searched.select("file_id", "chunk_no", (F.sum("size").over(in_file) - F.col("size") + 1).alias("start"))
+    by_pattern = searched.select("file_id", "chunk_no", F.inline("found")).join(starts, ["file_id", "chunk_no"])
+    hits = by_pattern.selectExpr("* EXCEPT (matches)", "posexplode(matches) AS (nth, match)")
+    in_chunk, size = Window.partitionBy("file_id", "chunk_no", "pattern").orderBy("nth"), F.length("match.hit")
+    position = F.col("start") + F.sum(F.col("match.gap") + size).over(in_chunk) - size
+    return hits.select("file_id", "pattern", position.cast("int").alias("position"), "match.hit")
+
+
+def _matches(name: str, pattern: str) -> Column:
+    """A pattern's ``matches`` in ``text``, each ``hit`` with the ``gap`` since the one before; null if it has none."""
+    text, regex = F.col("text"), F.lit(pattern)
+    hits, gaps = F.regexp_extract_all(text, regex, 0), F.split(text, regex)
+    pairs = F.zip_with(hits, gaps, lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap")))
+    matches = F.filter(pairs, lambda pair: F.isnotnull(pair.hit)).alias("matches")
+    has_any = text.contains(_CLUES.get(name, "")) & text.rlike(pattern)
+    return F.when(has_any, F.struct(F.lit(name).alias("pattern"), matches))
 
 
 def known_values(orders: DataFrame) -> DataFrame:
@@ -146,5 +167,4 @@ def _overlapping_chunks(files: DataFrame, step: int, overlap: int) -> DataFrame:
     chunks = starts.selectExpr(
         "file_id", "start", f"substring(bytes, start, {step + overlap}) AS chunk", f"{step} AS step"
     )
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunks.repartition(partitions, "file_id", "start")
+    return spread(chunks, "file_id", "start")
