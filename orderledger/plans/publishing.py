@@ -1,16 +1,25 @@
-"""Jobs that keep customer data out of what is published."""
+"""Jobs on dashboard builds: keeping customer data out of what is published, and reading marts back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderledger import scratch
 from orderledger.files import Location
 from orderledger.operators import privacy
+from orderledger.operators.groups import join_lookup
 from orderledger.sinks import publish
+from orderledger.sources import json_marts
 from orderledger.sources.inbox import read_folder
 from orderledger.store import Store
 
 
+def _files(store: Store, build_dir: str | None) -> DataFrame:
+    if build_dir:
+        return read_folder(store.spark, build_dir, f"{publish.BUILD_PREFIX}dashboard")
+    return store.table("shop_files")
+
+
 def pii_pattern_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scan the builds that await release for anything shaped like personal data."""
     return privacy.scan_patterns(publish.build_files(Store(spark, data_dir, out_dir).table("shop_files")))
@@ -37,10 +46,29 @@ def gated_publish(
     the job and releases nothing.
     """
     with Store(spark, data_dir, out_dir) as store:
-        if build_dir:
-            files = read_folder(spark, build_dir, f"{publish.BUILD_PREFIX}dashboard")
-        else:
-            files = store.table("shop_files")
+        files = _files(store, build_dir)
         verdicts = store.write("publish_verdicts", publish.judge_builds(files, store.table("shop_orders")))
         publish.release(files, verdicts, Location(spark, public_dir or f"{store.out_dir}/public"))
     return verdicts
+
+
+def load_published_marts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, build_dir: str | None = None
+) -> DataFrame:
+    """Read the JSON marts of dashboard builds back into the table ``published_marts``, a row per record and field.
+
+    That makes it possible to compare what builds showed. A compact mart gives the same rows as a plain one. The builds
+    are those in ``shop_files``, whatever the gate says of them, or else the one exported to ``build_dir``. Malformed
+    files stop nothing, and are listed with the reason in ``malformed_marts``.
+    """
+    with Store(spark, data_dir, out_dir) as store:
+        marts = publish.mart_files(_files(store, build_dir))
+        outlined = scratch.materialize(json_marts.outline(marts))
+        names = marts.selectExpr("file_id", "folder", "substring_index(file_name, '.', 1) AS mart")
+        shaped = scratch.materialize(names.join(json_marts.shapes(outlined), "file_id"))
+        fields = json_marts.read_fields(marts, outlined, shaped)
+        rows, _ = store.write_all(
+            published_marts=join_lookup(fields, shaped, ["file_id"]).select("folder", "mart", *fields.columns[1:]),
+            malformed_marts=shaped.where("reason IS NOT NULL").select("file_id", "folder", "mart", "reason"),
+        )
+    return rows

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderledger import scratch
 from orderledger.files import Location
 from orderledger.operators import privacy
+from orderledger.operators.chunks import cut_after
+from orderledger.operators.groups import broadcast_if_small
+from orderledger.sources import json_marts
 from orderledger.sources.feed import union_all
 from orderledger.tasks import map_rows, ship_by_value, spread_files
 
@@ -38,8 +43,7 @@ MARTS = (
     "conversion",
 )
 BUILD_PREFIX = "publish/"
-# A file is checked as one value in one task. A browser couldn't load a larger one as one value either.
-MAX_MART_BYTES = 512 * 2**20
+_COPY_BYTES = 2**20
 _OWNERSHIP_MARK = "_orderledger_public"
 _RELEASE_PREFIX = "release-"
 
@@ -53,48 +57,26 @@ def mart_files(files: DataFrame) -> DataFrame:
     """The files that a release would consist of: each build's marts, the newest of any that share a name."""
     marts = build_files(files).where(F.col("file_name").isin(*[f"{name}.json" for name in MARTS]))
     newest = marts.groupBy("folder", "file_name").agg(F.max("file_id").alias("file_id"))
-    return marts.join(newest.select("file_id"), "file_id", "left_semi")
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def is_well_formed(content: bytes) -> bool:
-    """Whether this is one strict UTF-8 JSON value and, if it claims to be a table, a rectangular one."""
-    try:
-        # Only the shape matters, so a number is read as its length, which takes no memory of its own.
-        document = json.loads(content.decode(), parse_constant=_reject_constant, parse_int=len, parse_float=len)
-    except (ValueError, RecursionError):
-        return False
-    if not (isinstance(document, dict) and document.get("format") == "table"):
-        return True
-    columns, rows = document.get("cols"), document.get("rows")
-    if not (isinstance(columns, list) and isinstance(rows, list)):
-        return False
-    return all(isinstance(row, list) and len(row) == len(columns) for row in rows)
-
-
-def _malformed(files: Iterator[tuple]) -> Iterator[tuple]:
-    return ((file_id,) for file_id, content in files if not is_well_formed(content))
+    return marts.join(broadcast_if_small(scratch.materialize(newest.select("file_id"))), "file_id", "left_semi")
 
 
 def judge_builds(files: DataFrame, orders: DataFrame) -> DataFrame:
     """Each build's ``verdict``, with its counts of missing, malformed and leaking marts.
 
-    A mart that is too large to be scanned raises an error, so nothing is ever released unchecked.
+    All three checks work on chunks, so a mart may be of any size, and holds up no other build.
     """
     marts = mart_files(files)
-    if oversized := marts.where(F.length("content") > MAX_MART_BYTES).select("folder", "file_name").first():
-        raise ValueError(f"{'/'.join(oversized)} has more than {MAX_MART_BYTES} bytes and can't be scanned")
-    malformed = map_rows(spread_files(marts.select("file_id", "content")), _malformed, "file_id BIGINT")
+    malformed, shaped_like_data, with_values = scratch.concurrently(
+        files.sparkSession,
+        lambda: json_marts.shapes(json_marts.outline(marts)).where("reason IS NOT NULL"),
+        partial(privacy.scan_patterns, marts),
+        lambda: privacy.scan_values(marts, orders).where("kind != 'staff_name'"),
+    )
     flaws = union_all(
         [
             malformed.selectExpr("file_id", "'malformed' AS flaw"),
-            privacy.scan_patterns(marts).selectExpr("file_id", "'pattern_files' AS flaw"),
-            privacy.scan_values(marts, orders)
-            .where("kind != 'staff_name'")
-            .selectExpr("file_id", "'value_files' AS flaw"),
+            shaped_like_data.selectExpr("file_id", "'pattern_files' AS flaw"),
+            with_values.selectExpr("file_id", "'value_files' AS flaw"),
             marts.selectExpr("file_id", "'present' AS flaw"),
         ]
     )
@@ -121,14 +103,14 @@ def _build_name(folder: str) -> str:
     return "build-" + quote(folder.removeprefix(BUILD_PREFIX), safe="")
 
 
-def _copy_files(staging_uri: str, files: Iterator[tuple]) -> Iterator[tuple]:
-    """Write files under the staging folder. A retried task writes the same bytes to the same paths."""
+def _copy_files(staging_uri: str, chunks: Iterator[tuple]) -> Iterator[tuple]:
+    """Write files under the staging folder, a chunk at a time. A retried task writes the same bytes to each path."""
     system, root = fs.FileSystem.from_uri(staging_uri.replace("s3a://", "s3://", 1))
-    for folder, file_name, content in files:
+    for (folder, file_name), own in groupby(chunks, key=itemgetter(0, 1)):
         system.create_dir(f"{root}/{_build_name(folder)}")
         with system.open_output_stream(f"{root}/{_build_name(folder)}/{file_name}") as target:
-            target.write(content)
-        yield (len(content),)
+            n_bytes = sum(target.write(chunk) for *_, chunk in own)
+        yield (n_bytes,)
 
 
 def _releases(public: Location) -> list[str]:
@@ -153,7 +135,7 @@ def release(files: DataFrame, verdicts: DataFrame, public: Location) -> None:
     claim(public)
     passed = mart_files(files).join(verdicts.where("verdict = 'published'"), "folder", "left_semi")
     staging = public / f".staging-{uuid.uuid4().hex}"
-    contents = spread_files(passed).select("folder", "file_name", "content")
+    contents = spread_files(passed).select("folder", "file_name", F.explode(cut_after("content", ".", _COPY_BYTES)))
     if map_rows(contents, partial(_copy_files, staging.uri), "bytes BIGINT").count():
         last = max((int(name.removeprefix(_RELEASE_PREFIX)) for name in _releases(public)), default=0)
         staging.rename_to(public / f"{_RELEASE_PREFIX}{last + 1:06d}")

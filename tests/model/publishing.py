@@ -25,7 +25,7 @@ PATTERNS = {
 def is_malformed(content):
     try:
         value = json.loads(content.decode(), parse_constant=lambda name: int(name))
-    except ValueError:
+    except (ValueError, RecursionError):
         return True
     if type(value) is dict and value.get("format") == "table":
         columns, rows = value.get("cols"), value.get("rows")
@@ -35,6 +35,26 @@ def is_malformed(content):
     return False
 
 
+def records_in(value):
+    if type(value) is list:
+        return value
+    if type(value) is not dict or value.get("format") != "table":
+        return [value]
+    codes = value["dict"] if type(value.get("dict")) is dict else {}
+
+    def meaning(name, cell):
+        if type(codes.get(name)) is not list:
+            return cell
+        return codes[name][cell] if type(cell) is int and 0 <= cell < len(codes[name]) else None
+
+    return [{n: meaning(n, cell) for n, cell in zip(value["cols"], row) if type(n) is str} for row in value["rows"]]
+
+
+def by_type(value):
+    as_json = json.dumps(value, ensure_ascii=False) if type(value) in (bool, list, dict) else None
+    return value if type(value) is str else None, float(value) if type(value) in (int, float) else None, as_json
+
+
 class Publishing(Tables):
     def build_texts(self):
         return [
@@ -107,3 +127,12 @@ class Publishing(Tables):
             )
             if folder.startswith("publish/"):
                 yield folder, next(reasons, "published"), *counts
+
+    def load_published_marts(self):
+        files = {(f.folder, f.file_name): f.content for f in sorted(self.table("shop_files"), key=lambda f: f.file_id)}
+        for (folder, name), content in files.items():
+            mart = name.removesuffix(".json")
+            if folder.startswith("publish/") and mart in MARTS and mart != name and not is_malformed(content):
+                for row_no, record in enumerate(records_in(json.loads(content)), 1):
+                    for field, value in record.items() if type(record) is dict else []:
+                        yield folder, mart, row_no, field, *by_type(value)
