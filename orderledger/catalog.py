@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 _AREAS = (
     "plans.daily",
+    "plans.backfill",
     "plans.inbox",
     "plans.cleansing",
     "plans.loading",

@@ -1,7 +1,7 @@
 """The command line: ``python -m orderledger JOB DATA_DIR [--out-dir DIR] [options]``.
 
 A job's keyword arguments are its options. The exit code is 1 if the job validated the store and found an
-error that needs action, or if one of its exports failed.
+error that needs action, or if one of its files or exports failed.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from orderledger.catalog import jobs
-from orderledger.plans.quality import STATUS_NOTE
+from orderledger.plans.run_log import STATUS_NOTE
 from orderledger.session import build_session
 from orderledger.store import Store
 
-_VALIDATING_JOBS = ("inbox_run", "daily_run", "delivery_update_run", "validation_run")
+_JOBS_WITH_STATUS = ("inbox_run", "daily_run", "delivery_update_run", "retry_files", "backfill_run", "validation_run")
 # How to read an option, by the annotation of its parameter. An empty text switches an optional filter off.
 _OPTION_TYPES = {
     "bool": {"action": argparse.BooleanOptionalAction},
@@ -60,5 +60,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     out_dir = out_dir or Store(spark, data_dir).out_dir
     jobs()[name](spark, data_dir, out_dir, **options).show(shown, truncate=False)
-    has_validated = name in _VALIDATING_JOBS and not options.get("dry_run")
-    return int(has_validated and Store(spark, data_dir, out_dir).notes[STATUS_NOTE] != "ok")
+    has_status = name in _JOBS_WITH_STATUS and not options.get("dry_run")
+    return int(has_status and Store(spark, data_dir, out_dir).notes[STATUS_NOTE] != "ok")

@@ -62,33 +62,28 @@ def clear_flag(flags: DataFrame, orders: DataFrame, flag: str) -> DataFrame:
     return flags.join(orders.select("order_id", F.lit(flag).alias("flag")), ["order_id", "flag"], "left_anti")
 
 
-def decided_changes(orders: DataFrame, flags: DataFrame, rules: RuleBook) -> DataFrame:
-    """The orders whose ``channel`` or ``is_free`` a decision changes, with the values before and after.
+def with_free_flags(orders: DataFrame, flags: DataFrame) -> DataFrame:
+    """Let a manual flag decide ``is_free``."""
+    free = flags.where(F.col("flag") == IS_FREE).selectExpr("order_id", "value <=> '1' AS _is_free")
+    flagged = orders.join(free, "order_id", "left").withColumn("is_free", F.ifnull("_is_free", "is_free"))
+    return flagged.select(orders.columns)
+
 
-    An owner's default channel applies only where nothing else tells the channel.
+def with_decisions(orders: DataFrame, flags: DataFrame, rules: RuleBook) -> DataFrame:
+    """Lay manual flags and owners' default channels over the orders.
+
+    A default applies only where nothing else tells the channel. The stored values stay, so withdrawing a decision
+    restores them.
     """
-    free = flags.where(F.col("flag") == IS_FREE).selectExpr("order_id", "value <=> '1' AS flagged")
     untold = F.equal_null("channel", F.lit("unknown")) & is_empty(tidy("lead_intro"))
-    labelled = rules.with_labels(orders, usual=("owner_channel", F.when(untold, F.col("owner"))))
-    compared = labelled.join(free, "order_id", "left").selectExpr(
-        "order_id",
-        "channel AS old_channel",
-        "coalesce(usual, channel) AS channel",
-        "coalesce(is_free, false) AS old_is_free",
-        "coalesce(flagged, is_free, false) AS is_free",
-    )
-    return compared.where("NOT (channel <=> old_channel AND is_free = old_is_free)")
+    labelled = rules.with_labels(orders, _usual=("owner_channel", F.when(untold, F.col("owner"))))
+    return with_free_flags(labelled.withColumn("channel", F.ifnull("_usual", "channel")).drop("_usual"), flags)
 
 
-def with_decisions(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Lay ``decided_changes`` over the orders. The stored values stay, so withdrawing a decision restores them."""
-    decided = changes.selectExpr(
-        "order_id",
-        "IF(channel <=> old_channel, NULL, channel) AS _channel",
-        "IF(is_free = old_is_free, NULL, is_free) AS _is_free",
+def decided_changes(orders: DataFrame, flags: DataFrame, rules: RuleBook) -> DataFrame:
+    """The orders whose ``channel`` or ``is_free`` a decision changes, with the values before and after."""
+    kept = orders.selectExpr("*", "channel AS old_channel", "is_free IS true AS old_is_free")
+    compared = with_decisions(kept, flags, rules).selectExpr(
+        "order_id", "old_channel", "channel", "old_is_free", "is_free IS true AS is_free", "order_date"
     )
-    overlaid = {
-        "channel": F.expr("IF(channel = 'unknown', coalesce(_channel, channel), channel)"),
-        "is_free": F.ifnull("_is_free", "is_free"),
-    }
-    return orders.join(decided, "order_id", "left").withColumns(overlaid).drop("_channel", "_is_free")
+    return compared.where("NOT (channel <=> old_channel AND is_free = old_is_free)")

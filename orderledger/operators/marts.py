@@ -6,10 +6,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderledger import scratch
 from orderledger.functions.dates import each_period, month_text
 from orderledger.functions.money import double, money_sum, or_zero, quantity
 from orderledger.functions.text import lower_ascii, or_else
@@ -57,12 +59,13 @@ def _money_measures() -> list[Column]:
     return [money_sum(F.expr(amount)).alias(name) for name, amount in amounts.items()]
 
 
-def daily(revenue: DataFrame) -> DataFrame:
+def daily(revenue: DataFrame, *more_measures: Column) -> DataFrame:
     return revenue.groupBy("order_date").agg(
         F.expr("count(*) AS orders"),
         F.expr("count_if(is_cancelled) AS cancelled_orders"),
         F.expr("count_if(is_free) AS free_orders"),
         *_money_measures(),
+        *more_measures,
     )
 
 
@@ -95,14 +98,18 @@ def price_points(revenue: DataFrame, settings: Settings) -> DataFrame:
     return revenue.where(_LIVE).groupBy(*keys).agg(F.expr("count(*) AS orders"))
 
 
-def _line_sales(revenue: DataFrame, lines: DataFrame, by_order: Sequence[Column | str], by_line: Column) -> DataFrame:
+def _line_sales(
+    revenue: DataFrame, lines: DataFrame, by_order: Sequence[Column | str], by_line: Column, *more_measures: Column
+) -> DataFrame:
     """Units, revenue and orders of uncancelled orders' lines. A line is scaled as its order was.
 
     Lines are first summed per order and ``by_line``. That shrinks the join, keeps a giant order from skewing it,
     and turns counting distinct orders into counting rows.
     """
     per_order = lines.groupBy("order_id", by_line).agg(
-        F.sum(quantity("qty")).alias("qty"), F.sum(or_zero("amount_inc_vat")).alias("amount")
+        F.sum(quantity("qty")).alias("qty"),
+        F.sum(or_zero("amount_inc_vat")).alias("amount"),
+        F.sum("amount_ex_vat").alias("amount_ex_vat"),
     )
     orders = revenue.where(_LIVE).select("order_id", "total_ratio", "order_date", *by_order)
     return (
@@ -112,6 +119,7 @@ def _line_sales(revenue: DataFrame, lines: DataFrame, by_order: Sequence[Column
             F.expr("try_cast(round(sum(qty)) AS BIGINT) AS units"),
             F.expr("sum(double(amount) * coalesce(total_ratio, 1)) AS revenue"),
             F.expr("count(*) AS orders"),
+            *more_measures,
         )
     )
 
@@ -132,6 +140,26 @@ def promotions(revenue: DataFrame, lines: DataFrame, settings: Settings) -> Data
     return _line_sales(revenue, lines, ["owner", folded_team(settings)], label.alias("label"))
 
 
+def day_marts(revenue: DataFrame, lines: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+    """All marts whose rows belong to one ``order_date``, by name. They can be built for any days on their own.
+
+    ``daily`` and ``products`` also have the ``raw`` amount of their uncancelled orders, with VAT, or lines, without.
+    """
+    cuts = scratch.checkpoint(daily_breakdowns(revenue, settings))
+    team, payment, owner = (cuts.where(cuts.dimension == cut).drop("dimension") for cut in ("team", "payment", "owner"))
+    return {
+        "items": item_facts(revenue, lines, settings),
+        "promotions": promotions(revenue, lines, settings),
+        "sets": price_points(revenue, settings),
+        "products": _line_sales(revenue, lines, [], F.col("product"), money_sum("amount_ex_vat").alias("raw")),
+        "daily_channel": daily_by_channel(revenue),
+        "daily": daily(revenue, money_sum(F.expr("IF(is_cancelled, NULL, raw_inc_vat)")).alias("raw")),
+        "owners": owner.withColumnRenamed("member", "owner"),
+        "payments": payment.drop("team").withColumnRenamed("member", "payment_method"),
+        "daily_team": team.drop("member"),
+    }
+
+
 def monthly(revenue: DataFrame, orders: DataFrame) -> DataFrame:
     """Sales and customers per month, and over everything as month ``all``.
 
@@ -157,8 +185,13 @@ def monthly(revenue: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def period_rollup(revenue: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
-    """Orders, net sales and units for every day, week and month: overall, per team and per owner."""
+def period_rollup(
+    revenue: DataFrame, lines: DataFrame, settings: Settings, range_from: date | None = None
+) -> DataFrame:
+    """Orders, net sales and units for every day, week and month: overall, per team and per owner.
+
+    With ``range_from``, all of ``revenue`` is one more period, of the grain ``range``, that starts on that day.
+    """
     units = lines.groupBy("order_id").agg(F.sum(quantity("qty")).alias("units"))
     finest = (
         revenue.where(_LIVE)
@@ -167,9 +200,12 @@ def period_rollup(revenue: DataFrame, lines: DataFrame, settings: Settings) -> D
         .agg(F.count("*").alias("orders"), F.sum("reported_inc_vat").alias("net"), F.sum("units").alias("units"))
     )
     levels = "stack(3, 'all', CAST(NULL AS STRING), 'team', team, 'owner', owner) AS (level, member)"
-    cuts = finest.select("*", each_period("order_date", "day", "week", "month")).selectExpr("*", levels)
+    periods = finest.select("*", each_period("order_date", "day", "week", "month"))
+    if range_from:
+        periods = periods.union(finest.select("*", F.lit("range"), F.lit(range_from.isoformat()).cast("date")))
     return (
-        cuts.where("level != 'owner' OR member != ''")
+        periods.selectExpr("*", levels)
+        .where("level != 'owner' OR member != ''")
         .groupBy("grain", "period_start", "level", "member")
         .agg(
             F.sum("orders").alias("orders"),

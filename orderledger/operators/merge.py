@@ -1,7 +1,7 @@
 """Merging what files bring into the stored tables.
 
-The latest file wins, where "latest" is decided by ``batch_id`` and never by arrival. So each merge gives the
-same table however often it is repeated.
+The latest file wins, where "latest" is decided by the ``version`` that incoming and stored rows carry, and never by
+arrival. So each merge gives the same table however its files are ordered, split into runs, or repeated.
 """
 
 from __future__ import annotations
@@ -15,36 +15,36 @@ from orderledger.functions.money import money, money_sum
 from orderledger.functions.text import sql_list
 from orderledger.operators import conform
 from orderledger.operators.groups import join_lookup
+from orderledger.operators.versions import AFTER_ALL, BEFORE_ALL, in_load_order, supersedes
 from orderledger.rules import RuleBook
 from orderledger.schemas import EXTERNAL_IDS
 from orderledger.settings import BUCKETS, DAY_TOTAL, Settings
-from orderledger.sources.feed import FEED_ORDER, accepted
+from orderledger.sources.feed import accepted, union_all
 
 _FROM_ANY_FEED = (
     "batch_id", "source", "order_date", "order_ts", "amount_ex_vat", "amount_inc_vat", "is_free", "staff", "lead_intro",
     "name_raw", "phone", "address", "province", "postcode", "external_ids",
 )
-# Columns that only one feed knows. Files of other feeds leave them as they are.
-_FROM_ONE_FEED = {"mc_order_no": "warehouse", "tracking_no": "warehouse", "source_channel": "legacy"}
-# What ``latest_orders``, ``lineage`` and ``tracking_patches`` read from entries.
+# Columns that only one feed knows, with the column for their version. Files of other feeds leave them as they are.
+_FROM_ONE_FEED = {
+    "mc_order_no": "tracking_version", "tracking_no": "tracking_version", "source_channel": "channel_version"
+}
+_FEED_OF_VERSION = {"tracking_version": "warehouse", "channel_version": "legacy"}
+# What ``latest_orders``, ``lineage`` and ``tracking_patches`` read from entries, beside their ``version``.
 ENTRY_COLUMNS = ("feed", "outcome", "source_key", "order_id", *_FROM_ANY_FEED, *_FROM_ONE_FEED)
 LINEAGE_COLUMNS = (
-    "feed", "outcome", "batch_id", "sheet_no", "source_row", "source_key", "order_id", "amount_inc_vat", "raw_field",
-    "raw_values", "source", "staff", "lead_intro",
+    "feed", "outcome", "batch_id", "sheet_no", "source_row", "source_key", "order_id", "order_date", "amount_inc_vat",
+    "raw_field", "raw_values", "source", "staff", "lead_intro",
 )
 PATCH_COLUMNS = ("feed", "outcome", "order_id", "batch_id", "source_key", "mc_order_no", "tracking_no")
+# What stored lines, links and lineage have only for the sake of later merges.
+BOOKKEEPING = ("version", "filed_under", "is_retired")
 IS_PRE_RECONCILED = "data_state = 'pre_reconciled'"
+IS_LIVE = "is_retired IS NOT true"
 _PROVENANCE = ("feed", "file_name", "sheet_no", "source_row", "raw_field", "raw_inc_vat")
 _CHANGE = "CASE WHEN old._present IS NULL THEN 'inserted' WHEN new._present THEN 'updated' ELSE 'kept' END AS change"
 
 
-def load_order(*tie_breakers: str) -> Column:
-    """Sorts incoming rows from the earliest to the latest."""
-    return F.struct(
-        "batch_id", F.expr(f"array_position(array{sql_list(FEED_ORDER)}, feed) AS feed_rank"), *tie_breakers
-    )
-
-
 def _with_optional_columns(frame: DataFrame, **types: str) -> DataFrame:
     """Add, as nulls, those of the named columns that none of the loaded feeds has."""
     present = frame.columns
@@ -58,35 +58,46 @@ def _side_by_side(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
     return old.alias("old").join(new.alias("new"), list(keys), "full")
 
 
-def _new_or_old(name: str) -> str:
-    return f"IF(new._present, new.{name}, old.{name})"
+def _is_newer(version: str = "version") -> str:
+    return supersedes(f"new.{version}", f"old.{version}")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Overwrite the columns that ``incoming`` has, even with null, and keep the rest. Adds ``change``."""
+    """Overwrite the columns that ``incoming`` has, even with null, and keep the rest. Adds ``change``.
+
+    Incoming rows that have a ``version`` leave the stored rows of a later one alone.
+    """
     supplied = set(incoming.columns) - set(keys)
-    columns = [f"{_new_or_old(name)} AS {name}" if name in supplied else name for name in stored.columns]
-    return _side_by_side(stored, incoming, keys).selectExpr(*columns, _CHANGE)
+    wins = _is_newer() if "version" in supplied else "new._present"
+    columns = [f"IF(_wins, new.{name}, old.{name}) AS {name}" if name in supplied else name for name in stored.columns]
+    return _side_by_side(stored, incoming, keys).selectExpr("*", f"{wins} AS _wins").selectExpr(*columns, _CHANGE)
 
 
 def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:
     """One row per accepted order id, in its latest version, with contacts and attribution conformed.
 
-    Conforming comes last, so that it is done once per order rather than once per copy.
+    ``known_since`` is the first chat file that has it. Conforming comes last, so that it is done once per order
+    rather than once per copy.
     """
+
+    def version_if(feed: str) -> str:
+        return f"IF(feed = '{feed}', version, NULL)"
+
     texts = dict.fromkeys(["province", "postcode", *_FROM_ONE_FEED], "STRING")
     orders = _with_optional_columns(accepted(entries), external_ids=EXTERNAL_IDS, **texts)
+    versions = (f"max({version_if(feed)}) AS {version}" for version, feed in _FEED_OF_VERSION.items())
+    from_one_feed = (
+        f"max_by({name}, IF(feed = '{_FEED_OF_VERSION[version]}', _turn, NULL)) AS {name}"
+        for name, version in _FROM_ONE_FEED.items()
+    )
     latest = (
-        orders.withColumn("_turn", load_order("source_key"))
+        orders.withColumn("_turn", F.struct("version", "source_key"))
         .groupBy("order_id")
         .agg(
-            F.max_by(F.struct("feed", *_FROM_ANY_FEED), "_turn").alias("latest"),
-            *[
-                F.expr(f"max_by(struct({name} AS value), IF(feed = '{feed}', _turn, NULL)) AS {name}")
-                for name, feed in _FROM_ONE_FEED.items()
-            ],
+            F.max_by(F.struct("feed", "version", *_FROM_ANY_FEED), "_turn").alias("latest"),
+            *map(F.expr, (*versions, *from_one_feed, f"nvl(min({version_if('chat')}), {AFTER_ALL}) AS known_since")),
         )
-        .select("order_id", "latest.*", *_FROM_ONE_FEED)
+        .select("order_id", "latest.*", *_FROM_ONE_FEED, *_FEED_OF_VERSION, "known_since")
     )
     named = join_lookup(latest, file_names.withColumnRenamed("file_name", "loaded_from"), ["feed", "batch_id"], "left")
     with_phone = conform.with_clean_phone(conform.with_attribution(named, rules), strict=settings.strict_country_code)
@@ -94,42 +105,72 @@ def latest_orders(entries: DataFrame, file_names: DataFrame, rules: RuleBook, se
 
 
 def upsert_orders(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Apply ``latest_orders`` to the order table, adding ``change``. Marks and known external ids survive."""
+    """Apply ``latest_orders`` to the order table, adding ``change``. Each column keeps its latest file's value.
+
+    Marks survive, and so do the external ids that an order had before any file wrote it. Only the id of a reloaded
+    day sheet keeps nothing, since it may now mean another order.
+    """
+    compared = _side_by_side(stored, latest, ["order_id"]).selectExpr(
+        "*",
+        *(f"{_is_newer(version)} AS _new_{version}" for version in ("version", *_FEED_OF_VERSION)),
+        "_new_version AND new.version.is_day_sheet AND NOT new.version <=> old.version AS _is_reloaded",
+        "nvl(array_except(old.external_ids, old.loaded_ids), old.external_ids) AS _unloaded",
+        "IF(size(_unloaded) > 0 AND NOT _is_reloaded, _unloaded, NULL) AS _first_ids",
+    )
+    versioned = {**_FROM_ONE_FEED, **{version: version for version in _FEED_OF_VERSION}}
+    ids = {
+        "external_ids": "coalesce(array_union(_first_ids, new.external_ids), _first_ids, new.external_ids)",
+        "loaded_ids": "nvl(array_except(new.external_ids, _first_ids), new.external_ids)",
+    }
     special = {
         "order_id": "order_id",
-        "is_cancelled": "coalesce(old.is_cancelled, false)",
-        "cancel_gross": "old.cancel_gross",
-        "external_ids": "coalesce(array_union(old.external_ids, new.external_ids), old.external_ids, new.external_ids)",
-        **{name: f"IF(new.{name} IS NULL, old.{name}, new.{name}.value)" for name in _FROM_ONE_FEED},
+        "is_cancelled": "NOT _is_reloaded AND old.is_cancelled IS true",
+        "cancel_gross": "IF(_is_reloaded, NULL, old.cancel_gross)",
+        "is_retired": "old.is_retired",
+        "known_since": "IF(old._present AND old.known_since IS NULL, NULL, least(old.known_since, new.known_since))",
+        **{name: f"IF(_new_version, {merged}, old.{name})" for name, merged in ids.items()},
+        **{name: f"IF(_is_reloaded OR _new_{version}, new.{name}, old.{name})" for name, version in versioned.items()},
     }
-    columns = [f"{special.get(name, _new_or_old(name))} AS {name}" for name in stored.columns]
-    return _side_by_side(stored, latest, ["order_id"]).selectExpr(*columns, _CHANGE)
+    columns = [f"{special.get(name, f'IF(_new_version, new.{name}, old.{name})')} AS {name}" for name in stored.columns]
+    return compared.selectExpr(*columns, _CHANGE)
 
 
 def tracking_patches(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per patched order id: how many patches ``applied`` or were ``lost``, and the numbers of the latest applied.
+    """Per patched order id: how many patches ``applied`` or were ``lost``, and the file and numbers of the latest.
 
-    A patch never inserts. It is lost unless its order is stored or comes in an earlier chat file.
+    A patch never inserts. It is lost unless its order was stored from the start or comes in an earlier chat file.
     """
-    known = stored.select("order_id", F.lit(-(2**63)).alias("known_since")).unionByName(
-        accepted(entries).where("feed = 'chat'").selectExpr("order_id", "batch_id AS known_since")
+    known = stored.selectExpr("order_id", f"nvl(known_since, {BEFORE_ALL}) AS since").union(
+        accepted(entries).where("feed = 'chat'").select("order_id", "version")
     )
-    earliest = known.where("startswith(order_id, 'PK-')").groupBy("order_id").agg(F.min("known_since").alias("since"))
+    earliest = known.where("startswith(order_id, 'PK-')").groupBy("order_id").agg(F.min("since").alias("since"))
     patches = join_lookup(entries.where("outcome = 'patch'"), earliest, ["order_id"], "left").selectExpr(
-        "*", "coalesce(since <= batch_id, false) AS applies", "IF(applies, struct(batch_id, source_key), NULL) AS turn"
+        "*", "coalesce(since <= version, false) AS applies", "IF(applies, struct(version, source_key), NULL) AS turn"
     )
     return patches.groupBy("order_id").agg(
         F.expr("count_if(applies) AS applied"),
         F.expr("count_if(NOT applies) AS lost"),
-        *[F.max_by(name, "turn").alias(name) for name in ("batch_id", "mc_order_no", "tracking_no")],
+        *[F.max_by(name, "turn").alias(name) for name in ("batch_id", "mc_order_no", "tracking_no", "version")],
     )
 
 
 def apply_patches(orders: DataFrame, patches: DataFrame) -> DataFrame:
-    """Set the warehouse and tracking numbers of patched orders, and nothing else."""
-    numbers = patches.where("applied > 0").selectExpr("order_id", "struct(mc_order_no, tracking_no) AS _patch")
-    patched = {name: F.expr(f"IF(_patch IS NULL, {name}, _patch.{name})") for name in ("mc_order_no", "tracking_no")}
-    return orders.join(numbers, "order_id", "left").withColumns(patched).drop("_patch")
+    """Set the warehouse and tracking numbers of patched orders, unless a later file has."""
+    numbers = "struct(mc_order_no, tracking_no, version AS tracking_version) AS _patch"
+    applied = patches.where("applied > 0").selectExpr("order_id", numbers)
+    is_newer = supersedes("_patch.tracking_version", "tracking_version")
+    patched = {
+        name: F.expr(f"IF({is_newer}, _patch.{name}, {name})")
+        for name in ("mc_order_no", "tracking_no", "tracking_version")
+    }
+    return orders.join(applied, "order_id", "left").withColumns(patched).drop("_patch")
+
+
+def homeless_patches(entries: DataFrame, patches: DataFrame) -> DataFrame:
+    """The latest patch of each order for which all were lost. It will apply if an earlier chat file turns up."""
+    lost = entries.where("outcome = 'patch'").join(patches.where("applied = 0"), "order_id", "left_semi")
+    latest = F.max_by(F.struct(*PATCH_COLUMNS, "version"), F.struct("version", "source_key"))
+    return lost.groupBy("order_id").agg(latest.alias("latest")).select("latest.*")
 
 
 def day_sheet_scope(entries: DataFrame) -> DataFrame:
@@ -137,13 +178,21 @@ def day_sheet_scope(entries: DataFrame) -> DataFrame:
     per_file = (
         accepted(entries)
         .where("feed = 'day_sheet'")
-        .groupBy("order_date", "batch_id")
+        .groupBy("order_date", "batch_id", "version")
         .agg(F.count("*").alias("new_orders"), money_sum("amount_inc_vat").alias("new_amount"))
     )
     return per_file.groupBy("order_date").agg(
-        F.max("batch_id").alias("batch_id"),
+        F.max_by("batch_id", "version").alias("batch_id"),
         F.count("*").alias("files"),
-        *[F.max_by(name, "batch_id").alias(name) for name in ("new_orders", "new_amount")],
+        *[F.max_by(name, "version").alias(name) for name in ("new_orders", "new_amount")],
+    )
+
+
+def day_sheet_owners(entries: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+    """The latest day sheet that covers each ``order_date``, among these entries and the ``owners`` so far."""
+    sheets = accepted(entries).where("feed = 'day_sheet'").select("order_date", "batch_id", "version")
+    return (sheets if owners is None else sheets.unionByName(owners)).groupBy("order_date").agg(
+        F.max_by("batch_id", "version").alias("batch_id"), F.max("version").alias("version")
     )
 
 
@@ -152,6 +201,31 @@ def orders_in_scope(stored: DataFrame, scope: DataFrame) -> DataFrame:
     return join_lookup(stored.where("source = 'day_sheet'"), scope.select("order_date"), ["order_date"], "left_semi")
 
 
+def with_retirement(orders: DataFrame, owners: DataFrame) -> DataFrame:
+    """Set ``is_retired`` on the hand-keyed orders that aren't from the day sheet which owns their date.
+
+    A retired order is gone from every report. Merges still see it, so that a late, older file can't bring it back.
+    """
+    # There is one owner per calendar day.
+    owned = orders.join(F.broadcast(owners.selectExpr("order_date", "version AS _owner")), "order_date", "left")
+    is_retired = "source = 'day_sheet' AND _owner IS NOT NULL AND NOT version <=> _owner"
+    return owned.withColumn("is_retired", F.when(F.expr(is_retired), True)).select(orders.columns)
+
+
+def filed_with(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """File lines, links or lineage under the date of their order, and retire those that no longer belong to one.
+
+    Of an order from a day sheet, only the rows of that sheet stand. Rows without one of ``orders`` stay as they are.
+    """
+    theirs = orders.selectExpr("order_id AS _order_id", "struct(order_date, version, is_retired) AS _order")
+    is_retired = "_order.is_retired OR _order.version.is_day_sheet AND NOT version <=> _order.version"
+    filed = {
+        "filed_under": F.expr("nvl2(_order, _order.order_date, filed_under)"),
+        "is_retired": F.expr(f"nvl2(_order, IF({is_retired}, true, NULL), is_retired)"),
+    }
+    return rows.join(theirs, F.expr("order_id = _order_id"), "left").withColumns(filed).select(rows.columns)
+
+
 def scope_report(scope: DataFrame, stored: DataFrame, lines: DataFrame) -> DataFrame:
     """``day_sheet_scope`` with what each date loses: orders, already reconciled ones among them, lines, money."""
     line_counts = lines.groupBy("order_id").agg(F.count("*").alias("lines"))
@@ -170,46 +244,17 @@ def scope_report(scope: DataFrame, stored: DataFrame, lines: DataFrame) -> DataF
     return report.fillna(0, ["dropped_orders", "dropped_pre_reconciled", "dropped_lines"])
 
 
-def displaced_order_ids(stored: DataFrame, entries: DataFrame, scope: DataFrame) -> DataFrame:
-    """Ids whose stored rows a day-sheet reload removes: those in scope, and those that any of the files uses."""
-    used = accepted(entries).where("feed = 'day_sheet'").select("order_id")
-    return orders_in_scope(stored, scope).select("order_id").union(used).distinct()
-
-
-def surviving_day_entries(entries: DataFrame, scope: DataFrame) -> DataFrame:
-    """The day-sheet orders that no later file replaces."""
-    sheets = accepted(entries).where("feed = 'day_sheet'")
-    return join_lookup(sheets, scope.select("order_date", "batch_id"), ["order_date", "batch_id"], "left_semi")
-
-
-def replace_day_orders(stored: DataFrame, latest: DataFrame, displaced: DataFrame) -> DataFrame:
-    """Swap displaced orders for the reloaded ones. An id may now mean another order, so it doesn't keep its mark."""
-    fresh = latest.drop(*_FROM_ONE_FEED).withColumn("is_cancelled", F.lit(False))
-    shared = [name for name in stored.columns if name in fresh.columns]
-    return stored.join(displaced, "order_id", "left_anti").unionByName(fresh.select(shared), allowMissingColumns=True)
-
-
-def latest_lines(incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each order's lines in the latest file that has any for it, with the ``columns`` of the stored table.
+def latest_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each order's lines in the latest file that has any for it, be they ``stored`` already or ``incoming``.
 
     A loaded line's ``item_id`` is a negative hash of where it came from, so replays give it the same id.
     """
-    lines = _with_optional_columns(incoming, group_key="STRING", note="STRING").withColumn("_turn", load_order())
-    latest = lines.groupBy("order_id").agg(F.max("_turn").alias("_turn"))
     item_id = F.expr("~shiftrightunsigned(xxhash64(batch_id, group_key, order_id, line_seq), 1)")
-    winning = join_lookup(lines, latest, ["order_id", "_turn"], "left_semi")
-    return winning.withColumn("item_id", item_id).select(*columns)
-
-
-def not_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Incoming orders or lines, less those whose order a later file has already written."""
-    written = stored.where("batch_id IS NOT NULL").selectExpr("order_id", "batch_id AS _written")
-    return incoming.join(written, "order_id", "left").where("coalesce(batch_id >= _written, true)").drop("_written")
-
-
-def dates_touched(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The ``order_date`` of every day that the orders in ``latest`` join or leave."""
-    return latest.select("order_date").union(stored.join(latest, "order_id", "left_semi").select("order_date"))
+    loaded = _with_optional_columns(incoming, group_key="STRING").withColumn("item_id", item_id)
+    lines = union_all([stored, loaded.withColumn("_is_incoming", F.lit(True))])
+    lines = lines.select(*stored.columns, F.struct("version", "_is_incoming").alias("_turn"))
+    latest = lines.groupBy("order_id").agg(F.max("_turn").alias("_turn"))
+    return join_lookup(lines, latest, ["order_id", "_turn"], "left_semi").drop("_turn")
 
 
 def stored_links(orders: DataFrame) -> DataFrame:
@@ -219,25 +264,23 @@ def stored_links(orders: DataFrame) -> DataFrame:
 
 def loaded_links(entries: DataFrame) -> DataFrame:
     linking = _with_optional_columns(entries, external_ids=EXTERNAL_IDS).where("outcome IN ('accepted', 'patch')")
-    return linking.selectExpr("inline(external_ids)", "order_id", "batch_id")
+    return linking.selectExpr(
+        "inline(external_ids)", "order_id", "batch_id AS first_batch_id", "batch_id", "version",
+        "version AS first_version", "CAST(NULL AS DATE) AS filed_under", "CAST(NULL AS BOOLEAN) AS is_retired",
+    )
 
 
 def link_ids(known: DataFrame, entries: DataFrame) -> DataFrame:
-    """The crosswalk: each outside number points to the order of the latest file that links it.
+    """The crosswalk: each outside number points to the order of the latest file that links it, its ``batch_id``.
 
     ``known`` holds the links from before. ``first_batch_id`` is null for those that no file introduced.
     """
-    if "first_batch_id" not in known.columns:
-        known = known.withColumn("first_batch_id", F.lit(None).cast("bigint"))
-    return (
-        loaded_links(entries)
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("system", "external_id")
-        .agg(
-            F.expr("IF(count(batch_id) > 0, max(struct(batch_id, order_id)).order_id, min(order_id)) AS order_id"),
-            F.expr("IF(count(batch_id) = count(*), min(batch_id), min(first_batch_id)) AS first_batch_id"),
-        )
+    loaded, link = loaded_links(entries), "struct(version, order_id, batch_id, filed_under, is_retired)"
+    numbers = union_all([loaded, known]).groupBy("system", "external_id").agg(
+        F.expr(f"IF(count(version) > 0, max({link}), min({link})) AS latest"),
+        F.expr("min(struct(first_version, first_batch_id)) AS first"),
     )
+    return numbers.select("system", "external_id", "latest.*", "first.*").select(loaded.columns)
 
 
 def lineage(entries: DataFrame, file_names: DataFrame, rules: RuleBook) -> DataFrame:
@@ -248,12 +291,19 @@ def lineage(entries: DataFrame, file_names: DataFrame, rules: RuleBook) -> DataF
         "amount_inc_vat AS raw_inc_vat",
         "raw_field",
         "to_json(struct(source_key, raw_values, staff, owner, lead_intro, channel, team, payment_method)) AS mapping",
+        "version", "order_date AS filed_under", "CAST(NULL AS BOOLEAN) AS is_retired",
     )
 
 
+def upsert_lineage(stored: DataFrame, incoming: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``incoming`` lineage of these entries, with the stored rows of the same orders in other files."""
+    key = ["feed", "batch_id", "order_id"]
+    return incoming.unionByName(stored.join(accepted(entries), key, "left_anti"))
+
+
 def provenance(lineage_rows: DataFrame) -> DataFrame:
     """Per order: where its latest copy came from, how many files had it, and whether they disagree on the amount."""
-    latest = F.max_by(F.struct(*_PROVENANCE), load_order("sheet_no", "source_row"))
+    latest = F.max_by(F.struct(*_PROVENANCE), F.struct(in_load_order(), "sheet_no", "source_row"))
     orders = lineage_rows.groupBy("order_id").agg(
         latest.alias("latest"),
         F.count_distinct("feed", "batch_id").alias("files"),
@@ -263,11 +313,9 @@ def provenance(lineage_rows: DataFrame) -> DataFrame:
 
 
 def upsert_cancellations(register: DataFrame, notices: DataFrame, seen_at: Column) -> DataFrame:
-    """Refresh the details of known notices and add new ones as unmatched. Matches and first sightings stay."""
-    details = [name for name in notices.columns if name not in ("cancel_key", "batch_id")]
-    latest = notices.groupBy("cancel_key").agg(
-        F.max_by(F.struct(*details), F.expr("struct(batch_id, source = 'manual')")).alias("latest")
-    )
+    """Give known notices their latest file's details, and add new ones as unmatched. Matches and sightings stay."""
+    details = F.struct(*(name for name in notices.columns if name != "cancel_key"))
+    latest = notices.groupBy("cancel_key").agg(F.max_by(details, "version").alias("latest"))
     merged = upsert(register, latest.select("cancel_key", "latest.*"), ["cancel_key"])
     is_new = F.col("change") == "inserted"
     return merged.withColumns(
@@ -278,11 +326,15 @@ def upsert_cancellations(register: DataFrame, notices: DataFrame, seen_at: Colum
     )
 
 
-def unseen_events(log: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered parcel events that the log lacks, each with the earliest file that offers it."""
+def first_offers(offered: DataFrame) -> DataFrame:
+    """Each offered parcel event once, with the ``batch_id`` of the earliest file that offers it."""
+    return offered.groupBy("order_id", "event_date", "status").agg(F.min_by("batch_id", "version").alias("batch_id"))
+
+
+def unseen_events(log: DataFrame, offers: DataFrame) -> DataFrame:
+    """Those of ``first_offers`` that the log lacks."""
     keys = ["order_id", "event_date", "status"]
-    earliest = offered.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
-    return earliest.join(log.select(keys).distinct(), keys, "left_anti")
+    return offers.join(log.select(keys).distinct(), keys, "left_anti")
 
 
 def as_log_rows(events: DataFrame, added_at: Column) -> DataFrame:
@@ -293,19 +345,31 @@ def as_log_rows(events: DataFrame, added_at: Column) -> DataFrame:
     )
 
 
-def merge_targets(figures: DataFrame, reported: DataFrame) -> DataFrame:
-    """Reported targets over the current ones; a day or channel that later reports lack keeps its target."""
+def merge_targets(figures: DataFrame, reported: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each day's and channel's latest reported target over the current one; what later reports lack stays.
+
+    ``earlier`` is the result of the merge before, which says what file each target came from.
+    """
+    key, owner = ["report_date", "channel"], ["batch_id", "formula_mismatch", "version"]
+    if earlier is not None:
+        reported = union_all([reported, earlier.where("version IS NOT NULL").select(*key, *owner)])
+    # A report that was merged before has no amount here, and wins over its own replay.
+    latest = F.max_by(F.struct("target_inc_vat", *owner), F.struct("version", F.isnull("target_inc_vat")))
+    winners = reported.groupBy(key).agg(latest.alias("latest")).select(*key, "latest.*")
     current = figures.where("kind = 'target'").selectExpr("report_date", "ref AS channel", "amount AS stored")
-    return current.join(reported, ["report_date", "channel"], "full").selectExpr(
-        "report_date",
-        "channel",
+    return current.join(winners, key, "full").selectExpr(
+        *key,
         "coalesce(target_inc_vat, stored) AS target_inc_vat",
-        "batch_id",
-        "formula_mismatch",
-        "batch_id IS NOT NULL AND NOT target_inc_vat <=> stored AS changed",
+        *owner,
+        "target_inc_vat IS NOT NULL AND NOT target_inc_vat <=> stored AS changed",
     )
 
 
+def retargeted_dates(targets: DataFrame) -> DataFrame:
+    """The ``order_date`` of the orders that the changed rows of ``merge_targets`` bear on."""
+    return targets.where("changed").selectExpr("report_date AS order_date")
+
+
 def as_revenue_inputs(targets: DataFrame, inputs: DataFrame) -> DataFrame:
     """Changed rows of ``merge_targets``, with their ``file_name``, as new rows of ``revenue_inputs``.
 

@@ -7,12 +7,15 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderledger import scratch
-from orderledger.operators import decisions, merge, revenue
+from orderledger.operators import decisions, merge, revenue, versions
+from orderledger.partitions import Days, on_days
+from orderledger.plans.upkeep import DECIDED_NOTE, outdated_days
 from orderledger.sinks.csv_files import write_csv
+from orderledger.slices import Slice, read_days
 from orderledger.sources.cancel_lists import CancelListFeed
 from orderledger.sources.chat import ChatFeed
 from orderledger.sources.day_sheets import DaySheetFeed
@@ -23,7 +26,7 @@ from orderledger.sources.legacy import LegacyFeed
 from orderledger.sources.sheets import find_headers, read_records
 from orderledger.sources.traffic import TrafficFeed
 from orderledger.sources.warehouse import WarehouseFeed
-from orderledger.store import Store, days_of, on_days
+from orderledger.store import Store
 
 _READERS = {
     "chat": ChatFeed,
@@ -39,8 +42,9 @@ FILE_KINDS = tuple(_READERS)
 # The kinds that bring orders, with the name of their feed.
 ORDER_KINDS = {"chat": "chat", "warehouse": "warehouse", "legacy": "legacy", "leads": "leads", "day": "day_sheet"}
 
-# The store's note of the version at which ``order_revenue`` was last rebuilt.
-REVENUE_NOTE = "revenue_version"
+# The table of all inbox files ever seen, with the ``batch_id`` under which their rows wait; and that of loaded files.
+STAGED_FILES = "staged_files"
+FILE_LOG = "file_log"
 
 
 class WaitingFiles:
@@ -50,10 +54,7 @@ class WaitingFiles:
     parse_once = False
 
     def __init__(self, store: Store, kinds: Collection[str]):
-        if unknown := set(kinds) - set(FILE_KINDS):
-            raise ValueError(f"unknown file kinds {sorted(unknown)}; choose from {', '.join(FILE_KINDS)}")
-        self.store = store
-        self.kinds = [kind for kind in FILE_KINDS if kind in kinds]
+        self.store, self.kinds = store, _checked(kinds)
         self.order_kinds = [kind for kind in self.kinds if kind in ORDER_KINDS]
         self.sheet_kinds = [kind for kind in self.kinds if _READERS[kind].table == "sheet_rows"]
         self._lock, self._headers, self._records = threading.RLock(), None, None
@@ -94,6 +95,10 @@ class WaitingFiles:
         """The lines of all order feeds, each read once."""
         return self._from_each_order_feed(lambda feed: feed.lines().withColumn("qty", F.col("qty").cast("double")))
 
+    def versioned(self, rows: DataFrame, feed: str | None = None) -> DataFrame:
+        """Add the ``version`` of each row's file."""
+        return versions.with_version(rows, written(self.store, STAGED_FILES), feed)
+
     def latest_orders(self, entries: DataFrame) -> DataFrame:
         return merge.latest_orders(entries, self.file_names, self.store.rules, self.store.settings)
 
@@ -101,8 +106,10 @@ class WaitingFiles:
         return merge.lineage(entries, self.file_names, self.store.rules)
 
     def _from_each_order_feed(self, read: Callable[[Feed], DataFrame]) -> DataFrame:
-        builders = [partial(read, self.feeds[kind]) for kind in self.order_kinds]
-        return scratch.materialize_together(self.store.spark, *builders)
+        def build(kind: str) -> DataFrame:
+            return self.versioned(read(self.feeds[kind]), ORDER_KINDS[kind])
+
+        return scratch.materialize_together(self.store.spark, *(partial(build, kind) for kind in self.order_kinds))
 
     def _headers_to_read(self) -> DataFrame:
         return self.headers().where(F.col("layout").isin(layouts_of(self.sheet_kinds)))
@@ -123,6 +130,17 @@ class WaitingFiles:
         return feed
 
 
+def _checked(kinds: Collection[str]) -> list[str]:
+    if unknown := set(kinds) - set(FILE_KINDS):
+        raise ValueError(f"unknown file kinds {sorted(unknown)}; choose from {', '.join(FILE_KINDS)}")
+    return [kind for kind in FILE_KINDS if kind in kinds]
+
+
+def tables_of(kinds: Collection[str]) -> list[str]:
+    """The tables in which files of these kinds wait."""
+    return list(dict.fromkeys(_READERS[kind].table for kind in _checked(kinds)))
+
+
 def layouts_of(kinds: Collection[str]) -> list[str]:
     """The layouts of cell grids that the readers of these kinds load."""
     return [layout for kind in kinds if _READERS[kind].table == "sheet_rows" for layout in _READERS[kind].layouts]
@@ -133,43 +151,50 @@ def open_feed(store: Store, kind: str) -> Feed:
     return WaitingFiles(store, [kind]).feeds[kind]
 
 
-def current_orders(store: Store, orders: DataFrame | None = None) -> DataFrame:
-    """The stored orders, or these, as reports should see them: under people's decisions, once those are applied."""
+def written(store: Store, name: str) -> DataFrame | None:
+    return store.table(name) if store.has_written(name) else None
+
+
+def decided_orders(store: Store, orders: DataFrame | None = None) -> DataFrame:
+    """The stored orders, or these, under people's decisions."""
     orders = store.table("shop_orders") if orders is None else orders
-    if not store.has_written("order_decisions"):
-        return orders
-    return decisions.with_decisions(orders, store.table("order_decisions"))
+    return decisions.with_decisions(orders, store.table("order_flags"), store.rules)
 
 
-def current_figures(store: Store) -> DataFrame:
-    return revenue.current_figures(store.table("revenue_inputs"))
+def current_orders(store: Store, orders: DataFrame | None = None) -> DataFrame:
+    """The stored orders, or these, as reports should see them: under people's decisions, once a job applied those."""
+    orders = store.table("shop_orders") if orders is None else orders
+    return decided_orders(store, orders) if store.notes.get(DECIDED_NOTE) else orders
 
 
-def revenue_version(store: Store) -> str:
-    """The version of ``order_revenue`` and of all that it is computed from."""
-    sources = "shop_orders", "order_decisions", "revenue_inputs", "cancellations", "shop_rules"
-    return store.version_of("order_revenue", *sources)
+def lines_on(store: Store, days: Days = None) -> DataFrame:
+    """All stored lines, or those of the orders on some ``days``."""
+    if days is None:
+        return store.table("order_lines")
+    order_ids = scratch.materialize(read_days(store, "shop_orders", days).select("order_id"))
+    return scratch.materialize(Slice.find(store, "order_lines", order_ids).rows())
 
 
-def reported_revenue(store: Store, *carry: str, days: Column | str = "true") -> DataFrame:
-    """Every dated order's reconciled revenue, with the named order columns alongside.
+def current_figures(store: Store, days: Days = None) -> DataFrame:
+    """The figures in force, without the targets of other than these ``days``."""
+    inputs = store.table("revenue_inputs")
+    return revenue.current_figures(inputs.where((F.col("kind") != "target") | on_days(days, "report_date")))
 
-    It is read from ``order_revenue`` while that is current. ``days`` is a condition on ``order_date``; days never
-    affect each other, so the others aren't even read.
-    """
-    orders = current_orders(store).where(days)
-    if REVENUE_NOTE in store.notes and store.notes[REVENUE_NOTE] == revenue_version(store):
-        stored = store.table("order_revenue")
-        if set(carry) <= set(stored.columns):
-            return stored.where(days).drop(*set(orders.columns) - {"order_id", "order_date", *carry})
-    register = store.table("cancellations")
-    return revenue.reconcile(orders, current_figures(store), register, store.rules, store.settings, carry=carry)
+
+def reconciled_revenue(store: Store, *carry: str, days: Days = None) -> DataFrame:
+    """Reconcile the dated orders, with the named columns alongside. Other than these ``days`` aren't even read."""
+    orders, figures = current_orders(store, read_days(store, "shop_orders", days)), current_figures(store, days)
+    return revenue.reconcile(orders, figures, store.table("cancellations"), store.rules, store.settings, carry=carry)
 
 
-def rewrite_order_days(store: Store, dates: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the stored orders on the days in ``dates.order_date`` by what ``rewrite`` makes of them."""
-    if days := days_of(dates):
-        store.replace_days("shop_orders", rewrite(store.table("shop_orders").where(on_days(days))), days)
+def reported_revenue(store: Store, *carry: str, days: Days = None) -> DataFrame:
+    """``reconciled_revenue``, read from ``order_revenue`` if that is current on these ``days``."""
+    outdated = outdated_days(store, ["order_revenue"])
+    if outdated is not None and not (outdated if days is None else outdated & set(days)):
+        stored = read_days(store, "order_revenue", days)
+        if set(carry) <= set(stored.columns):
+            return stored.drop(*set(store.table("shop_orders").columns) - {"order_id", "order_date", *carry})
+    return reconciled_revenue(store, *carry, days=days)
 
 
 def export_csv(

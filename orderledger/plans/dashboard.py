@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderledger import scratch
 from orderledger.files import Location
 from orderledger.functions.money import cents
-from orderledger.operators import audits, marts, revenue
-from orderledger.plans.common import current_figures, current_orders, reported_revenue
+from orderledger.operators import audits, decisions, marts, revenue
+from orderledger.partitions import days_between
+from orderledger.plans.common import current_figures, current_orders, lines_on, reported_revenue
 from orderledger.sinks import json_marts
 from orderledger.store import Store
 
@@ -19,25 +22,22 @@ def dashboard_folder(store: Store) -> Location:
     return Location(store.spark, f"{store.export_dir}/dashboard")
 
 
-def export_marts(store: Store, reported: DataFrame) -> None:
+def export_marts(store: Store, reported: DataFrame, kept: Mapping[str, DataFrame] | None = None) -> None:
     """Write every mart but conversion as JSON. ``reported`` must be stored and carry ``marts.ORDER_COLUMNS``.
 
+    The day-grain marts are aggregated here, unless the store's own are given as ``kept``.
     Marts hold sums by day, product, channel and staff only; no customer's name, phone or address reaches them.
     """
-    settings, folder, lines = store.settings, dashboard_folder(store), store.table("order_lines")
+    settings, folder = store.settings, dashboard_folder(store)
 
-    def write(name: str, mart: DataFrame) -> None:
+    def write(name: str, mart: DataFrame, is_stored: bool = False) -> None:
         in_cents = mart.withColumn("revenue", cents("revenue")) if "revenue" in mart.columns else mart
-        json_marts.write_mart(in_cents, folder, name)
+        json_marts.write_mart(in_cents, folder, name, is_stored=is_stored)
 
-    def write_breakdowns() -> None:
-        cuts = scratch.checkpoint(marts.daily_breakdowns(reported, settings))
-        team, payment, owner = (
-            cuts.where(cuts.dimension == cut).drop("dimension") for cut in ("team", "payment", "owner")
-        )
-        write("daily_team", team.drop("member"))
-        write("payments", payment.drop("team").withColumnRenamed("member", "payment_method"))
-        write("owners", owner.withColumnRenamed("member", "owner"))
+    def write_days() -> None:
+        by_name = kept or marts.day_marts(reported, lines_on(store), settings)
+        writes = (partial(write, name, mart.drop("raw"), is_stored=bool(kept)) for name, mart in by_name.items())
+        scratch.concurrently(store.spark, *writes)
 
     def write_months() -> None:
         months = scratch.checkpoint(marts.monthly(reported, current_orders(store)))
@@ -52,24 +52,21 @@ def export_marts(store: Store, reported: DataFrame) -> None:
         cut_offs = {"settled_until": settings.settle_until, "calibrated_until": settings.calibrate_until}
         json_marts.write_report(sections, folder, "revenue_audit", **cut_offs)
 
-    single = {
-        "items": marts.item_facts(reported, lines, settings),
-        "promotions": marts.promotions(reported, lines, settings),
-        "sets": marts.price_points(reported, settings),
-        "products": marts.daily_by_product(reported, lines),
-        "daily_channel": marts.daily_by_channel(reported),
-        "delivery": marts.delivery_counts(store.table("delivery_events")),
-        "daily": marts.daily(reported),
-        "reconciliation": marts.match_summary(store.table("cancellations")),
-    }
-    writes = (partial(write, name, mart) for name, mart in single.items())
-    scratch.concurrently(store.spark, write_breakdowns, *writes, write_months, write_audit)
+    scratch.concurrently(
+        store.spark,
+        write_days,
+        write_months,
+        write_audit,
+        partial(write, "delivery", marts.delivery_counts(store.table("delivery_events"))),
+        partial(write, "reconciliation", marts.match_summary(store.table("cancellations"))),
+    )
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the dashboard's JSON marts from reported revenue, and return the daily one."""
+    """Write the dashboard's JSON marts from reported revenue, and return the daily one. Manual free flags count."""
     store = Store(spark, data_dir, out_dir)
-    reported = scratch.materialize(reported_revenue(store, *marts.ORDER_COLUMNS))
+    flagged = decisions.with_free_flags(reported_revenue(store, *marts.ORDER_COLUMNS), store.table("order_flags"))
+    reported = scratch.materialize(flagged)
     export_marts(store, reported)
     return marts.daily(reported)
 
@@ -119,11 +116,23 @@ def monthly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return marts.monthly(reported_revenue(store, "is_cancelled", "cancel_gross", "customer_key"), current_orders(store))
 
 
-def period_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The headline figures for every day, week and month: overall and under each team or owner filter."""
-    store = Store(spark, data_dir, out_dir)
-    reported = reported_revenue(store, "is_cancelled", "owner", "team")
-    return marts.period_rollup(reported, store.table("order_lines"), store.settings)
+def period_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    date_from: date | None = None,
+    date_to: date | None = None,
+) -> DataFrame:
+    """The headline figures for every day, week and month: overall and under each team or owner filter.
+
+    Given an inclusive date range, only its days are read, and they are also summed as one period, of grain ``range``.
+    """
+    if (date_from is None) != (date_to is None):
+        raise ValueError("give both ends of the date range, or neither")
+    store, days = Store(spark, data_dir, out_dir), date_from and days_between(date_from, date_to)
+    reported = reported_revenue(store, "is_cancelled", "owner", "team", days=days)
+    return marts.period_rollup(reported, lines_on(store, days), store.settings, date_from)
 
 
 def delivery_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

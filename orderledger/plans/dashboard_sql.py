@@ -21,7 +21,10 @@ _MONEY = f"""{money_sum("reported_inc_vat")} AS gross,
 _LINE_MEASURES = "round(sum(quantity))::BIGINT AS units, sum(worth) AS revenue, count(DISTINCT order_id) AS orders"
 
 DAILY_SALES = f"""{_SALES}
-SELECT order_date, {_COUNTS}, count(*) FILTER (WHERE is_free) AS free_orders, {_MONEY} FROM sales GROUP BY 1"""
+SELECT order_date, {_COUNTS}, count(*) FILTER (WHERE coalesce(flagged, is_free)) AS free_orders, {_MONEY}
+FROM sales LEFT JOIN (
+    SELECT order_id, coalesce(value = '1', false) AS flagged FROM order_flags WHERE flag = 'is_free') USING (order_id)
+GROUP BY 1"""
 
 DAILY_CHANNEL_SALES = f"{_SALES} SELECT order_date, channel, {_COUNTS}, {_NET} FROM sales GROUP BY 1, 2"
 

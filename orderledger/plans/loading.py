@@ -85,7 +85,7 @@ def load_day_sheet_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
         feed = open_feed(store, "day")
         entries = _listing_rejects(store, conform.with_owner(feed.entries(), store.rules), columns)
         undated = entries.where("outcome = 'no_month_or_year'").selectExpr("batch_id", "outcome AS reason").distinct()
-        store.write("skipped_files", feed.with_file_names(undated))
+        store.write("undated_files", feed.with_file_names(undated))
     return accepted(entries).select(columns).withColumnRenamed("source_row", "row_no")
 
 

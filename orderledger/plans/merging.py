@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,122 +10,18 @@ from pyspark.sql import functions as F
 from orderledger import scratch
 from orderledger.operators import audits, merge
 from orderledger.operators.groups import join_lookup
-from orderledger.plans.common import ORDER_KINDS, WaitingFiles, current_figures, open_feed, rewrite_order_days
-from orderledger.sources import warehouse
-from orderledger.sources.feed import Feed, union_all
-from orderledger.sources.finance import FinanceFeed
-from orderledger.sources.traffic import COUNTERS, Traffic, TrafficFeed
-from orderledger.store import Store, days_of, on_days
+from orderledger.plans import merge_steps
+from orderledger.plans.common import ORDER_KINDS, WaitingFiles
+from orderledger.plans.restatement import restate_ledger
+from orderledger.plans.upkeep import noting_changes
+from orderledger.slices import Slice
+from orderledger.sources.traffic import COUNTERS
+from orderledger.store import Store
 
-log = logging.getLogger(__name__)
 
-# Derived tables that lose an order's rows when the order is dropped.
-_ATTACHED_TABLES = ("order_links", "source_lineage")
-_REVENUE_TABLES = ("order_revenue", "revenue_ledger")
-_TRAFFIC_TABLES = ("traffic_files", "traffic_days", "traffic_pages")
-
-
-class DayReload(NamedTuple):
-    """What reloading hand-keyed days does: the dates in ``scope``, the ids ``displaced``, the entries that stay."""
-
-    scope: DataFrame
-    displaced: DataFrame
-    survivors: DataFrame
-
-    @classmethod
-    def plan(cls, orders: DataFrame, entries: DataFrame, scope: DataFrame) -> DayReload:
-        displaced = scratch.materialize(merge.displaced_order_ids(orders, entries, scope))
-        return cls(scope, displaced, merge.surviving_day_entries(entries, scope))
-
-    def orders(self, waiting: WaitingFiles, orders: DataFrame) -> DataFrame:
-        return merge.replace_day_orders(orders, waiting.latest_orders(self.survivors), self.displaced)
-
-    def without_displaced(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.displaced, "order_id", "left_anti").select(rows.columns)
-
-    def without_replaced(self, incoming: DataFrame) -> DataFrame:
-        """Incoming entries or lines, less those of orders that don't outlast the reload."""
-        key = ["feed", "batch_id", "order_id"]
-        return self.without_displaced(incoming).unionByName(incoming.join(self.survivors, key, "left_semi"))
-
-    def drop_attached_rows(self, store: Store, *, revenue: bool = True) -> None:
-        """A job that goes on to restate the reloaded days can leave their ``revenue`` to that step."""
-        written = filter(store.has_written, _ATTACHED_TABLES + (_REVENUE_TABLES if revenue else ()))
-        scratch.concurrently(store.spark, *(partial(store.replace_keys, name, self.displaced) for name in written))
-
-
-def merge_lines(store: Store, incoming: DataFrame, dropped: DataFrame | None = None) -> None:
-    """Give each order the lines of the latest file that has any for it. The ``dropped`` ids lose theirs anyway."""
-    replaced = incoming.select("order_id") if dropped is None else incoming.select("order_id").union(dropped)
-    latest = merge.latest_lines(incoming, store.table("order_lines").columns)
-    store.replace_keys("order_lines", scratch.materialize(replaced.distinct()), latest)
-
-
-def merge_links(store: Store, orders: DataFrame, entries: DataFrame) -> DataFrame:
-    """Update the crosswalk, which starts from the numbers that ``orders`` carry, and return all of it."""
-    if not store.has_written("order_links"):
-        return store.write("order_links", merge.link_ids(merge.stored_links(orders), entries))
-    numbers = scratch.materialize(merge.loaded_links(entries).select("system", "external_id").distinct())
-    known = store.table("order_links").join(numbers, numbers.columns, "left_semi")
-    store.replace_keys("order_links", numbers, merge.link_ids(known, entries))
-    return store.table("order_links")
-
-
-def merge_lineage(waiting: WaitingFiles, entries: DataFrame) -> DataFrame:
-    files = entries.select("feed", "batch_id").distinct()
-    waiting.store.replace_keys("source_lineage", files, waiting.lineage(entries))
-    return waiting.store.table("source_lineage")
-
-
-def merge_cancellations(waiting: WaitingFiles, warehouse_entries: DataFrame | None) -> DataFrame:
-    store, feeds, notices = waiting.store, waiting.feeds, []
-    if "cancel" in feeds:
-        notices.append(feeds["cancel"].with_file_names(feeds["cancel"].notices()))
-    if warehouse_entries is not None:
-        notices.append(feeds["warehouse"].with_file_names(warehouse.cancellation_notices(warehouse_entries)))
-    merged = merge.upsert_cancellations(store.table("cancellations"), union_all(notices), store.run_time)
-    return store.write("cancellations", merged)
-
-
-def merge_events(store: Store, feed: Feed, warehouse_entries: DataFrame) -> DataFrame:
-    """Append the parcel events that the log hasn't seen, and return them."""
-    offered = warehouse.parcel_events(warehouse_entries, store.rules)
-    unseen = scratch.checkpoint(feed.with_file_names(merge.unseen_events(store.table("delivery_events"), offered)))
-    store.append("delivery_events", merge.as_log_rows(unseen, store.run_time))
-    return unseen.drop("file_name")
-
-
-def merge_targets(store: Store, feed: FinanceFeed) -> DataFrame:
-    """Write the targets in force. Those that changed also join ``revenue_inputs``, where reconciliation reads them."""
-    targets = store.write("finance_targets", merge.merge_targets(current_figures(store), feed.targets()))
-    store.append(
-        "revenue_inputs", merge.as_revenue_inputs(feed.with_file_names(targets), store.table("revenue_inputs"))
-    )
-    return targets.drop("changed")
-
-
-def merge_traffic(store: Store, feed: TrafficFeed) -> Traffic:
-    """Write the traffic tables. A reloaded file replaces all its own rows and no others."""
-    loaded = feed.load()
-    reloaded = loaded.files.select("batch_id")
-    steps = (partial(store.replace_keys, name, reloaded, rows) for name, rows in zip(_TRAFFIC_TABLES, loaded))
-    scratch.concurrently(store.spark, *steps)
-    return stored_traffic(store)
-
-
-def stored_traffic(store: Store) -> Traffic | None:
-    return Traffic(*map(store.table, _TRAFFIC_TABLES)) if store.has_written(_TRAFFIC_TABLES[0]) else None
-
-
-def report_displaced(store: Store, overwritten: DataFrame) -> None:
-    """List those of the ``overwritten`` orders whose amounts had already been reconciled, and warn of their number."""
-    lost = overwritten.where(merge.IS_PRE_RECONCILED).select("order_id", "order_date", "amount_inc_vat")
-    if count := store.write("displaced_orders", lost).count():
-        log.warning("%d reconciled orders were replaced by raw ones or deleted; see the table displaced_orders", count)
-
-
-def fingerprint(store: Store) -> DataFrame:
-    return audits.fingerprint({name: store.table(name) for name in audits.FINGERPRINTED})
+def _with_change(table: DataFrame, merged: DataFrame, key: str) -> DataFrame:
+    """Add what a merge did to each row of its table."""
+    return table.join(merged.select(key, "change"), key, "left").fillna("kept", ["change"])
 
 
 def upsert_orders(
@@ -135,42 +29,37 @@ def upsert_orders(
 ) -> DataFrame:
     """Merge loaded orders into the store: the latest file wins for what its feed supplies, and the rest survives.
 
-    Only the days that orders join or leave are rewritten. An overwritten order counts as raw from then on; those
+    Only the partitions that held a loaded order are rewritten. An overwritten order counts as raw from then on; those
     that had already been reconciled are listed in ``displaced_orders``. An order timed before ``day_start_hour``
     belongs to the day before.
     """
-    with Store(spark, data_dir, out_dir).with_settings(order_day_start_hour=day_start_hour) as store:
-        waiting, stored = WaitingFiles(store, ["chat", "warehouse", "legacy", "leads"]), store.table("shop_orders")
-        latest = scratch.materialize(waiting.latest_orders(waiting.entries(merge.ENTRY_COLUMNS)))
-        days = days_of(merge.dates_touched(stored, latest))
-        rewritten, _ = scratch.concurrently(
-            spark,
-            partial(store.replace_days, "shop_orders", merge.upsert_orders(stored.where(on_days(days)), latest), days),
-            partial(report_displaced, store, stored.join(latest, "order_id", "left_semi")),
-        )
-    kept = stored.where(~on_days(days)).fillna(False, ["is_cancelled"]).withColumn("change", F.lit("kept"))
-    merged = rewritten.unionByName(kept)
-    return merged.select(
-        "order_id", "source", "order_date", "amount_inc_vat", "source_channel", "tracking_no", "is_cancelled",
-        "loaded_from", "change",
+    store = Store(spark, data_dir, out_dir).with_settings(order_day_start_hour=day_start_hour)
+    with store, noting_changes(store) as touched:
+        waiting = WaitingFiles(store, ["chat", "warehouse", "legacy", "leads"])
+        changes = merge_steps.merge_orders(waiting, waiting.entries(merge.ENTRY_COLUMNS))
+        scratch.concurrently(spark, changes.revision.write, partial(merge_steps.report_displaced, store, changes))
+        touched.append(changes.dates())
+    return _with_change(store.table("shop_orders"), changes.after, "order_id").selectExpr(
+        "order_id", "source", "order_date", "amount_inc_vat", "source_channel", "tracking_no",
+        "is_cancelled IS true AS is_cancelled", "loaded_from", "change",
     )
 
 
 def patch_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put warehouse and tracking numbers on existing chat orders, and show patches that came before their order."""
-    with Store(spark, data_dir, out_dir) as store:
+    with Store(spark, data_dir, out_dir) as store, noting_changes(store) as touched:
         entries = WaitingFiles(store, ["chat", "warehouse"]).entries(merge.PATCH_COLUMNS)
-        orders = store.table("shop_orders")
-        patches = store.write("tracking_patches", merge.tracking_patches(entries, orders))
-        patched = orders.join(patches.where("applied > 0"), "order_id", "left_semi")
-        rewrite_order_days(store, patched, partial(merge.apply_patches, patches=patches))
-    return patches
+        patches = store.write("tracking_patches", merge.tracking_patches(entries, store.table("shop_orders")))
+        held = Slice.find(store, "shop_orders", patches.where("applied > 0").select("order_id"))
+        touched.append(held.rows())
+        held.replace(merge.apply_patches(held.rows(), patches))
+    return patches.drop("version")
 
 
 def replace_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace all lines of an order with those of the latest file that has any for it."""
     with Store(spark, data_dir, out_dir) as store:
-        merge_lines(store, WaitingFiles(store, ["chat", "warehouse", "legacy"]).lines())
+        merge_steps.merge_lines(store, WaitingFiles(store, ["chat", "warehouse", "legacy"]).lines())
     merged = store.table("order_lines")
     return merged.select("order_id", "line_seq", "sku", "product", "qty", "amount_ex_vat", "batch_id")
 
@@ -180,33 +69,35 @@ def replace_day_sheet_scope(spark: SparkSession, data_dir: str, out_dir: str | N
     with Store(spark, data_dir, out_dir) as store:
         waiting = WaitingFiles(store, ["day"])
         orders, lines = store.table("shop_orders"), store.table("order_lines")
-        entries, new_lines = scratch.concurrently(spark, partial(waiting.entries, merge.ENTRY_COLUMNS), waiting.lines)
-        reload = DayReload.plan(orders, entries, scratch.materialize(merge.day_sheet_scope(entries)))
-        left = orders.join(reload.displaced, "order_id", "left_semi").select("order_date")
-        dates = reload.scope.select("order_date").union(left)
-        scratch.concurrently(
-            spark,
-            partial(rewrite_order_days, store, dates, partial(reload.orders, waiting)),
-            partial(merge_lines, store, reload.without_replaced(new_lines), reload.displaced),
-            partial(reload.drop_attached_rows, store),
-        )
-    return merge.scope_report(reload.scope, orders, lines)
+        entries, new_lines = scratch.concurrently(spark, waiting.entries, waiting.lines)
+        with noting_changes(store) as touched:
+            changes = merge_steps.merge_orders(waiting, entries)
+            steps = [changes.revision.write, partial(merge_steps.merge_lines, store, new_lines, changes)]
+            if store.has_written("order_links"):
+                steps.append(partial(merge_steps.merge_links, store, entries, changes))
+            if store.has_written("source_lineage"):
+                steps.append(partial(merge_steps.merge_lineage, waiting, entries, changes))
+            scratch.concurrently(spark, *steps)
+            touched.append(changes.dates())
+        if store.has_written("order_revenue") or store.has_written("revenue_ledger"):
+            restate_ledger(store)
+    return merge.scope_report(merge.day_sheet_scope(entries), orders, lines)
 
 
 def link_external_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the crosswalk from every system's order numbers to the shop's order id."""
     with Store(spark, data_dir, out_dir) as store:
-        entries = WaitingFiles(store, ["chat", "warehouse", "legacy"]).entries(
-            ["outcome", "order_id", "batch_id", "external_ids"]
-        )
-        return merge_links(store, store.table("shop_orders"), entries)
+        waiting = WaitingFiles(store, ["chat", "warehouse", "legacy"])
+        merge_steps.merge_links(store, waiting.entries(["outcome", "order_id", "batch_id", "external_ids"]))
+    return store.table("order_links").select("system", "external_id", "order_id", "first_batch_id")
 
 
 def source_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record, for every loaded order, the file, sheet, row and cell that its raw amount came from."""
     with Store(spark, data_dir, out_dir) as store:
         waiting = WaitingFiles(store, ORDER_KINDS)
-        return merge_lineage(waiting, waiting.entries(merge.LINEAGE_COLUMNS))
+        merge_steps.merge_lineage(waiting, waiting.entries(merge.LINEAGE_COLUMNS))
+    return store.table("source_lineage").drop(*merge.BOOKKEEPING)
 
 
 def order_provenance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -229,9 +120,11 @@ def upsert_cancellations(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     with Store(spark, data_dir, out_dir) as store:
         waiting = WaitingFiles(store, ["cancel", "warehouse"])
-        merged = merge_cancellations(waiting, waiting.feeds["warehouse"].entries())
+        revision, merged = merge_steps.merge_notices(waiting, waiting.feeds["warehouse"].entries())
+        revision.write()
     return (
-        merged.withColumn("first_seen_at", F.expr("IF(change = 'inserted', NULL, first_seen_at)"))
+        _with_change(store.table("cancellations"), merged, "cancel_key")
+        .withColumn("first_seen_at", F.expr("IF(change = 'inserted', NULL, first_seen_at)"))
         .select(
             "cancel_key", "source", "cancel_date", "cancel_gross", "phone", "name", "shop_no", "file_name", "order_id",
             "match_status", "first_seen_at", "change",
@@ -242,20 +135,22 @@ def upsert_cancellations(spark: SparkSession, data_dir: str, out_dir: str | None
 def load_delivery_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive parcel events from the warehouse's times and statuses, and append those the log hasn't seen."""
     with Store(spark, data_dir, out_dir) as store:
-        feed = open_feed(store, "warehouse")
-        return merge_events(store, feed, feed.entries())
+        waiting = WaitingFiles(store, ["warehouse"])
+        return merge_steps.merge_events(waiting, waiting.feeds["warehouse"].entries())
 
 
 def load_finance_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn finance's wide sales reports into daily targets per channel, merged over the stored ones."""
-    with Store(spark, data_dir, out_dir) as store:
-        return merge_targets(store, open_feed(store, "report"))
+    with Store(spark, data_dir, out_dir) as store, noting_changes(store) as touched:
+        targets = merge_steps.merge_targets(WaitingFiles(store, ["report"]))
+        touched.append(merge.retargeted_dates(targets))
+    return targets.drop("version", "changed")
 
 
 def load_page_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load page-traffic workbooks as counters per file and day and per file and page."""
     with Store(spark, data_dir, out_dir) as store:
-        traffic = merge_traffic(store, open_feed(store, "traffic"))
+        traffic = merge_steps.merge_traffic(WaitingFiles(store, ["traffic"]))
     days = traffic.days.selectExpr("batch_id", "'day' AS grain", "CAST(stat_date AS STRING) AS label", *COUNTERS)
     pages = traffic.pages.selectExpr("batch_id", "'page' AS grain", "page_key AS label", *COUNTERS)
     described = join_lookup(days.union(pages), traffic.files, ["batch_id"])
@@ -272,7 +167,8 @@ def table_fingerprint(
     with Store(spark, data_dir, out_dir) as store:
         if earlier is None and store.has_written("table_fingerprint"):
             earlier = store.table("table_fingerprint")
-        current = store.write("table_fingerprint", fingerprint(store))
+        tables = {name: store.table(name) for name in audits.FINGERPRINTED}
+        current = store.write("table_fingerprint", audits.fingerprint(tables))
         if earlier is not None:
             store.write("fingerprint_changes", audits.fingerprint_changes(earlier, current))
     return current

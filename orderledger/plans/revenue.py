@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import re
+from calendar import monthrange
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderledger.functions.dates import between_dates
-from orderledger.operators import audits, revenue
+from orderledger.operators import audits, merge, revenue
 from orderledger.operators.calibration import Calibration, bucket_name
 from orderledger.operators.checks import LARGE_MOVE
+from orderledger.partitions import days_between, days_of
 from orderledger.plans.common import current_figures, current_orders, reported_revenue
-from orderledger.plans.restatement import restate_revenue
-from orderledger.store import Store, days_of, on_days
+from orderledger.plans.restatement import restate_ledger, restate_revenue
+from orderledger.store import Store
 
 
 def _calibration(store: Store) -> Calibration:
@@ -33,7 +36,9 @@ def reconcile_revenue(
     with Store(spark, data_dir, out_dir) as store:
         if not reconcile:
             store.settings = store.settings.without_reconciliation()
-        return restate_revenue(store, whole=True).select(*revenue.REVENUE_COLUMNS)
+        restated = restate_revenue(store, whole=True)
+        restate_ledger(store, whole=True)
+    return restated.select(*revenue.REVENUE_COLUMNS)
 
 
 def reported_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,17 +145,23 @@ def revenue_report(
     subject: str | None = None,
     by_channel: bool = False,
 ) -> DataFrame:
-    """Drill into revenue without changing anything: all months, one month (``yyyy-MM``) by day, or one order id."""
+    """Drill into revenue without changing anything: all months, one month (``yyyy-MM``) by day, or one order id.
+
+    Once files have been loaded, an order comes with its latest source row and the number of files that had it.
+    """
     if subject is None:
         return (bucket_target_variance if by_channel else monthly_revenue_audit)(spark, data_dir, out_dir)
     store = Store(spark, data_dir, out_dir)
-    if not re.fullmatch(r"\d{4}-\d\d", subject):
+    if not re.fullmatch(r"[1-9]\d{3}-(0[1-9]|1[0-2])", subject):
         is_subject = F.col("order_id") == subject
         order = current_orders(store).where(is_subject)
-        its_day = reported_revenue(store, "source", "loaded_from", days=on_days(days_of(order)))
-        return audits.trace(its_day.where(is_subject), order)
-    first_day = F.lit(f"{subject}-01").try_cast("date")
-    month = reported_revenue(store, days=F.col("order_date").between(first_day, F.last_day(first_day)))
+        its_day = reported_revenue(store, "source", "loaded_from", days=days_of(order))
+        traced = audits.trace(its_day.where(is_subject), order)
+        if not store.has_written("source_lineage"):
+            return traced
+        return traced.join(merge.provenance(store.table("source_lineage").where(is_subject)), "order_id", "left")
+    first = date.fromisoformat(f"{subject}-01")
+    month = reported_revenue(store, days=days_between(first, first.replace(day=monthrange(first.year, first.month)[1])))
     if by_channel:
         return audits.bucket_variance(month, current_figures(store)).where(F.col("month") == subject)
     return audits.daily_variance(month, current_figures(store))

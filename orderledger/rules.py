@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Collection, Iterable
+from hashlib import sha256
 from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -56,8 +57,11 @@ class RuleBook:
     """
 
     def __init__(self, rules: Iterable[Rule]):
+        rules = sorted(rules)
+        # A short text that changes whenever a rule does.
+        self.version = sha256(repr(rules).encode()).hexdigest()[:16]
         self._sets: dict[str, list[Rule]] = defaultdict(list)
-        for rule in sorted(rules):
+        for rule in rules:
             if rule.token or not rule.whole_text:
                 self._sets[rule.rule_set].append(rule._replace(token=rule.token.translate(_FOLD_CASE)))
 

@@ -16,6 +16,8 @@ WAREHOUSE_CELLS = (
     "ship_address", "ship_postcode", "tracking_no", "shop_sku", "warehouse_sku", "product", "qty", "unit_price",
 )
 EXTERNAL_IDS = "ARRAY<STRUCT<system: STRING, external_id: STRING>>"
+# A file's place in load order; see ``operators.versions``. Merges add the columns from ``batch_id`` on to stored tables.
+VERSION = "STRUCT<is_day_sheet: BOOLEAN, after_batch_id: BIGINT, staged_id: BIGINT, feed: INT>"
 
 TABLES = {
     "shop_rules": "rule_no BIGINT, rule_set STRING, token STRING, whole_text BOOLEAN, label STRING",
@@ -29,17 +31,20 @@ TABLES = {
         customer_key STRING, phone_clean STRING, name_raw STRING, address STRING, province STRING, postcode STRING,
         amount_ex_vat DECIMAL(18,2), amount_inc_vat DECIMAL(18,2), mc_order_no STRING, tracking_no STRING,
         is_free BOOLEAN, is_cancelled BOOLEAN, cancel_gross DECIMAL(18,2), data_state STRING, loaded_from STRING,
-        external_ids {EXTERNAL_IDS}, batch_id BIGINT""",
-    "order_lines": """
+        external_ids {EXTERNAL_IDS},
+        batch_id BIGINT, version {VERSION}, tracking_version {VERSION}, channel_version {VERSION},
+        known_since {VERSION}, loaded_ids {EXTERNAL_IDS}, is_retired BOOLEAN""",
+    "order_lines": f"""
         item_id BIGINT, order_id STRING, line_seq INT, sku STRING, product STRING, product_raw STRING, qty DOUBLE,
         discount DECIMAL(18,2), amount_ex_vat DECIMAL(18,2), amount_inc_vat DECIMAL(18,2), note STRING,
-        batch_id BIGINT""",
+        batch_id BIGINT, version {VERSION}, filed_under DATE, is_retired BOOLEAN""",
     "delivery_events": """
         event_id BIGINT, order_id STRING, event_date DATE, status STRING, note STRING, added_at TIMESTAMP_NTZ""",
-    "cancellations": """
+    "cancellations": f"""
         cancel_key STRING, source STRING, channel STRING, cancel_date DATE, cancel_gross DECIMAL(18,2), phone STRING,
         name STRING, mc_no STRING, shop_no STRING, chan_no STRING, order_id STRING, match_status STRING,
-        match_method STRING, confirmed_by STRING, file_name STRING, first_seen_at TIMESTAMP_NTZ""",
+        match_method STRING, confirmed_by STRING, file_name STRING, first_seen_at TIMESTAMP_NTZ,
+        batch_id BIGINT, version {VERSION}""",
     "revenue_inputs": """
         input_id BIGINT, kind STRING, ref STRING, report_date DATE, amount DECIMAL(18,2), source_file STRING""",
     "order_flags": "order_id STRING, flag STRING, value STRING, reason STRING, set_by STRING, set_at TIMESTAMP_NTZ",

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -102,7 +102,7 @@ def materialize_together(spark: SparkSession, *builders: Callable[[], DataFrame]
 
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes inside the block when it ends, so a long-running job doesn't pile it up."""
+    """Remove what the block and its ``concurrently`` steps materialize, so a long-running job doesn't pile it up."""
     with Location(spark, scratch_folder(spark)).temporary_subfolder() as folder:
         outer = _block_folder.set(folder.path)
         try:
@@ -120,5 +120,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that the tail of one doesn't leave the cluster idle."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

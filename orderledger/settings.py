@@ -21,6 +21,8 @@ class Settings:
     # The hour at which the day of a loaded order starts. Stored orders are never moved.
     order_day_start_hour: int = 0
     strict_country_code: bool = False
+    # "month", or "day" for a shop whose days are large enough to be worth a partition. Read when a store is begun.
+    partition_by: str = "month"
 
     # Revenue reconciliation: each layer, and the last order date it covers.
     use_settlements: bool = True
@@ -32,7 +34,7 @@ class Settings:
     keep_settled_amounts: bool = False
     use_cancel_amounts: bool = True
 
-    # Data quality.
+    # Data quality. With ``recent_days`` 0, all history counts as recent.
     recent_days: int = 90
     active_source_days: int = 21
     live_sources: tuple[str, ...] = ("chat", "warehouse", "marketplace")
@@ -60,6 +62,10 @@ class Settings:
         """Switch every automatic revenue layer off; manual overrides still apply."""
         return replace(self, use_settlements=False, use_calibration=False, use_cancel_amounts=False)
 
+    def without_run_options(self) -> Settings:
+        """Blank out what single runs vary without changing the revenue or the marts of stored orders."""
+        return replace(self, order_day_start_hour=0, recent_days=0, byte_order_mark=False)
+
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """Read overrides from a JSON object. Dates are ISO text, and an unknown key is an error."""

@@ -31,8 +31,6 @@ from orderledger.settings import Settings
 
 ACCEPTED = "accepted"
 PATCH = "patch"
-# Among files with one batch_id, and within one file, a later feed overwrites an earlier one.
-FEED_ORDER = ("chat", "warehouse", "legacy", "leads", "day_sheet")
 REJECT_SOURCE_COLUMNS = ("feed", "batch_id", "sheet_no", "source_row", "source_key", "outcome")
 
 

@@ -24,7 +24,7 @@ class FinanceFeed(SheetFeed):
         return days.groupBy("batch_id").agg(F.count("day").alias("days")).where("days > 0").select("batch_id")
 
     def targets(self) -> DataFrame:
-        """The latest reported target per ``report_date`` and ``channel``.
+        """Each file's last target per ``report_date`` and ``channel``.
 
         The day's total is read, never recomputed. It includes upsells and returns that belong to no bucket,
         so the buckets are scaled to add up to it. ``formula_mismatch`` marks rows whose own sum is off.
@@ -33,7 +33,7 @@ class FinanceFeed(SheetFeed):
         buckets = F.slice("cells", FIRST_BUCKET_COLUMN, len(BUCKETS))
         days = records.select(
             "batch_id",
-            F.struct("batch_id", sheet_position().alias("position")).alias("issue"),
+            sheet_position().alias("position"),
             computed_once(F.to_date("day")).alias("report_date"),
             cents(or_zero(exact_number("total"))).alias("total"),
             (or_zero(exact_number("upsell")) - or_zero(exact_number("returns"))).alias("unassigned"),
@@ -52,6 +52,6 @@ class FinanceFeed(SheetFeed):
                 "formula_mismatch": F.expr("abs(formula - total) > 0.02"),
             }
         )
-        return targets.groupBy("report_date", "channel").agg(
-            *[F.max_by(name, "issue").alias(name) for name in ("target_inc_vat", "batch_id", "formula_mismatch")]
+        return targets.groupBy("batch_id", "report_date", "channel").agg(
+            *[F.max_by(name, "position").alias(name) for name in ("target_inc_vat", "formula_mismatch")]
         )

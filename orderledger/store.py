@@ -1,84 +1,43 @@
-"""The shop's tables: read-only inputs, overlaid by the Parquet versions that jobs have committed."""
+"""The shop's tables: read-only inputs, overlaid by the partitioned Parquet tables that jobs have committed."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from datetime import datetime
-from functools import cached_property, partial, reduce
-from hashlib import sha256
-from itertools import count
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderledger import schemas, scratch
 from orderledger.files import Location
-from orderledger.operators.groups import join_lookup
+from orderledger.partitions import PARTITION, PERIOD_LENGTHS, read_partitions, write_partitions
 from orderledger.rules import RuleBook
 from orderledger.settings import Settings
 
-# How many small folders a table, or one month of a dated table, may have before they are merged.
-MAX_PARTS = 8
-# Tables whose files are sorted by a date, so that Parquet's statistics let readers of a few days skip the rest.
-_SORTED_BY = {"shop_orders": "order_date", "restated_revenue": "order_date", "delivery_log": "event_date"}
-_UNDATED = "undated"
-_FILE = "_metadata.file_name"
-
-
-def days_of(rows: DataFrame, column: str = "order_date") -> list[str]:
-    """The distinct values of a date column, as text. The calendar bounds their number."""
-    days = rows.select(column).distinct().selectExpr(f"coalesce(CAST({column} AS STRING), '{_UNDATED}')")
-    return [day for (day,) in days.collect()]
-
-
-def on_days(days: Collection[str], column: str = "order_date") -> Column:
-    """Whether a date column is among the result of ``days_of``; never null."""
-    dates = ", ".join(f"DATE'{day}'" for day in days if day != _UNDATED)
-    dated = f"{column} IS NOT NULL AND {column} IN ({dates})" if dates else "false"
-    return F.expr(f"{column} IS NULL OR {dated}" if _UNDATED in days else dated)
-
-
-@dataclass(frozen=True)
-class _Part:
-    """A folder of a table's rows, less the days and files that later parts have replaced.
-
-    ``days`` are the order dates in it, once known. ``level`` is set on small parts, and counts their mergers.
-    """
-
-    path: str
-    without_days: list[str] = field(default_factory=list)
-    without_files: list[str] = field(default_factory=list)
-    days: list[str] | None = None
-    level: int | None = None
-
-    @property
-    def live_days(self) -> set[str]:
-        return set(self.days) - set(self.without_days)
-
 
 class Store:
-    """Reads tables by name and writes new versions of them.
+    """Reads tables by name, and replaces them whole or partition by partition.
 
-    Every write goes to a new folder under ``out_dir`` and is seen by this object at once. Others see it after
-    ``commit``, which publishes all pending writes through one small file. A job that stops earlier leaves every
-    table as it was, and no file is ever replaced or deleted. One job at a time may write to an ``out_dir``.
+    Every write goes to new folders under ``out_dir`` and is seen by this object at once. Others see it after
+    ``commit``, which writes one small file that maps each partition to its folders. A job that stops earlier leaves
+    every table as it was, and no file is ever replaced or deleted. One job at a time may write to an ``out_dir``.
 
-    As a context manager, a store commits when the block succeeds. A dry run writes only to scratch space.
+    As a context manager, a store commits when the block succeeds. A dry run writes only to scratch space, and so
+    does a store without an ``out_dir``, which lasts until the application ends.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, *, dry_run: bool = False):
-        self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
-        self.dry_run = dry_run
+        self.spark, self.data_dir, self.dry_run = spark, str(data_dir).rstrip("/"), dry_run
         self.started_at = datetime.now()
         self.run_name = f"{self.started_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self._given_dir = str(out_dir).rstrip("/") if out_dir else None
-        self._version, self._committed = self._latest_commit()
+        commits = Location(spark, f"{self._given_dir}/_commits").names() if out_dir else []
+        self._version = max((int(name.removesuffix(".json")) for name in commits if name.endswith(".json")), default=0)
+        self._committed = self._commit_file(self._version).read_text() if self._version else "{}"
         self.roll_back()
 
     def __enter__(self) -> Store:
@@ -90,7 +49,6 @@ class Store:
 
     @property
     def out_dir(self) -> str:
-        """Without a given folder, what a job writes lasts only until the application ends."""
         return self._given_dir or f"{scratch.scratch_folder(self.spark)}/store-{self.run_name}"
 
     @property
@@ -114,176 +72,75 @@ class Store:
 
     @property
     def run_time(self) -> Column:
-        """The wall-clock time at which this run started."""
         return F.lit(self.started_at.isoformat(timespec="seconds")).cast("timestamp_ntz")
 
+    @property
+    def this_period(self) -> str:
+        """The month or day of this run. A store keeps the length of period that it began with."""
+        length = self.notes.setdefault("period_length", PERIOD_LENGTHS[self.settings.partition_by])
+        return self.started_at.isoformat()[:length]
+
     def input_table(self, name: str) -> Location:
         return Location(self.spark, f"{self.data_dir}/{name}.parquet")
 
     def has_written(self, name: str) -> bool:
         return name in self._tables
 
-    def table(self, name: str) -> DataFrame:
-        """The newest version of a table. Input tables have their declared columns, and are empty if absent."""
-        if name not in schemas.TABLES and name not in self._tables:
-            raise KeyError(f"no job has written the table {name!r} yet")
-        return self._read(name, self._parts(name))
-
-    def version_of(self, *names: str) -> str:
-        """A text that changes whenever the settings or one of these tables do."""
-        inputs = [self.input_table(name).stamp() for name in names if name in schemas.TABLES]
-        return sha256(repr([self.settings, inputs, *map(self._parts, names)]).encode()).hexdigest()
-
-    def snapshot(self, name: str) -> dict:
-        """A table's present state, which can be kept in ``notes`` to ask later what has changed."""
-        stamp = repr(self.input_table(name).stamp()) if name in schemas.TABLES else ""
-        return {"input": sha256(stamp.encode()).hexdigest(), "parts": [asdict(part) for part in self._parts(name)]}
-
-    def changed_days(self, name: str, since: dict) -> set[str] | None:
-        """The order dates replaced since a ``snapshot``, or None if the table has changed in another way."""
-        now = self.snapshot(name)
-        if now["input"] != since["input"]:
-            return None
-        before, after = ({part["path"]: _Part(**part) for part in state["parts"]} for state in (since, now))
-        if any(before[path].without_files != after[path].without_files for path in before.keys() & after.keys()):
-            return None
-        moved = [after.get(path) or before[path] for path in before.keys() ^ after.keys()]
-        if any(part.days is None for part in moved):
-            return None
-        return {day for part in moved for day in part.live_days}
-
-    def changed_rows(self, name: str, since: dict) -> tuple[DataFrame, DataFrame] | None:
-        """The parts that differ from a ``snapshot``, as they were and are; None if the input's files have changed."""
-        now = self.snapshot(name)
-        if now["input"] != since["input"]:
-            return None
-        gone = [_Part(**part) for part in since["parts"] if part not in now["parts"]]
-        added = [_Part(**part) for part in now["parts"] if part not in since["parts"]]
-        return self._read(name, gone), self._read(name, added)
-
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace a table, and return the rows as written."""
-        return self._add_part(name, frame, kept=[])
+    def has_input(self, name: str) -> bool:
+        """Whether a table's rows include those of an input. A new shop may lack any input but its rules."""
+        given = self.input_table
+        return self._keeps_input(name) and (given(name).exists() or not given("shop_rules").exists())
+
+    def folders(self, name: str) -> dict[str, list[str]]:
+        """The folders of each written partition of a table."""
+        return self._tables[name]["partitions"] if name in self._tables else {}
+
+    def table(self, name: str, partitions: Collection[str] | None = None, *, labelled: bool = False) -> DataFrame:
+        """A table's rows, less retired ones; or those in some written ``partitions``, perhaps ``labelled`` by them."""
+        schema = schemas.TABLES.get(name) or self._tables[name]["schema"]
+        if partitions is None and self.has_input(name):
+            given = self.spark.read.schema(schema).parquet(self.input_table(name).path)
+            return given.unionByName(self.table(name, self.folders(name))) if self.folders(name) else given
+        rows = read_partitions(self.spark, schema, self.folders(name), partitions)
+        return rows if labelled else rows.drop(PARTITION)
+
+    def write(self, name: str, frame: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """Drop the whole table, or just some written ``partitions``, and add rows. Returns those as written."""
+        added = write_partitions(name, frame, Location(self.spark, f"{self._write_dir}/{name}"), self.this_period)
+        dropped = self.folders(name) if partitions is None else partitions
+        kept = {partition: folders for partition, folders in self.folders(name).items() if partition not in dropped}
+        self._tables[name] = {
+            "keeps_input": partitions is not None and self._keeps_input(name),
+            "schema": frame.schema.toNullable().toDDL(),
+            "partitions": kept | {partition: [*kept.get(partition, []), new] for partition, new in added.items()},
+        }
+        return self.spark.read.schema(frame.schema).parquet(*added.values())
 
     def write_all(self, **frames: DataFrame) -> list[DataFrame]:
         """Replace several tables side by side, and return their rows as written, in argument order."""
         return scratch.concurrently(self.spark, *(partial(self.write, name, frame) for name, frame in frames.items()))
 
     def append(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add rows without touching the old ones, and return the added rows as written."""
-        return self._add_small_part(name, frame, self._parts(name))
-
-    def replace_keys(self, name: str, keys: DataFrame, frame: DataFrame | None = None) -> None:
-        """Drop the rows that match a row of ``keys``, and add ``frame``. Only files with such rows are rewritten.
-
-        ``keys`` is read twice, so pass one that is stored or cheap.
-        """
-        parts = self._parts(name)
-        if not parts:
-            if frame is not None:
-                self.write(name, frame)
-            return
-        stored = self._read(name, parts, F.col(_FILE).alias("_file"))
-        hit = join_lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
-        rows = [] if frame is None else [frame.select(stored.drop("_file").columns)]
-        if files := {file for (file,) in hit.collect()}:
-            others = join_lookup(stored.where(F.col("_file").isin(*files)), keys, keys.columns, "left_anti")
-            rows.append(others.drop("_file"))
-            parts = [left for part in parts if (left := self._without_files(part, files))]
-        if rows:
-            self._add_small_part(name, reduce(DataFrame.union, rows), parts)
-
-    def replace_days(self, name: str, frame: DataFrame, days: Collection[str]) -> DataFrame:
-        """Replace the rows whose ``order_date`` is in ``days``, and return the new ones as written.
-
-        The files of other days are not rewritten, except that a touched month is gathered once it is too scattered.
-        """
-        written = self._replace_days(name, frame, days)
-        scattered = set()
-        for month in {day[:7] for day in days}:
-            held = [{day for day in part.live_days if day.startswith(month)} for part in self._parts(name)]
-            if sum(map(bool, held)) > MAX_PARTS:
-                scattered.update(*held)
-        if scattered:
-            self._replace_days(name, self.table(name).where(on_days(scattered)), scattered)
-        return written
+        return self.write(name, frame, partitions=())
 
     def commit(self) -> None:
         """Publish all pending writes and ``notes`` together. Fails if another job has committed meanwhile."""
         state = json.dumps({"tables": self._tables, "notes": self.notes})
         if not self.dry_run:
-            Location(self.spark, f"{self.out_dir}/_commits/{self._version + 1:010d}.json").create_text(state)
+            self._commit_file(self._version + 1).create_text(state)
         self._version, self._committed = self._version + 1, state
 
     def roll_back(self) -> None:
         """Forget pending writes and return to the last commit."""
         state = json.loads(self._committed)
-        self._tables, self.notes = state["tables"], state["notes"]
+        self._tables, self.notes = state.get("tables", {}), state.get("notes", {})
 
-    def _latest_commit(self) -> tuple[int, str]:
-        folder = Location(self.spark, f"{self._given_dir}/_commits") if self._given_dir else None
-        commits = [name for name in folder.names() if name.endswith(".json")] if folder else []
-        if not commits:
-            return 0, json.dumps({"tables": {}, "notes": {}})
-        return int(commits[-1].removesuffix(".json")), (folder / commits[-1]).read_text()
+    def _keeps_input(self, name: str) -> bool:
+        return self._tables[name]["keeps_input"] if name in self._tables else name in schemas.TABLES
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.out_dir}/_commits/{version:010d}.json")
 
     @property
     def _write_dir(self) -> str:
         return scratch.scratch_folder(self.spark) if self.dry_run else self.out_dir
-
-    def _parts(self, name: str) -> list[_Part]:
-        if name in self._tables:
-            return [_Part(**part) for part in self._tables[name]["parts"]]
-        if name not in schemas.TABLES:
-            return []
-        given = self.input_table(name)
-        # A new shop starts with only its rules. Where even those are missing, let the read fail.
-        if not given.exists() and self.input_table("shop_rules").exists():
-            return []
-        return [_Part(given.absolute)]
-
-    def _read(self, name: str, parts: list[_Part], *extra: Column) -> DataFrame:
-        """Parts that leave out the same days share one scan. The first may be an input, with a layout of its own."""
-        schema = schemas.TABLES.get(name) or StructType.fromJson(self._tables[name]["schema"])
-        scans, frames = defaultdict(list), []
-        for part in parts:
-            scans[part is parts[0], tuple(part.without_days)].append(part)
-        for (_, days), members in scans.items():
-            frame = self.spark.read.schema(schema).parquet(*(part.path for part in members))
-            if files := [file for part in members for file in part.without_files]:
-                frame = frame.where(~F.col(_FILE).isin(*files))
-            frame = frame.select("*", *extra) if extra else frame
-            frames.append(frame.where(~on_days(days)) if days else frame)
-        return reduce(DataFrame.unionByName, frames) if frames else self.spark.read.schema(schema).parquet()
-
-    def _without_files(self, part: _Part, files: set[str]) -> _Part | None:
-        own = {name for name in Location(self.spark, part.path).names() if not name.startswith(("_", "."))}
-        gone = files.union(part.without_files)
-        # An input folder may have subfolders, so it keeps every name.
-        return None if own <= gone else replace(part, without_files=sorted(gone if part.level is None else gone & own))
-
-    def _replace_days(self, name: str, frame: DataFrame, days: Collection[str]) -> DataFrame:
-        kept = []
-        for part in self._parts(name):
-            part = part if part.days is not None else replace(part, days=sorted(days_of(self._read(name, [part]))))
-            part = replace(part, without_days=sorted({*part.without_days, *part.live_days.intersection(days)}))
-            kept += [part] if part.live_days else []
-        return self._add_part(name, frame, kept, days=sorted(days))
-
-    def _add_small_part(self, name: str, frame: DataFrame, kept: list[_Part]) -> DataFrame:
-        """Small parts are merged only with their like, so a row is rewritten a logarithmic number of times."""
-        written = self._add_part(name, frame, kept, level=0)
-        for level in count():
-            parts = self._parts(name)
-            alike = [part for part in parts if part.level == level]
-            if len(alike) < MAX_PARTS:
-                return written
-            others = [part for part in parts if part.level != level]
-            self._add_part(name, self._read(name, alike), others, level=level + 1)
-
-    def _add_part(self, name: str, frame: DataFrame, kept: list[_Part], **facts: object) -> DataFrame:
-        path = Location(self.spark, f"{self._write_dir}/{name}/{uuid.uuid4().hex}").absolute
-        (frame.sortWithinPartitions(_SORTED_BY[name]) if name in _SORTED_BY else frame).write.parquet(path)
-        parts = [asdict(part) for part in (*kept, _Part(path, **facts))]
-        self._tables[name] = {"schema": frame.schema.jsonValue(), "parts": parts}
-        return self.spark.read.schema(frame.schema).parquet(path)

@@ -32,6 +32,8 @@ def process(
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.notes.get(note, -1):
+            # The rows must still pass through the stream's own state, if it has any.
+            batch.write.format("noop").mode("append").save()
             return
         with scratch.short_lived(store.spark):
             apply(batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,46 +11,88 @@ from pyspark.sql import functions as F
 from orderledger import scratch
 from orderledger.operators import marts
 from orderledger.operators.deliveries import EVENT_KEY, complete_events
-from orderledger.store import Store, days_of, on_days
+from orderledger.partitions import days_of
+from orderledger.slices import read_days
+from orderledger.store import Store
 from orderledger.streaming.arrivals import process, read_arrivals
 
+log = logging.getLogger(__name__)
+
 _LOG = "delivery_log"
 _COUNTS = "delivery_counts"
+# The rows that came after their day was closed, and the store's note of their number.
+LATE_EVENTS = "late_events"
+# The store's notes of the stream's ``max_delay_days``, and of the first day that it still accepts.
+_DELAY_NOTE, _OPEN_FROM_NOTE = "deliveries_max_delay", "deliveries_open_from"
 
 
-def _first_sightings(store: Store, batch: DataFrame) -> DataFrame:
-    events = batch.distinct()
-    if not store.has_written(_LOG):
-        return events
-    events = scratch.materialize(events, reader=store.spark)
-    logged = store.table(_LOG).where(on_days(days_of(events, "event_date"), "event_date"))
-    return events.join(logged, list(EVENT_KEY), "left_anti")
-
-
-def _log_and_count(store: Store, batch: DataFrame) -> None:
-    added = store.append(_LOG, _first_sightings(store, batch))
-    counts = added.selectExpr("event_date", "status", "1L AS orders")
+def _log_and_count(store: Store, unseen: DataFrame) -> None:
+    counts = store.append(_LOG, unseen).selectExpr("event_date", "status", "1L AS orders")
     if store.has_written(_COUNTS):
         counts = counts.union(store.table(_COUNTS))
     store.write(_COUNTS, counts.groupBy("event_date", "status").agg(F.sum("orders").alias("orders")))
 
 
+def _add_unlogged(store: Store, batch: DataFrame) -> None:
+    events = batch.distinct()
+    if store.has_written(_LOG):
+        events = scratch.materialize(events, reader=store.spark)
+        events = events.join(read_days(store, _LOG, days_of(events, "event_date")), list(EVENT_KEY), "left_anti")
+    _log_and_count(store, events)
+
+
+def _with_first_sightings(events: DataFrame, max_delay_days: int) -> DataFrame:
+    """Every row, and once more as ``is_first`` if the state store hasn't seen its event.
+
+    The state forgets a day only after ``_add_timely`` has closed it, so Spark drops no row that would have counted.
+    """
+    timed = events.withColumn("day", F.timestamp_seconds(F.unix_date("event_date").cast("bigint") * 86_400))
+    firsts = timed.withWatermark("day", f"{max_delay_days + 1} days").dropDuplicates().drop("day")
+    return firsts.withColumn("is_first", F.lit(True)).union(events.withColumn("is_first", F.lit(False)))
+
+
+def _add_timely(store: Store, max_delay_days: int, batch: DataFrame) -> None:
+    """Log the first sightings on open days, set the rows of closed days aside, and close the days left behind."""
+    rows, day = scratch.materialize(batch, reader=store.spark), F.unix_date("event_date")
+    open_from = F.lit(store.notes.get(_OPEN_FROM_NOTE, -(2**31)))
+    is_late = ~F.col("is_first") & (day < open_from)
+    _log_and_count(store, rows.where(F.col("is_first") & (day >= open_from)).drop("is_first"))
+    late, store.notes[_OPEN_FROM_NOTE] = rows.agg(
+        F.count_if(is_late), F.greatest(open_from, F.max(day) - max_delay_days)
+    ).first()
+    store.notes[LATE_EVENTS] = store.notes.get(LATE_EVENTS, 0) + late
+    if late:
+        store.append(LATE_EVENTS, rows.where(is_late).drop("is_first"))
+        log.warning("%d events came too late to be counted; see the table %s", late, LATE_EVENTS)
+
+
 def stream_delivery_counts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    max_delay_days: int | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Log each order, date and status once, and keep the count of parcels per day and status.
 
-    Events come weeks late and none may be dropped, so a state store without a watermark would grow forever.
-    The log itself serves as the state: it is sorted by date, and a batch reads only the dates it mentions.
+    Events come weeks late, and by default none is dropped. A state store would then grow forever, so the log itself
+    serves as the state: a batch reads only the dates that it mentions.
+
+    With ``max_delay_days``, Spark's state store tells repeats under a watermark, and the log is never read. A day is
+    closed once an earlier batch had an event more than that many days after it, so a single date far in the future
+    closes all. Rows for closed days aren't counted; they go to ``late_events``. A stream can't change this option.
     """
     store = Store(spark, data_dir, out_dir)
+    if (begun_with := store.notes.setdefault(_DELAY_NOTE, max_delay_days)) != max_delay_days:
+        raise ValueError(f"this stream was begun with max_delay_days={begun_with}")
     events = complete_events(read_arrivals(store, "delivery_events", files_per_batch)).select(*EVENT_KEY)
-    process(store, "deliveries", events, partial(_log_and_count, store), every)
+    if max_delay_days is None:
+        process(store, "deliveries", events, partial(_add_unlogged, store), every)
+    else:
+        sightings = _with_first_sightings(events, max_delay_days)
+        process(store, "deliveries", sightings, partial(_add_timely, store, max_delay_days), every)
     if not store.has_written(_COUNTS):
         return marts.delivery_counts(store.table("delivery_events").limit(0))
     return store.table(_COUNTS)

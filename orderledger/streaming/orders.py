@@ -1,4 +1,4 @@
-"""Merging chat and warehouse exports into the order table as they arrive."""
+"""Merging chat and warehouse exports as they arrive: into the order table, and on into the day-grain marts."""
 
 from __future__ import annotations
 
@@ -9,31 +9,50 @@ from pyspark.sql import functions as F
 
 from orderledger import scratch
 from orderledger.operators import merge
-from orderledger.plans.common import rewrite_order_days
-from orderledger.sources.chat import ChatFeed
-from orderledger.sources.feed import file_names, union_all
-from orderledger.sources.warehouse import WarehouseFeed
+from orderledger.plans.common import WaitingFiles
+from orderledger.plans.merge_steps import merge_lines, merge_orders
+from orderledger.plans.restatement import restate_marts
+from orderledger.plans.upkeep import noting_changes
+from orderledger.sources.feed import union_all
 from orderledger.store import Store
 from orderledger.streaming.arrivals import process, read_arrivals
 
-_FEEDS = {"chat": ChatFeed, "warehouse": WarehouseFeed}
+_KINDS = ("chat", "warehouse")
 
 
-def _entries(store: Store, rows: DataFrame, feed: str) -> DataFrame:
-    entries = _FEEDS[feed](rows.where(f"{feed} IS NOT NULL").select(f"{feed}.*"), store.rules, store.settings).entries()
-    return entries.select([name for name in entries.columns if name in merge.ENTRY_COLUMNS])
+class _Arrival(WaitingFiles):
+    """The files of one micro-batch, which has each table's rows in a column named after it."""
 
+    def __init__(self, store: Store, batch: DataFrame, *, parse_once: bool = False):
+        self._batch, self.parse_once = scratch.materialize(batch, reader=store.spark), parse_once
+        super().__init__(store, _KINDS)
 
-def _merge_batch(store: Store, batch: DataFrame) -> None:
-    """Apply the orders that are newer than the stored copy, rewriting only the days they leave or join."""
-    rows = scratch.materialize(batch, reader=store.spark)
-    names = union_all(rows.selectExpr(f"'{feed}' AS feed", f"{feed}.batch_id", f"{feed}.file_name") for feed in _FEEDS)
-    entries = scratch.materialize_together(store.spark, *(partial(_entries, store, rows, feed) for feed in _FEEDS))
-    latest = merge.latest_orders(entries, file_names(names, "feed"), store.rules, store.settings)
+    def rows(self, table: str) -> DataFrame:
+        return self._batch.where(F.isnotnull(table)).select(f"{table}.*")
 
-    orders = store.table("shop_orders")
-    newer = scratch.materialize(merge.not_outdated(latest, orders))
-    rewrite_order_days(store, merge.dates_touched(orders, newer), partial(merge.upsert_orders, latest=newer))
+
+def _arriving_rows(store: Store, files_per_batch: int | None) -> DataFrame:
+    tables = (f"{kind}_rows" for kind in _KINDS)
+    return union_all(read_arrivals(store, name, files_per_batch).select(F.struct("*").alias(name)) for name in tables)
+
+
+def _merge_orders(store: Store, batch: DataFrame) -> None:
+    arrival = _Arrival(store, batch)
+    with noting_changes(store) as touched:
+        changes = merge_orders(arrival, arrival.entries(merge.ENTRY_COLUMNS))
+        changes.revision.write()
+        touched.append(changes.dates())
+
+
+def _merge_and_restate(store: Store, batch: DataFrame) -> None:
+    arrival = _Arrival(store, batch, parse_once=True)
+    with noting_changes(store) as touched:
+        changes, lines = scratch.concurrently(
+            store.spark, lambda: merge_orders(arrival, arrival.entries(merge.ENTRY_COLUMNS)), arrival.lines
+        )
+        scratch.concurrently(store.spark, partial(merge_lines, store, lines, changes), changes.revision.write)
+        touched.append(changes.dates())
+    restate_marts(store)
 
 
 def stream_order_upserts(
@@ -49,12 +68,36 @@ def stream_order_upserts(
     Each order remembers the file that last wrote it, so an older file that arrives late changes nothing.
     """
     store = Store(spark, data_dir, out_dir)
-    arriving = union_all(
-        read_arrivals(store, f"{feed}_rows", files_per_batch).select(F.struct("*").alias(feed)) for feed in _FEEDS
-    )
-    process(store, "orders", arriving, partial(_merge_batch, store), every)
+    process(store, "orders", _arriving_rows(store, files_per_batch), partial(_merge_orders, store), every)
     return store.table("shop_orders").selectExpr(
         "order_id", "source", "order_date", "amount_inc_vat",
         "coalesce(is_cancelled, false) AS is_cancelled",
         "batch_id",
     )
+
+
+def stream_mart_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the nine day-grain marts current as chat and warehouse files arrive, restating only the days they touch.
+
+    An arrival's orders, lines, revenue and marts are committed together, so the marts always equal a full rebuild. A
+    corrected order leaves its old day. Returns the uncancelled sales of the ``daily`` and ``products`` marts, with
+    their ``raw`` amounts (with VAT for days, without for products) beside the ``reported`` ones.
+    """
+    store = Store(spark, data_dir, out_dir)
+    process(store, "marts", _arriving_rows(store, files_per_batch), partial(_merge_and_restate, store), every)
+    with store:
+        kept = restate_marts(store)
+    daily = kept["daily"].selectExpr(
+        "'daily' AS mart", "order_date", "orders - cancelled_orders AS orders", "raw", "double(net) AS reported"
+    )
+    products = kept["products"].selectExpr(
+        "'products' AS mart", "order_date", "product", "orders", "units", "raw", "revenue AS reported"
+    )
+    return union_all([products, daily.where("orders > 0")])

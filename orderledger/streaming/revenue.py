@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderledger import scratch
 from orderledger.operators import audits, revenue
-from orderledger.operators.groups import broadcast_if_small, join_lookup
-from orderledger.store import Store, days_of, on_days
+from orderledger.partitions import days_of
+from orderledger.slices import Slice, read_days, replace_days
+from orderledger.store import Store
 from orderledger.streaming.arrivals import process, read_arrivals
 
 _FIGURES = "current_figures"
 _REVENUE = "restated_revenue"
-_KEY = ["kind", "ref", "report_date"]
+_KEY = ["kind", "report_date", "ref"]
 
 
 def _reconciled(store: Store, orders: DataFrame, figures: DataFrame) -> DataFrame:
@@ -28,11 +29,13 @@ def _restate(store: Store, batch: DataFrame) -> None:
         store.write(_REVENUE, _reconciled(store, orders, store.write(_FIGURES, revenue.current_figures(batch))))
         return
     arrived = scratch.materialize(revenue.current_figures(batch), reader=store.spark)
-    rivals = join_lookup(store.table(_FIGURES), broadcast_if_small(arrived.select(_KEY)), _KEY, "left_semi")
-    newer = scratch.materialize(revenue.current_figures(rivals.union(arrived)).join(rivals, "input_id", "left_anti"))
-    store.replace_keys(_FIGURES, newer.select(_KEY), newer)
+    rivals = Slice.find(store, _FIGURES, arrived.select(_KEY))
+    winners = scratch.materialize(revenue.current_figures(rivals.rows().union(arrived)))
+    newer = scratch.materialize(winners.join(rivals.rows(), "input_id", "left_anti"))
+    rivals.replace(winners)
     if days := days_of(revenue.touched_dates(orders, newer, store.settings)):
-        store.replace_days(_REVENUE, _reconciled(store, orders.where(on_days(days)), store.table(_FIGURES)), days)
+        restated = _reconciled(store, read_days(store, "shop_orders", days), store.table(_FIGURES))
+        replace_days(store, _REVENUE, restated, days)
 
 
 def stream_revenue_restatement(

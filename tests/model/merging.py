@@ -35,7 +35,7 @@ class Merging(Loading):
         table = {o.order_id: Row(o, change="kept", is_cancelled=bool(o.is_cancelled)) for o in self.orders}
         for order in in_load_order(incoming):
             row = table.setdefault(order.order_id, Row(order_id=order.order_id, change="inserted", is_cancelled=False))
-            supplied = ["source", "order_date", "amount_inc_vat", "batch_id"]
+            supplied = ["source", "order_date", "amount_inc_vat", "batch_id", "feed"]
             supplied += {"warehouse": ["tracking_no"], "legacy": ["source_channel"]}.get(order.feed, [])
             row.update({name: order[name] for name in supplied}, loaded_from=self.name_of(order))
             row["change"] = "updated" if row.change == "kept" else row.change
@@ -47,15 +47,19 @@ class Merging(Loading):
     def stream_order_upserts(self):
         return self.applied([*self.load_chat_orders(), *self.warehouse_orders()]).values()
 
-    def daily_run(self):
-        """Without the columns that depend on matching."""
-        table = self.applied(self.incoming_orders())
+    def after_day_sheets(self):
+        """The merged orders by id, and the ids that day sheets have deleted or taken over."""
+        table, deleted = self.applied(self.incoming_orders()), set()
         for orders in grouped(in_load_order(self.load_day_sheet_orders()), lambda order: order.batch_id).values():
             days = {order.order_date for order in orders}
-            table = {
-                key: row for key, row in table.items() if not (row.source == "day_sheet" and row.order_date in days)
-            }
-            table.update({order.order_id: order for order in orders})
+            gone = {key for key, row in table.items() if row.source == "day_sheet" and row.order_date in days}
+            table = {key: table[key] for key in table.keys() - gone} | {order.order_id: order for order in orders}
+            deleted.update(gone, (order.order_id for order in orders))
+        return table, deleted
+
+    def daily_run(self):
+        """Without the columns that depend on matching."""
+        table, _ = self.after_day_sheets()
         for key, rows in grouped(table.values(), lambda row: (row.order_date, row.source)).items():
             yield *key, len(rows), sum(row.batch_id is not None for row in rows), total(rows, "amount_inc_vat")
 
@@ -127,8 +131,10 @@ class Merging(Loading):
         return patched.values()
 
     def replace_order_lines(self):
-        table = dict(self.lines_by_order())
-        incoming = in_load_order([*self.load_chat_lines(), *self.load_warehouse_lines(), *self.load_legacy_lines()])
+        return self.lines_after([*self.load_chat_lines(), *self.load_warehouse_lines(), *self.load_legacy_lines()])
+
+    def lines_after(self, incoming):
+        table, incoming = dict(self.lines_by_order()), in_load_order(incoming)
         for (_, order_id), lines in grouped(incoming, lambda line: (line.batch_id, line.order_id)).items():
             table[order_id] = lines
         return [line for lines in table.values() for line in lines]
@@ -148,11 +154,9 @@ class Merging(Loading):
                 total(old, "amount_inc_vat"),
             )
 
-    def link_external_ids(self):
-        table, links = {}, []
-        for order in sorted(self.orders, key=lambda order: order.order_id):
-            for link in filter(None, order.external_ids or []):
-                table.setdefault((link["system"], link["external_id"]), (order.order_id, None))
+    def new_links(self):
+        """(order, system, external id), with the one that wins last."""
+        links = []
         for order in [*self.load_chat_orders(), *self.load_legacy_orders()]:
             links.append((order, order.feed, order.order_no))
         for group in self.load_warehouse_orders():
@@ -162,7 +166,14 @@ class Merging(Loading):
             if group.order_id and group.route != "patch":
                 links.append((group, "shop_order_no", head.shop_no if head.shop_no != head.order_no else None))
                 links.append((group, self.rule("marketplace", head.channel_name) or "other", head.chan_no))
-        for order, *key in sorted(links, key=lambda link: (link[0].batch_id, link[0].order_id)):
+        return sorted(links, key=lambda link: (link[0].batch_id, link[0].order_id))
+
+    def link_external_ids(self):
+        table = {}
+        for order in sorted(self.orders, key=lambda order: order.order_id):
+            for link in filter(None, order.external_ids or []):
+                table.setdefault((link["system"], link["external_id"]), (order.order_id, None))
+        for order, *key in self.new_links():
             table[tuple(key)] = order.order_id, table.get(tuple(key), (None, order.batch_id))[1]
         return [(*key, *value) for key, value in table.items() if all(key)]
 

@@ -97,6 +97,12 @@ def write_shop(folder, **tables: list[dict] | None) -> str:
     return str(folder)
 
 
+def arrive(data_dir, name: str, rows: list[dict]) -> None:
+    """Add a file to the folder of an input table."""
+    folder = Path(data_dir, f"{name}.parquet")
+    write_table(folder / f"arrival-{len(list(folder.glob('*')))}.parquet", name, rows)
+
+
 def export(batch_id: int, rows: list[dict], file_name: str | None = None) -> list[dict]:
     """The rows of one chat or warehouse file, numbered from 2."""
     name = file_name or f"export {batch_id}.xlsx"

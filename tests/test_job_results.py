@@ -10,13 +10,13 @@ from tests.executed import physical_plan, stored_frames
 from tests.model import Model
 from tests.statements import STATEMENTS, stated_rows
 
-MODELLED = [job for name, job in jobs().items() if hasattr(Model, name) and name != "daily_run"]
-# Estimates, rankings, file decoding and the morning runs have modules of their own.
+# Estimates, rankings, file decoding and jobs of several runs have modules of their own.
 TESTED_ELSEWHERE = {
     "daily_run", "inbox_run", "workbook_scan", "source_classify", "stage_inbox", "load_batches", "revenue_report",
     "call_queue", "approx_period_customers", "customers_in_range", "customer_rfm_scores", "repurchase_propensity",
-    "score_customers",
+    "score_customers", "backfill_run", "retry_files", "stream_mart_upkeep",
 }
+MODELLED = [job for name, job in jobs().items() if hasattr(Model, name) and name not in TESTED_ELSEWHERE]
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

@@ -1,5 +1,6 @@
-"""Commits, dry runs and scratch space."""
+"""Commits, dry runs, partitions and scratch space."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,10 +8,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from orderledger import scratch
-from orderledger import store as store_module
-from orderledger.store import Store, days_of, on_days
+from orderledger import schemas, scratch
+from orderledger.partitions import days_of
+from orderledger.slices import Slice, read_days, replace_days, with_keys
+from orderledger.store import Store
 from tests.compare import assert_rows
+from tests.executed import physical_plan
+from tests.shop import arrive, export
 
 ORDERS = [
     {"order_id": "a", "order_date": "2026-01-01"},
@@ -43,46 +47,84 @@ def test_a_dry_run_leaves_no_trace(spark, shop, out):
     assert not Path(out).exists()
 
 
+def partition_filters(frame):
+    return re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", physical_plan(frame))
+
+
+def order(spark, order_id, day, batch_id=0):
+    row = spark.sql(f"SELECT '{order_id}' AS order_id, DATE'{day}' AS order_date, {batch_id}L AS batch_id")
+    return spark.createDataFrame([], schemas.TABLES["shop_orders"]).limit(0).unionByName(row, allowMissingColumns=True)
+
+
 def test_replacing_days_keeps_the_other_days(spark, shop, out):
     data_dir = shop(shop_orders=ORDERS)
     for source, chosen in (("first", "order_id != 'b'"), ("second", "order_id = 'a'")):
         with Store(spark, data_dir, out) as store:
-            orders = store.table("shop_orders")
-            days = days_of(orders.where(chosen))
-            store.replace_days("shop_orders", orders.where(on_days(days)).withColumn("source", F.lit(source)), days)
+            days = days_of(store.table("shop_orders").where(chosen))
+            changed = read_days(store, "shop_orders", days).withColumn("source", F.lit(source))
+            replace_days(store, "shop_orders", changed, days)
     stored = Store(spark, data_dir, out).table("shop_orders")
     assert_rows(stored.select("order_id", "source"), [("a", "second"), ("b", None), ("c", "first")])
 
 
-def test_forty_changes_to_one_month_never_rewrite_another(spark, shop, out):
-    store = Store(spark, shop(shop_orders=ORDERS), out)
+def test_forty_changes_to_one_month_never_rewrite_another_nor_grow_the_plan(spark, shop, out):
+    store, plans = Store(spark, shop(shop_orders=ORDERS), out), []
     for number in range(40):
         day = f"2026-06-{number % 20 + 1:02d}"
-        order = spark.sql(f"SELECT '{day}' AS order_id, DATE'{day}' AS order_date, {number}L AS batch_id")
-        store.replace_days("shop_orders", order, [day])
+        replace_days(store, "shop_orders", order(spark, day, day, number), [day])
+        plans.append(physical_plan(store.table("shop_orders")))
     assert_rows(store.table("shop_orders").select("batch_id"), [(None,)] * 3 + [(number,) for number in range(20, 40)])
-    ever_written = spark.read.parquet(f"{out}/shop_orders/*")
-    assert {day[:7] for day in days_of(ever_written)} == {"2026-06"}
-    assert len({Path(file).parent for file in store.table("shop_orders").inputFiles()}) <= store_module.MAX_PARTS + 1
+    assert len(list(Path(out, "shop_orders").glob("*/*=2026-01"))) == 1
+    assert [len(folders) for folders in store.folders("shop_orders").values()] == [1, 1, 1]
+    assert {(plan.count("\n"), plan.count("FileScan")) for plan in plans} == {(plans[0].count("\n"), 1)}
+    (pruning,) = partition_filters(read_days(store, "shop_orders", ["2026-01-02"]))
+    assert "2026-01" in pruning
 
 
-def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, shop, out):
-    store = Store(spark, shop(), out)
-    files = set(store.write("pairs", spark.range(0, 30, numPartitions=3).selectExpr("id", "0 AS value")).inputFiles())
-    for value in (1, 2):
-        store.replace_keys("pairs", spark.range(11, 13), spark.range(12, 13).selectExpr("id", f"{value} AS value"))
-    assert_rows(store.table("pairs"), [(key, 2 * (key == 12)) for key in range(30) if key != 11])
-    rewritten = spark.read.parquet(*set(store.table("pairs").inputFiles()) - files)
-    assert_rows(rewritten.select("id").distinct(), [(key,) for key in range(10, 20) if key != 11])
+def test_a_shop_may_choose_a_partition_per_day_when_its_store_is_begun(spark, shop, out):
+    data_dir = shop(shop_orders=ORDERS)
+    for partition_by in ("day", "month"):
+        with Store(spark, data_dir, out).with_settings(partition_by=partition_by) as store:
+            replace_days(store, "shop_orders", order(spark, partition_by, "2026-01-02"), ["2026-01-02"])
+    assert set(store.folders("shop_orders")) == {"2026-01-01", "2026-01-02", "undated"}
+    assert_rows(store.table("shop_orders").select("order_id"), [("a",), ("month",), ("c",)])
 
 
-def test_many_appends_are_compacted(spark, shop, out, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+@pytest.mark.parametrize("n_keys", [2, 3000], ids=["listed", "joined"])
+def test_replacing_keys_reads_and_rewrites_only_the_partitions_that_hold_them(spark, shop, out, n_keys):
+    store = Store(spark, shop(), out)
+    links = spark.range(30).selectExpr("string(id) AS order_id", "make_date(2026, 1 + id DIV 10, 1) AS filed_under")
+    store.write("order_links", links)
+    before = store.folders("order_links")
+    keys = scratch.materialize(spark.range(n_keys).selectExpr("string(IF(id < 2, id + 11, -id)) AS order_id"))
+    held = Slice.find(store, "order_links", keys)
+    assert held.partitions == {"2026-02"} and "2026-02" in partition_filters(held.rows())[0]
+    held.replace(links.where("order_id = '12'").withColumn("filed_under", F.expr("DATE'2026-03-09'")))
+    months = [(str(key), 3 if key == 12 else 1 + key // 10) for key in range(30) if key != 11]
+    assert_rows(store.table("order_links").select("order_id", F.month("filed_under")), months)
+    after = store.folders("order_links")
+    assert after["2026-01"] == before["2026-01"] and after["2026-03"][:1] == before["2026-03"]
+
+
+def test_a_bloom_filter_spares_a_lookup_the_rows_of_a_month_without_its_key(spark, shop, out):
     store = Store(spark, shop(), out)
-    for number in range(5):
-        store.append("log", spark.range(number, number + 1, numPartitions=1))
-    assert_rows(store.table("log"), [(number,) for number in range(5)])
-    assert len({Path(file).parent for file in store.table("log").inputFiles()}) == 2
+    store.write("shop_orders", spark.range(0, 4000, 2).selectExpr("string(id) AS order_id", "current_date AS order_date"))
+    for key, rows_read in (("1001", 0), ("1002", 2000)):
+        found = with_keys(store.table("shop_orders"), scratch.materialize(spark.sql(f"SELECT '{key}' AS order_id")))
+        assert len(found.collect()) == bool(rows_read)
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == rows_read
+
+
+def test_appended_rows_join_those_of_an_input_that_goes_on_growing(spark, shop, out):
+    data_dir = shop(chat_rows=None)
+    arrive(data_dir, "chat_rows", export(0, [{}]))
+    for batch_id, dry_run in ((1, False), (2, False), (3, True)):
+        with Store(spark, data_dir, out, dry_run=dry_run) as store:
+            store.append("chat_rows", spark.sql(f"SELECT {batch_id}L AS batch_id"))
+    arrive(data_dir, "chat_rows", export(4, [{}]))
+    assert_rows(store.table("chat_rows").select("batch_id"), zip(range(5)))
+    assert_rows(Store(spark, data_dir, out).table("chat_rows").select("batch_id"), zip([0, 1, 2, 4]))
 
 
 def test_absent_tables_are_empty_only_beside_a_rule_table(spark, shop, tmp_path):

@@ -3,18 +3,20 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderledger import scratch
+from orderledger.operators import revenue
 from orderledger.store import Store
-from orderledger.streaming.deliveries import stream_delivery_counts
+from orderledger.streaming.deliveries import LATE_EVENTS, stream_delivery_counts
 from orderledger.streaming.orders import stream_order_upserts
 from orderledger.streaming.revenue import stream_revenue_restatement
 from tests.compare import assert_rows
 from tests.messy_shop import MessyShop
-from tests.shop import write_table
+from tests.shop import arrive, write_table
 
 
 @pytest.fixture(scope="module")
@@ -23,11 +25,6 @@ def tables():
     return MessyShop(seed=1).tables()
 
 
-def arrive(data_dir, name, rows):
-    folder = Path(data_dir, f"{name}.parquet")
-    write_table(folder / f"arrival-{len(list(folder.glob('*')))}.parquet", name, rows)
-
-
 def test_late_and_repeated_files_give_the_same_orders(spark, shop, tables, model, out):
     data_dir = shop(shop_orders=tables["shop_orders"], chat_rows=None, warehouse_rows=None)
     for batches in ({4, 8, 9}, {1, 2, 4, 5, 6}):
@@ -55,6 +52,30 @@ def test_a_stop_counts_no_event_twice(spark, shop, tables, model, out, monkeypat
     assert_rows(Store(spark, data_dir, out).table("delivery_log"), model.events())
 
 
+def test_a_watermark_tells_repeats_across_restarts_and_sets_late_rows_aside(spark, shop, out, monkeypatch):
+    def deliver(*events):
+        rows = [{"event_id": 1, "order_id": key, "event_date": f"2026-06-{day}", "status": "s"} for key, day in events]
+        arrive(data_dir, "delivery_events", rows)
+        return stream_delivery_counts(spark, data_dir, out, max_delay_days=7)
+
+    def commit_and_stop(store, commit=Store.commit):
+        commit(store)
+        raise OSError("stopped")
+
+    data_dir = shop(delivery_events=None)
+    deliver(("a", "01"), ("a", "01"), ("b", "13"), ("c", "20"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Store, "commit", commit_and_stop)
+        deliver(("b", "13"), ("d", "13"), ("e", "12"), ("a", "01"))
+    counts = deliver(("d", "13"), ("c", "20"), ("f", "20"))
+    assert_rows(counts.selectExpr("day(event_date)", "orders"), [(1, 1), (13, 2), (20, 2)])
+    store = Store(spark, data_dir, out)
+    assert_rows(store.table(LATE_EVENTS).select("order_id"), [("a",), ("e",)])
+    assert store.notes[LATE_EVENTS] == 2
+    with pytest.raises(ValueError, match="begun with max_delay_days=7"):
+        stream_delivery_counts(spark, data_dir, out)
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_no_scratch_data(spark, shop, out):
     data_dir, scratch_dir = shop(delivery_events=None), Path(scratch.scratch_folder(spark))
     event = {"event_id": 1, "event_date": "2026-06-01", "status": "delivered"}
@@ -89,11 +110,12 @@ def test_figures_in_any_order_restate_to_the_batch_result(spark, shop, tables, m
     assert_rows(Store(spark, data_dir, out).table("restated_revenue"), model.reconcile_revenue())
 
 
-def test_only_touched_days_are_rewritten(spark, shop, out):
+def test_only_touched_days_are_restated_and_only_their_months_rewritten(spark, shop, out, monkeypatch):
     orders = [
-        {"order_id": key, "order_date": f"2026-06-0{day}", "amount_inc_vat": 10}
-        for day, key in enumerate("abc", start=1)
+        {"order_id": key, "order_date": f"2026-{day}", "amount_inc_vat": 10}
+        for key, day in zip("abc", ["05-01", "06-02", "06-03"])
     ]
+    monkeypatch.setattr(revenue, "reconcile", reconcile := Mock(wraps=revenue.reconcile))
     data_dir = shop(shop_orders=orders, revenue_inputs=None)
     for figures in ([(5, "a")], [(6, "b"), (4, "a")]):
         arrive(
@@ -103,4 +125,5 @@ def test_only_touched_days_are_rewritten(spark, shop, out):
         )
         result = stream_revenue_restatement(spark, data_dir, out)
     assert [row.reported for row in result.orderBy("order_date").collect()] == [5, 6, 10]
-    assert sorted(spark.read.parquet(str(part)).count() for part in Path(out, "restated_revenue").iterdir()) == [1, 3]
+    assert [call.args[0].count() for call in reconcile.call_args_list] == [3, 1]
+    assert sorted(spark.read.parquet(str(part)).count() for part in Path(out, "restated_revenue").iterdir()) == [2, 3]
