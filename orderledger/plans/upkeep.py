@@ -22,6 +22,7 @@ from orderledger.store import Store
 
 _SOURCES = ("shop_orders", "order_lines", "revenue_inputs", "cancellations", "order_flags", "shop_rules")
 _NOTE = "derived_tables"
+MAX_FOLDERS = 64
 # The store's note that its jobs see orders under people's decisions.
 DECIDED_NOTE = "decisions_apply"
 
@@ -62,6 +63,14 @@ def keep_current(
     return True
 
 
+def gather_scattered(store: Store) -> None:
+    """Rewrite each partition that appends have spread over too many folders. No row changes."""
+    with noting_changes(store):
+        for name in store.written_tables:
+            if scattered := [part for part, folders in store.folders(name).items() if len(folders) > MAX_FOLDERS]:
+                store.write(name, store.table(name, scattered), scattered)
+
+
 def _basis(store: Store) -> dict[str, str]:
     stamps = [store.input_table(name).stamp() for name in _SOURCES]
     premises = store.settings.without_run_options(), store.notes.get(DECIDED_NOTE), stamps

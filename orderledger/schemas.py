@@ -16,7 +16,7 @@ WAREHOUSE_CELLS = (
     "ship_address", "ship_postcode", "tracking_no", "shop_sku", "warehouse_sku", "product", "qty", "unit_price",
 )
 EXTERNAL_IDS = "ARRAY<STRUCT<system: STRING, external_id: STRING>>"
-# A file's place in load order; see ``operators.versions``. Merges add the columns from ``batch_id`` on to stored tables.
+# A file's place in load order; see ``operators.versions``. Stored tables get ``batch_id`` and all after it from merges.
 VERSION = "STRUCT<is_day_sheet: BOOLEAN, after_batch_id: BIGINT, staged_id: BIGINT, feed: INT>"
 
 TABLES = {

@@ -83,6 +83,10 @@ class Store:
     def input_table(self, name: str) -> Location:
         return Location(self.spark, f"{self.data_dir}/{name}.parquet")
 
+    @property
+    def written_tables(self) -> list[str]:
+        return list(self._tables)
+
     def has_written(self, name: str) -> bool:
         return name in self._tables
 

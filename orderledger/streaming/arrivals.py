@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from orderledger import schemas, scratch
+from orderledger.plans.upkeep import gather_scattered
 from orderledger.store import Store
 
 
@@ -37,6 +38,7 @@ def process(
             return
         with scratch.short_lived(store.spark):
             apply(batch)
+        gather_scattered(store)
         store.notes[note] = batch_no
         store.commit()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderledger import schemas, scratch
 from orderledger.partitions import days_of
+from orderledger.plans import upkeep
 from orderledger.slices import Slice, read_days, replace_days, with_keys
 from orderledger.store import Store
 from tests.compare import assert_rows
@@ -107,8 +108,8 @@ def test_replacing_keys_reads_and_rewrites_only_the_partitions_that_hold_them(sp
 
 
 def test_a_bloom_filter_spares_a_lookup_the_rows_of_a_month_without_its_key(spark, shop, out):
-    store = Store(spark, shop(), out)
-    store.write("shop_orders", spark.range(0, 4000, 2).selectExpr("string(id) AS order_id", "current_date AS order_date"))
+    store, even = Store(spark, shop(), out), spark.range(0, 4000, 2)
+    store.write("shop_orders", even.selectExpr("string(id) AS order_id", "current_date AS order_date"))
     for key, rows_read in (("1001", 0), ("1002", 2000)):
         found = with_keys(store.table("shop_orders"), scratch.materialize(spark.sql(f"SELECT '{key}' AS order_id")))
         assert len(found.collect()) == bool(rows_read)
@@ -127,6 +128,16 @@ def test_appended_rows_join_those_of_an_input_that_goes_on_growing(spark, shop,
     assert_rows(Store(spark, data_dir, out).table("chat_rows").select("batch_id"), zip([0, 1, 2, 4]))
 
 
+def test_a_partition_of_many_appends_is_gathered(spark, shop, out, monkeypatch):
+    monkeypatch.setattr(upkeep, "MAX_FOLDERS", 2)
+    store = Store(spark, shop(chat_rows=export(0, [{}])), out)
+    for batch_id in range(1, 5):
+        store.append("chat_rows", spark.sql(f"SELECT {batch_id}L AS batch_id"))
+        upkeep.gather_scattered(store)
+    assert_rows(store.table("chat_rows").select("batch_id"), zip(range(5)))
+    assert len(store.folders("chat_rows")[store.this_period]) == 2
+
+
 def test_absent_tables_are_empty_only_beside_a_rule_table(spark, shop, tmp_path):
     assert Store(spark, shop(shop_orders=None)).table("shop_orders").select("order_id").isEmpty()
     with pytest.raises(AnalysisException):
