@@ -74,14 +74,13 @@ def drop_near_duplicates(docs: DataFrame, *, originals: DataFrame | None = None,
     """The rows of ``docs`` with the smallest id of each group of ``near_duplicate_groups``, with all their columns.
 
     Cutting lines or passages out of a copy can hide that it is one. ``originals`` may have the texts as they were
-    before, under the same ids. Their links then count too, even those that lead through documents dropped since.
+    before, under the same ids. The groups are then theirs, with links that lead through documents dropped since.
 
     Of several rows with one kept id, the one with the first text in sort order stays. Rows without an id all stay.
     """
-    texts = ids_and_texts(docs)
-    verdicts = near_duplicate_groups(texts if originals is None else _with_changed(originals, texts), **options)
+    verdicts = near_duplicate_groups(docs if originals is None else originals, **options)
     linked = verdicts.where("NOT kept").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    present = texts.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    present = ids_and_texts(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("copies"))
     members = materialize_compactly(
         present.join(linked, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     )
@@ -99,14 +98,6 @@ def drop_near_duplicates(docs: DataFrame, *, originals: DataFrame | None = None,
     return untouched.union(firsts.select("row.*"))
 
 
-def _with_changed(originals: DataFrame, texts: DataFrame) -> DataFrame:
-    """All ``originals``, and those ``texts`` that aren't among them. Only hashes are shuffled to tell which."""
-    originals = ids_and_texts(originals)
-    now, before = (rows.select("doc_id", F.xxhash64("text")) for rows in (texts, originals))
-    changed = materialize_compactly(now.subtract(before).select("doc_id"))
-    return originals.union(texts.join(broadcast_if_small(changed), "doc_id", "left_semi"))
-
-
 def _sketch(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     """Each row's place in the forest, and a 128-bit ``set_key``, which is null if it can't be linked."""
 
