@@ -58,10 +58,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one of its repeated rows.
 
-    The stage before cuts from a copy the very lines that make it one, so documents are also compared as the data
-    folder has them. Rows without words or without an id are linked with nothing.
+    The stage before cuts from a copy the very lines that make it one, so documents are first compared as the data
+    folder has them, and those that stay as they are now. Rows without words or an id are linked with nothing.
     """
-    return drop_near_duplicates(docs, originals=read_documents(spark, sf_dir))
+    first_copies = drop_near_duplicates(docs, originals=read_documents(spark, sf_dir))
+    return drop_near_duplicates(scratch.materialize(first_copies))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
