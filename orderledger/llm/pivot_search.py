@@ -4,6 +4,9 @@ Every vector's distances to a few pivots are stored. By the triangle inequality,
 query's and a candidate's distances is a lower bound ``d`` on their distance, and so ``(|q|² + |x|² - d²) / 2`` is an
 upper bound on their score. Candidates are scored in the order of that bound until none can reach the top ``k``.
 
+The same bound holds for a whole *cell* of nearby vectors, from the ranges of their distances. A query first searches
+its own cell, and takes its ``k``-th best score from there only to the cells that could beat it.
+
 How much that saves depends on the data: nearly everything in clusters or few intrinsic dimensions, and nothing for
 vectors spread evenly over many. The result is exact either way.
 """
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderledger import scratch
-from orderledger.llm.arrays import from_matrix, to_matrix
+from orderledger.llm.arrays import Ragged, from_matrix, to_matrix
 from orderledger.llm.batches import arrow_schema, to_batch, with_computed
 
 _UNSCORED = np.iinfo(np.int64).min
@@ -29,7 +32,7 @@ _UNSCORED = np.iinfo(np.int64).min
 _OUT_OF_RANGE = np.iinfo(np.int64).max
 # Bounds are floats and scores are integers. Widening the bounds by this share covers their rounding errors.
 _SLACK = 1e-9
-_CELLS_AT_ONCE = 2**20
+_PAIRS_AT_ONCE = 2**20
 _CANDIDATES_PER_STEP = 128
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
 
@@ -53,7 +56,7 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 @dataclass(frozen=True)
 class Block:
-    """Vectors in ascending id order, with their distances to the pivots."""
+    """Vectors with their ids and their distances to the pivots."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -61,14 +64,9 @@ class Block:
 
     @classmethod
     def from_table(cls, table: pa.Table, pivots: np.ndarray) -> Block:
-        ids, vectors, distances = (
-            column.combine_chunks() for column in table.sort_by("vec_id").select(["vec_id", "vector", "distances"])
-        )
+        ids, vectors, distances = (table[name].combine_chunks() for name in ("vec_id", "vector", "distances"))
         return cls(ids.to_numpy(), to_matrix(vectors, pivots.shape[1]), to_matrix(distances, len(pivots)))
 
-    def __getitem__(self, rows: slice) -> Block:
-        return Block(self.ids[rows], self.vectors[rows], self.distances[rows])
-
     @cached_property
     def squared_lengths(self) -> np.ndarray:
         return np.square(self.vectors, dtype=np.float64).sum(axis=1)
@@ -79,22 +77,58 @@ class Block:
         return np.clip(self.vectors, -(2**62), 2**62).astype(np.int64)
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Per cell: its ``centre``, its number of rows, and the range of their distances to each pivot."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, centres: np.ndarray, n_pivots: int) -> Cells:
+        ends = [end(F.get("distances", pivot)) for end in (F.min, F.max) for pivot in range(n_pivots)]
+        summary = np.zeros((len(centres), 1 + len(ends)))
+        for cell, *figures in table.groupBy("cell").agg(F.count("*"), *ends).collect():
+            summary[cell] = figures
+        return cls(centres, summary[:, 0].astype(np.int64), *np.hsplit(summary[:, 1:], 2))
+
+    def score_bounds(self, distances: np.ndarray) -> np.ndarray:
+        """For each query, given by its distances, and each cell, a number that no score there can exceed."""
+        apart = np.zeros((len(distances), len(self.centres)))
+        for own, nearest, farthest in zip(distances.T, self.nearest.T, self.farthest.T):
+            apart = np.maximum(apart, np.maximum(nearest - own[:, None], own[:, None] - farthest))
+        # The first pivot is the origin.
+        lengths = distances[:, :1] ** 2 + self.farthest[:, 0] ** 2
+        return _bounds(lengths, apart, max(distances.max(), self.farthest.max()))
+
+
 @dataclass(frozen=True)
 class PivotIndex:
-    """The stored pivot table of ``n_rows`` vectors. Shorter vectors count as filled up with zeros."""
+    """The stored pivot table, with each vector's ``cell``. Shorter vectors count as filled up with zeros."""
 
     table: DataFrame
     pivots: np.ndarray
-    n_rows: int
+    cells: Cells
 
     @classmethod
-    def build(cls, vectors: DataFrame, *, n_pivots: int = 32, sample_rows: int = 2048) -> PivotIndex:
-        """Index every row of ``quantize``. Pivots are picked far apart among ``sample_rows`` rows drawn by hash."""
+    def build(
+        cls, vectors: DataFrame, *, n_pivots: int = 32, sample_rows: int = 2048, cell_rows: int = 2**14
+    ) -> PivotIndex:
+        """Index every row of ``quantize``.
+
+        Pivots are picked far apart among ``sample_rows`` rows drawn by hash. One of those rows for every ``cell_rows``
+        of the table is the centre of a cell, so the sample also bounds what the index holds outside its table.
+        """
         stored = scratch.materialize(vectors.select("vec_id", "vector"))
         n_rows, width = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
-        sample = stored.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_rows).toArrow()["vector"]
-        pivots = _far_apart(to_matrix(sample.combine_chunks(), width or 1), n_pivots)
-        return cls(scratch.materialize(_with_distances(stored, pivots)), pivots, n_rows)
+        drawn = stored.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_rows).toArrow()["vector"]
+        sample = to_matrix(drawn.combine_chunks(), width or 1)
+        pivots = _far_apart(sample, n_pivots)
+        centres = (sample[: n_rows // cell_rows + 1] if n_rows else pivots).astype(np.float64)
+        table = scratch.materialize(_located(stored, pivots, centres))
+        return cls(table, pivots, Cells.of(table, centres, len(pivots)))
 
     def search(self, queries: DataFrame, k: int = 10, *, block_bytes: int = 16 * 2**20) -> DataFrame:
         """Each query's ``k`` highest scores, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -103,37 +137,67 @@ class PivotIndex:
         ``vec_id``. Different vectors under one query id share one ranking. An empty side gives no rows. Vectors may
         be of any length; only a score that has to be returned and doesn't fit 64 bits raises an error.
 
-        Both sides are dealt by hash into blocks of about ``block_bytes``, and each task searches one block of rows
-        for one block of queries, so neither side has to fit anywhere.
+        A cell's rows and the queries that visit it are dealt by hash into blocks of about ``block_bytes``. Each task
+        searches one block of rows for one block of queries, so neither side has to fit anywhere.
         """
-        pivots, hit_types = self.pivots, arrow_schema(_HIT_SCHEMA)
         # Components beyond the widest indexed vector can't add to any score.
-        queries = queries.select("vec_id", F.slice("vector", 1, pivots.shape[1]).alias("vector"))
-        queries = scratch.materialize(_with_distances(queries, pivots))
-        block_rows = max(block_bytes // (8 * sum(pivots.shape)), 1)
-        query_blocks = queries.count() // block_rows + 1
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        row_blocks = max(self.n_rows // block_rows + 1, cores // query_blocks)
+        queries = queries.select("vec_id", F.slice("vector", 1, self.pivots.shape[1]).alias("vector"))
+        queries = scratch.materialize(_located(queries, self.pivots, self.cells.centres))
+        block_rows = max(block_bytes // (8 * sum(self.pivots.shape)), 1)
+        best = _ranked(self._search_cells(queries.withColumn("floor", F.lit(_UNSCORED)), k, block_rows), k)
+        if len(self.cells.centres) > 1:
+            best = scratch.materialize(best)
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+            seeded = queries.join(floors, "vec_id", "left").withColumn("floor", F.ifnull("floor", F.lit(_UNSCORED)))
+            best = _ranked(self._search_cells(self._visits(seeded), k, block_rows).union(best.drop("rank")), k)
+        overflow = F.raise_error(F.format_string("the score of %d for %d needs over 64 bits", "vec_id", "query_id"))
+        return best.withColumn("score", F.when(F.abs("score") < _OUT_OF_RANGE, F.col("score")).otherwise(overflow))
+
+    def _visits(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every other ``cell`` in which a score could reach its ``floor``."""
+        cells = self.cells
+
+        def promising(batch: pa.StructArray) -> Iterator[Sequence]:
+            for start in range(0, len(batch), step := _PAIRS_AT_ONCE // len(cells.centres) + 1):
+                distances, own_cells, floors = batch[start : start + step].flatten()
+                bounds = cells.score_bounds(to_matrix(distances, cells.nearest.shape[1]))
+                bounds[np.arange(len(bounds)), own_cells.to_numpy()] = -np.inf
+                is_promising = bounds >= floors.to_numpy()[:, None]
+                yield (Ragged.from_lengths(np.nonzero(is_promising)[1], is_promising.sum(axis=1)).to_lists(),)
+
+        routed = with_computed(queries, F.struct("distances", "cell", "floor"), promising, "cells array<int>")
+        return scratch.materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
+
+    def _search_cells(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
+        """For each query and block of the ``cell`` that it visits, the best ``k`` hits that reach its ``floor``."""
+        pivots, hit_types = self.pivots, arrow_schema(_HIT_SCHEMA)
+        visitors = np.zeros_like(self.cells.sizes)
+        for cell, count in visits.groupBy("cell").count().collect():
+            visitors[cell] = count
+        query_blocks, cores = -(-visitors // block_rows), visits.sparkSession.sparkContext.defaultParallelism
+        row_blocks = np.maximum(self.cells.sizes // block_rows + 1, cores // max(query_blocks.sum(), 1))
 
         def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
             if not asked.num_rows or not held.num_rows:
                 return hit_types.empty_table()
-            askers, rows = Block.from_table(asked, pivots), Block.from_table(held, pivots)
-            step = max(_CELLS_AT_ONCE // max(len(rows.ids), _CANDIDATES_PER_STEP * pivots.shape[1]), 1)
-            hits = (top_hits(askers[at : at + step], rows, k) for at in range(0, len(askers.ids), step))
+            rows = Block.from_table(held.sort_by("vec_id"), pivots)
+            step = max(_PAIRS_AT_ONCE // max(len(rows.ids), _CANDIDATES_PER_STEP * pivots.shape[1]), 1)
+            parts = (asked.slice(start, step) for start in range(0, len(asked), step))
+            hits = (top_hits(Block.from_table(part, pivots), rows, k, part["floor"].to_numpy()) for part in parts)
             return pa.Table.from_batches([to_batch(columns, hit_types) for columns in hits])
 
         def tiles(rows: DataFrame, query_block: Column, row_block: Column) -> GroupedData:
             tiled = rows.select("*", query_block.alias("query_block"), row_block.alias("row_block"))
-            return tiled.groupBy("query_block", "row_block")
+            return tiled.groupBy("cell", "query_block", "row_block")
 
-        asked = tiles(queries, _one_block(query_blocks), _every_block(row_blocks))
+        asked = tiles(visits, _one_block(query_blocks), _every_block(row_blocks))
         held = tiles(self.table, _every_block(query_blocks), _one_block(row_blocks))
-        hits = asked.cogroup(held).applyInArrow(search_tile, _HIT_SCHEMA)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-        overflow = F.raise_error(F.format_string("the score of %d for %d needs over 64 bits", "vec_id", "query_id"))
-        return best.withColumn("score", F.when(F.abs("score") < _OUT_OF_RANGE, F.col("score")).otherwise(overflow))
+        return asked.cogroup(held).applyInArrow(search_tile, _HIT_SCHEMA)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -146,8 +210,12 @@ def score_bounds(queries: Block, rows: Block) -> np.ndarray:
     for to_queries, to_rows in zip(queries.distances.T, np.ascontiguousarray(rows.distances.T)):
         np.maximum(nearest, np.abs(to_queries[:, None] - to_rows), out=nearest)
     lengths = queries.squared_lengths[:, None] + rows.squared_lengths
-    farthest = max(queries.distances.max(), rows.distances.max())
-    return np.nan_to_num((lengths - nearest**2) / 2 + _SLACK * (lengths + farthest**2), copy=False, nan=np.inf)
+    return _bounds(lengths, nearest, max(queries.distances.max(), rows.distances.max()))
+
+
+def _bounds(lengths: np.ndarray, apart: np.ndarray, farthest: float) -> np.ndarray:
+    """The most that two vectors can score if their squared ``lengths`` add up to this and they are so far ``apart``."""
+    return np.nan_to_num((lengths - apart**2) / 2 + _SLACK * (lengths + farthest**2), copy=False, nan=np.inf)
 
 
 def exact_scores(queries: Block, rows: Block, asking: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -160,11 +228,11 @@ def exact_scores(queries: Block, rows: Block, asking: np.ndarray, candidates: np
     return scores
 
 
-def scores_in_bound_order(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The scores that had to be computed, as a matrix of queries by rows, and each query's ``k``-th best."""
+def scores_in_bound_order(queries: Block, rows: Block, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The scores that had to be computed, as a matrix of queries by rows, and each query's ``k``-th best or floor."""
     bounds = score_bounds(queries, rows)
     order = np.argsort(-bounds, axis=1)
-    scores, best = np.full(bounds.shape, _UNSCORED), np.full((len(bounds), k), _UNSCORED)
+    scores, best = np.full(bounds.shape, _UNSCORED), np.repeat(floors[:, None], k, axis=1)
     searching = np.arange(len(bounds))
     for start in range(0, len(rows.ids), _CANDIDATES_PER_STEP):
         # A candidate that can only tie is still scored: it may have the smaller id.
@@ -179,9 +247,9 @@ def scores_in_bound_order(queries: Block, rows: Block, k: int) -> tuple[np.ndarr
     return scores, best[:, 0]
 
 
-def top_hits(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query ids, row ids and scores of each query's best ``k`` rows."""
-    scores, cut_offs = scores_in_bound_order(queries, rows, k)
+def top_hits(queries: Block, rows: Block, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query ids, row ids and scores of each query's best ``k`` rows. ``rows`` must be in ascending id order."""
+    scores, cut_offs = scores_in_bound_order(queries, rows, k, floors)
     query, row = np.nonzero(scores >= np.maximum(cut_offs, _UNSCORED + 1)[:, None])
     order = np.lexsort((row, -scores[query, row], query))
     chosen = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
@@ -198,16 +266,26 @@ def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
     return np.array(pivots)
 
 
-def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _located(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Add each vector's ``distances`` to the pivots, and the ``cell`` of the nearest centre."""
+
     def measure(lists: pa.Array) -> Iterator[Sequence]:
-        yield (from_matrix(pivot_distances(to_matrix(lists, pivots.shape[1]), pivots)),)
+        for start in range(0, len(lists), step := _PAIRS_AT_ONCE // len(centres) + 1):
+            matrix = to_matrix(lists[start : start + step], pivots.shape[1])
+            closeness = matrix @ centres.T - np.square(centres).sum(axis=1) / 2
+            yield from_matrix(pivot_distances(matrix, pivots)), closeness.argmax(axis=1)
+
+    return with_computed(vectors, F.col("vector"), measure, "distances array<double>, cell int")
+
 
-    return with_computed(vectors, F.col("vector"), measure, "distances array<double>")
+def _one_block(blocks_by_cell: np.ndarray) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), _of_own_cell(blocks_by_cell)).cast("int")
 
 
-def _one_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
+def _every_block(blocks_by_cell: np.ndarray) -> Column:
+    blocks = _of_own_cell(blocks_by_cell)
+    return F.explode(F.when(blocks > 0, F.sequence(F.lit(0), blocks - 1)))
 
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _of_own_cell(numbers: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})[cell]")

@@ -1,6 +1,7 @@
 """Exact search against scoring every pair."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -34,8 +35,8 @@ def block_of(vectors):
 def test_tiles_of_queries_and_rows_give_the_exact_top_k(spark, kind):
     rows = dict(enumerate(VECTORS[kind].tolist()))
     vectors = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<long>")
-    index = PivotIndex.build(vectors, n_pivots=8, sample_rows=50)
-    found = index.search(vectors.where("vec_id % 2 = 0"), k=5, block_bytes=200 * 8 * sum(index.pivots.shape))
+    index = PivotIndex.build(vectors, n_pivots=8, sample_rows=50, cell_rows=50)
+    found = index.search(vectors.where("vec_id % 2 = 0"), k=5, block_bytes=20 * 8 * sum(index.pivots.shape))
     assert_rows(found, top_k({n: vector for n, vector in rows.items() if n % 2 == 0}, rows, 5))
 
 
@@ -46,9 +47,18 @@ def test_no_score_exceeds_its_bound(kind):
 
 
 def test_most_candidates_of_clustered_data_are_never_scored():
-    block = block_of(CLUSTERED)
-    scores, _ = scores_in_bound_order(block[100:150], block, 10)
-    assert np.mean(scores != np.iinfo(np.int64).min) < 0.15
+    unscored = np.iinfo(np.int64).min
+    scores, _ = scores_in_bound_order(block_of(CLUSTERED[:150]), block_of(CLUSTERED), 10, np.full(150, unscored))
+    assert np.mean(scores[100:] != unscored) < 0.15
+
+
+def test_most_cells_of_clustered_data_are_never_visited(spark):
+    rows = dict(enumerate(CLUSTERED.tolist()))
+    vectors = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<long>")
+    index = PivotIndex.build(vectors, cell_rows=40)
+    with patch.object(PivotIndex, "_search_cells", autospec=True, side_effect=PivotIndex._search_cells) as search:
+        assert_rows(index.search(vectors.where("vec_id < 40")), top_k({n: rows[n] for n in range(40)}, rows, 10))
+    assert sum(call.args[1].count() for call in search.call_args_list) < 0.2 * 40 * len(index.cells.centres)
 
 
 def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
@@ -57,7 +67,7 @@ def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     rows = [(*row, "extra", "extra") for row in (*usable.items(), (1, usable[1]), *odd)]
     vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>, vector string, score string"))
     floors = {n: [math.floor(1024 * x) for x in vector] for n, vector in usable.items()}
-    index = PivotIndex.build(vectors)
+    index = PivotIndex.build(vectors, cell_rows=2)
     assert_rows(index.search(vectors), top_k(floors, floors, 10))
     assert index.search(vectors.limit(0)).collect() == []
     assert PivotIndex.build(vectors.limit(0)).search(vectors).collect() == []
