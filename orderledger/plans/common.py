@@ -189,7 +189,7 @@ def reconciled_revenue(store: Store, *carry: str, days: Days = None) -> DataFram
 
 def reported_revenue(store: Store, *carry: str, days: Days = None) -> DataFrame:
     """``reconciled_revenue``, read from ``order_revenue`` if that is current on these ``days``."""
-    outdated = outdated_days(store, ["order_revenue"])
+    outdated = outdated_days(store, "order_revenue")
     if outdated is not None and not (outdated if days is None else outdated & set(days)):
         stored = read_days(store, "order_revenue", days)
         if set(carry) <= set(stored.columns):

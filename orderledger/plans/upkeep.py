@@ -20,46 +20,55 @@ from orderledger.slices import replace_days
 from orderledger.sources.feed import union_all
 from orderledger.store import Store
 
-_SOURCES = ("shop_orders", "order_lines", "revenue_inputs", "cancellations", "order_flags", "shop_rules")
+# Per derived table: its ``premises``, the state of its ``sources`` and its ``own``, and its ``outdated`` days.
 _NOTE = "derived_tables"
-MAX_FOLDERS = 64
 # The store's note that its jobs see orders under people's decisions.
 DECIDED_NOTE = "decisions_apply"
+MAX_FOLDERS = 64
 
 
 @contextmanager
 def noting_changes(store: Store) -> Iterator[list[DataFrame]]:
     """Gives a list, to which the block adds rows with the ``order_date`` of everything that it changes."""
-    before, touched = _written(store, _SOURCES), []
+    before, touched = _as_written(store, store.written_tables), []
     yield touched
-    if in_step := [state for state in store.notes.get(_NOTE, {}).values() if state["sources"] == before]:
+
+    def was_in_step(state: dict) -> bool:
+        return all(before.get(name) == written for name, written in state["sources"].items())
+
+    if in_step := list(filter(was_in_step, store.notes.get(_NOTE, {}).values())):
         days = days_of(union_all(rows.select("order_date") for rows in touched)) if touched else []
         for state in in_step:
-            state.update(sources=_written(store, _SOURCES), outdated=sorted({*state["outdated"], *days}))
+            state.update(sources=_as_written(store, state["sources"]), outdated=sorted({*state["outdated"], *days}))
 
 
-def outdated_days(store: Store, names: Collection[str]) -> Days:
-    """The days on which any of these derived tables may be wrong."""
-    states = [store.notes.get(_NOTE, {}).get(name) for name in names]
-    if None in states:
-        return None
-    basis = _basis(store)
-    if any(state != state | basis | {"own": _written(store, [name])} for name, state in zip(names, states)):
-        return None
-    return {day for state in states for day in state["outdated"]}
+def outdated_days(store: Store, name: str) -> set[str] | None:
+    """The days on which a derived table may be wrong, or None for all."""
+    state = store.notes.get(_NOTE, {}).get(name)
+    return state and _outdated(store, name, _basis(store, state["sources"]))
 
 
 def keep_current(
-    store: Store, names: Collection[str], derive: Callable[[Days], Mapping[str, DataFrame]], *, whole: bool = False
+    store: Store,
+    names: Collection[str],
+    sources: Collection[str],
+    derive: Callable[[Days], Mapping[str, DataFrame]],
+    *,
+    whole: bool = False,
 ) -> bool:
-    """Bring tables up to date with ``derive``, which gives their rows on some days. Returns whether any needed it."""
-    basis, days = _basis(store), None if whole else outdated_days(store, names)
-    if days is not None and not days:
+    """Bring tables up to date with their ``sources``, and return whether any needed it.
+
+    ``derive`` gives the rows of all of them on some days.
+    """
+    basis = _basis(store, sources)
+    outdated = [_outdated(store, name, basis) for name in names]
+    days = None if whole or None in outdated else set().union(*outdated)
+    if days == set():
         return False
     derived = derive(days)
     scratch.concurrently(store.spark, *(partial(replace_days, store, name, derived[name], days) for name in names))
     for name in names:
-        store.notes.setdefault(_NOTE, {})[name] = basis | {"own": _written(store, [name]), "outdated": []}
+        store.notes.setdefault(_NOTE, {})[name] = basis | {"own": _as_written(store, [name]), "outdated": []}
     return True
 
 
@@ -71,15 +80,21 @@ def gather_scattered(store: Store) -> None:
                 store.write(name, store.table(name, scattered), scattered)
 
 
-def _basis(store: Store) -> dict[str, str]:
-    stamps = [store.input_table(name).stamp() for name in _SOURCES]
-    premises = store.settings.without_run_options(), store.notes.get(DECIDED_NOTE), stamps
-    return {"premises": _digest(premises), "sources": _written(store, _SOURCES)}
+def _outdated(store: Store, name: str, basis: dict) -> set[str] | None:
+    state = dict(store.notes.get(_NOTE, {}).get(name, {}))
+    days = state.pop("outdated", ())
+    return set(days) if state == basis | {"own": _as_written(store, [name])} else None
+
+
+def _basis(store: Store, sources: Collection[str]) -> dict:
+    stamps = [store.input_table(name).stamp() for name in sources]
+    premises = store.settings.without_run_options(), store.rules.version, store.notes.get(DECIDED_NOTE), stamps
+    return {"premises": _digest(premises), "sources": _as_written(store, sources)}
 
 
-def _written(store: Store, names: Collection[str]) -> str:
-    return _digest([(store.has_written(name), store.folders(name)) for name in names])
+def _as_written(store: Store, names: Collection[str]) -> dict[str, str | None]:
+    return {name: _digest(store.folders(name)) if store.has_written(name) else None for name in names}
 
 
 def _digest(value: object) -> str:
-    return sha256(repr(value).encode()).hexdigest()
+    return sha256(repr(value).encode()).hexdigest()[:16]
