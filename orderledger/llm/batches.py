@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -79,7 +81,12 @@ def map_batches(
     """Stream each partition through the generator ``step``, which yields the columns of ``schema``."""
     _bound_batches(frame.sparkSession)
     types = arrow_schema(schema)
-    return frame.mapInArrow(lambda batches: (to_batch(columns, types) for columns in step(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (to_batch(columns, types) for columns in step(batches))
+        _release_memory()
+
+    return frame.mapInArrow(run, schema)
 
 
 def with_computed(
@@ -94,9 +101,8 @@ def with_computed(
 
     @F.arrow_udf(schema)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for columns in step(batch):
-                yield to_batch(columns, types).to_struct_array()
+        yield from (to_batch(columns, types).to_struct_array() for batch in batches for columns in step(batch))
+        _release_memory()
 
     computed = compute(source)
     return frame.withColumns({name: computed[name] for name in types.names})
@@ -109,6 +115,13 @@ def with_text_columns(
     return with_computed(docs, whole_text(), lambda texts: map(step, text_slices(texts, slice_bytes)), schema)
 
 
+def _release_memory() -> None:
+    """Hand back what a task has freed. Workers are reused, and each allocator would keep its own peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Spark's default batch of documents costs each task hundreds of megabytes. A user's own setting stands."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
