@@ -3,7 +3,7 @@
 Any run of ``2 b - 1`` words contains a whole block of ``b`` words that starts at a multiple of ``b``. So it is enough
 to index those non-overlapping blocks, the *anchors*, as Bentley and McIlroy (1999) do for compression:
 
-1. Every rolling window of ``b`` words probes the index. Index and probes meet in buckets, as four bytes each.
+1. Every rolling window of ``b`` words probes the index. Index and probes meet in buckets, as about three bytes each.
 2. Hits and the anchors that they hit are *sites*. Sites are extended over the words to their left and right,
    which are compared letter for letter, so that a collision of hashes can cost work but never a word.
 3. An extension ends where the next anchor's begins, and those that overlap are chained into maximal repeats.
@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ from orderledger.llm.batches import arrow_schema, ids_and_texts, to_batch
 from orderledger.llm.words import Words, runs_of, window_hashes
 
 _LAST_ID = np.iinfo(np.int64).max
-# A bucket holds the probes of this many shards, and so about a million anchors among 2**32 fingerprints.
+# A bucket holds the anchors of this many shards. With such fingerprints, one probe in 3,000 then hits by chance.
 _SHARDS_PER_BUCKET = 8
+_FINGERPRINT_MASK = 2**30 - 1
 # What a block is if it isn't a plain hit, in the order of preference.
 _CROWDED, _NO_HIT = 1, 2
 
@@ -41,7 +43,7 @@ _RESULT = "doc_id long, text string, n_words long, n_removed long, repeats array
 
 
 def drop_repeats(
-    docs: DataFrame, *, min_words: int = 13, shard_bytes: int = 4 * 2**20, crowd_docs: int = 1024
+    docs: DataFrame, *, min_words: int = 13, shard_bytes: int = 2 * 2**20, crowd_docs: int = 1024
 ) -> DataFrame:
     """Cut from each text the runs of at least ``min_words`` words that a document with a smaller ``doc_id`` has too.
 
@@ -87,6 +89,17 @@ def _unpacked(table: pa.Table, name: str, dtype: type) -> Ragged:
     return Ragged.from_arrow(table[name].combine_chunks(), dtype)
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """32-bit numbers as the steps between them, sorted by byte. Those of sorted numbers are small, and pack well."""
+    return zstandard.compress(np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unsqueezed(column: pa.ChunkedArray) -> Ragged:
+    by_byte = (np.frombuffer(zstandard.decompress(row), np.uint8).reshape(4, -1) for row in column.to_pylist())
+    rows = [np.cumsum(steps.T.copy().view(np.uint32), dtype=np.uint32) for steps in by_byte]
+    return Ragged.from_lengths(np.concatenate(rows), list(map(len, rows)))
+
+
 class _Shard:
     """A shard's documents in a fixed order, so that a word's position in the shard is the same in every step."""
 
@@ -147,7 +160,7 @@ class _Search:
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """A block's bucket in the upper half, and its fingerprint in the lower."""
         n_buckets = np.uint64(self.n_shards // _SHARDS_PER_BUCKET + 1)
-        return ((hashes >> 32) % n_buckets) << 32 | (hashes & 0xFFFFFFFF)
+        return ((hashes >> 32) % n_buckets) << 32 | (hashes & _FINGERPRINT_MASK)
 
     def lookups(self, rows: pa.Table) -> Sequence:
         """Per bucket: the shard's distinct anchors, and its distinct windows with the documents that have each."""
@@ -159,17 +172,17 @@ class _Search:
         probes, n_docs = np.unique(keys.distinct().values, return_counts=True)
         buckets = (probes >> 32)[run_starts(probes >> 32)]
 
-        def by_bucket(ordered_keys: np.ndarray, values: np.ndarray) -> pa.Array:
-            offsets = np.append(np.searchsorted(ordered_keys, buckets << 32), len(values))
-            return Ragged(values.astype(np.uint32), offsets).to_binary()
+        def by_bucket(ordered_keys: np.ndarray, values: np.ndarray) -> list[bytes]:
+            parts = np.split(values.astype(np.uint32), np.searchsorted(ordered_keys, buckets << 32))
+            return list(map(_squeezed, parts[1:]))
 
         packed = by_bucket(anchors, anchors), by_bucket(probes, probes), by_bucket(probes, n_docs)
         return buckets, np.full(len(buckets), shard.number), *packed
 
     def probe(self, lookups: pa.Table) -> Sequence:
         """Tell each shard which of its windows equal an anchor that occurs in more than one document."""
-        index = pa.array(_unpacked(lookups, "anchors", np.uint32).values).unique()
-        probes, n_docs = (_unpacked(lookups, name, np.uint32) for name in ("probes", "n_docs"))
+        indexed, probes, n_docs = (_unsqueezed(lookups[name]) for name in ("anchors", "probes", "n_docs"))
+        index = pa.array(indexed.values).unique()
         anchors = pc.index_in(probes.values, index).fill_null(len(index)).to_numpy()
         holders = np.bincount(anchors, n_docs.values, len(index) + 1)
         holders[len(index)] = 0

@@ -58,6 +58,7 @@ def test_colliding_fingerprints_remove_no_word(documents, monkeypatch):
     assert_cut_like_the_plain_version(drop_repeats(documents(rows)), rows)
 
 
+@pytest.mark.usefixtures("spark")
 def test_a_passage_of_every_document_is_spread_and_sent_once_per_shard():
     draw = random.Random(22)
     passage = " ".join(some_words(draw, 30))
