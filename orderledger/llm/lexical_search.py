@@ -31,6 +31,7 @@ from orderledger.llm.batches import (
 from orderledger.llm.max_score import ShardSearch
 from orderledger.llm.postings import LIST_COLUMNS, PostingLists, compress
 from orderledger.llm.terms import Terms
+from orderledger.operators.chunks import spread
 from orderledger.operators.groups import broadcast_if_small
 
 # A shard's row for the empty term, which no text has, holds the ids and length norms of its documents.
@@ -118,7 +119,8 @@ class LexicalIndex:
             hits = [to_batch(columns, hit_types) for columns in _search_tile(tile, scoring, k)]
             return pa.Table.from_batches(hits, hit_types).combine_chunks()
 
-        tiles = self.table.drop("n_docs").join(broadcast_if_small(asked), "term").groupBy("shard", "query_block")
+        lists, tile = self.table.drop("n_docs").join(broadcast_if_small(asked), "term"), ("shard", "query_block")
+        tiles = spread(lists, *tile).groupBy(*tile)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         ranked = tiles.applyInArrow(search_tile, _HITS).withColumn("rank", F.row_number().over(best_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
