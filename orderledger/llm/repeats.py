@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderledger.llm.arrays import Ragged, covered, expand, least_per_group, numbered, offsets_of, ranges, run_starts
@@ -29,16 +29,17 @@ from orderledger.llm.batches import arrow_schema, ids_and_texts, to_batch
 from orderledger.llm.words import Words, runs_of, window_hashes
 
 _LAST_ID = np.iinfo(np.int64).max
+_SHARDS_PER_TASK = 8
 # A bucket holds the anchors of this many shards. With such fingerprints, one probe in 3,000 then hits by chance.
 _SHARDS_PER_BUCKET = 8
 _FINGERPRINT_MASK = 2**30 - 1
 # What a block is if it isn't a plain hit, in the order of preference.
 _CROWDED, _NO_HIT = 1, 2
 
-_LOOKUPS = "bucket long, shard long, anchors binary, probes binary, n_docs binary"
-_HITS = "shard long, keys binary, is_crowded binary"
-_SITES = "bucket long, shard long, doc_id long, start int, stop int, n_left int, words string"
-_SPANS = "shard long, start int, stop int"
+_LOOKUPS = "bucket int, shard int, anchors binary, probes binary, n_docs binary"
+_HITS = "shard int, keys binary, is_crowded binary"
+_SITES = "bucket int, shard int, doc_id long, start int, stop int, n_left int, words string"
+_SPANS = "shard int, start int, stop int"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, repeats array<struct<start: int, stop: int>>"
 
 
@@ -64,15 +65,20 @@ def drop_repeats(
     texts = ids_and_texts(docs)
     # An empty text still has an id to hold.
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    n_shards = max(n_bytes // shard_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    search = _Search(min_words, crowd_docs, n_shards)
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).groupBy("shard")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_bytes // (shard_bytes * _SHARDS_PER_TASK) + 1, cores)
+    search = _Search(min_words, crowd_docs, n_shards=n_tasks * (n_bytes // (shard_bytes * n_tasks) + 1))
 
+    def by(key: str, rows: DataFrame, n_partitions: int = n_tasks) -> GroupedData:
+        """Groups are alike in size and numbered through, so dealing them in turn is more even than hashing."""
+        return rows.repartitionById(n_partitions, key).groupBy(key)
+
+    shards = by("shard", texts.withColumn("shard", F.expr(f"int(pmod(xxhash64(doc_id, text), {search.n_shards}))")))
     lookups = shards.applyInArrow(_on_group(search.lookups, _LOOKUPS), _LOOKUPS)
-    hits = lookups.groupBy("bucket").applyInArrow(_on_group(search.probe, _HITS), _HITS)
-    sites = shards.cogroup(hits.groupBy("shard")).applyInArrow(_on_cogroup(search.sites, _SITES), _SITES)
-    spans = sites.groupBy("bucket").applyInArrow(_on_group(search.extend, _SPANS), _SPANS)
-    return shards.cogroup(spans.groupBy("shard")).applyInArrow(_on_cogroup(_cut, _RESULT), _RESULT)
+    hits = by("bucket", lookups, search.n_buckets).applyInArrow(_on_group(search.probe, _HITS), _HITS)
+    sites = shards.cogroup(by("shard", hits)).applyInArrow(_on_cogroup(search.sites, _SITES), _SITES)
+    spans = by("bucket", sites).applyInArrow(_on_group(search.extend, _SPANS), _SPANS)
+    return shards.cogroup(by("shard", spans)).applyInArrow(_on_cogroup(_cut, _RESULT), _RESULT)
 
 
 def _on_group(step: Callable[[pa.Table], Sequence], schema: str) -> Callable:
@@ -157,10 +163,13 @@ class _Search:
         """By how many words in all a hit must extend to be a repeat."""
         return self.min_words - self.block
 
+    @property
+    def n_buckets(self) -> int:
+        return -(-self.n_shards // _SHARDS_PER_BUCKET)
+
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """A block's bucket in the upper half, and its fingerprint in the lower."""
-        n_buckets = np.uint64(self.n_shards // _SHARDS_PER_BUCKET + 1)
-        return ((hashes >> 32) % n_buckets) << 32 | (hashes & _FINGERPRINT_MASK)
+        return ((hashes >> 32) % self.n_buckets) << 32 | (hashes & _FINGERPRINT_MASK)
 
     def lookups(self, rows: pa.Table) -> Sequence:
         """Per bucket: the shard's distinct anchors, and its distinct windows with the documents that have each."""

@@ -74,7 +74,7 @@ def test_a_passage_of_every_document_is_spread_and_sent_once_per_shard():
 
 def test_the_text_is_shuffled_once_and_nothing_is_broadcast(documents):
     plan = Collected(drop_repeats(documents(["one text", "another"]))).plan.partition("== Initial Plan ==")[0]
-    assert plan.count("ReusedExchange") == 2 and "Broadcast" not in plan
+    assert (plan.count("- Exchange"), plan.count("ReusedExchange")) == (5, 2) and "Broadcast" not in plan
 
 
 def test_odd_rows_have_defined_results(documents, odd_docs, no_docs):
