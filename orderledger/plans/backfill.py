@@ -12,7 +12,6 @@ from orderledger.operators.groups import OrderedGroups, join_lookup
 from orderledger.plans import inbox, run_log
 from orderledger.plans.common import FILE_KINDS, STAGED_FILES, written
 from orderledger.plans.ingest import load_new_files
-from orderledger.plans.upkeep import noting_changes
 from orderledger.rules import RuleBook
 from orderledger.sources.feed import union_all
 from orderledger.store import Store
@@ -26,10 +25,8 @@ def load(store: Store, arrived: DataFrame | None = None) -> DataFrame:
 
     Returns the files tried, with the run's ``load_status``. The next scheduled run restates the days that changed.
     """
-    with run_log.recording(store, kinds=FILE_KINDS) as record, noting_changes(store) as touched:
-        loaded = load_new_files(store, FILE_KINDS, record["run_id"], arrived)
-        scratch.concurrently(store.spark, loaded.orders.write, loaded.notices.write)
-        touched.extend(loaded.dates)
+    with run_log.recording(store, kinds=FILE_KINDS) as record:
+        loaded = load_new_files(store, FILE_KINDS, record["run_id"], arrived=arrived)
         record.update(status="error" if loaded.failed_files else "ok", failed_files=loaded.failed_files)
     return loaded.files.withColumn("load_status", F.lit(record["status"]))
 
