@@ -9,12 +9,18 @@ to index those non-overlapping blocks, the *anchors*, as Bentley and McIlroy (19
 3. An extension ends where the next anchor's begins, and those that overlap are chained into maximal repeats.
 
 Documents are dealt into shards of a few megabytes. The text is shuffled once, and all three steps read that shuffle.
+
+A large corpus has more buckets than a shard has windows, so each probe would travel in a row of its own. Shards then
+send to *relays*, each of which stands for a range of buckets, merges what some shards have for it, and deals that on
+to narrower ranges. The answers go back the same way. Relays and buckets all get about as much as a few shards send.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,19 +38,26 @@ _LAST_ID = np.iinfo(np.int64).max
 _SHARDS_PER_TASK = 8
 # A bucket holds the anchors of this many shards. With such fingerprints, one probe in 3,000 then hits by chance.
 _SHARDS_PER_BUCKET = 8
-_FINGERPRINT_MASK = 2**30 - 1
+_FINGERPRINT_BITS = 30
+# With shards of 2 MB, relays begin at 64 GB of text, and one layer of them is enough for 256 TB.
+_FAN_OUT = 4096
 # What a block is if it isn't a plain hit, in the order of preference.
 _CROWDED, _NO_HIT = 1, 2
 
-_LOOKUPS = "bucket int, shard int, anchors binary, probes binary, n_docs binary"
-_HITS = "shard int, keys binary, is_crowded binary"
+_LOOKUPS = "receiver int, sender int, anchors binary, probes binary, n_docs binary"
+_HITS = "sender int, keys binary, is_crowded binary"
 _SITES = "bucket int, shard int, doc_id long, start int, stop int, n_left int, words string"
 _SPANS = "shard int, start int, stop int"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, repeats array<struct<start: int, stop: int>>"
 
 
 def drop_repeats(
-    docs: DataFrame, *, min_words: int = 13, shard_bytes: int = 2 * 2**20, crowd_docs: int = 1024
+    docs: DataFrame,
+    *,
+    min_words: int = 13,
+    shard_bytes: int = 2 * 2**20,
+    crowd_docs: int = 1024,
+    fan_out: int = _FAN_OUT,
 ) -> DataFrame:
     """Cut from each text the runs of at least ``min_words`` words that a document with a smaller ``doc_id`` has too.
 
@@ -57,26 +70,35 @@ def drop_repeats(
     take nothing from each other, and neither does a text from itself. A null id counts as the largest. Other columns
     are ignored, and no rows give no rows.
 
-    ``shard_bytes`` and ``crowd_docs`` bound the work of a task and never change the result. The sites of an anchor
-    that more than ``crowd_docs`` documents have are split over all tasks by the words around them.
+    The other options bound the work of a task and never change the result. The sites of an anchor that more than
+    ``crowd_docs`` documents have are split over all tasks by the words around them, and no shard or relay sends
+    probes to more than ``fan_out`` others.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
+    if min_words < 1 or fan_out < 2:
+        raise ValueError("min_words must be at least 1, and fan_out at least 2")
     texts = ids_and_texts(docs)
     # An empty text still has an id to hold.
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_bytes // (shard_bytes * _SHARDS_PER_TASK) + 1, cores)
-    search = _Search(min_words, crowd_docs, n_shards=n_tasks * (n_bytes // (shard_bytes * n_tasks) + 1))
+    search = _Search(min_words, crowd_docs, n_tasks * (n_bytes // (shard_bytes * n_tasks) + 1), fan_out)
 
     def by(key: str, rows: DataFrame, n_partitions: int = n_tasks) -> GroupedData:
         """Groups are alike in size and numbered through, so dealing them in turn is more even than hashing."""
         return rows.repartitionById(n_partitions, key).groupBy(key)
 
+    def answered(lookups: DataFrame, width: int) -> DataFrame:
+        """The hits among probes that were sent to ranges of ``width`` buckets."""
+        received, narrower = by("receiver", lookups, search.n_buckets), width // search.n_receivers
+        if width == 1:
+            return received.applyInArrow(_on_group(search.probe, _HITS), _HITS)
+        relayed = received.applyInArrow(_on_group(partial(search.relay, narrower), _LOOKUPS), _LOOKUPS)
+        answers = by("sender", answered(relayed, narrower), search.n_buckets)
+        return received.cogroup(answers).applyInArrow(_on_cogroup(_pass_back, _HITS), _HITS)
+
     shards = by("shard", texts.withColumn("shard", F.expr(f"int(pmod(xxhash64(doc_id, text), {search.n_shards}))")))
-    lookups = shards.applyInArrow(_on_group(search.lookups, _LOOKUPS), _LOOKUPS)
-    hits = by("bucket", lookups, search.n_buckets).applyInArrow(_on_group(search.probe, _HITS), _HITS)
-    sites = shards.cogroup(by("shard", hits)).applyInArrow(_on_cogroup(search.sites, _SITES), _SITES)
+    hits = answered(shards.applyInArrow(_on_group(search.lookups, _LOOKUPS), _LOOKUPS), search.first_width)
+    sites = shards.cogroup(by("sender", hits)).applyInArrow(_on_cogroup(search.sites, _SITES), _SITES)
     spans = by("bucket", sites).applyInArrow(_on_group(search.extend, _SPANS), _SPANS)
     return shards.cogroup(by("shard", spans)).applyInArrow(_on_cogroup(_cut, _RESULT), _RESULT)
 
@@ -91,19 +113,50 @@ def _on_cogroup(step: Callable[[pa.Table, pa.Table], Sequence], schema: str) ->
     return lambda left, right: pa.table(to_batch(step(left, right), types))
 
 
-def _unpacked(table: pa.Table, name: str, dtype: type) -> Ragged:
-    return Ragged.from_arrow(table[name].combine_chunks(), dtype)
+def _squeezed(rows: Ragged) -> list[bytes]:
+    """Each row's numbers sorted by byte and compressed, so that small ones take little room."""
+    by_byte, squeeze = rows.values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T, zstandard.ZstdCompressor(1)
+    return [squeeze.compress(by_byte[:, start:stop].tobytes()) for start, stop in pairwise(rows.offsets.tolist())]
 
 
-def _squeezed(values: np.ndarray) -> bytes:
-    """32-bit numbers as the steps between them, sorted by byte. Those of sorted numbers are small, and pack well."""
-    return zstandard.compress(np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _unsqueezed(column: pa.ChunkedArray) -> Ragged:
+    restore = zstandard.ZstdDecompressor().decompress
+    rows = [np.frombuffer(restore(row), np.uint8).reshape(8, -1) for row in column.to_pylist()]
+    by_byte = np.hstack([np.empty((8, 0), np.uint8), *rows])
+    return Ragged.from_lengths(by_byte.T.ravel().view(np.uint64), [row.shape[1] for row in rows])
 
 
-def _unsqueezed(column: pa.ChunkedArray) -> Ragged:
-    by_byte = (np.frombuffer(zstandard.decompress(row), np.uint8).reshape(4, -1) for row in column.to_pylist())
-    rows = [np.cumsum(steps.T.copy().view(np.uint32), dtype=np.uint32) for steps in by_byte]
-    return Ragged.from_lengths(np.concatenate(rows), list(map(len, rows)))
+def _packed_keys(keys: Ragged) -> list[bytes]:
+    """Rows of ascending keys as the steps between them, which are small."""
+    steps, firsts = np.diff(keys.values, prepend=np.uint64(0)), keys.offsets[:-1][keys.lengths > 0]
+    steps[firsts] = keys.values[firsts]
+    return _squeezed(Ragged(steps, keys.offsets))
+
+
+def _unpacked_keys(column: pa.ChunkedArray) -> Ragged:
+    steps = _unsqueezed(column)
+    running = np.append(np.uint64(0), np.cumsum(steps.values))
+    return Ragged(running[1:] - np.repeat(running[steps.offsets[:-1]], steps.lengths), steps.offsets)
+
+
+def _kinds_of(keys: np.ndarray, hits: pa.Table) -> np.ndarray:
+    """For each key: 0 if it is a plain hit, else ``_CROWDED`` or ``_NO_HIT``."""
+    hit = pc.index_in(keys, pa.array(_unpacked_keys(hits["keys"]).values)).fill_null(-1).to_numpy()
+    return np.append(Ragged.from_arrow(hits["is_crowded"].combine_chunks(), bool).values, _NO_HIT)[hit]
+
+
+def _answers(lookups: pa.Table, probes: Ragged, kinds: np.ndarray) -> Sequence:
+    """The hits among its ``probes``, for each sender that has any."""
+    hits = probes.where(kinds != _NO_HIT)
+    is_crowded = Ragged(kinds[kinds != _NO_HIT] == _CROWDED, hits.offsets).to_binary()
+    columns = lookups["sender"].combine_chunks(), pa.array(_packed_keys(hits)), is_crowded
+    return [column.filter(hits.lengths > 0) for column in columns]
+
+
+def _pass_back(lookups: pa.Table, hits: pa.Table) -> Sequence:
+    """Share the answers that a relay got among those whose probes it merged."""
+    probes = _unpacked_keys(lookups["probes"])
+    return _answers(lookups, probes, _kinds_of(probes.values, hits))
 
 
 class _Shard:
@@ -153,6 +206,7 @@ class _Search:
     min_words: int
     crowd_docs: int
     n_shards: int
+    fan_out: int = _FAN_OUT
 
     @property
     def block(self) -> int:
@@ -163,44 +217,66 @@ class _Search:
         """By how many words in all a hit must extend to be a repeat."""
         return self.min_words - self.block
 
+    @cached_property
+    def n_hops(self) -> int:
+        """How often a probe is sent until it is in its bucket."""
+        return next(hops for hops in count(1) if _SHARDS_PER_BUCKET * self.fan_out**hops >= self.n_shards)
+
+    @cached_property
+    def n_receivers(self) -> int:
+        """Into how many ranges every hop divides the buckets."""
+        return next(ways for ways in count(1) if _SHARDS_PER_BUCKET * ways**self.n_hops >= self.n_shards)
+
     @property
     def n_buckets(self) -> int:
-        return -(-self.n_shards // _SHARDS_PER_BUCKET)
+        return self.n_receivers**self.n_hops
+
+    @property
+    def first_width(self) -> int:
+        """The buckets in each of the ranges that a shard sends to."""
+        return self.n_buckets // self.n_receivers
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """A block's bucket in the upper half, and its fingerprint in the lower."""
-        return ((hashes >> 32) % self.n_buckets) << 32 | (hashes & _FINGERPRINT_MASK)
+        """A block's bucket in the upper bits, and its fingerprint in the lower."""
+        return ((hashes >> 32) % self.n_buckets) << _FINGERPRINT_BITS | (hashes & (2**_FINGERPRINT_BITS - 1))
 
     def lookups(self, rows: pa.Table) -> Sequence:
-        """Per bucket: the shard's distinct anchors, and its distinct windows with the documents that have each."""
+        """Per receiver: the shard's distinct anchors, and its distinct windows with the documents that have each."""
         shard = _Shard(rows)
         hashes = window_hashes(shard.words.hashes, self.block)
         keys = Ragged(self.keys(hashes.values), hashes.offsets)
-        anchors = np.sort(keys.values[expand(keys.lengths)[1] % self.block == 0])
-        anchors = anchors[run_starts(anchors)]
+        anchors = keys.values[expand(keys.lengths)[1] % self.block == 0]
         probes, n_docs = np.unique(keys.distinct().values, return_counts=True)
-        buckets = (probes >> 32)[run_starts(probes >> 32)]
+        return self._dealt(shard.number, self.first_width, anchors, probes, n_docs)
+
+    def relay(self, width: int, lookups: pa.Table) -> Sequence:
+        """Merge what several senders have for one range of buckets, and deal it to ranges of ``width``."""
+        anchors, asked = (_unpacked_keys(lookups[name]).values for name in ("anchors", "probes"))
+        probes, which = np.unique(asked, return_inverse=True)
+        n_docs = np.bincount(which, _unsqueezed(lookups["n_docs"]).values)
+        return self._dealt(lookups["receiver"][0].as_py(), width, anchors, probes, n_docs)
+
+    def _dealt(self, sender: int, width: int, anchors: np.ndarray, probes: np.ndarray, n_docs: np.ndarray) -> Sequence:
+        """A row per range of ``width`` buckets. A range has as many receivers, and senders take them in turn."""
+        keys_per_range, anchors = width << _FINGERPRINT_BITS, np.sort(anchors)
+        asked = probes // keys_per_range
+        asked = asked[run_starts(asked)]
 
-        def by_bucket(ordered_keys: np.ndarray, values: np.ndarray) -> list[bytes]:
-            parts = np.split(values.astype(np.uint32), np.searchsorted(ordered_keys, buckets << 32))
-            return list(map(_squeezed, parts[1:]))
+        def by_range(keys: np.ndarray) -> Ragged:
+            return Ragged(keys, np.append(np.searchsorted(keys, asked * keys_per_range), len(keys)))
 
-        packed = by_bucket(anchors, anchors), by_bucket(probes, probes), by_bucket(probes, n_docs)
-        return buckets, np.full(len(buckets), shard.number), *packed
+        indexed, probing = by_range(anchors[run_starts(anchors)]), by_range(probes)
+        packed = _packed_keys(indexed), _packed_keys(probing), _squeezed(Ragged(n_docs, probing.offsets))
+        return asked * width + sender % width, np.full(len(asked), sender), *packed
 
     def probe(self, lookups: pa.Table) -> Sequence:
-        """Tell each shard which of its windows equal an anchor that occurs in more than one document."""
-        indexed, probes, n_docs = (_unsqueezed(lookups[name]) for name in ("anchors", "probes", "n_docs"))
-        index = pa.array(indexed.values).unique()
+        """Tell each sender which of its windows equal an anchor that occurs in more than one document."""
+        index, probes = pa.array(_unpacked_keys(lookups["anchors"]).values).unique(), _unpacked_keys(lookups["probes"])
         anchors = pc.index_in(probes.values, index).fill_null(len(index)).to_numpy()
-        holders = np.bincount(anchors, n_docs.values, len(index) + 1)
+        holders = np.bincount(anchors, _unsqueezed(lookups["n_docs"]).values, len(index) + 1)
         holders[len(index)] = 0
-        is_hit = (holders > 1)[anchors]
-        hits = probes.where(is_hit)
-        keys = np.uint64(lookups["bucket"][0].as_py() << 32) | hits.values
-        is_crowded = holders[anchors[is_hit]] > self.crowd_docs
-        packed = (Ragged(values, hits.offsets).to_binary() for values in (keys, is_crowded))
-        return [column.filter(hits.lengths > 0) for column in (lookups["shard"].combine_chunks(), *packed)]
+        kinds = np.select([holders <= 1, holders > self.crowd_docs], [_NO_HIT, _CROWDED])
+        return _answers(lookups, probes, kinds.astype(np.int8)[anchors])
 
     def sites(self, rows: pa.Table, hits: pa.Table) -> Sequence:
         """The words around the hits. Sites that an earlier document of the shard has whole are sent as bare spans."""
@@ -224,8 +300,7 @@ class _Search:
         Equal runs choose alike. So a passage whose copies have put anchors at all its words needs few sites.
         """
         hashes, positions = shard.windows(self.block)
-        hit = pc.index_in(self.keys(hashes.values), pa.array(_unpacked(hits, "keys", np.uint64).values))
-        kinds = np.append(_unpacked(hits, "is_crowded", bool).values, _NO_HIT)[hit.fill_null(-1).to_numpy()]
+        kinds = _kinds_of(self.keys(hashes.values), hits)
         ranks = np.zeros(shard.offsets[-1], np.uint64)
         ranks[positions] = kinds.view(np.uint64) << 62 | hashes.values >> 2
 
