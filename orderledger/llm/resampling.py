@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger import scratch
-from orderledger.llm.arrays import Ragged, expand
+from orderledger.llm.arrays import Ragged, expand, offsets_of
 from orderledger.llm.batches import map_batches, text_slices, whole_text, with_text_columns
 from orderledger.llm.interning import Spans, SpanTable
 from orderledger.llm.terms import Terms
 from orderledger.operators.groups import OrderedGroups
 
 _UNITS = 1000
+_TABLE_WORDS = 2**14
 
 
 @dataclass(frozen=True)
@@ -40,23 +41,28 @@ class HashedNgrams:
 
 
 class InternedNgrams:
-    """The n-grams of some texts. ``occurrences`` has their slots, a row per text; ``buckets`` has one per slot."""
-
-    def __init__(self, texts: pa.Array, features: HashedNgrams):
-        terms = Terms.of(texts)
-        spaced, self.n_words = terms.spaced(), terms.counts
-        per_text_and_size = np.maximum(self.n_words[:, None] - np.arange(features.max_words), 0)
-        cell, nth = expand(per_text_and_size.ravel())
-        text, more_words = np.divmod(cell, features.max_words)
-        first_words = terms.offsets[text] + nth
-        starts = spaced.offsets[first_words]
-        spans = Spans(spaced.values, starts, spaced.offsets[first_words + more_words + 1] - 1 - starts)
+    """Some texts' n-grams. ``occurrences`` has their slots, a row per text; ``counts`` and ``buckets`` go by slot."""
 
+    def __init__(self, spans: Spans, text_offsets: np.ndarray, n_buckets: int):
         table = SpanTable(spans)
-        self.occurrences = Ragged.from_lengths(table.slots, per_text_and_size.sum(axis=1))
+        self.occurrences = Ragged(table.slots, text_offsets)
         self.counts, self.buckets = table.counts, np.zeros(len(table.counts), np.int32)
         used = np.flatnonzero(table.counts)
-        self.buckets[used] = np.fromiter(map(crc32, spans.take(table.examples[used])), np.uint32) % features.n_buckets
+        self.buckets[used] = np.fromiter(map(crc32, spans.take(table.examples[used])), np.uint32) % n_buckets
+
+
+def intern_ngrams(terms: Terms, features: HashedNgrams, table_words: int = _TABLE_WORDS) -> Iterator[InternedNgrams]:
+    """Every n-gram once, in a table per ``table_words`` first words, so that no table grows with the longest text."""
+    spaced = terms.spaced()
+    for first in range(0, len(spaced), table_words):
+        own_words = np.clip(terms.offsets - first, 0, table_words)
+        to_text_end = np.repeat(terms.offsets[1:] - first, np.diff(own_words)) - np.arange(own_words[-1])
+        n_ngrams = np.minimum(to_text_end, features.max_words)
+        word, more_words = expand(n_ngrams)
+        places = spaced.offsets[first : first + table_words + features.max_words]
+        starts, stops = places[word], places[word + more_words + 1] - 1
+        spans = Spans(spaced.values[places[0] : places[-1]], starts - places[0], stops - starts)
+        yield InternedNgrams(spans, offsets_of(n_ngrams)[own_words], features.n_buckets)
 
 
 @dataclass(frozen=True)
@@ -74,8 +80,8 @@ def bucket_counts(docs: DataFrame, features: HashedNgrams = HashedNgrams()) -> n
         totals = np.zeros(features.n_buckets, np.int64)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                ngrams = InternedNgrams(texts, features)
-                np.add.at(totals, ngrams.buckets, ngrams.counts)
+                for ngrams in intern_ngrams(Terms.of(texts), features):
+                    np.add.at(totals, ngrams.buckets, ngrams.counts)
         yield np.flatnonzero(totals), totals[totals > 0]
 
     partial_counts = map_batches(docs.select(whole_text()), count, "bucket int, n long")
@@ -104,9 +110,12 @@ def with_weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     """
 
     def weigh(texts: pa.Array) -> Sequence:
-        ngrams = InternedNgrams(texts, model.features)
-        slots, slot_gains = ngrams.occurrences, model.gains[ngrams.buckets]
-        return ngrams.n_words, slots.lengths, slots.sums(slot_gains[slots.values]) // np.maximum(slots.lengths, 1)
+        terms, (n_features, gains) = Terms.of(texts), np.zeros((2, len(texts)), np.int64)
+        for ngrams in intern_ngrams(terms, model.features):
+            slots = ngrams.occurrences
+            n_features += slots.lengths
+            gains += slots.sums(model.gains[ngrams.buckets[slots.values]])
+        return terms.counts, n_features, gains // np.maximum(n_features, 1)
 
     return with_text_columns(docs, weigh, "n_words long, n_features long, weight long")
 

@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +14,8 @@ from xxhash import xxh64_intdigest
 
 from orderledger.llm.arrays import offsets_of
 from orderledger.llm.interning import Spans, SpanTable
-from orderledger.llm.resampling import HashedNgrams, fit_importance, gumbel_noise, resample, with_weights
+from orderledger.llm.resampling import HashedNgrams, fit_importance, gumbel_noise, intern_ngrams, resample, with_weights
+from orderledger.llm.terms import Terms
 from tests.compare import assert_rows
 from tests.llm.brute_force import resampled
 from tests.llm.corpus import ODD_ROWS, VOCABULARY, prose
@@ -44,6 +47,18 @@ def test_spans_share_a_slot_exactly_if_their_bytes_are_equal(kind, pieces):
     assert table.counts[table.slots].tolist() == [times[piece] for piece in pieces]
 
 
+@given(st.lists(st.text("abé  ", max_size=40), min_size=1, max_size=6), st.integers(1, 4), st.integers(1, 9))
+def test_small_tables_share_out_every_ngram_once(texts, max_words, table_words):
+    found, terms = [Counter() for _ in texts], Terms.of(pa.array(texts))
+    for ngrams in intern_ngrams(terms, HashedNgrams(max_words, 9973), table_words):
+        assert ngrams.counts.sum() <= max_words * table_words
+        for buckets, slots in zip(found, ngrams.occurrences, strict=True):
+            buckets.update(ngrams.buckets[slots].tolist())
+    for buckets, words in zip(found, map(str.split, texts)):
+        runs = (words[at : at + size] for size in range(1, max_words + 1) for at in range(len(words) - size + 1))
+        assert buckets == Counter(crc32(" ".join(run).encode()) % 9973 for run in runs)
+
+
 @pytest.mark.parametrize(("max_words", "n_buckets", "rows_per_task"), [(2, 10_000, 250_000), (3, 97, 5), (1, 1, 5)])
 def test_weights_and_ranks_are_those_of_the_plain_version(documents, task_rows, max_words, n_buckets, rows_per_task):
     draw = random.Random(30)
