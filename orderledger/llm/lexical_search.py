@@ -3,18 +3,22 @@
 Each task indexes the documents that it reads, in shards of bounded size, so no text is shuffled and a term that is in
 every document is still split over all shards. A search moves only the compressed lists of the queries' terms. Every
 shard finds its own best ``k`` by Block-Max MaxScore, with the weights of the whole corpus, and those are merged.
+
+A shard stores nothing that depends on the others. So the corpus is read once, and an index grows by *segments* that
+are written apart and searched as one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderledger import scratch
@@ -34,10 +38,11 @@ from orderledger.llm.terms import Terms
 from orderledger.operators.chunks import spread
 from orderledger.operators.groups import broadcast_if_small
 
-# A shard's row for the empty term, which no text has, holds the ids and length norms of its documents.
+# A shard's row for the empty term, which no text has, holds the ids and lengths of its documents.
 _DOCUMENTS = ""
-_INDEX = f"shard long, term string, n_docs long, {LIST_COLUMNS}, doc_ids array<long>, norms array<long>"
+_INDEX = f"shard long, term string, n_docs long, {LIST_COLUMNS}, doc_ids array<long>, lengths array<long>"
 _HITS = "query_id long, doc_id long, score long"
+_SHARD_BYTES, _BLOCK_SIZE = 32 * 2**20, 64
 _POSTINGS_AT_ONCE = 2**17
 # What a document costs a shard beside its text.
 _BYTES_PER_DOCUMENT = 64
@@ -61,6 +66,16 @@ class Bm25:
         """``tf / (tf + k1 * norm)``, in millionths."""
         return 10**9 * frequencies // (1000 * frequencies + self.k1_tenths * norms)
 
+    def ceilings(self, most_times: np.ndarray, least_spacing: np.ndarray) -> np.ndarray:
+        """The most impact of a term that occurs at most so often, with at least so many terms per occurrence.
+
+        Impact falls as ``norm / tf`` rises, whose fixed part is least at the highest frequency and whose other part
+        is proportional to the spacing. Rounding takes less than one percent off a norm.
+        """
+        fixed, per_term = 99 - self.b_percent, self.b_percent * self.n_docs / self.n_terms
+        least = np.maximum(np.minimum(fixed / most_times, fixed) + per_term * least_spacing, 0)
+        return np.ceil(10**9 / (1000 + self.k1_tenths * least)).astype(np.int64)
+
     def with_weight(self, terms: DataFrame) -> DataFrame:
         """Replace each term's ``n_docs`` by its ``weight``, the inverse document frequency in thousandths."""
         weight = F.floor(1000 * F.ln(F.lit(2.0 * self.n_docs + 2) / (2 * F.col("n_docs") + 1)))
@@ -69,7 +84,7 @@ class Bm25:
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """The stored posting lists of all terms, a row per shard and term."""
+    """The stored posting lists of all terms, a row per segment, shard and term."""
 
     table: DataFrame
     scoring: Bm25
@@ -81,24 +96,28 @@ class LexicalIndex:
         *,
         k1_tenths: int = 12,
         b_percent: int = 25,
-        shard_bytes: int = 32 * 2**20,
-        block_size: int = 64,
+        shard_bytes: int = _SHARD_BYTES,
+        block_size: int = _BLOCK_SIZE,
     ) -> LexicalIndex:
         """Index the terms of every whole ``text`` under its ``doc_id``, in blocks of ``block_size`` postings.
 
         A text without terms, or a null one, isn't counted and is never found. Repeated rows are separate documents.
         Other columns are ignored, and no rows give an index in which nothing is found.
         """
-        texts = ids_and_texts(docs)
-        lengths = with_text_columns(texts, lambda part: (Terms.of(part).counts,), "length long")
-        n_docs, n_terms = lengths.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
-        scoring = Bm25(n_docs, n_terms or 0, k1_tenths, b_percent)
+        return cls._of([scratch.materialize(_segment(docs, shard_bytes, block_size))], k1_tenths, b_percent)
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-            for number, shard in enumerate(_shards(batches, shard_bytes), TaskContext.get().partitionId() << 32):
-                yield from _index_shard(number, shard, scoring, block_size)
+    @classmethod
+    def open(cls, spark: SparkSession, *folders: str, k1_tenths: int = 12, b_percent: int = 25) -> LexicalIndex:
+        """The segments that ``write_segment`` left in ``folders``. They rank as one index of all their documents."""
+        reader = spark.read.schema(_INDEX)
+        return cls._of([reader.parquet(str(folder)) for folder in folders] or [reader.parquet()], k1_tenths, b_percent)
 
-        return cls(scratch.materialize(map_batches(texts, index, _INDEX)), scoring)
+    @classmethod
+    def _of(cls, segments: Sequence[DataFrame], k1_tenths: int, b_percent: int) -> LexicalIndex:
+        table = reduce(DataFrame.union, (rows.withColumn("segment", F.lit(n)) for n, rows in enumerate(segments)))
+        shards = table.where(F.col("term") == _DOCUMENTS)
+        n_docs, n_terms = shards.selectExpr("sum(n_docs)", "sum(aggregate(lengths, 0L, (sum, n) -> sum + n))").first()
+        return cls(table, Bm25(n_docs or 0, n_terms or 0, k1_tenths, b_percent))
 
     def search(self, queries: DataFrame, k: int = 20, *, block_terms: int = 50_000) -> DataFrame:
         """Each query's ``k`` best documents with a positive score: ``query_id``, ``rank``, ``doc_id``, ``score``.
@@ -119,8 +138,8 @@ class LexicalIndex:
             hits = [to_batch(columns, hit_types) for columns in _search_tile(tile, scoring, k)]
             return pa.Table.from_batches(hits, hit_types).combine_chunks()
 
-        lists, tile = self.table.drop("n_docs").join(broadcast_if_small(asked), "term"), ("shard", "query_block")
-        tiles = spread(lists, *tile).groupBy(*tile)
+        tile = "segment", "shard", "query_block"
+        tiles = spread(self.table.drop("n_docs").join(broadcast_if_small(asked), "term"), *tile).groupBy(*tile)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         ranked = tiles.applyInArrow(search_tile, _HITS).withColumn("rank", F.row_number().over(best_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
@@ -138,6 +157,21 @@ class LexicalIndex:
         return terms.unionByName(documents, allowMissingColumns=True)
 
 
+def write_segment(
+    docs: DataFrame, folder: str, *, shard_bytes: int = _SHARD_BYTES, block_size: int = _BLOCK_SIZE
+) -> None:
+    """Index ``docs`` as ``LexicalIndex.build`` does, but into a new ``folder``, for ``LexicalIndex.open``."""
+    _segment(docs, shard_bytes, block_size).write.parquet(str(folder))
+
+
+def _segment(docs: DataFrame, shard_bytes: int, block_size: int) -> DataFrame:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for number, shard in enumerate(_shards(batches, shard_bytes), TaskContext.get().partitionId() << 32):
+            yield from _index_shard(number, shard, block_size)
+
+    return map_batches(ids_and_texts(docs), index, _INDEX)
+
+
 def _terms_of(queries: DataFrame) -> DataFrame:
     def split(texts: pa.Array) -> Sequence:
         terms = Terms.of(texts)
@@ -180,17 +214,17 @@ def _invert(texts: pa.Array) -> tuple[pa.Array, Ragged, np.ndarray]:
     return posted.dictionary, lists, frequencies.to_numpy()[order]
 
 
-def _index_shard(number: int, rows: pa.Table, scoring: Bm25, block_size: int) -> Iterator[Sequence]:
+def _index_shard(number: int, rows: pa.Table, block_size: int) -> Iterator[Sequence]:
     vocabulary, lists, frequencies = _invert(rows["text"].combine_chunks())
     if not len(vocabulary):
         return
-    norms = scoring.norms(np.bincount(lists.values, frequencies, len(rows)).astype(np.int64))
-    yield [number], [_DOCUMENTS], [0], [[]], [[]], [[]], [b""], [rows["doc_id"].to_pylist()], [norms]
+    lengths, no_list = np.bincount(lists.values, frequencies, len(rows)).astype(np.int64), [[None]] * 5
+    yield [number], [_DOCUMENTS], [np.count_nonzero(lengths)], *no_list, [rows["doc_id"].to_pylist()], [lengths]
     for terms in slices_by_size(lists.lengths, _POSTINGS_AT_ONCE):
         offsets = lists.offsets[terms.start : terms.stop + 1]
         docs, times = (values[offsets[0] : offsets[-1]].astype(np.int64) for values in (lists.values, frequencies))
         part, nothing = Ragged(docs, offsets - offsets[0]), pa.nulls(len(offsets) - 1)
-        compressed = compress(part, times, scoring.impacts(times, norms[docs]), block_size)
+        compressed = compress(part, times, lengths[docs] // times, block_size)
         yield np.full(len(part), number), vocabulary[terms], part.lengths, *compressed, nothing, nothing
 
 
@@ -199,8 +233,9 @@ def _search_tile(tile: pa.Table, scoring: Bm25, k: int) -> Iterator[Sequence]:
     documents, lists = (tile.filter(test(tile["term"], _DOCUMENTS)) for test in (pc.equal, pc.not_equal))
     if not lists.num_rows:
         return
-    doc_ids, norms = documents["doc_ids"][0].values, documents["norms"][0].values.to_numpy()
-    shard = ShardSearch(PostingLists.from_table(lists), len(norms), lambda times, at: scoring.impacts(times, norms[at]))
+    doc_ids, norms = documents["doc_ids"][0].values, scoring.norms(documents["lengths"][0].values.to_numpy())
+    postings = PostingLists.from_table(lists, scoring.ceilings)
+    shard = ShardSearch(postings, len(norms), lambda times, at: scoring.impacts(times, norms[at]))
 
     askers = lists["askers"].combine_chunks()
     terms, (query_ids, times) = askers.value_parent_indices().to_numpy(), askers.flatten().flatten()

@@ -1,11 +1,13 @@
 """Posting lists in compressed blocks, each of which can be judged by its maximum and decoded on its own.
 
 A posting is two variable-byte numbers: the gap to the document before it in its block, and the term's frequency.
+Its *spacing* is the document's length per occurrence. A block is stored with its highest frequency and its least
+spacing, from which its maximum follows in any corpus, so lists stay valid when other documents are indexed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +15,8 @@ import pyarrow as pa
 
 from orderledger.llm.arrays import Ragged, expand, offsets_of, ranges
 
-LIST_COLUMNS = "last_docs array<int>, maxima array<int>, block_bytes array<int>, blocks binary"
+_LIST_NAMES = ("last_docs", "most_times", "least_spacing", "block_bytes", "blocks")
+LIST_COLUMNS = "{} array<int>, {} array<int>, {} array<int>, {} array<int>, {} binary".format(*_LIST_NAMES)
 _LAST_BYTE = 0x80
 
 
@@ -37,15 +40,16 @@ def from_varbytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, starts
 
 
-def compress(docs: Ragged, frequencies: np.ndarray, impacts: np.ndarray, block_size: int) -> Sequence[pa.Array]:
+def compress(docs: Ragged, frequencies: np.ndarray, spacings: np.ndarray, block_size: int) -> Sequence[pa.Array]:
     """The ``LIST_COLUMNS`` of non-empty lists. ``docs`` has a row of ascending document numbers for each."""
     opens_block = expand(docs.lengths)[1] % block_size == 0
     bounds = np.append(np.flatnonzero(opens_block), len(opens_block))
     gaps = np.where(opens_block, docs.values, np.diff(docs.values, prepend=0))
     coded = to_varbytes(np.column_stack([gaps, frequencies]).ravel())
     last_docs, block_bytes = docs.values[bounds[1:] - 1], np.diff(coded.offsets[2 * bounds])
-    maxima, first_blocks = np.maximum.reduceat(impacts, bounds[:-1]), np.searchsorted(bounds, docs.offsets)
-    skip_data = (Ragged(values, first_blocks).to_lists() for values in (last_docs, maxima, block_bytes))
+    extremes = np.maximum.reduceat(frequencies, bounds[:-1]), np.minimum.reduceat(spacings, bounds[:-1])
+    first_blocks = np.searchsorted(bounds, docs.offsets)
+    skip_data = (Ragged(values, first_blocks).to_lists() for values in (last_docs, *extremes, block_bytes))
     return *skip_data, Ragged(coded.values, coded.offsets[2 * docs.offsets]).to_binary()
 
 
@@ -63,14 +67,14 @@ class PostingLists:
     blocks: Ragged
 
     @classmethod
-    def from_table(cls, lists: pa.Table) -> PostingLists:
-        last_docs, maxima, block_bytes, blocks = (
-            lists[name].combine_chunks() for name in ("last_docs", "maxima", "block_bytes", "blocks")
-        )
+    def from_table(cls, lists: pa.Table, ceilings: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> PostingLists:
+        """``ceilings`` gives the maxima of blocks from their highest frequencies and least spacings."""
+        last_docs, *extremes, block_bytes, blocks = (lists[name].combine_chunks() for name in _LIST_NAMES)
+        maxima = ceilings(*(column.flatten().to_numpy().astype(np.int64) for column in extremes))
         n_blocks = last_docs.value_lengths().to_numpy()
         ends = np.repeat(np.arange(len(n_blocks)), n_blocks) << 32 | last_docs.flatten().to_numpy()
         data = Ragged.from_lengths(Ragged.from_arrow(blocks).values, block_bytes.flatten().to_numpy())
-        return cls(offsets_of(n_blocks), ends, np.append(maxima.flatten().to_numpy().astype(np.int64), 0), data)
+        return cls(offsets_of(n_blocks), ends, np.append(maxima, 0), data)
 
     @property
     def no_block(self) -> int:
