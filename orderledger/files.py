@@ -17,6 +17,14 @@ class Excerpt(NamedTuple):
     length: int
 
 
+class DataFile(NamedTuple):
+    """A file of a table. They sort by the time of their last change."""
+
+    changed_at: int
+    path: str
+    size: int
+
+
 class Location:
     """A file or folder, reached through Hadoop's ``FileSystem``. Nothing here overwrites an existing path."""
 
@@ -53,9 +61,17 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def stamp(self) -> tuple[int, int] | None:
-        """The size and the time of the last change, if this exists."""
-        return (self.size(), self._fs.getFileStatus(self._path).getModificationTime()) if self.exists() else None
+    def data_files(self) -> Iterator[DataFile]:
+        """This file, or those that Spark reads in this folder and its partitions. Hidden files aren't among them."""
+        for status in self._fs.listStatus(self._path) if self.exists() else ():
+            path = status.getPath().toString()
+            name = path.rpartition("/")[2]
+            if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+                continue
+            if not status.isDirectory():
+                yield DataFile(status.getModificationTime(), path, status.getLen())
+            elif "=" in name:
+                yield from Location(self.spark, path).data_files()
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:

@@ -136,13 +136,17 @@ def figures_looked_up(orders: DataFrame, settings: Settings) -> DataFrame:
     return kinds.selectExpr("order_date", "kind", "explode(keys) AS ref")
 
 
+def target_dates(figures: DataFrame) -> DataFrame:
+    """The ``order_date`` of each target among these figures."""
+    return figures.where("kind = 'target'").selectExpr("report_date AS order_date")
+
+
 def touched_dates(orders: DataFrame, figures: DataFrame, settings: Settings) -> DataFrame:
     """The ``order_date`` of everything that these stored figures can affect. Days never affect each other.
 
     Targets name their day. For the other figures the orders are read once, and not at all if there are none.
     """
-    dates = figures.where("kind = 'target'").selectExpr("report_date AS order_date")
-    by_ref = figures.where("kind != 'target'")
+    dates, by_ref = target_dates(figures), figures.where("kind != 'target'")
     if by_ref.isEmpty():
         return dates
     looked_up = figures_looked_up(orders, settings)

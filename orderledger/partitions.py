@@ -23,8 +23,8 @@ PERIOD_LENGTHS = {"month": 7, "day": 10}
 
 DAY_MARTS = ("items", "promotions", "sets", "products", "daily_channel", "owners", "payments", "daily_team", "daily")
 _BY_ORDER_DATE = (
-    "shop_orders", "order_keys", "order_decisions", "order_revenue", "revenue_ledger", "restated_revenue",
-    *(f"mart_{name}" for name in DAY_MARTS),
+    "shop_orders", "order_keys", "figure_keys", "order_decisions", "order_revenue", "revenue_ledger",
+    "restated_revenue", *(f"mart_{name}" for name in DAY_MARTS),
 )
 # Tables that are partitioned by a date, and by a hash of a key. Others have a partition per period of writing.
 _DATED_BY = {
@@ -38,7 +38,7 @@ _BUCKETS = 16
 _BLOOM_FILTERS = {
     **dict.fromkeys(("shop_orders", "order_lines", "source_lineage"), ("order_id",)),
     "order_links": ("order_id", "external_id"),
-    "order_keys": ("key",),
+    **dict.fromkeys(("order_keys", "figure_keys"), ("key",)),
     "cancellations": ("cancel_key",),
 }
 _UNDATED = "undated"

@@ -14,8 +14,9 @@ from orderledger import scratch
 from orderledger.operators import decisions, merge, revenue, versions
 from orderledger.partitions import Days, on_days
 from orderledger.plans.upkeep import DECIDED_NOTE, outdated_days
+from orderledger.settings import Settings
 from orderledger.sinks.csv_files import write_csv
-from orderledger.slices import Slice, read_days
+from orderledger.slices import Slice, read_days, with_keys
 from orderledger.sources.cancel_lists import CancelListFeed
 from orderledger.sources.chat import ChatFeed
 from orderledger.sources.day_sheets import DaySheetFeed
@@ -175,15 +176,23 @@ def lines_on(store: Store, days: Days = None) -> DataFrame:
     return scratch.materialize(Slice.find(store, "order_lines", order_ids).rows())
 
 
-def current_figures(store: Store, days: Days = None) -> DataFrame:
-    """The figures in force, without the targets of other than these ``days``."""
-    inputs = store.table("revenue_inputs")
-    return revenue.current_figures(inputs.where((F.col("kind") != "target") | on_days(days, "report_date")))
+def current_figures(store: Store) -> DataFrame:
+    return revenue.current_figures(store.table("revenue_inputs"))
+
+
+def figures_for(orders: DataFrame, days: Days, figures: DataFrame, settings: Settings) -> DataFrame:
+    """The figures that the ``orders`` of some ``days`` can look up, so that those of all history aren't shuffled."""
+    if days is None:
+        return figures
+    keys = scratch.materialize(revenue.figures_looked_up(orders, settings).select("kind", "ref").dropna().distinct())
+    targets = figures.where((F.col("kind") == "target") & on_days(days, "report_date"))
+    return targets.unionByName(with_keys(figures, keys))
 
 
 def reconciled_revenue(store: Store, *carry: str, days: Days = None) -> DataFrame:
     """Reconcile the dated orders, with the named columns alongside. Other than these ``days`` aren't even read."""
-    orders, figures = current_orders(store, read_days(store, "shop_orders", days)), current_figures(store, days)
+    orders = current_orders(store, read_days(store, "shop_orders", days))
+    figures = revenue.current_figures(figures_for(orders, days, store.table("revenue_inputs"), store.settings))
     return revenue.reconcile(orders, figures, store.table("cancellations"), store.rules, store.settings, carry=carry)
 
 

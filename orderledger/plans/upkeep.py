@@ -1,12 +1,14 @@
 """Keeping tables that are derived day by day current, by redoing only the days on which their sources changed.
 
 A job that changes orders, lines, figures, notices or flags says which order dates it touched, and the store's notes
-keep those per derived table until that is next brought up to date. After any change that nobody accounted for, such
-as new rules, settings or input files, all days are redone. So a forgotten account costs time, never a wrong figure.
+keep those per derived table until that is next brought up to date. Files that join an input's folder are accounted
+for by their rows. After any other change, such as new rules or settings or a rewritten input file, all days are
+redone. So a forgotten account costs time, never a wrong figure.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -15,12 +17,14 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 
 from orderledger import scratch
+from orderledger.listings import Listing
 from orderledger.partitions import Days, days_of
 from orderledger.slices import replace_days
 from orderledger.sources.feed import union_all
 from orderledger.store import Store
 
-# Per derived table: its ``premises``, the state of its ``sources`` and its ``own``, and its ``outdated`` days.
+# Per derived table: its ``premises``, the state of its ``sources``, their ``inputs`` and its ``own``, and its
+# ``outdated`` days.
 _NOTE = "derived_tables"
 # The store's note that its jobs see orders under people's decisions.
 DECIDED_NOTE = "decisions_apply"
@@ -42,6 +46,25 @@ def noting_changes(store: Store) -> Iterator[list[DataFrame]]:
             state.update(sources=_as_written(store, state["sources"]), outdated=sorted({*state["outdated"], *days}))
 
 
+def note_added_files(store: Store, source: str, touched_by: Callable[[DataFrame], DataFrame]) -> None:
+    """Account for the files that have joined an input since each derived table last saw it. No others are read.
+
+    ``touched_by`` gives rows with the ``order_date`` of everything that some of the input's rows bear on.
+    """
+    by_mark = defaultdict(list)
+    for state in list(store.notes.get(_NOTE, {}).values()):
+        if mark := state.get("inputs", {}).get(source):
+            by_mark[mark].append(state)
+    if not by_mark:
+        return
+    listing = Listing.of(store, source)
+    for mark, states in by_mark.items():
+        if (added := listing.since(mark)) and added.files:
+            days, seen = days_of(touched_by(added.rows())), {source: listing.mark}
+            for state in states:
+                state.update(inputs=state["inputs"] | seen, outdated=sorted({*state["outdated"], *days}))
+
+
 def outdated_days(store: Store, name: str) -> set[str] | None:
     """The days on which a derived table may be wrong, or None for all."""
     state = store.notes.get(_NOTE, {}).get(name)
@@ -87,9 +110,9 @@ def _outdated(store: Store, name: str, basis: dict) -> set[str] | None:
 
 
 def _basis(store: Store, sources: Collection[str]) -> dict:
-    stamps = [store.input_table(name).stamp() for name in sources]
-    premises = store.settings.without_run_options(), store.rules.version, store.notes.get(DECIDED_NOTE), stamps
-    return {"premises": _digest(premises), "sources": _as_written(store, sources)}
+    premises = store.settings.without_run_options(), store.rules.version, store.notes.get(DECIDED_NOTE)
+    inputs = {name: Listing.of(store, name).mark for name in sources}
+    return {"premises": _digest(premises), "sources": _as_written(store, sources), "inputs": inputs}
 
 
 def _as_written(store: Store, names: Collection[str]) -> dict[str, str | None]:

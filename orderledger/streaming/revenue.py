@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderledger import scratch
 from orderledger.operators import audits, revenue
 from orderledger.partitions import days_of
+from orderledger.plans.added_files import dates_of_figures
+from orderledger.plans.common import figures_for
 from orderledger.slices import Slice, read_days, replace_days
 from orderledger.store import Store
 from orderledger.streaming.arrivals import process, read_arrivals
@@ -24,17 +26,18 @@ def _reconciled(store: Store, orders: DataFrame, figures: DataFrame) -> DataFram
 
 
 def _restate(store: Store, batch: DataFrame) -> None:
-    orders = store.table("shop_orders")
     if not store.has_written(_FIGURES):
-        store.write(_REVENUE, _reconciled(store, orders, store.write(_FIGURES, revenue.current_figures(batch))))
+        figures = store.write(_FIGURES, revenue.current_figures(batch))
+        store.write(_REVENUE, _reconciled(store, store.table("shop_orders"), figures))
         return
     arrived = scratch.materialize(revenue.current_figures(batch), reader=store.spark)
     rivals = Slice.find(store, _FIGURES, arrived.select(_KEY))
     winners = scratch.materialize(revenue.current_figures(rivals.rows().union(arrived)))
     newer = scratch.materialize(winners.join(rivals.rows(), "input_id", "left_anti"))
     rivals.replace(winners)
-    if days := days_of(revenue.touched_dates(orders, newer, store.settings)):
-        restated = _reconciled(store, read_days(store, "shop_orders", days), store.table(_FIGURES))
+    if days := days_of(dates_of_figures(store, newer)):
+        orders = read_days(store, "shop_orders", days)
+        restated = _reconciled(store, orders, figures_for(orders, days, store.table(_FIGURES), store.settings))
         replace_days(store, _REVENUE, restated, days)
 
 
