@@ -374,12 +374,14 @@ def as_revenue_inputs(targets: DataFrame, inputs: DataFrame) -> DataFrame:
     """Changed rows of ``merge_targets``, with their ``file_name``, as new rows of ``revenue_inputs``.
 
     Each day and channel has a slot of its own above the highest stored id, so no global numbering is needed.
+    ``after_input_id`` is the highest id that other systems have given so far.
     """
     channels = (DAY_TOTAL, *BUCKETS)
     day_no = "datediff(report_date, DATE'0001-01-01')"
     channel_no = f"array_position(array{sql_list(channels)}, channel)"
     slot = f"{day_no} * {len(channels)}L + {channel_no}"
     highest = inputs.agg(F.zeroifnull(F.max("input_id"))).scalar()
+    last_given = inputs.where("after_input_id IS NULL").agg(F.ifnull(F.max("input_id"), F.lit(-(2**63)))).scalar()
     return targets.where("changed").select(
         (highest + F.expr(slot)).alias("input_id"),
         F.lit("target").alias("kind"),
@@ -387,4 +389,5 @@ def as_revenue_inputs(targets: DataFrame, inputs: DataFrame) -> DataFrame:
         "report_date",
         F.expr("target_inc_vat AS amount"),
         F.expr("file_name AS source_file"),
+        last_given.alias("after_input_id"),
     )

@@ -87,10 +87,15 @@ _STEPS = (
 
 
 def current_figures(inputs: DataFrame) -> DataFrame:
-    """The figure in force for each kind and ref (and date, for targets): the usable one loaded last."""
+    """The figure in force for each kind and ref (and date, for targets): the usable one loaded last.
+
+    Figures follow their ``input_id``. A target from a workbook has an id of another series, and stands just behind
+    its ``after_input_id``: whichever route a later correction takes, it wins.
+    """
     usable = inputs.where("amount IS NOT NULL AND (kind != 'target' OR report_date IS NOT NULL)")
+    place = F.expr("coalesce(after_input_id + 0.5, input_id)")
     return usable.groupBy("kind", "ref", F.expr("IF(kind = 'target', report_date, NULL) AS report_date")).agg(
-        F.max("input_id").alias("input_id"), F.max_by("amount", "input_id").alias("amount")
+        *(F.max_by(name, place).alias(name) for name in ("input_id", "amount", "after_input_id"))
     )
 
 

@@ -177,7 +177,7 @@ def lines_on(store: Store, days: Days = None) -> DataFrame:
 
 
 def current_figures(store: Store) -> DataFrame:
-    return revenue.current_figures(store.table("revenue_inputs"))
+    return revenue.current_figures(store.table("revenue_inputs")).drop("after_input_id")
 
 
 def figures_for(orders: DataFrame, days: Days, figures: DataFrame, settings: Settings) -> DataFrame:

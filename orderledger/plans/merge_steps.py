@@ -158,12 +158,16 @@ def merge_events(waiting: WaitingFiles, warehouse_entries: DataFrame) -> DataFra
 
 
 def merge_targets(waiting: WaitingFiles) -> DataFrame:
-    """Write the targets in force with their files. Those that ``changed`` join ``revenue_inputs`` for reconciling."""
+    """Write the targets in force with their files. Those that ``changed`` join ``revenue_inputs`` for reconciling.
+
+    There they replace what earlier workbooks said. The rows of other systems are never touched.
+    """
     store, feed = waiting.store, waiting.feeds["report"]
     reported, earlier = waiting.versioned(feed.targets(), "report"), written(store, "finance_targets")
     targets = store.write("finance_targets", merge.merge_targets(current_figures(store), reported, earlier))
     changed = merge.as_revenue_inputs(feed.with_file_names(targets), store.table("revenue_inputs"))
-    store.append("revenue_inputs", changed)
+    keys = targets.where("changed").selectExpr("'target' AS kind", "report_date", "channel AS ref")
+    replace_keys(store, "revenue_inputs", keys, changed)
     return targets
 
 

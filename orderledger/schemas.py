@@ -46,7 +46,8 @@ TABLES = {
         match_method STRING, confirmed_by STRING, file_name STRING, first_seen_at TIMESTAMP_NTZ,
         batch_id BIGINT, version {VERSION}""",
     "revenue_inputs": """
-        input_id BIGINT, kind STRING, ref STRING, report_date DATE, amount DECIMAL(18,2), source_file STRING""",
+        input_id BIGINT, kind STRING, ref STRING, report_date DATE, amount DECIMAL(18,2), source_file STRING,
+        after_input_id BIGINT""",
     "order_flags": "order_id STRING, flag STRING, value STRING, reason STRING, set_by STRING, set_at TIMESTAMP_NTZ",
     "issue_register": """
         rule STRING, entity_id STRING, entity_date STRING, scope STRING, severity STRING, status STRING,
