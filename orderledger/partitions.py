@@ -85,16 +85,19 @@ def read_partitions(
     return reduce(DataFrame.union, scans).where(is_wanted).drop(_WRITE)
 
 
-def write_partitions(table: str, rows: DataFrame, base: Location, this_period: str) -> dict[str, str]:
+def write_partitions(table: str, rows: DataFrame, base: Location, this_period: str, gather: bool) -> dict[str, str]:
     """Write a table's rows to new folders under ``base``, and return the folder of each partition."""
     target = base / f"{_WRITE}={uuid.uuid4().hex}"
     path = target.absolute
-    _write(table, rows, path, this_period)
+    _write(table, rows, path, this_period, gather)
     return {name.partition("=")[2]: f"{path}/{name}" for name in target.names() if name.startswith(PARTITION)}
 
 
-def _write(table: str, rows: DataFrame, path: str, this_period: str) -> None:
-    """Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs."""
+def _write(table: str, rows: DataFrame, path: str, this_period: str, gather: bool) -> None:
+    """Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs.
+
+    Without ``gather`` the rows aren't shuffled, and each task writes a file for every partition that it has rows of.
+    """
     if table in _DATED_BY:
         order, partition = _DATED_BY[table], F.left(_as_text(_DATED_BY[table]), F.lit(len(this_period)))
     elif table in _BUCKETED_BY:
@@ -104,7 +107,8 @@ def _write(table: str, rows: DataFrame, path: str, this_period: str) -> None:
         return
     if "is_retired" in rows.columns:
         partition = F.concat(F.when(F.col("is_retired"), RETIRED).otherwise(""), partition)
-    laid_out = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, order)
+    labelled = rows.withColumn(PARTITION, partition)
+    laid_out = (labelled.hint("rebalance", PARTITION) if gather else labelled).sortWithinPartitions(PARTITION, order)
     filters = {f"parquet.bloom.filter.enabled#{key}": True for key in _BLOOM_FILTERS.get(table, ())}
     writer = laid_out.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
     writer.parquet(path, partitionBy=PARTITION)

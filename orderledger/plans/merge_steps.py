@@ -17,7 +17,7 @@ from orderledger import scratch
 from orderledger.operators import merge
 from orderledger.partitions import days_of
 from orderledger.plans.common import WaitingFiles, current_figures, written
-from orderledger.slices import Revision, Slice, read_days, replace_keys
+from orderledger.slices import Revision, Slice, needs_gathering, read_days, replace_keys
 from orderledger.sources import warehouse
 from orderledger.sources.feed import accepted, union_all
 from orderledger.sources.traffic import Traffic
@@ -104,7 +104,8 @@ def merge_lines(store: Store, incoming: DataFrame, changes: OrderChanges | None
     if store.has_written("order_lines"):
         held.replace(merge.filed_with(lines, orders))
     else:
-        store.write("order_lines", merge.filed_with(held.taken_from(store.table("order_lines")).union(lines), orders))
+        filed = merge.filed_with(held.taken_from(store.table("order_lines")).union(lines), orders)
+        store.write("order_lines", filed, None, needs_gathering(store, "shop_orders"))
 
 
 def merge_links(store: Store, entries: DataFrame, changes: OrderChanges | None = None) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from orderledger import scratch
 from orderledger.listings import Listing
 from orderledger.partitions import Days, days_of
-from orderledger.slices import replace_days
+from orderledger.slices import needs_gathering, replace_days
 from orderledger.sources.feed import union_all
 from orderledger.store import Store
 
@@ -88,8 +88,9 @@ def keep_current(
     days = None if whole or None in outdated else set().union(*outdated)
     if days == set():
         return False
-    derived = derive(days)
-    scratch.concurrently(store.spark, *(partial(replace_days, store, name, derived[name], days) for name in names))
+    derived, gather = derive(days), days is not None or needs_gathering(store, "shop_orders")
+    writes = (partial(replace_days, store, name, derived[name], days, gather) for name in names)
+    scratch.concurrently(store.spark, *writes)
     for name in names:
         store.notes.setdefault(_NOTE, {})[name] = basis | {"own": _as_written(store, [name]), "outdated": []}
     return True

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderledger import scratch
+from orderledger.operators.groups import fits_broadcast
 from orderledger.operators.key_sets import KeySet
 from orderledger.partitions import PARTITION, Days, date_column, days_of, on_days
 from orderledger.store import Store
@@ -19,6 +20,8 @@ from orderledger.store import Store
 # Up to this many keys go into the scan as a list, so that Bloom filters and statistics skip the row groups without.
 _LISTED_KEYS = 1000
 _LISTED_KEY_BYTES = 64 * _LISTED_KEYS
+# Over more partitions than this, a task's rows would make files that are too small.
+_PARTITIONS_PER_TASK = 32
 
 
 def partitions_on(store: Store, name: str, days: Days) -> set[str] | None:
@@ -32,12 +35,24 @@ def read_days(store: Store, name: str, days: Days) -> DataFrame:
     return store.table(name, partitions).where(on_days(days, date_column(name)))
 
 
-def replace_days(store: Store, name: str, rows: DataFrame, days: Days) -> None:
+def needs_gathering(store: Store, name: str) -> bool:
+    """Whether rows as many and as widely dated as this table's must be shuffled by partition to be written.
+
+    If the table is large and its partitions are few, every task has enough rows for a file of its own in each.
+    """
+    rows, length = store.table(name), len(store.this_period)
+    if fits_broadcast(rows):
+        return True
+    partitions = store.folders(name) or {day[:length] for day in days_of(rows, date_column(name))}
+    return len(partitions) > _PARTITIONS_PER_TASK
+
+
+def replace_days(store: Store, name: str, rows: DataFrame, days: Days, gather: bool = True) -> None:
     """Put ``rows`` in the place of a table's rows on ``days``."""
     partitions = partitions_on(store, name, days)
     if days is not None:
         rows = store.table(name, partitions).where(~on_days(days, date_column(name))).unionByName(rows)
-    store.write(name, rows, partitions)
+    store.write(name, rows, partitions, gather)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -108,9 +108,15 @@ class Store:
         rows = read_partitions(self.spark, schema, self.folders(name), partitions)
         return rows if labelled else rows.drop(PARTITION)
 
-    def write(self, name: str, frame: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """Drop the whole table, or just some written ``partitions``, and add rows. Returns those as written."""
-        added = write_partitions(name, frame, Location(self.spark, f"{self._write_dir}/{name}"), self.this_period)
+    def write(
+        self, name: str, frame: DataFrame, partitions: Collection[str] | None = None, gather: bool = True
+    ) -> DataFrame:
+        """Drop the whole table, or just some written ``partitions``, and add rows. Returns those as written.
+
+        To ``gather`` the rows of each partition first costs a shuffle, and saves small files.
+        """
+        folder = Location(self.spark, f"{self._write_dir}/{name}")
+        added = write_partitions(name, frame, folder, self.this_period, gather)
         dropped = self.folders(name) if partitions is None else partitions
         kept = {partition: folders for partition, folders in self.folders(name).items() if partition not in dropped}
         self._tables[name] = {
