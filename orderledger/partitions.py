@@ -65,6 +65,10 @@ def on_days(days: Days, column: str = "order_date") -> Column:
     return F.expr(f"{column} IS NULL OR {dated}" if _UNDATED in days else dated)
 
 
+def is_dated(table: str) -> bool:
+    return table in _DATED_BY
+
+
 def date_column(table: str) -> str:
     return _DATED_BY[table]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderledger import scratch
 from orderledger.operators.groups import fits_broadcast
 from orderledger.operators.key_sets import KeySet
-from orderledger.partitions import PARTITION, Days, date_column, days_of, on_days
+from orderledger.partitions import PARTITION, Days, date_column, days_of, is_dated, on_days
 from orderledger.store import Store
 
 # Up to this many keys go into the scan as a list, so that Bloom filters and statistics skip the row groups without.
@@ -146,7 +146,8 @@ class Revision:
     def write(self) -> None:
         if self._steps:
             partitions = None if None in self._held else set().union(*self._held)
-            self.store.write(self.name, self._applied_to(self.store.table(self.name, partitions)), partitions)
+            gather = not is_dated(self.name) or needs_gathering(self.store, self.name)
+            self.store.write(self.name, self._applied_to(self.store.table(self.name, partitions)), partitions, gather)
 
     def _applied_to(self, rows: DataFrame) -> DataFrame:
         for step in self._steps:
