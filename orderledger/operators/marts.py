@@ -16,6 +16,7 @@ from orderledger.functions.dates import each_period, month_text
 from orderledger.functions.money import double, money_sum, or_zero, quantity
 from orderledger.functions.text import lower_ascii, or_else
 from orderledger.operators.deliveries import complete_events
+from orderledger.operators.groups import OrderedGroups, has_large_group
 from orderledger.operators.revenue import with_undated
 from orderledger.settings import Settings
 
@@ -38,6 +39,8 @@ _NET = "IF(is_cancelled, NULL, reported_inc_vat)"
 _CANCELLED = "IF(is_cancelled, coalesce(cancel_gross, reported_inc_vat), NULL)"
 # Where an order was calibrated, its finance channel says more than its own.
 _CHANNEL = "coalesce(bucket_used, channel) AS channel"
+_SELLER = ("owner", "team")
+_ATTRIBUTION = ("channel", "payment_method", *_SELLER)
 
 
 def folded_team(settings: Settings) -> Column:
@@ -98,46 +101,53 @@ def price_points(revenue: DataFrame, settings: Settings) -> DataFrame:
     return revenue.where(_LIVE).groupBy(*keys).agg(F.expr("count(*) AS orders"))
 
 
-def _line_sales(
-    revenue: DataFrame, lines: DataFrame, by_order: Sequence[Column | str], by_line: Column, *more_measures: Column
-) -> DataFrame:
-    """Units, revenue and orders of uncancelled orders' lines. A line is scaled as its order was.
+def _sold_lines(revenue: DataFrame, lines: DataFrame, *by_order: Column | str) -> DataFrame:
+    """The lines of uncancelled orders, each with its offer's ``label`` and some columns of its order.
 
-    Lines are first summed per order and ``by_line``. That shrinks the join, keeps a giant order from skewing it,
-    and turns counting distinct orders into counting rows.
+    An order's first line of each product and of each label is flagged, which turns counting distinct orders into
+    counting rows. That and the join share one shuffle, unless an order is too large for a task.
     """
-    per_order = lines.groupBy("order_id", by_line).agg(
-        F.sum(quantity("qty")).alias("qty"),
-        F.sum(or_zero("amount_inc_vat")).alias("amount"),
-        F.sum("amount_ex_vat").alias("amount_ex_vat"),
+    owned = lines.where("order_id IS NOT NULL")
+    has_giant_order = has_large_group(owned, "order_id")
+    tag = F.expr("IF(discount > 0, IF(amount_ex_vat > 0, ' (discounted)', ' (free)'), ' (regular)')")
+    label = F.concat("product", F.lit(" x"), F.round(quantity("qty")).cast("string"), tag)
+    flagged = (owned if has_giant_order else owned.repartition("order_id")).select(
+        "order_id", "product", label.alias("label"), "qty", "amount_inc_vat", "amount_ex_vat"
     )
+    # Both groupings ask for the same sort.
+    for keys, order in ((["product"], ["label", "qty"]), (["product", "label"], ["qty"])):
+        flag = f"opens_{keys[-1]}"
+        numbered = OrderedGroups(["order_id", *keys], order, has_giant_order).number(flagged, flag)
+        flagged = numbered.withColumn(flag, F.col(flag) == 0)
     orders = revenue.where(_LIVE).select("order_id", "total_ratio", "order_date", *by_order)
-    return (
-        orders.join(per_order, "order_id")
-        .groupBy(*orders.columns[2:], per_order.columns[1])
-        .agg(
-            F.expr("try_cast(round(sum(qty)) AS BIGINT) AS units"),
-            F.expr("sum(double(amount) * coalesce(total_ratio, 1)) AS revenue"),
-            F.expr("count(*) AS orders"),
-            *more_measures,
-        )
+    return orders.join(flagged, "order_id").drop("order_id")
+
+
+def _line_sales(sold: DataFrame, by_order: Sequence[str], by_line: str, *more_measures: Column) -> DataFrame:
+    """Units, revenue and orders of ``_sold_lines``. A line is scaled as its order was."""
+    return sold.groupBy("order_date", *by_order, by_line).agg(
+        F.round(F.sum(quantity("qty"))).try_cast("bigint").alias("units"),
+        F.sum(double(or_zero("amount_inc_vat")) * or_else("total_ratio", 1)).alias("revenue"),
+        F.count_if(f"opens_{by_line}").alias("orders"),
+        *more_measures,
     )
 
 
+def _attributed_lines(revenue: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
+    return _sold_lines(revenue, lines, F.expr(_CHANNEL), "payment_method", "owner", folded_team(settings))
+
+
 def daily_by_product(revenue: DataFrame, lines: DataFrame) -> DataFrame:
-    return _line_sales(revenue, lines, [], F.col("product"))
+    return _line_sales(_sold_lines(revenue, lines), [], "product")
 
 
 def item_facts(revenue: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
-    by_order = [F.expr(_CHANNEL), "payment_method", "owner", folded_team(settings)]
-    return _line_sales(revenue, lines, by_order, F.col("product"))
+    return _line_sales(_attributed_lines(revenue, lines, settings), _ATTRIBUTION, "product")
 
 
 def promotions(revenue: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """Line sales per offer, labelled like ``Tea x2 (discounted)``."""
-    tag = F.expr("IF(discount > 0, IF(amount_ex_vat > 0, ' (discounted)', ' (free)'), ' (regular)')")
-    label = F.concat("product", F.lit(" x"), F.round(quantity("qty")).cast("string"), tag)
-    return _line_sales(revenue, lines, ["owner", folded_team(settings)], label.alias("label"))
+    return _line_sales(_sold_lines(revenue, lines, "owner", folded_team(settings)), _SELLER, "label")
 
 
 def day_marts(revenue: DataFrame, lines: DataFrame, settings: Settings) -> dict[str, DataFrame]:
@@ -145,13 +155,17 @@ def day_marts(revenue: DataFrame, lines: DataFrame, settings: Settings) -> dict[
 
     ``daily`` and ``products`` also have the ``raw`` amount of their uncancelled orders, with VAT, or lines, without.
     """
-    cuts = scratch.checkpoint(daily_breakdowns(revenue, settings))
+    cuts, sold = scratch.concurrently(
+        revenue.sparkSession,
+        lambda: scratch.checkpoint(daily_breakdowns(revenue, settings)),
+        lambda: scratch.materialize(_attributed_lines(revenue, lines, settings)),
+    )
     team, payment, owner = (cuts.where(cuts.dimension == cut).drop("dimension") for cut in ("team", "payment", "owner"))
     return {
-        "items": item_facts(revenue, lines, settings),
-        "promotions": promotions(revenue, lines, settings),
+        "items": _line_sales(sold, _ATTRIBUTION, "product"),
+        "promotions": _line_sales(sold, _SELLER, "label"),
         "sets": price_points(revenue, settings),
-        "products": _line_sales(revenue, lines, [], F.col("product"), money_sum("amount_ex_vat").alias("raw")),
+        "products": _line_sales(sold, [], "product", money_sum("amount_ex_vat").alias("raw")),
         "daily_channel": daily_by_channel(revenue),
         "daily": daily(revenue, money_sum(F.expr("IF(is_cancelled, NULL, raw_inc_vat)")).alias("raw")),
         "owners": owner.withColumnRenamed("member", "owner"),
